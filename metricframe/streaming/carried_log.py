@@ -1,0 +1,92 @@
+"""The state of a streaming reporter: its compacted update log, carried from batch to batch.
+
+Every series reports at every tick, so each batch touches all of the state anyway. Keeping it in a
+table rather than in a keyed state store lets a hot series spread over the cluster like any other
+data, and lets the stream run the operators of the batch reports.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from metricframe.functions.clock import MICROS
+from metricframe.operators.observations import scan_observations
+from metricframe.operators.update_log import LOG_SCHEMA, update_log
+from metricframe.sources.files import HadoopPath
+from metricframe.sources.outputs import write_part, write_table
+from metricframe.streaming.lifecycle import Trigger, start_batches
+
+
+class CarriedLog:
+    """A log and a clock, saved by each batch for the next.
+
+    Batches take turns between two slots, so one that is redone finds its input untouched.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, batch_id: int):
+        self._spark = spark
+        self._opening = f"{output_dir}/state/slot={(batch_id - 1) % 2}" if batch_id else None
+        self._closing = f"{output_dir}/state/slot={batch_id % 2}"
+
+    def clock_us(self) -> int | None:
+        """The clock that the batch before saved, if any."""
+        text = self._opening and HadoopPath(self._spark, f"{self._opening}/_CLOCK").read_note()
+        return int(text) if text else None
+
+    def log(self) -> DataFrame | None:
+        """The log that the batch before saved; None in the first batch."""
+        return self._opening and self._spark.read.schema(LOG_SCHEMA).parquet(self._opening)
+
+    def save(self, log: DataFrame, clock_us: int | None) -> None:
+        write_table(log, self._closing)
+        HadoopPath(self._spark, f"{self._closing}/_CLOCK").write_note("" if clock_us is None else str(clock_us))
+
+
+@dataclass(frozen=True)
+class Advance:
+    """One micro-batch's work: the whole `log` so far, and the reports in `(after_us, until_us]` to make."""
+
+    batch_id: int
+    log: DataFrame
+    after_us: int | None
+    until_us: int
+
+
+def start_reporting(
+    observations: DataFrame,
+    output_dir: str,
+    delay_s: int,
+    trigger: Trigger,
+    emit: Callable[[Advance], None],
+    retain: Callable[[Advance], DataFrame],
+) -> StreamingQuery:
+    """Run a reporter on event time. `emit` stores the reports that are due; `retain` compacts the log.
+
+    The watermark trails the latest usable row of any source by `delay_s`. Rows behind the watermark
+    of an earlier batch count nowhere, and are kept in the table `late_rows`.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        state = CarriedLog(batch.sparkSession, output_dir, batch_id)
+        earlier_us = state.clock_us()
+        after_us = None if earlier_us is None else earlier_us - delay_s * MICROS
+        first_us, last_us = batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").collect()[0]
+        if None not in (first_us, after_us) and first_us < after_us:
+            is_late = F.unix_micros("ts") < after_us
+            write_part(batch.where(is_late).distinct(), f"{output_dir}/late_rows", "batch", batch_id)
+            batch = batch.where(~is_late)
+
+        log = update_log(batch)
+        if (carried := state.log()) is not None:
+            log = log.unionByName(carried)
+        clock_us = max((us for us in (earlier_us, last_us) if us is not None), default=None)
+        if clock_us != earlier_us:
+            advance = Advance(batch_id, log, after_us, clock_us - delay_s * MICROS)
+            emit(advance)
+            log = retain(advance)
+        state.save(log, clock_us)
+
+    return start_batches(scan_observations(observations), output_dir, on_batch, trigger)

@@ -1,0 +1,72 @@
+"""The task-side steps of the expiring counters. Times are epoch microseconds.
+
+This module runs inside tasks and imports nothing from the package.
+"""
+
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.state import GroupState
+
+CELL = ("tick_us", "first_us", "last_us", "amount")
+STATE_SCHEMA = "born_us bigint, last_us bigint, total bigint, next_tick_us bigint, open_cells array<array<bigint>>"
+OUTPUT_SCHEMA = "source string, name string, tick_us bigint, born_us bigint, total bigint"
+
+
+def combine_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's updates to cells, one per series and tick, before they are shuffled by series."""
+    for batch in batches:
+        cells = pa.table(batch).group_by(["source", "name", "tick_us"], use_threads=False)
+        combined = cells.aggregate([("ts", "max"), ("ts_us", "min"), ("ts_us", "max"), ("amount", "sum")])
+        names = {"ts_max": "ts", "ts_us_min": "first_us", "ts_us_max": "last_us", "amount_sum": "amount"}
+        yield from combined.rename_columns(names).select(["source", "name", "ts", *CELL]).to_batches()
+
+
+@dataclass(frozen=True)
+class Lives:
+    """Advances one series to the watermark. A period must not exceed `idle_us`, so no life ends in a cell."""
+
+    period_us: int
+    idle_us: int
+
+    def advance(self, series: tuple[str, str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        born_us, last_us, total, tick_us, open_cells = state.get if state.exists else (None, None, 0, None, [])
+        new_cells = [cell for frame in arrivals for cell in zip(*(frame[column].tolist() for column in CELL))]
+        cells = _merge_cells([*open_cells, *new_cells])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+
+        reports = []
+        while True:
+            if tick_us is None or tick_us > last_us + self.idle_us:
+                tick_us = None
+            due_us = cells[0][0] if tick_us is None and cells else tick_us
+            if due_us is None or due_us > watermark_us:
+                break
+            while cells and cells[0][0] <= due_us:
+                _, first_us, latest_us, amount = cells.popleft()
+                if last_us is None or first_us - last_us > self.idle_us:
+                    born_us, last_us, total = first_us, first_us, 0
+                last_us, total = max(last_us, latest_us), total + amount
+            reports.append((*series, due_us, born_us, total))
+            tick_us = due_us + self.period_us
+
+        if due_us is None:
+            state.remove()
+        else:
+            state.update((born_us, last_us, total, tick_us, list(cells)))
+            state.setTimeoutTimestamp(due_us // 1000 - 1)
+        if reports:
+            yield pd.DataFrame(reports, columns=["source", "name", "tick_us", "born_us", "total"])
+
+
+def _merge_cells(cells: list) -> deque[list[int]]:
+    merged = deque()
+    for tick_us, first_us, last_us, amount in sorted(map(tuple, cells)):
+        if merged and merged[-1][0] == tick_us:
+            merged[-1][2:] = max(merged[-1][2], last_us), merged[-1][3] + amount
+        else:
+            merged.append([tick_us, first_us, last_us, amount])
+    return merged
