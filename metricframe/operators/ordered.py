@@ -125,8 +125,8 @@ class OrderedGroups:
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Add `_slice`, which rises along each group about every `slice_rows` rows; null if it never does.
 
-    A sample only chooses where to cut, and any choice gives the same results. As `slice_rows` grows
-    with the data, there are never more than a few cuts per shuffle partition to broadcast.
+    A sample only chooses where to cut, and any choice gives the same results. `slice_rows` grows
+    with the data, so there are at most about `MAX_SLICES` cuts to broadcast.
     """
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     placed = rows.withColumns({"_key_hash": F.xxhash64(*keys), "_position": F.struct(*order)})
@@ -145,4 +145,6 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_row
         placed = placed.withColumn(
             "_slice", F.expr(f"if(get(_cuts, _slice + {step - 1}) <= _position, _slice + {step}, _slice)")
         )
-    return placed.select(*rows.columns, "_slice")
+    # A filter on `_slice` cannot be pushed through a generator. Pushed through the steps above, it
+    # would inline each of them several times over.
+    return placed.selectExpr(*rows.columns, "explode(array(_slice)) AS _slice")

@@ -13,7 +13,9 @@ SMALL_GROUP_ROWS = ("spark.metricframe.smallGroupRows", 50_000)
 MAX_GROUP_ROWS = ("spark.metricframe.maxGroupRows", 1_000_000)
 MAX_BROADCAST_BYTES = ("spark.metricframe.maxBroadcastBytes", 64 << 20)
 
-SLICES_PER_PARTITION = 4
+LIGHT_GROUPS_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
+MAX_SLICES = 50_000
 JOIN_SALTS = 16
 _BYTES_PER_KEY_HASH = 16
 
@@ -35,8 +37,8 @@ class SizedGroups:
 
     `light` holds the groups that fit a task's memory, already partitioned by their keys, so a
     window or aggregate over those keys needs no further shuffle. `heavy` holds the other groups,
-    spread evenly and materialized; it is None if there are none. `slice_rows` is a task's fair
-    share of one heavy group.
+    spread evenly and materialized; it is None if there are none. `slice_rows` is the size
+    of the pieces into which a heavy group is best cut.
     """
 
     light: DataFrame
@@ -55,9 +57,10 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
     total, largest = (n or 0 for n in sizes.selectExpr("sum(count)", "max(count)").collect()[0])
-    fair_share = total // (SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(fair_share, setting(spark, SMALL_GROUP_ROWS))
-    limit = min(slice_rows, setting(spark, MAX_GROUP_ROWS))
+    partitions = shuffle_partitions(spark)
+    fair_share = total // (LIGHT_GROUPS_PER_PARTITION * partitions)
+    limit = min(max(fair_share, setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
+    slice_rows = 1 + total // min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     if largest <= limit:
         return SizedGroups(rows.repartition(*keys).distinct(), None, slice_rows)
 

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricframe.functions.clock import utc_date
+from metricframe.session import session_settings
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.scratch import materialize
 
 DEFAULT_BUCKETS = 4
 
+# With a few files open at once, a task need not sort all of its output by partition first.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
 
 def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return the stored rows, so that nothing is computed again."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    _overwrite(rows, path, split_by, "static")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -104,9 +108,13 @@ class MergedTable:
         self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def _publish(self) -> None:
-        writer = read_or_empty(self._spark, self._staged, self._schema).write.partitionBy(self._split_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        _overwrite(read_or_empty(self._spark, self._staged, self._schema), self._path, [self._split_by], "dynamic")
         self._marker("_PUBLISHED").write_note("")
 
     def _marker(self, name: str) -> HadoopPath:
         return HadoopPath(self._spark, f"{self._staged}/{name}")
+
+
+def _overwrite(rows: DataFrame, path: str, split_by: Sequence[str], mode: str) -> None:
+    with session_settings(rows.sparkSession, _WITHOUT_SORTING):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*split_by).parquet(path)

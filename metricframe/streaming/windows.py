@@ -11,6 +11,7 @@ from metricframe.operators.distributions import MOMENTS, moment_aggregates
 from metricframe.operators.observations import SAMPLED_KINDS, SERIES, amounts
 from metricframe.operators.reporter import convert_units
 from metricframe.operators.schedules import SNAPSHOT_SECONDS
+from metricframe.session import session_settings
 from metricframe.sources.outputs import read_or_empty
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import scratch_dir
@@ -22,7 +23,7 @@ SNAPSHOTS_SCHEMA = (
     "min double, max double, mean double, stddev double"
 )
 SESSIONS_SCHEMA = "source string, started_at timestamp, last_at timestamp, n_updates bigint, n_names bigint"
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_snapshot_stats(
@@ -66,13 +67,8 @@ def start_source_sessions(
         .drop("session_window")
     )
     # A query copies the session's settings when it starts.
-    settings = observations.sparkSession.conf
-    before = settings.get(_MERGE_BEFORE_SHUFFLE)
-    settings.set(_MERGE_BEFORE_SHUFFLE, "true")
-    try:
+    with session_settings(observations.sparkSession, _MERGE_BEFORE_SHUFFLE):
         return start_appending(sessions, output_dir, "sessions", trigger)
-    finally:
-        settings.set(_MERGE_BEFORE_SHUFFLE, before)
 
 
 def stream_snapshot_stats(
