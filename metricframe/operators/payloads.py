@@ -9,6 +9,7 @@ from metricframe.functions.json_text import seal, sealed
 from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.points import POINT_DEFAULTS
 from metricframe.options import DEFAULT_BATCH_SIZE
+from metricframe.session import session_settings
 
 REPORT = ("source", "timestamp")
 
@@ -63,18 +64,11 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     null. What is no point has a `problem` and its text in `undecoded`: `not_an_object` for an
     element, `not_an_array` for a whole body. An empty array gives no row.
     """
-    body = F.col("body")
     kept = [column for column in payloads.columns if column != "body"]
     keys = ", ".join(f"{key}: variant" for key in ("value", *(key for key, _ in WIRE_FIELDS.values())))
     elements = (
-        payloads.withColumns({"_parsed": F.try_parse_json(sealed(body)), "_seal": seal(body)})
-        .selectExpr(
-            *kept,
-            "if(try_variant_get(_parsed, '$[1]', 'string') = _seal,"
-            " try_variant_get(_parsed, '$[0]', 'array<variant>'), NULL) AS _elements",
-            "_elements IS NULL AS _is_broken",
-            "if(_elements IS NULL, body, NULL) AS _broken_body",
-        )
+        _with_elements(payloads)
+        .selectExpr("*", "_elements IS NULL AS _is_broken", "if(_elements IS NULL, body, NULL) AS _broken_body")
         .selectExpr(*kept, "_is_broken", "_broken_body", "posexplode_outer(_elements) AS (position, _element)")
         .where("_is_broken OR position IS NOT NULL")
         .selectExpr("*", f"try_cast(_element AS struct<{keys}>) AS _point")
@@ -95,6 +89,24 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def payload_metrics(payloads: DataFrame) -> DataFrame:
+    """Replace `body` by `metrics`: the metric of each of its points that has one."""
+    found = "transform(_elements, element -> try_variant_get(element, '$.metric', 'variant'))"
+    texts = f"CAST(filter({found}, metric -> schema_of_variant(metric) = 'STRING') AS array<string>)"
+    return _with_elements(payloads).withColumn("metrics", F.expr(texts)).drop("body", "_elements")
+
+
+def _with_elements(payloads: DataFrame) -> DataFrame:
+    """Add `_elements`, the body's elements as variants; null unless the body is a strict JSON array."""
+    body = F.col("body")
+    is_whole = "try_variant_get(_parsed, '$[1]', 'string') = _seal"
+    # JSON allows an object to repeat a key. Spark reads this setting when it resolves the expression.
+    with session_settings(payloads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return payloads.withColumns({"_parsed": F.try_parse_json(sealed(body)), "_seal": seal(body)}).selectExpr(
+            *payloads.columns, f"if({is_whole}, try_variant_get(_parsed, '$[0]', 'array<variant>'), NULL) AS _elements"
+        )
+
+
 def _decode_field(column: str) -> Column:
     key, sql_type = WIRE_FIELDS[column]
     json_type = "STRING" if sql_type == "string" else "BIGINT"

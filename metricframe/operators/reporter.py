@@ -70,6 +70,7 @@ def build_points(
     log = log.where(F.col("kind").isin(*options.kinds))
     if options.metric_filter is not None:
         log = log.where(options.metric_filter)
+    placed = schedule.place(log)
     tallied = [kind for kind in options.kinds if kind != "gauge"]
 
     def describe(rows: DataFrame) -> DataFrame:
@@ -77,9 +78,9 @@ def build_points(
 
     parts = []
     if "gauge" in options.kinds:
-        parts.append(describe(gauge_values(log, schedule)).withColumn("statistic", F.lit("value")))
+        parts.append(describe(gauge_values(placed, schedule)).withColumn("statistic", F.lit("value")))
     if tallied:
-        statistics = convert_units(series_statistics(log, schedule), options.rate_unit, options.duration_unit)
+        statistics = convert_units(series_statistics(placed, schedule), options.rate_unit, options.duration_unit)
         parts.append(unpivot_stats(describe(statistics), tallied))
     wire = {"metric": qualify_name(F.col("base"), F.col("statistic")), "counter_type": F.lit("GAUGE")}
     return union_all(part.withColumns(wire).select(*NAMED_POINT_COLUMNS, "report_us") for part in parts)

@@ -123,17 +123,18 @@ class Listed(Schedule):
             "_no",
             f"stack(3, 'sent', at_us, 'rated', {bucket_start_us('at_us')}, 'opened', at_us - reach_us) AS (_step, ts_us)",
         )
-        timeline = materialize(seen.unionByName(steps, allowMissingColumns=True))
+        timeline = seen.unionByName(steps, allowMissingColumns=True)
         # A step has no `seq`, so it sorts before the updates of the same microsecond.
         passed = OrderedGroups.of(timeline, ["source"], ["ts_us", "seq", "_step", "_no"]).fold(
             **{f"_{step}": max_before(F.expr(f"if(_step = '{step}', _no, NULL)")) for step in ("sent", "rated", "opened")}
         )
-        return passed.rows.where("_step IS NULL").selectExpr(
+        placed = passed.rows.where("_step IS NULL").selectExpr(
             *seen.columns,
             "coalesce(_sent, 0) + 1 AS first_no",
             "coalesce(_rated, 0) + 1 AS rated_no",
             "coalesce(_opened, 0) AS last_no",
         )
+        return materialize(placed)
 
     def locate(self, rows: DataFrame, number: str, instant: str) -> DataFrame:
         located = self._reports.attach(rows.withColumn("_no", F.col(number)), ["at_us"], "left")

@@ -1,7 +1,7 @@
 """What every series shows at each of its reports.
 
 Work is done only at the reports where something changes. Idle reports are filled in at the very
-end, so that sorts and windows never see them.
+end, so that sorts and windows never see them. The input is an update log that the schedule has placed.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_ar
 from metricframe.operators.observations import SERIES
 from metricframe.operators.rows import explode_range, latest_per_key
 from metricframe.operators.schedules import Schedule
-from metricframe.operators.skew import split_by_size
+from metricframe.operators.skew import shuffle_partitions, split_by_size
 from metricframe.operators.update_log import LOG_MARKS
 
 _NUMBERS = ("first_no", "rated_no", "last_no")
@@ -32,19 +32,21 @@ def with_gauge_value(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"value": json_number(reading), "value_json": json_or_null(reading)}).drop("reading")
 
 
-def gauge_values(log: DataFrame, schedule: Schedule) -> DataFrame:
+def gauge_values(placed: DataFrame, schedule: Schedule) -> DataFrame:
     """Series, `report_us`, `value` and `value_json` of each gauge's current reading at each report."""
-    placed = schedule.place(log.where("kind = 'gauge'").select(*SERIES, "ts_us", "seq", "reading"))
-    changes = latest_per_key(
-        placed.drop("rated_no", "last_no"), [*SERIES, "first_no", *schedule.columns], ["ts_us", "seq"]
-    ).selectExpr("*", "lead(first_no) OVER (PARTITION BY source, name ORDER BY first_no) AS next_no")
+    report, order = [*SERIES, "first_no", *schedule.columns], ["ts_us", "seq"]
+    latest = latest_per_key(placed.where("kind = 'gauge'").select(*report, *order, "reading"), report, order)
+    # These few rows fan out into many points, so their tasks must not be merged for being small.
+    changes = latest.repartition(shuffle_partitions(placed.sparkSession), "source", "name").selectExpr(
+        "*", "lead(first_no) OVER (PARTITION BY source, name ORDER BY first_no) AS next_no"
+    )
     held = explode_range(
         with_gauge_value(drop_empty_gauges(changes)), "report_no", "first_no", "coalesce(next_no - 1, final_no)"
     )
     return schedule.locate(held, "report_no", "report_us").select(*SERIES, "report_us", "value", "value_json")
 
 
-def series_statistics(log: DataFrame, schedule: Schedule) -> DataFrame:
+def series_statistics(placed: DataFrame, schedule: Schedule) -> DataFrame:
     """Series, `report_us`, `count`, the rates and the snapshot statistics of all kinds but gauges.
 
     Rates are per second and snapshots in the amounts' own unit. Statistics that the caller does not
@@ -52,13 +54,13 @@ def series_statistics(log: DataFrame, schedule: Schedule) -> DataFrame:
     reduced to 5-second buckets for its counts and rates, and each of its snapshots is described as
     a group of its own.
     """
-    groups = split_by_size(log.where("kind != 'gauge'").drop("reading"), SERIES)
-    light = schedule.place(groups.light).selectExpr("*", LOG_MARKS, _SAMPLE)
+    groups = split_by_size(placed.where("kind != 'gauge'").drop("reading"), SERIES)
+    light = groups.light.selectExpr("*", LOG_MARKS, _SAMPLE)
     statistics = _fill_reports(describe_arrays(_changes(light, schedule), "samples"), schedule)
     if groups.heavy is None:
         return statistics
 
-    heavy = schedule.place(groups.heavy).selectExpr("*", LOG_MARKS, _SAMPLE)
+    heavy = groups.heavy.selectExpr("*", LOG_MARKS, _SAMPLE)
     buckets = (
         heavy.groupBy(*SERIES, *_NUMBERS, *schedule.columns, "folded", F.expr(rates.bucket_end_us("ts_us")).alias("_end"))
         .agg(F.min("ts_us").alias("ts_us"), F.sum("marks").alias("marks"), F.max("sample").alias("sample"))

@@ -8,7 +8,7 @@ from metricframe.operators import failure_model
 from metricframe.operators.delivery import FAILED, failures
 from metricframe.operators.distributions import nearest_rank, order_statistics
 from metricframe.operators.ordered import OrderedGroups, last_before
-from metricframe.operators.payloads import decode_payloads
+from metricframe.operators.payloads import payload_metrics
 from metricframe.operators.skew import Lookup, join_distinct
 from metricframe.sources.outputs import write_table
 from metricframe.sources.scratch import scratch_dir
@@ -89,19 +89,14 @@ def lost_points(spark: SparkSession, input_dir: str) -> DataFrame:
         .selectExpr("payload_id", "CASE successes WHEN 0 THEN 'failed' WHEN 1 THEN 'delivered' ELSE 'doubled' END AS state")
     )
     # Bodies are decoded where they are read; only their metric names are shuffled.
-    points = decode_payloads(read_table(spark, input_dir, "payloads").select("payload_id", "body"))
+    spooled = payload_metrics(read_table(spark, input_dir, "payloads").select("payload_id", "body")).distinct()
     return (
-        points.where("metric IS NOT NULL")
-        .select("payload_id", "position", "metric")
-        .distinct()
-        .groupBy("payload_id", "metric")
-        .count()
-        .join(states, "payload_id", "left")
-        .fillna({"state": "unsent"})
+        spooled.join(states, "payload_id", "left")
+        .selectExpr("explode(coalesce(metrics, array())) AS metric", "coalesce(state, 'unsent') AS state")
         .groupBy("metric")
         .agg(
-            F.expr("sum(count) AS n_points"),
-            *(F.expr(f"sum(if(state = '{state}', count, 0)) AS n_{state}") for state in PAYLOAD_STATES),
+            F.expr("count(*) AS n_points"),
+            *(F.expr(f"count_if(state = '{state}') AS n_{state}") for state in PAYLOAD_STATES),
         )
         .selectExpr("*", "(n_unsent + n_failed) / n_points AS loss_rate")
     )

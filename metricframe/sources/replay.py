@@ -10,6 +10,7 @@ from metricframe.sources.files import HadoopPath
 from metricframe.sources.tables import read_stream, read_table
 
 DEFAULT_BATCHES = 3
+ROWS_PER_FILE = 250_000
 
 
 def by_arrival() -> Column:
@@ -71,5 +72,5 @@ class Replay:
         """Deliver the next batch of every table, then yield its number."""
         for number, parts in enumerate(zip(*self._batches.values())):
             for name, rows in zip(self._batches, parts):
-                rows.write.mode("append").parquet(f"{self._inbox}/{name}")
+                rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self._inbox}/{name}")
             yield number

@@ -8,45 +8,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricframe.functions.clock import MINUTE
 from metricframe.operators.delivery import FAILED
-from metricframe.sources.outputs import MergedTable, read_or_empty, with_date, write_table
+from metricframe.sources.outputs import MergedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
-from metricframe.sources.tables import read_table
-from metricframe.streaming.lifecycle import (
-    CONTINUOUSLY,
-    DEFAULT_DELAY_S,
-    Trigger,
-    run_replay,
-    start_appending,
-    start_batches,
-)
+from metricframe.streaming.carried_state import CarriedState
+from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
 ACKNOWLEDGE_WITHIN_S = MINUTE
-MATCH_SALTS = 4
 ALERT_WINDOW_S = 15 * MINUTE
 ALERT_SLIDE_S = 5 * MINUTE
 SETTLED_SCHEMA = "payload_id bigint, source string, host string, timestamp bigint, acknowledged boolean, acked_at timestamp"
 ALERTS_SCHEMA = "host string, window_start bigint, n_attempts bigint, n_failed bigint, failure_rate double, date date"
+_EVENTS_SCHEMA = (
+    "stream string, payload_id bigint, source string, host string, timestamp bigint, acked_at timestamp, is_due boolean"
+)
+_NOTHING_SETTLED = -(2**63)
 
 
 def start_delivery_match(
-    payloads: DataFrame, receipts: DataFrame, output_dir: str, delay_s: int = DEFAULT_DELAY_S, trigger: Trigger = CONTINUOUSLY
+    payloads: DataFrame,
+    receipts: DataFrame,
+    output_dir: str,
+    delay_s: int = DEFAULT_DELAY_S,
+    trigger: Trigger = CONTINUOUSLY,
 ) -> StreamingQuery:
-    """Append each payload to `settled` once both streams have passed its time to be acknowledged."""
-    return start_appending(_match(payloads, receipts, delay_s), output_dir, "settled", trigger)
+    """Append each payload to `settled` once both streams are `delay_s` past its time to be acknowledged.
+
+    Rows that come after their time was settled go to `late_rows`. Unlike a stream-stream join, this
+    keeps at most one receipt per payload and second, and remembers each stream's own progress across
+    restarts.
+    """
+
+    def settled_before(clocks: dict[str, int]) -> int:
+        if len(clocks) < 2:
+            return _NOTHING_SETTLED
+        return min(clocks["payloads"], clocks["receipts"] - ACKNOWLEDGE_WITHIN_S) - delay_s
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        state = CarriedState(batch.sparkSession, output_dir, batch_id, _EVENTS_SCHEMA)
+        spans = batch.groupBy("stream").agg(F.min("timestamp"), F.max("timestamp")).collect()
+        clocks = state.advanced(**{stream: last_s for stream, _, last_s in spans})
+        open_from = settled_before(state.clocks)
+        if any(first_s < open_from for _, first_s, _ in spans):
+            write_part(batch.where(F.col("timestamp") < open_from), f"{output_dir}/late_rows", "batch", batch_id)
+
+        events = batch if state.rows is None else batch.unionByName(state.rows.drop("is_due"))
+        waiting = (
+            events.where((F.col("timestamp") >= open_from) & F.expr("stream = 'payloads' OR acked_at IS NOT NULL"))
+            .groupBy("stream", "payload_id", "source", "host", "timestamp")
+            .agg(F.min("acked_at").alias("acked_at"))
+            .withColumn("is_due", F.col("timestamp") < settled_before(clocks))
+        )
+        write_part(_match(state.save(waiting, clocks), "is_due"), f"{output_dir}/settled", "batch", batch_id)
+
+    made = payloads.selectExpr("'payloads' AS stream", "payload_id", "source", "host", "timestamp")
+    answered = receipts.selectExpr(
+        "'receipts' AS stream",
+        "payload_id",
+        "unix_seconds(sent_at) AS timestamp",
+        f"if({FAILED}, NULL, sent_at) AS acked_at",
+    )
+    return start_batches(made.unionByName(answered, allowMissingColumns=True), output_dir, on_batch, trigger)
 
 
-def finish_delivery_match(payloads: DataFrame, receipts: DataFrame, output_dir: str) -> DataFrame:
+def finish_delivery_match(spark: SparkSession, output_dir: str) -> DataFrame:
     """When the streams have ended, settle the payloads that were still waiting, and return all payloads.
 
-    The arguments are the streams' rows at rest, of which only the newest are read.
+    They take the place of the next batch, which replaces them should the job be started again.
     """
-    settled = read_or_empty(payloads.sparkSession, f"{output_dir}/settled", SETTLED_SCHEMA)
-    settled_until = settled.selectExpr("max(timestamp)").collect()[0][0]
-    if settled_until is not None:
-        payloads = payloads.where(F.col("timestamp") > settled_until)
-        receipts = receipts.where(f"sent_at > timestamp_seconds({settled_until})")
-    return settled.unionByName(write_table(_match(payloads, receipts, 0), f"{output_dir}/settled_at_end"))
+    state = CarriedState.after_last_batch(spark, output_dir, _EVENTS_SCHEMA)
+    if state.rows is not None:
+        write_part(_match(state.rows, "NOT is_due"), f"{output_dir}/settled", "batch", state.batch_id)
+    return read_or_empty(spark, f"{output_dir}/settled", SETTLED_SCHEMA)
 
 
 def start_failure_alerts(
@@ -93,7 +126,7 @@ def stream_delivery_match(
     positions = {"payloads": F.col("timestamp"), "receipts": F.unix_seconds("sent_at")}
     replay = Replay(spark, input_dir, output_dir, positions, n_batches)
     run_replay(replay, partial(start_delivery_match, *map(replay.stream, positions), output_dir))
-    return finish_delivery_match(*(read_table(spark, input_dir, name) for name in positions), output_dir)
+    return finish_delivery_match(spark, output_dir)
 
 
 def stream_failure_alerts(
@@ -106,36 +139,17 @@ def stream_failure_alerts(
     return _alerts(spark, output_dir).read().drop("date")
 
 
-def _match(payloads: DataFrame, receipts: DataFrame, delay_s: int) -> DataFrame:
-    """Each payload with its earliest acknowledgement, for streams and for tables alike.
-
-    The join is salted, so that the receipts of one much-retried payload spread over several tasks.
-    """
-    sent = (
-        payloads.selectExpr("payload_id", "source", "host", "timestamp_seconds(timestamp) AS made_at")
-        .withWatermark("made_at", f"{delay_s} seconds")
-        .dropDuplicates()
-        .selectExpr("*", f"explode(sequence(0, {MATCH_SALTS - 1})) AS salt")
-    )
-    successes = (
-        receipts.where("status = 200")
-        .selectExpr("payload_id AS acked_id", "sent_at", f"pmod(hash(receipt_id), {MATCH_SALTS}) AS acked_salt")
-        .withWatermark("sent_at", f"{delay_s} seconds")
-    )
-    in_time = f"sent_at >= made_at AND sent_at <= made_at + INTERVAL {ACKNOWLEDGE_WITHIN_S} SECONDS"
+def _match(events: DataFrame, to_settle: str) -> DataFrame:
+    """The payloads among the events that meet a condition, each with its earliest acknowledgement."""
+    payload = ["payload_id", "source", "host", "timestamp"]
+    made = events.where(f"stream = 'payloads' AND {to_settle}").select(*payload)
+    successes = events.where("stream = 'receipts'").select("payload_id", "acked_at")
+    in_time = f"acked_at BETWEEN timestamp_seconds(timestamp) AND timestamp_seconds(timestamp + {ACKNOWLEDGE_WITHIN_S})"
     return (
-        sent.join(successes, F.expr(f"payload_id = acked_id AND salt = acked_salt AND {in_time}"), "left")
-        .selectExpr("payload_id", "source", "host", "made_at", "unix_micros(sent_at) AS acked_us")
-        .groupBy("payload_id", "source", "host", "made_at")
-        .agg(F.min("acked_us").alias("acked_us"))
-        .selectExpr(
-            "payload_id",
-            "source",
-            "host",
-            "unix_seconds(made_at) AS timestamp",
-            "acked_us IS NOT NULL AS acknowledged",
-            "timestamp_micros(acked_us) AS acked_at",
-        )
+        made.join(successes, "payload_id", "left")
+        .groupBy(*payload)
+        .agg(F.expr(f"min(acked_at) FILTER (WHERE {in_time}) AS acked_at"))
+        .selectExpr(*payload, "acked_at IS NOT NULL AS acknowledged", "acked_at")
     )
 
 

@@ -146,4 +146,7 @@ def test_a_log_compacted_twice_gives_the_same_later_reports(spark, odd_dir, tiny
         compacted = materialize(compact(compacted, F.lit(int((MIDNIGHT + seconds) * 1e6))))
     schedule = Periodic.grid(60, MIDNIGHT + 1800, since_s=MIDNIGHT + 540)
     assert compacted.count() < log.count() / 2
-    assert_same_rows(build_points(compacted, schedule).toArrow(), build_points(log, schedule).toArrow())
+    # A moving rate's last digit depends on the order of its sum, so it is compared as a number only.
+    spelling = F.expr("if(metric RLIKE '[.]m[0-9]+$', NULL, value_json)")
+    points = (build_points(rows, schedule).withColumn("value_json", spelling).toArrow() for rows in (compacted, log))
+    assert_same_rows(*points)
