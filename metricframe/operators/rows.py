@@ -22,11 +22,10 @@ def explode_range(rows: DataFrame, name: str, first: str, last: str, step: int =
     An empty range gives no row. The range is expanded in two levels, so a long one builds no large array.
     """
     block = RANGE_BLOCK * step
-    return (
-        rows.selectExpr("*", f"bigint({first}) AS _first", f"bigint({last}) AS _last")
-        .selectExpr("*", f"explode(if(_first <= _last, sequence(_first, _last, {block}L), NULL)) AS _block")
-        .selectExpr("*", f"explode(sequence(_block, least(_block + {block - step}L, _last), {step}L)) AS {name}")
-        .drop("_first", "_last", "_block")
+    blocks = f"if({first} <= {last}, sequence(bigint({first}), bigint({last}), {block}L), NULL)"
+    numbers = f"sequence(_block, least(_block + {block - step}L, {last}), {step}L)"
+    return rows.selectExpr("*", f"explode({blocks}) AS _block").selectExpr(
+        "* EXCEPT (_block)", f"explode({numbers}) AS {name}"
     )
 
 

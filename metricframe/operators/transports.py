@@ -3,7 +3,9 @@
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -41,6 +43,8 @@ class Transport(ABC):
 
     # Whether the request rows must carry their agent's latest health probe.
     reads_probes = False
+    # How many of a task's requests may be under way at once. Above 1, `send` must be thread-safe.
+    in_flight = 1
 
     @abstractmethod
     def send(self, request: Request) -> Answer:
@@ -53,10 +57,12 @@ class Transport(ABC):
 class HttpTransport(Transport):
     """Real delivery over kept-alive connections, without retries or redirects. Needs urllib3."""
 
+    in_flight = 16
+
     def __init__(self):
         import urllib3
 
-        self._pool = urllib3.PoolManager(num_pools=256, retries=False)
+        self._pool = urllib3.PoolManager(num_pools=256, maxsize=self.in_flight, retries=False)
         self._timeout = urllib3.Timeout
 
     def send(self, request: Request) -> Answer:
@@ -91,10 +97,11 @@ def send_batches(
     transport: Callable[[], Transport], template: Request, kept: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Attempt every row of a partition once, and yield its `kept` columns with the `OUTCOME`."""
-    with closing(transport()) as sender:
+    with closing(transport()) as sender, ThreadPoolExecutor(sender.in_flight) as threads:
+        for_each = map if sender.in_flight == 1 else threads.map
         for batch in batches:
             requests = (template._replace(url=row["url"], body=row["body"], row=row) for row in batch.to_pylist())
-            outcomes = pa.RecordBatch.from_pylist([_attempt(sender, request) for request in requests], OUTCOME)
+            outcomes = pa.RecordBatch.from_pylist(list(for_each(partial(_attempt, sender), requests)), OUTCOME)
             yield pa.RecordBatch.from_arrays(batch.select(kept).columns + outcomes.columns, [*kept, *OUTCOME.names])
 
 

@@ -74,12 +74,13 @@ class MergedTable:
         self._spark = spark
         self._path = path
         self._staged = f"{path}.staged"
+        self._status = HadoopPath(spark, f"{self._staged}/_STATUS")
         self._schema = schema
         self._split_by = split_by
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if self._marker("_READY").exists() and not self._marker("_PUBLISHED").exists():
+        if self._status.exists() and self._status.read_note() == "staged":
             self._publish()
         return read_or_empty(self._spark, self._path, self._schema)
 
@@ -94,7 +95,7 @@ class MergedTable:
             folder = f"{self._split_by}={part}"
             if not HadoopPath(self._spark, f"{self._staged}/{folder}").exists():
                 write_table(stored.drop(self._split_by).limit(0), f"{self._path}/{folder}")
-        self._marker("_READY").write_note("")
+        self._status.write_note("staged")
         self._publish()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -109,10 +110,7 @@ class MergedTable:
 
     def _publish(self) -> None:
         _overwrite(read_or_empty(self._spark, self._staged, self._schema), self._path, [self._split_by], "dynamic")
-        self._marker("_PUBLISHED").write_note("")
-
-    def _marker(self, name: str) -> HadoopPath:
-        return HadoopPath(self._spark, f"{self._staged}/{name}")
+        self._status.write_note("published")
 
 
 def _overwrite(rows: DataFrame, path: str, split_by: Sequence[str], mode: str) -> None:
