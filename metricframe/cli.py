@@ -5,8 +5,6 @@ import dataclasses
 import importlib
 import inspect
 import pkgutil
-import signal
-import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metricframe import plans, streaming
 from metricframe.operators.transports import HttpTransport, ProbeTransport
 from metricframe.session import build_session
-from metricframe.streaming.lifecycle import stop
+from metricframe.streaming.lifecycle import ask_to_stop, run_until_asked_to_stop
 
 TRANSPORTS = {"dry-run": ProbeTransport, "http": HttpTransport}
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -36,9 +34,12 @@ def jobs() -> dict[str, Callable]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m metricframe", description="Run one metricframe job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    stop = commands.add_parser("stop", help="Stop the streaming job that writes to an output folder.")
+    stop.add_argument("--output-dir", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
         for parameter in _parameters(job):
             _add_flags(command, parameter)
@@ -48,14 +49,18 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     flags = vars(parser.parse_args(argv))
+    if flags["job"] == "stop":
+        ask_to_stop(build_session(), flags["output_dir"])
+        return
     job = jobs()[flags["job"]]
     try:
         arguments = _arguments(job, flags)
     except ValueError as error:
         parser.error(str(error))
-    result = job(build_session(), **arguments)
+    spark = build_session()
+    result = job(spark, **arguments)
     if isinstance(result, StreamingQuery):
-        _run_until_signalled(result)
+        run_until_asked_to_stop(spark, result, flags["output_dir"])
     elif flags["save"]:
         result.write.parquet(flags["save"])
     else:
@@ -90,9 +95,10 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif typing.get_origin(annotation) is tuple:
         style = {"nargs": "+"}
     else:
-        style = {"type": next(_PARSERS[kind] for kind in (annotation, *typing.get_args(annotation)) if kind in _PARSERS)}
-    is_required = parameter.default is parameter.empty
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", required=is_required, default=argparse.SUPPRESS, **style)
+        alternatives = typing.get_args(annotation) or (annotation,)
+        style = {"type": next(_PARSERS[kind] for kind in alternatives if kind in _PARSERS)}
+    flag = "--" + parameter.name.replace("_", "-")
+    command.add_argument(flag, required=parameter.default is parameter.empty, default=argparse.SUPPRESS, **style)
 
 
 def _arguments(target: Callable, flags: dict[str, object]) -> dict[str, object]:

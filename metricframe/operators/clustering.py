@@ -37,10 +37,12 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, tolerance: float =
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> str:
-    squares = (
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre)) for centre in centres.tolist()
-    )
-    return f"array({', '.join(f'sqrt({square})' for square in squares)})"
+    """SQL for the array of a row's distances to all centres."""
+
+    def distance(centre: list[float]) -> str:
+        return "sqrt(" + " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre)) + ")"
+
+    return f"array({', '.join(map(distance, centres.tolist()))})"
 
 
 def _seed_centres(rows: DataFrame, features: Sequence[str], k: int) -> np.ndarray:

@@ -76,25 +76,21 @@ def describe_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 def describe_arrays(rows: DataFrame, samples: str) -> DataFrame:
     """Replace an array column by `n_samples` and its `SNAPSHOT_STATISTICS`, null for an empty array."""
-    squares = "aggregate(_sorted, 0D, (total, x) -> total + (x - mean) * (x - mean))"
-    picks = [
-        _interpolate(name, *(f"get(_sorted, int({rank}) - 1)" for rank in _neighbour_ranks(name))) for name in QUANTILES
-    ]
-    return (
-        rows.selectExpr(
-            "*",
-            f"sort_array({samples}) AS _sorted",
-            f"bigint(size({samples})) AS n_samples",
-            f"try_divide(aggregate({samples}, 0D, (total, x) -> total + x), size({samples})) AS mean",
-        )
-        .selectExpr(
-            "*",
-            "double(get(_sorted, 0)) AS min",
-            "double(try_element_at(_sorted, -1)) AS max",
-            f"if(get(_sorted, 0) = try_element_at(_sorted, -1), 0, sqrt({squares} / nullif(n_samples - 1, -1))) AS stddev",
-            *picks,
-        )
-        .drop(samples, "_sorted")
+    total = f"aggregate({samples}, 0D, (total, x) -> total + x)"
+    variance = "aggregate(_sorted, 0D, (total, x) -> total + (x - mean) * (x - mean)) / (n_samples - 1)"
+    least, greatest = "get(_sorted, 0)", "try_element_at(_sorted, -1)"
+    neighbours = {name: [f"get(_sorted, int({rank}) - 1)" for rank in _neighbour_ranks(name)] for name in QUANTILES}
+    return rows.selectExpr(
+        f"* EXCEPT ({samples})",
+        f"sort_array({samples}) AS _sorted",
+        f"bigint(size({samples})) AS n_samples",
+        f"try_divide({total}, size({samples})) AS mean",
+    ).selectExpr(
+        "* EXCEPT (_sorted)",
+        f"double({least}) AS min",
+        f"double({greatest}) AS max",
+        f"CASE WHEN {least} < {greatest} THEN sqrt({variance}) WHEN n_samples > 0 THEN 0 END AS stddev",
+        *(_interpolate(name, below, above) for name, (below, above) in neighbours.items()),
     )
 
 

@@ -29,7 +29,9 @@ def payload_classes(payloads: DataFrame) -> DataFrame:
 
 def train(attempts: DataFrame) -> DataFrame:
     """Learn the model from attempts with `host`, `payload_class` and `failed`."""
-    cells = materialize(attempts.groupBy("host", "payload_class").agg(F.expr("count(*) AS n"), F.expr("count_if(failed) AS f")))
+    cells = materialize(
+        attempts.groupBy("host", "payload_class").agg(F.expr("count(*) AS n"), F.expr("count_if(failed) AS f"))
+    )
     hosts = cells.groupBy("host").agg(F.expr("sum(n) AS n"), F.expr("sum(f) AS f"))
     overall, prior = _fit_prior(hosts)
     host_rates = hosts.selectExpr("host", f"(f + {prior * overall!r}D) / (n + {prior!r}D) AS rate")
@@ -47,7 +49,9 @@ def train(attempts: DataFrame) -> DataFrame:
         [
             hosts.selectExpr("'overall' AS feature", "'' AS key", "coalesce(sum(f) / sum(n), 0) AS rate"),
             host_rates.selectExpr("'host' AS feature", "host AS key", "rate"),
-            class_rates.selectExpr("'payload_class' AS feature", "payload_class AS key", "excess / (at_risk + 1) AS rate"),
+            class_rates.selectExpr(
+                "'payload_class' AS feature", "payload_class AS key", "excess / (at_risk + 1) AS rate"
+            ),
         ]
     )
 

@@ -47,11 +47,16 @@ def series_sizes(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*SERIES).agg(F.count_distinct("seq").alias("n_updates"))
 
 
-def latest_micros(observations: DataFrame) -> int | None:
-    """The time of the latest row in epoch microseconds, or None if no row has one."""
-    return observations.selectExpr("unix_micros(max(ts))").collect()[0][0]
+def micros_span(observations: DataFrame, column: str = "ts") -> tuple[int | None, int | None]:
+    """The least and greatest time in a column, in epoch microseconds; None if no row has one."""
+    return tuple(observations.selectExpr(f"unix_micros(min({column}))", f"unix_micros(max({column}))").collect()[0])
+
+
+def latest_micros(observations: DataFrame) -> int:
+    """The time of the latest row in epoch microseconds; 0 if no row has one."""
+    return micros_span(observations)[1] or 0
 
 
 def last_tick(observations: DataFrame, period_s: int = MINUTE) -> int:
     """The first multiple of the period after the latest row, in epoch seconds: where reporting ends."""
-    return ((latest_micros(observations) or 0) // (period_s * MICROS) + 1) * period_s
+    return (latest_micros(observations) // (period_s * MICROS) + 1) * period_s

@@ -123,7 +123,7 @@ def unpivot_stats(statistics: DataFrame, kinds: list[str]) -> DataFrame:
 
     The text of a count is exact even where a double is not.
     """
-    cases = " ".join(f"WHEN '{kind}' THEN array({', '.join(map(_statistic_entry, STATISTICS[kind]))})" for kind in kinds)
+    cases = " ".join(f"WHEN '{kind}' THEN {_entries(kind)}" for kind in kinds)
     return (
         statistics.selectExpr("*", f"inline(CASE kind {cases} END)")
         .selectExpr("*", "if(statistic = 'count', string(count), string(value)) AS value_json")
@@ -131,8 +131,9 @@ def unpivot_stats(statistics: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
-def _statistic_entry(name: str) -> str:
-    return f"struct('{name}' AS statistic, double({name}) AS value)"
+def _entries(kind: str) -> str:
+    entries = ", ".join(f"struct('{name}' AS statistic, double({name}) AS value)" for name in STATISTICS[kind])
+    return f"array({entries})"
 
 
 def _common_labels(options: ReportOptions) -> Labeler:

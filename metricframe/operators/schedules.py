@@ -118,15 +118,13 @@ class Listed(Schedule):
         # Each report number of an update steps up at known times. Sorting those times in among the
         # updates and carrying the numbers forward is an as-of join.
         seen = self._sources.attach(updates, ["at_us", "final_no"]).where("ts_us < at_us").drop("at_us")
-        steps = self._reports.rows.selectExpr(
-            "source",
-            "_no",
-            f"stack(3, 'sent', at_us, 'rated', {bucket_start_us('at_us')}, 'opened', at_us - reach_us) AS (_step, ts_us)",
-        )
-        timeline = seen.unionByName(steps, allowMissingColumns=True)
+        steps = {"sent": "at_us", "rated": bucket_start_us("at_us"), "opened": "at_us - reach_us"}
+        entries = ", ".join(f"'{step}', {time}" for step, time in steps.items())
+        step_rows = self._reports.rows.selectExpr("source", "_no", f"stack({len(steps)}, {entries}) AS (_step, ts_us)")
+        timeline = seen.unionByName(step_rows, allowMissingColumns=True)
         # A step has no `seq`, so it sorts before the updates of the same microsecond.
         passed = OrderedGroups.of(timeline, ["source"], ["ts_us", "seq", "_step", "_no"]).fold(
-            **{f"_{step}": max_before(F.expr(f"if(_step = '{step}', _no, NULL)")) for step in ("sent", "rated", "opened")}
+            **{f"_{step}": max_before(F.expr(f"if(_step = '{step}', _no, NULL)")) for step in steps}
         )
         placed = passed.rows.where("_step IS NULL").selectExpr(
             *seen.columns,

@@ -19,8 +19,8 @@ def log_histograms(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     This follows Masson et al., "DDSketch" (2019). Bucket numbers have the sign of their values and
     rise with them; 64-bit integers fill fewer than 4,400.
     """
-    bucket = F.expr(f"if({value} = 0, 0, int(sign({value}) * (1 + ceil(ln(abs(double({value}))) / {math.log(_GROWTH)}D))))")
-    counts = rows.groupBy(*keys, bucket.alias("bucket")).count()
+    magnitude = f"1 + ceil(ln(abs(double({value}))) / {math.log(_GROWTH)}D)"
+    counts = rows.groupBy(*keys, F.expr(f"if({value} = 0, 0, int(sign({value}) * ({magnitude}))) AS bucket")).count()
     return counts.groupBy(*keys).agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(bucket, count)))) AS buckets")
     )
@@ -40,9 +40,10 @@ def merged_quantiles(histograms: DataFrame, keys: Sequence[str], names: Sequence
             f"sum(count) OVER ({group}) AS n_samples",
         )
     )
-    return cumulative.groupBy(*keys, "n_samples").agg(
-        *(F.expr(f"min(estimate) FILTER (WHERE 1000 * reached >= {QUANTILES[name]} * n_samples) AS {name}") for name in names)
+    picks = (
+        f"min(estimate) FILTER (WHERE 1000 * reached >= {QUANTILES[name]} * n_samples) AS {name}" for name in names
     )
+    return cumulative.groupBy(*keys, "n_samples").agg(*map(F.expr, picks))
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:

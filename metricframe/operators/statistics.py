@@ -61,9 +61,10 @@ def series_statistics(placed: DataFrame, schedule: Schedule) -> DataFrame:
         return statistics
 
     heavy = groups.heavy.selectExpr("*", LOG_MARKS, _SAMPLE)
-    buckets = (
-        heavy.groupBy(*SERIES, *_NUMBERS, *schedule.columns, "folded", F.expr(rates.bucket_end_us("ts_us")).alias("_end"))
-        .agg(F.min("ts_us").alias("ts_us"), F.sum("marks").alias("marks"), F.max("sample").alias("sample"))
+    bucket = F.expr(rates.bucket_end_us("ts_us")).alias("bucket_end_us")
+    # One sample stays with each bucket, so that the reports with a snapshot count as changes.
+    buckets = heavy.groupBy(*SERIES, *_NUMBERS, *schedule.columns, "folded", bucket).agg(
+        F.min("ts_us").alias("ts_us"), F.sum("marks").alias("marks"), F.max("sample").alias("sample")
     )
     samples = explode_range(heavy.where("sample IS NOT NULL"), "report_no", "first_no", "least(last_no, final_no)")
     report = [*SERIES, "report_no"]

@@ -87,7 +87,9 @@ def application_timer_quantiles(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
-def straggler_executors(spark: SparkSession, input_dir: str, min_peers: int = 3, max_slowdown: float = 2.0) -> DataFrame:
+def straggler_executors(
+    spark: SparkSession, input_dir: str, min_peers: int = 3, max_slowdown: float = 2.0
+) -> DataFrame:
     """Each executor's mean duration per timer against the median of its peers, with the slow ones flagged."""
     observations = read_table(spark, input_dir, "observations")
     per_series = (

@@ -86,7 +86,9 @@ def lost_points(spark: SparkSession, input_dir: str) -> DataFrame:
         read_table(spark, input_dir, "receipts")
         .groupBy("payload_id")
         .agg(F.expr("count(DISTINCT if(status = 200, receipt_id, NULL)) AS successes"))
-        .selectExpr("payload_id", "CASE successes WHEN 0 THEN 'failed' WHEN 1 THEN 'delivered' ELSE 'doubled' END AS state")
+        .selectExpr(
+            "payload_id", "CASE successes WHEN 0 THEN 'failed' WHEN 1 THEN 'delivered' ELSE 'doubled' END AS state"
+        )
     )
     # Bodies are decoded where they are read; only their metric names are shuffled.
     spooled = payload_metrics(read_table(spark, input_dir, "payloads").select("payload_id", "body")).distinct()

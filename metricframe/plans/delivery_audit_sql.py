@@ -2,7 +2,8 @@
 
 from metricframe.plans import shared_sql as sql
 
-ATTEMPTS = "attempts AS (SELECT DISTINCT *, epoch_us(sent_at) AS us, status IS DISTINCT FROM 200 AS failed FROM receipts)"
+ATTEMPTS = """
+attempts AS (SELECT DISTINCT *, epoch_us(sent_at) AS us, status IS DISTINCT FROM 200 AS failed FROM receipts)"""
 
 DELIVERY_FAILURES = sql.query(
     ATTEMPTS,
@@ -30,11 +31,14 @@ DELIVERY_HEALTH = sql.query(
 DELIVERY_OUTAGES = sql.query(
     ATTEMPTS,
     """runs AS (
-        SELECT *, count(*) FILTER (NOT failed) OVER w AS run, lead(sent_at) OVER w AS next_at, row_number() OVER w AS place
+        SELECT *, count(*) FILTER (NOT failed) OVER w AS run, lead(sent_at) OVER w AS next_at,
+               row_number() OVER w AS place
         FROM attempts WINDOW w AS (PARTITION BY host ORDER BY sent_at, receipt_id))""",
     """
-    SELECT host, arg_min(receipt_id, place) AS first_receipt_id, min(sent_at) AS started_at, max(sent_at) AS last_failed_at,
-           arg_max_null(next_at, place) AS recovered_at, count(*) AS n_attempts, count(DISTINCT payload_id) AS n_payloads
+    SELECT host, arg_min(receipt_id, place) AS first_receipt_id, min(sent_at) AS started_at,
+           max(sent_at) AS last_failed_at,
+           arg_max_null(next_at, place) AS recovered_at, count(*) AS n_attempts,
+           count(DISTINCT payload_id) AS n_payloads
     FROM runs WHERE failed GROUP BY host, run HAVING count(*) >= 3""",
 )
 

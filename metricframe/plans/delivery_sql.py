@@ -36,6 +36,7 @@ RESUME_DELIVERY = sql.query(
         FROM payloads ANTI JOIN receipts USING (payload_id) LEFT JOIN answers USING (host) WHERE body IS NOT NULL)""",
     """
     SELECT payload_id, coalesce(bool_or(is_new), false) AS sent_now, count(is_new) AS attempts,
-           arg_max_null(status, (sent_at, receipt_id)) AS last_status, coalesce(bool_or(status = 200), false) AS delivered
+           arg_max_null(status, (sent_at, receipt_id)) AS last_status,
+           coalesce(bool_or(status = 200), false) AS delivered
     FROM (SELECT DISTINCT payload_id FROM payloads) LEFT JOIN attempts USING (payload_id) GROUP BY payload_id""",
 )

@@ -50,7 +50,9 @@ def gauge_saturation(spark: SparkSession, input_dir: str, threshold: float = 0.9
 
     def judge_uses(rows: DataFrame) -> DataFrame:
         return rows.where("is_use").selectExpr(
-            "*", "if(capacity > 0, value / capacity, NULL) AS ratio", f"coalesce(ratio >= {threshold}D, false) AS saturated"
+            "*",
+            "if(capacity > 0, value / capacity, NULL) AS ratio",
+            f"coalesce(ratio >= {threshold}D, false) AS saturated",
         )
 
     # The saturated readings after a calm one share its seq with the calm reading that ends them.
@@ -77,8 +79,9 @@ def gauge_saturation(spark: SparkSession, input_dir: str, threshold: float = 0.9
 def gauge_type_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each gauge's readings by JSON type, to find those that a numeric receiver cannot chart."""
     gauges = read_table(spark, input_dir, "observations").where("kind = 'gauge'")
+    value_type = json_type(F.col("reading")).alias("value_type")
     return (
-        gauges.select(*GAUGE, "seq", json_type(F.col("reading")).alias("value_type"), F.octet_length("reading").alias("size"))
+        gauges.select(*GAUGE, "seq", value_type, F.octet_length("reading").alias("size"))
         .distinct()
         .groupBy(*GAUGE, "value_type")
         .agg(F.expr("count(*) AS n_readings"), F.expr("bigint(max(size)) AS max_bytes"))
@@ -96,7 +99,7 @@ def gauge_trend_forecast(spark: SparkSession, input_dir: str, ahead_s: int = HOU
     """Each varying gauge's least-squares line and its value `ahead_s` after the last reading, to spot leaks."""
     observations = read_table(spark, input_dir, "observations")
     # Whole microseconds from a nearby origin are exact as doubles; epoch seconds with a fraction are not.
-    origin_us = latest_micros(observations) or 0
+    origin_us = latest_micros(observations)
     return (
         numeric_readings(observations)
         .distinct()
@@ -128,5 +131,6 @@ def redundant_gauge_groups(
 ) -> DataFrame:
     """Group each process's gauges whose per-minute values move together, directly or through others."""
     readings = numeric_readings(read_table(spark, input_dir, "observations"))
-    values = latest_per_key(readings.withColumn("minute", bucket_start("ts", MINUTE)), [*GAUGE, "minute"], ["ts", "seq"])
+    readings = readings.withColumn("minute", bucket_start("ts", MINUTE))
+    values = latest_per_key(readings, [*GAUGE, "minute"], ["ts", "seq"])
     return correlated_groups(values, min_minutes, min_correlation)

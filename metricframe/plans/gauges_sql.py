@@ -9,7 +9,8 @@ GAUGE_TIME_AVERAGE = sql.query(
     "spans AS (SELECT *, lead(us) OVER (PARTITION BY source, name ORDER BY us, seq) AS end_us FROM readings)",
     f"""pieces AS (
         SELECT *, least(end_us, (hour_start + 3600) * 1000000) - greatest(us, hour_start * 1000000) AS held_us
-        FROM (SELECT *, unnest(generate_series({sql.bucket("us", 3600)}, {sql.bucket("end_us", 3600)}, 3600)) AS hour_start
+        FROM (SELECT *, unnest(generate_series({sql.bucket("us", 3600)}, {sql.bucket("end_us", 3600)}, 3600))
+                     AS hour_start
               FROM spans WHERE value IS NOT NULL))""",
     """
     SELECT source, name, hour_start, sum(held_us) / 1e6 AS covered_s, sum(value * held_us) / sum(held_us) AS mean_value,
@@ -26,7 +27,8 @@ GAUGE_SATURATION = sql.query(
                   AND (m.us < u.us OR m.us = u.us AND m.seq < u.seq)) AS capacity, value
         FROM readings u WHERE ends_with(name, '.used') AND value IS NOT NULL)""",
     """runs AS (
-        SELECT *, count(*) FILTER (NOT saturated) OVER w AS run, lead(ts) OVER w AS next_at, row_number() OVER w AS place
+        SELECT *, count(*) FILTER (NOT saturated) OVER w AS run, lead(ts) OVER w AS next_at,
+               row_number() OVER w AS place
         FROM (SELECT *, coalesce(capacity > 0 AND value / capacity >= 0.9, false) AS saturated FROM uses)
         WINDOW w AS (PARTITION BY source, resource ORDER BY ts, seq))""",
     """
@@ -55,7 +57,8 @@ GAUGE_TREND_FORECAST = sql.query(
     SELECT source, name, count(*) AS n_readings, regr_slope(value, seconds) AS slope_per_s,
            regr_r2(value, seconds) AS r_squared, max(ts) + INTERVAL 3600 SECONDS AS forecast_at,
            regr_intercept(value, seconds) + 3600 * regr_slope(value, seconds) AS forecast
-    FROM (SELECT *, (us - max(us) OVER (PARTITION BY source, name)) / 1e6 AS seconds FROM readings WHERE value IS NOT NULL)
+    FROM (SELECT *, (us - max(us) OVER (PARTITION BY source, name)) / 1e6 AS seconds
+          FROM readings WHERE value IS NOT NULL)
     GROUP BY source, name HAVING count(*) >= 10 AND count(DISTINCT us) > 1 AND count(DISTINCT value) > 1""",
 )
 

@@ -63,7 +63,8 @@ def ingest_payloads(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def arrival_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
     """How late and how far out of order each process's rows arrive, to choose a stream's allowed delay."""
-    rows = read_table(spark, input_dir, "observations").where("ts IS NOT NULL").select("source", "received_at", "ts", "seq")
+    timed = read_table(spark, input_dir, "observations").where("ts IS NOT NULL")
+    rows = timed.select("source", "received_at", "ts", "seq")
     lags = order_statistics(
         rows.selectExpr("source", "seq", "unix_micros(received_at) - unix_micros(ts) AS lag"),
         ["source"],

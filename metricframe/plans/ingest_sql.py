@@ -6,7 +6,8 @@ from metricframe.plans import shared_sql as sql
 def _field(key: str, sql_type: str, default: str = "NULL") -> str:
     accepted = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}.get(sql_type, "'BIGINT', 'UBIGINT'")
     return f"""CASE WHEN json_type(element, '$.{key}') IS NULL THEN {default}
-                    WHEN json_type(element, '$.{key}') IN ({accepted}) THEN TRY_CAST(element ->> '{key}' AS {sql_type}) END"""
+                    WHEN json_type(element, '$.{key}') IN ({accepted})
+                        THEN TRY_CAST(element ->> '{key}' AS {sql_type}) END"""
 
 
 SCAN_OBSERVATIONS = sql.query(sql.USABLE, "SELECT source, name, kind, ts, seq, amount, reading FROM usable")

@@ -144,7 +144,9 @@ def late_data_repair(spark: SparkSession, input_dir: str, output_dir: str | None
     published = table.read().selectExpr(*key, "count AS old_count")
     changes = materialize(counts("due").join(published, key, "left").where("count IS DISTINCT FROM old_count"))
     table.upsert(changes.drop("old_count"), key)
-    return changes.selectExpr(*key, "if(old_count IS NULL, 'insert', 'update') AS action", "old_count", "count AS new_count")
+    return changes.selectExpr(
+        *key, "if(old_count IS NULL, 'insert', 'update') AS action", "old_count", "count AS new_count"
+    )
 
 
 def series_catalog_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

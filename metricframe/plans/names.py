@@ -90,7 +90,9 @@ def wire_name_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
         named.groupBy("endpoint", metric.alias("metric"), "tags", "source")
         .count()
         .groupBy("endpoint", "metric", "tags")
-        .agg(F.expr("sum(count) AS n_series"), F.expr("count(*) AS n_sources"), F.expr("max(count) > 1 AS within_source"))
+        .agg(
+            F.expr("sum(count) AS n_series"), F.expr("count(*) AS n_sources"), F.expr("max(count) > 1 AS within_source")
+        )
         .where("n_series > 1")
     )
 

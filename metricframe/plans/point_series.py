@@ -55,7 +55,10 @@ def tag_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     gauges = numeric_points(points.where(is_epoch_seconds(F.col("timestamp"))), "GAUGE").drop("source").distinct()
     # A tag string is parsed once per endpoint and hour, not once per point.
     per_endpoint = gauges.groupBy("metric", "endpoint", "tags", _hour_start()).agg(
-        F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(value) AS total")
+        F.expr("count(*) AS n"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("sum(value) AS total"),
     )
     return (
         per_endpoint.select("*", F.explode(parse_tags(F.col("tags"), bare_keys=False)).alias("tag_key", "tag_value"))
@@ -91,7 +94,9 @@ def step_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("source", F.expr("timestamp - previous AS distance"))
         .count()
         .groupBy("source")
-        .agg(F.expr("sum(count) + 1 AS n_reports"), F.expr("min_by(distance, struct(-count, distance)) AS observed_step"))
+        .agg(
+            F.expr("sum(count) + 1 AS n_reports"), F.expr("min_by(distance, struct(-count, distance)) AS observed_step")
+        )
     )
     declared = (
         points.groupBy("source", F.expr("coalesce(step, 0) AS step"))

@@ -18,7 +18,8 @@ COUNTER_INCREASE = sql.query(
     sql.series_points("counter_type = 'COUNTER' AND value IS NOT NULL"),
     f"""
     SELECT {sql.POINT_SERIES}, timestamp - timestamp % 3600 AS hour_start, count(*) AS n_points,
-           count(*) FILTER (gain < 0) AS n_resets, coalesce(sum(CASE WHEN gain < 0 THEN value ELSE gain END), 0) AS increase
+           count(*) FILTER (gain < 0) AS n_resets,
+           coalesce(sum(CASE WHEN gain < 0 THEN value ELSE gain END), 0) AS increase
     FROM (SELECT *, value - lag(value) {_IN_TIME} AS gain FROM points) GROUP BY ALL""",
 )
 
@@ -26,7 +27,8 @@ TAG_ROLLUP = sql.query(
     TAG_ENTRIES,
     f"""
     SELECT metric, tag_key, tag_value, timestamp - timestamp % 3600 AS hour_start, count(*) AS n_points,
-           count(DISTINCT endpoint) AS n_endpoints, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+           count(DISTINCT endpoint) AS n_endpoints, min(value) AS min_value, max(value) AS max_value,
+           avg(value) AS mean_value
     FROM (SELECT *, {sql.number("value_json")} AS value FROM entries WHERE tag_value IS NOT NULL
           QUALIFY place = max(place) OVER (PARTITION BY point_id, tag_key))
     WHERE metric IS NOT NULL AND timestamp BETWEEN 1 AND 9999999999 AND counter_type = 'GAUGE' AND value IS NOT NULL

@@ -7,7 +7,8 @@ _POINTS = "points AS (SELECT DISTINCT * FROM raw_points)"
 TO_POINTS = sql.query(
     _POINTS,
     f"""
-    SELECT point_id, source, endpoint, metric, timestamp, coalesce(step, 0) AS step, {sql.number("value_json")} AS value,
+    SELECT point_id, source, endpoint, metric, timestamp, coalesce(step, 0) AS step,
+           {sql.number("value_json")} AS value,
            coalesce(counter_type, 'GAUGE') AS counter_type, coalesce(tags, '') AS tags,
            {sql.json_or_null("value_json")} AS value_json
     FROM points""",
@@ -40,7 +41,8 @@ COUNTER_SPEED = sql.query(
     f"""
     SELECT point_id, timestamp, counter_type, value,
            CASE WHEN counter_type = 'GAUGE' THEN value
-                ELSE (value - lag(value) OVER w) / nullif(timestamp::HUGEINT - lag(timestamp) OVER w, 0) END AS stored_value
+                ELSE (value - lag(value) OVER w) / nullif(timestamp::HUGEINT - lag(timestamp) OVER w, 0) END
+                    AS stored_value
     FROM (SELECT *, {sql.number("value_json")} AS value FROM points)
     WHERE timestamp IS NOT NULL AND counter_type IN ('GAUGE', 'COUNTER')
     WINDOW w AS (PARTITION BY {sql.POINT_SERIES}, counter_type ORDER BY timestamp, point_id)""",

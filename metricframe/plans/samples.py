@@ -66,8 +66,12 @@ def approx_snapshot_quantiles(spark: SparkSession, input_dir: str, accuracy: int
     return (
         explode_range(samples, "timestamp", "tick", held_until, MINUTE)
         .groupBy(*SERIES, "timestamp")
-        .agg(F.expr("count(*) AS n_samples"), F.percentile_approx(F.expr("double(amount)"), levels, accuracy).alias("q"))
-        .selectExpr(*SERIES, "timestamp", "n_samples", *(f"q[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
+        .agg(
+            F.expr("count(*) AS n_samples"), F.percentile_approx(F.expr("double(amount)"), levels, accuracy).alias("q")
+        )
+        .selectExpr(
+            *SERIES, "timestamp", "n_samples", *(f"q[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+        )
     )
 
 

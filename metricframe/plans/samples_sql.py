@@ -17,7 +17,8 @@ SLOWEST_TIMERS = sql.query(
         SELECT {sql.bucket("us", 3600)} AS hour_start, source, name, list_sort(list(amount)) AS samples
         FROM usable WHERE kind = 'timer' GROUP BY ALL)""",
     f"""
-    SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY nanos DESC, source, name))::INTEGER AS place,
+    SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY nanos DESC, source, name))::INTEGER
+           AS place,
            source, name, len(samples) AS n_samples, nanos / 1e9 AS p99
     FROM (SELECT *, {sql.quantile("samples", "p99")} AS nanos FROM hours) QUALIFY place <= 10""",
 )
@@ -27,7 +28,8 @@ TIMER_ANOMALIES = sql.query(
     f"""per_minute AS (
         SELECT source, name, {sql.bucket("us", 60)} AS minute_start, count(*) AS n_samples, avg(amount) / 1e9 AS mean_s
         FROM usable WHERE kind = 'timer' GROUP BY ALL)""",
-    "baselines AS (SELECT source, name, median(mean_s) AS baseline_s FROM per_minute GROUP BY ALL HAVING count(*) >= 10)",
+    """baselines AS (
+        SELECT source, name, median(mean_s) AS baseline_s FROM per_minute GROUP BY ALL HAVING count(*) >= 10)""",
     """spreads AS (
         SELECT source, name, baseline_s, median(abs(mean_s - baseline_s)) AS spread_s
         FROM per_minute JOIN baselines USING (source, name) GROUP BY ALL)""",

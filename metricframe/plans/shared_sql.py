@@ -73,7 +73,8 @@ LAST_TICK = f"(SELECT {bucket('epoch_us(max(ts))', 60)} + 60 FROM observations)"
 
 TICKS = f"""
 ticks AS (
-    SELECT unnest(generate_series({bucket("epoch_us(min(ts))", 60)} + 60, {LAST_TICK}, 60)) AS tick FROM observations)"""
+    SELECT unnest(generate_series({bucket("epoch_us(min(ts))", 60)} + 60, {LAST_TICK}, 60)) AS tick
+    FROM observations)"""
 
 IDENTITY = r"^(application-[0-9]+-[0-9]+)\.([0-9]+|driver)\.[^\n\r\x{85}\x{2028}\x{2029}]+$"
 

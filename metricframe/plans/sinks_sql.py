@@ -41,13 +41,17 @@ SINK_SETTINGS = sql.query(
 REPORT_SCHEDULE = sql.query(
     sql.SETTINGS,
     sql.SCHEDULE,
-    f"SELECT source, report_no, make_timestamptz(at_us) AS report_at, {sql.bucket('at_us', 1)} AS timestamp FROM schedule",
+    f"""
+    SELECT source, report_no, make_timestamptz(at_us) AS report_at, {sql.bucket("at_us", 1)} AS timestamp
+    FROM schedule""",
 )
 
 SINK_REPORT = sql.query(_SCHEDULED, f"SELECT {_FIELDS} FROM points")
 
 ON_DEMAND_REPORT = sql.query(
-    _sink_points("SELECT DISTINCT source, call_id AS report_id, epoch_us(ts) AS at_us FROM sink_calls WHERE action = 'report'"),
+    _sink_points(
+        "SELECT DISTINCT source, call_id AS report_id, epoch_us(ts) AS at_us FROM sink_calls WHERE action = 'report'"
+    ),
     f"SELECT report_id AS call_id, {_FIELDS} FROM points",
 )
 
@@ -75,7 +79,8 @@ UNREPORTED_UPDATES = sql.query(
     sql.SCHEDULE,
     """last_reports AS (
         SELECT source, max(at_us) AS at_us
-        FROM (SELECT source, at_us FROM schedule UNION ALL SELECT source, epoch_us(ts) FROM sink_calls WHERE action = 'report')
+        FROM (SELECT source, at_us FROM schedule UNION ALL SELECT source, epoch_us(ts)
+              FROM sink_calls WHERE action = 'report')
         SEMI JOIN settings USING (source) GROUP BY source)""",
     """
     SELECT source, count(*) AS n_updates, make_timestamptz(max(at_us)) AS last_report_at,

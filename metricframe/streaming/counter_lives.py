@@ -32,7 +32,9 @@ class Lives:
     period_us: int
     idle_us: int
 
-    def advance(self, series: tuple[str, str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        self, series: tuple[str, str], arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         born_us, last_us, total, tick_us, open_cells = state.get if state.exists else (None, None, 0, None, [])
         new_cells = [cell for frame in arrivals for cell in zip(*(frame[column].tolist() for column in CELL))]
         cells = _merge_cells([*open_cells, *new_cells])

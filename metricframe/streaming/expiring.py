@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from metricframe.functions.clock import MICROS, MINUTE, next_tick
 from metricframe.operators.observations import amounts
@@ -41,10 +42,14 @@ def start_expiring_counters(
         amounts(observations, ["counter"])
         .withWatermark("ts", f"{delay_s} seconds")
         .dropDuplicates(["seq", "ts"])
-        .select("source", "name", "ts", "amount", F.unix_micros("ts").alias("ts_us"), (next_tick("ts") * MICROS).alias("tick_us"))
+        .drop("kind", "seq")
+        .withColumns({"ts_us": F.unix_micros("ts"), "tick_us": next_tick("ts") * MICROS})
     )
     # Taking `ts` from the updates' own schema keeps it the watermarked column.
-    cell_schema = updates.selectExpr("source", "name", "ts", *(f"ts_us AS {name}" for name in counter_lives.CELL)).schema
+    cell_schema = StructType(
+        [updates.schema[name] for name in ("source", "name", "ts")]
+        + [StructField(name, LongType()) for name in counter_lives.CELL]
+    )
     totals = (
         updates.mapInArrow(counter_lives.combine_cells, cell_schema)
         .groupBy("source", "name")
@@ -55,7 +60,9 @@ def start_expiring_counters(
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
-        .selectExpr("source", "name", f"tick_us div {MICROS} AS timestamp", "timestamp_micros(born_us) AS born_at", "total")
+        .selectExpr(
+            "source", "name", f"tick_us div {MICROS} AS timestamp", "timestamp_micros(born_us) AS born_at", "total"
+        )
     )
     return start_appending(totals, output_dir, "totals", trigger)
 

@@ -10,7 +10,8 @@ STREAM_EXPIRING_COUNTERS = sql.query(
         FROM usable WHERE kind = 'counter')""",
     """lives AS (
         SELECT *, max(us) OVER (PARTITION BY source, name, born_at) AS last_us
-        FROM (SELECT *, max(ts) FILTER (opens) OVER (PARTITION BY source, name ORDER BY us) AS born_at FROM updates))""",
+        FROM (SELECT *, max(ts) FILTER (opens) OVER (PARTITION BY source, name ORDER BY us) AS born_at
+              FROM updates))""",
     """
     SELECT source, name, tick AS timestamp, born_at, sum(amount)::BIGINT AS total
     FROM lives JOIN ticks ON us < tick * 1000000 AND tick * 1000000 <= last_us + 600000000

@@ -1,10 +1,12 @@
 """Starting, stopping and replaying streaming queries."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from metricframe.sources.files import HadoopPath
 from metricframe.sources.replay import Replay
 
 # How far a row's time may lag behind the latest one seen, unless a job is told otherwise.
@@ -35,6 +37,24 @@ def stop(query: StreamingQuery, drain: bool = False) -> None:
     query.stop()
 
 
+def ask_to_stop(spark: SparkSession, output_dir: str) -> None:
+    """From any application, ask the job that writes to `output_dir` to stop."""
+    _stop_request(spark, output_dir).write_note(uuid.uuid4().hex)
+
+
+def run_until_asked_to_stop(spark: SparkSession, query: StreamingQuery, output_dir: str, poll_s: float = 1) -> None:
+    """Block until the query fails or `ask_to_stop` is called. Requests made to earlier runs do not count."""
+    request = _stop_request(spark, output_dir)
+
+    def latest_request() -> str | None:
+        return request.read_note() if request.exists() else None
+
+    answered = latest_request()
+    while not query.awaitTermination(poll_s):
+        if latest_request() != answered:
+            stop(query)
+
+
 def run_replay(replay: Replay, start: Callable[..., StreamingQuery]) -> None:
     """Deliver batch after batch. For each, the job is started from its checkpoint and runs until caught up."""
     for _ in replay:
@@ -43,3 +63,7 @@ def run_replay(replay: Replay, start: Callable[..., StreamingQuery]) -> None:
 
 def _writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
+
+
+def _stop_request(spark: SparkSession, output_dir: str) -> HadoopPath:
+    return HadoopPath(spark, f"{output_dir}/_STOP")

@@ -17,7 +17,9 @@ from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigg
 ACKNOWLEDGE_WITHIN_S = MINUTE
 ALERT_WINDOW_S = 15 * MINUTE
 ALERT_SLIDE_S = 5 * MINUTE
-SETTLED_SCHEMA = "payload_id bigint, source string, host string, timestamp bigint, acknowledged boolean, acked_at timestamp"
+SETTLED_SCHEMA = (
+    "payload_id bigint, source string, host string, timestamp bigint, acknowledged boolean, acked_at timestamp"
+)
 ALERTS_SCHEMA = "host string, window_start bigint, n_attempts bigint, n_failed bigint, failure_rate double, date date"
 _EVENTS_SCHEMA = (
     "stream string, payload_id bigint, source string, host string, timestamp bigint, acked_at timestamp, is_due boolean"
@@ -105,7 +107,11 @@ def start_failure_alerts(
         .agg(F.expr("count(*) AS n_attempts"), F.expr("count_if(failed) AS n_failed"))
         .where(F.col("n_failed") >= min_failed)
         .selectExpr(
-            "host", "unix_seconds(window.start) AS window_start", "n_attempts", "n_failed", "n_failed / n_attempts AS failure_rate"
+            "host",
+            "unix_seconds(window.start) AS window_start",
+            "n_attempts",
+            "n_failed",
+            "n_failed / n_attempts AS failure_rate",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricframe.functions.clock import MICROS
-from metricframe.operators.observations import is_usable, scan_observations
+from metricframe.operators.observations import is_usable, micros_span, scan_observations
 from metricframe.operators.ordered import last_before
 from metricframe.operators.points import POINT_SERIES, addressed_points, numeric_points, series_in_time, with_speed
 from metricframe.operators.rows import latest_per_key, union_all
@@ -42,27 +42,18 @@ def start_ingest(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-
-        def progress(number: int) -> HadoopPath:
-            return HadoopPath(spark, f"{output_dir}/received_until/{number}")
-
-        first_us, last_us = batch.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").collect()[0]
-        overlapping = takewhile(
-            lambda number: first_us is not None and int(progress(number).read_note()) >= first_us, reversed(range(batch_id))
-        )
         rows = batch.distinct()
+        overlapping = _overlapping_batches(batch, batch_id, f"{output_dir}/received_until")
         if landed := [f"{output_dir}/{name}/batch={number}" for number in overlapping for name in ROUTES]:
-            seen = spark.read.schema("seq bigint").option("recursiveFileLookup", True).parquet(*landed)
+            seen = batch.sparkSession.read.schema("seq bigint").parquet(*landed, recursiveFileLookup=True)
             rows = rows.join(seen, "seq", "left_anti")
         rows = materialize(rows.select(*batch.columns, route.alias("route")))
 
         on_time, late, rejected = (rows.where(F.col("route") == name).drop("route") for name in ROUTES)
-        write_part(with_date(on_time, F.unix_seconds("ts")), f"{output_dir}/on_time", "batch", batch_id, ["kind", "date"])
+        dated = with_date(on_time, F.unix_seconds("ts"))
+        write_part(dated, f"{output_dir}/on_time", "batch", batch_id, ["kind", "date"])
         write_part(late, f"{output_dir}/late", "batch", batch_id)
         write_part(rejected, f"{output_dir}/rejected", "batch", batch_id)
-        earlier_us = int(progress(batch_id - 1).read_note()) if batch_id else _NOTHING_RECEIVED
-        progress(batch_id).write_note(str(earlier_us if last_us is None else max(earlier_us, last_us)))
 
     return start_batches(observations, output_dir, on_batch, trigger)
 
@@ -111,12 +102,14 @@ def stream_ingest(
     output_dir = output_dir or scratch_dir(spark, "stream_ingest")
     replay = Replay(spark, input_dir, output_dir, {"observations": by_arrival()}, n_batches)
     run_replay(replay, partial(start_ingest, replay.stream("observations"), output_dir))
+    columns = "source string, received_at timestamp"
     landed = union_all(
-        read_or_empty(spark, f"{output_dir}/{name}", "source string, received_at timestamp").withColumn("route", F.lit(name))
-        for name in ROUTES
+        read_or_empty(spark, f"{output_dir}/{name}", columns).withColumn("route", F.lit(name)) for name in ROUTES
     )
     return landed.groupBy("source", "route").agg(
-        F.expr("count(*) AS n_rows"), F.expr("min(received_at) AS first_received"), F.expr("max(received_at) AS last_received")
+        F.expr("count(*) AS n_rows"),
+        F.expr("min(received_at) AS first_received"),
+        F.expr("max(received_at) AS last_received"),
     )
 
 
@@ -140,6 +133,21 @@ def stream_counter_speed(
     return _speeds(spark, output_dir).read().drop("point_id", "date")
 
 
+def _overlapping_batches(batch: DataFrame, batch_id: int, notes: str) -> list[int]:
+    """Note the latest receipt time so far, and list the earlier batches that reach into this one's times."""
+
+    def received_until(number: int) -> int:
+        return int(HadoopPath(batch.sparkSession, f"{notes}/{number}").read_note())
+
+    first_us, last_us = micros_span(batch, "received_at")
+    earlier_us = received_until(batch_id - 1) if batch_id else _NOTHING_RECEIVED
+    until_us = earlier_us if last_us is None else max(earlier_us, last_us)
+    HadoopPath(batch.sparkSession, f"{notes}/{batch_id}").write_note(str(until_us))
+    if first_us is None:
+        return []
+    return list(takewhile(lambda number: received_until(number) >= first_us, reversed(range(batch_id))))
+
+
 def _gauges(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/gauges", GAUGES_SCHEMA, "bucket")
 

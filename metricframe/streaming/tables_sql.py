@@ -24,6 +24,7 @@ STREAM_LATEST_GAUGES = sql.query(
 STREAM_COUNTER_SPEED = sql.query(
     sql.series_points("counter_type = 'COUNTER' AND value IS NOT NULL"),
     f"""
-    SELECT {sql.POINT_SERIES}, timestamp, value, (value - lag(value) OVER w) / (timestamp - lag(timestamp) OVER w) AS speed
+    SELECT {sql.POINT_SERIES}, timestamp, value,
+           (value - lag(value) OVER w) / (timestamp - lag(timestamp) OVER w) AS speed
     FROM points WINDOW w AS (PARTITION BY {sql.POINT_SERIES} ORDER BY timestamp)""",
 )

@@ -16,7 +16,8 @@ STREAM_SNAPSHOT_STATS = sql.query(
 
 STREAM_SOURCE_SESSIONS = sql.query(
     """updates AS (
-        SELECT *, coalesce(epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY source ORDER BY ts) > 300000000, true) AS opens
+        SELECT *, coalesce(epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY source ORDER BY ts) > 300000000, true)
+               AS opens
         FROM (SELECT DISTINCT * FROM observations WHERE ts IS NOT NULL))""",
     """
     SELECT source, min(ts) AS started_at, max(ts) AS last_at, count(*) AS n_updates, count(DISTINCT name) AS n_names

@@ -41,8 +41,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), name
             same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+        elif left.equals(right):
+            continue
         else:
-            same = np.array([True] if left.equals(right) else [a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
+            same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         if not same.all():
             row = int(np.argmin(same))
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")

@@ -181,7 +181,8 @@ def _raw_points(dice: random.Random) -> list[dict]:
                 "tags": dice.choice(["a=1", dice.choice(_ODD_TAGS)]),
             }
             if dice.random() < 0.3:
-                defects = [("timestamp", 0)] * 4 + [("timestamp", MIDNIGHT * 1000), ("counter_type", "gauge"), ("step", -1)]
+                defects = [("timestamp", 0)] * 4 + [("timestamp", MIDNIGHT * 1000)]
+                defects += [("counter_type", "gauge"), ("step", -1)]
                 defects += [(column, None) for column in ("endpoint", "metric", "timestamp", "counter_type")]
                 fields.update([dice.choice([*defects, ("endpoint", "")])])
             value = dice.choice(_ODD_JSON) if dice.random() < 0.2 else str(dice.randint(0, 400) / 4)
@@ -190,8 +191,25 @@ def _raw_points(dice: random.Random) -> list[dict]:
 
 
 def _payloads(dice: random.Random) -> list[dict]:
-    plain = {"endpoint": "e", "metric": "a", "timestamp": MIDNIGHT, "step": 60, "value": 1.5, "counterType": "GAUGE", "tags": ""}
-    elements = [plain, plain | {"metric": 'é "q"'}, {}, {"Metric": "a", "extra": [1]}, 7, None, [plain], json.dumps(plain)]
+    plain = {
+        "endpoint": "e",
+        "metric": "a",
+        "timestamp": MIDNIGHT,
+        "step": 60,
+        "value": 1.5,
+        "counterType": "GAUGE",
+        "tags": "",
+    }
+    elements = [
+        plain,
+        plain | {"metric": 'é "q"'},
+        {},
+        {"Metric": "a", "extra": [1]},
+        7,
+        None,
+        [plain],
+        json.dumps(plain),
+    ]
     elements += [plain | {key: value} for key in plain for value in (None, "60", 0.5, 60.0, 2**31, 2**63, True, [], {})]
     broken = [None, "", "[]", json.dumps(plain), json.dumps([plain])[:-9], json.dumps([plain]) + " x", "[NaN]"]
     bodies = broken + [json.dumps(dice.sample(elements, 6), indent=dice.choice([None, 1])) for _ in range(60)]

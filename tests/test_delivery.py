@@ -1,13 +1,15 @@
 """What goes on the wire, and that nothing goes twice."""
 
+import threading
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import urllib3
 
 from metricframe import DeliveryOptions, HttpTransport
 from metricframe.operators.payloads import decode_payloads
-from metricframe.operators.transports import Request
+from metricframe.operators.transports import Answer, Request, Transport, send_batches
 from metricframe.plans import delivery, points, sinks
 from tests.compare import assert_same_rows, strict_json
 from tests.fleet import MIDNIGHT, at, point, update
@@ -20,7 +22,13 @@ def payload(payload_id, body="[]", host="up"):
 
 
 def test_a_body_has_exactly_seven_keys_and_values_of_their_own_type(spark, tables):
-    texts = {"9007199254740993": 9007199254740993, '"17"': "17", ' {"a": [true]} ': {"a": [True]}, "n/a": None, None: None}
+    texts = {
+        "9007199254740993": 9007199254740993,
+        '"17"': "17",
+        ' {"a": [true]} ': {"a": [True]},
+        "n/a": None,
+        None: None,
+    }
     rows = [point(0, text, metric=f'{n} "é"\\\n', endpoint=None) for n, text in enumerate(texts)]
     [encoded] = points.encode_payloads(spark, tables(raw_points=rows + rows)).collect()
     common = {"endpoint": None, "timestamp": MIDNIGHT, "step": 60, "counterType": "GAUGE", "tags": ""}
@@ -47,7 +55,8 @@ def test_export_patches_each_report_once_and_keeps_failures_and_bad_sinks(spark,
             ("a", MIDNIGHT + 120, 200, False),
             ("b", MIDNIGHT + 120, None, True),
         ]
-    assert sorted((r.method, r.url, r.headers, r.connect_timeout_ms, r.read_timeout_ms) for r in recorder.requests()) == [
+    requests = recorder.requests()
+    assert sorted((r.method, r.url, r.headers, r.connect_timeout_ms, r.read_timeout_ms) for r in requests) == [
         ("PATCH", "http://127.0.0.1:1988/v1/push", {}, 5000, 5000),
         ("PATCH", "http://down:7/v1/push", {}, 5000, 5000),
     ]
@@ -56,6 +65,20 @@ def test_export_patches_each_report_once_and_keeps_failures_and_bad_sinks(spark,
     assert spark.read.parquet(f"{output_dir}/rejected_sinks").collect() == [("c", "unit")]
 
 
+def test_a_batch_size_cuts_a_sinks_report_into_several_requests(spark, tables):
+    kinds = {"gauge": "1", "counter": 1, "histogram": 1, "meter": 1, "timer": 1}
+    calls = [
+        {"call_id": n, "source": "p", "action": what, "ts": at(60 * n)} for n, what in enumerate(["start", "stop"])
+    ]
+    input_dir = tables(
+        observations=[update(kind, 1, value) for kind, value in kinds.items()],
+        sink_configs=[{"source": "p"}],
+        sink_calls=calls,
+    )
+    receipts = sinks.sink_export(spark, input_dir, batch_size=10).collect()
+    assert sorted(len(strict_json(row.body)) for row in receipts) == [3, 10, 10, 10]
+
+
 def test_points_go_in_batches_with_defaults_and_bad_ones_are_quarantined(spark, tables, output_dir, recorder):
     good = [point(0, str(n), step=None, counter_type=None, tags=None) for n in range(7)]
     bad = [point(0, "1", timestamp=None), point(0, "1", counter_type="gauge")]
@@ -95,6 +118,20 @@ def test_resuming_twice_sends_pending_payloads_once(spark, tables, output_dir, r
     assert spark.read.parquet(f"{output_dir}/receipts").select("receipt_id").distinct().count() == 3
 
 
+def test_concurrent_requests_overlap_and_keep_their_own_receipts():
+    class Meeting(Transport):
+        in_flight = 3
+        everyone = threading.Barrier(3)
+
+        def send(self, request):
+            self.everyone.wait(timeout=10)
+            return Answer(200, request.body)
+
+    batch = pa.record_batch({"url": ["u"] * 6, "body": list("abcdef")})
+    [receipts] = send_batches(Meeting, Request("PATCH", "", "", {}, 1, 1, {}), ["body"], iter([batch]))
+    assert receipts["response"].to_pylist() == list("abcdef")
+
+
 def test_http_transport_passes_the_request_on_and_returns_any_status(monkeypatch):
     calls = []
 

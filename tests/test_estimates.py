@@ -24,7 +24,9 @@ def busy_fleet():
     """The odd fleet with one very busy timer, a long tail of names, and a metric with many endpoints."""
     dice = random.Random(3)
     fleet = odd_fleet()
-    fleet["observations"] += [update("timer", n / 100 - 200, int(dice.lognormvariate(17, 2)), "busy") for n in range(40_000)]
+    fleet["observations"] += [
+        update("timer", n / 100 - 200, int(dice.lognormvariate(17, 2)), "busy") for n in range(40_000)
+    ]
     fleet["observations"] += [update("counter", 0, 1, f"tail.{int(dice.paretovariate(0.1))}") for _ in range(60_000)]
     fleet["raw_points"] += [point(n % 3 * 3000, "1", endpoint=f"e{n // 2}", tags=f"n={n % 2}") for n in range(60_000)]
     return fleet
@@ -35,6 +37,10 @@ def busy_dir(tmp_path_factory, busy_fleet):
     return write_tables(tmp_path_factory.mktemp("busy"), **busy_fleet)
 
 
+def all_samples(spark, input_dir):
+    return amounts(read_table(spark, input_dir, "observations"), ["histogram", "timer"])
+
+
 def paired(estimates, input_dir, query, n_keys):
     """Each estimated row with the exact row that has the same leading columns."""
     left, right = (
@@ -84,26 +90,28 @@ def test_heavy_series_are_found_among_more_names_than_the_sketch_holds(spark, bu
 
 def test_a_reservoir_is_full_and_looks_like_its_series(spark, busy_dir):
     drawn = samples.reservoir_sample(spark, busy_dir).toArrow().to_pandas()
-    whole = amounts(read_table(spark, busy_dir, "observations"), ["histogram", "timer"]).distinct().toArrow().to_pandas()
+    whole = all_samples(spark, busy_dir).distinct().toArrow().to_pandas()
     assert drawn.seq.is_unique and len(drawn.merge(whole)) == len(drawn)
     for series, rows in whole.groupby(["source", "name", "kind"]):
         sample = drawn.groupby(["source", "name", "kind"]).get_group(series)
         assert (len(sample), set(sample.n_total)) == (min(len(rows), 1028), {len(rows)})
         for column in ("amount", "ts"):
-            shares = [part[column].sort_values().searchsorted(rows[column], "right") / len(part) for part in (rows, sample)]
+            shares = [
+                part[column].sort_values().searchsorted(rows[column], "right") / len(part) for part in (rows, sample)
+            ]
             assert np.abs(shares[0] - shares[1]).max() < 0.06
 
 
 def test_a_sample_depends_on_neither_row_order_nor_salting(spark, odd_dir, request):
-    rows = amounts(read_table(spark, odd_dir, "observations"), ["histogram", "timer"])
+    rows = all_samples(spark, odd_dir)
     plain = uniform_sample(rows, 5).toArrow()
     request.getfixturevalue("tiny_groups")
     assert_same_rows(uniform_sample(rows.repartition(5), 5).toArrow(), plain)
 
 
 def test_a_decaying_reservoir_holds_everything_until_it_is_full(spark, odd_dir):
-    history = amounts(read_table(spark, odd_dir, "observations"), ["histogram", "timer"]).distinct()
-    history = history.selectExpr("struct(source, name, kind) AS series", "unix_seconds(ts) AS second", "amount").collect()
+    columns = ["struct(source, name, kind) AS series", "unix_seconds(ts) AS second", "amount"]
+    history = all_samples(spark, odd_dir).distinct().selectExpr(*columns).collect()
     snapshots = samples.decaying_reservoir_report(spark, odd_dir).collect()
     assert {row[:3] for row in snapshots} == {row.series for row in history}
     for row in snapshots:

@@ -79,7 +79,22 @@ def test_json_types(spark):
         "object": ["{}", '{"a":1,"a":2}'],
         "empty_array": ["[]", " [\t] "],
         "array": ["[[]]", "[null]"],
-        "malformed": ["", "NaN", "007", "+1", "1.", "1,2", "1 2", "[1] x", "[1]]", "[1,]", "'a'", '"a\tb"', "[NaN]", "TRUE"],
+        "malformed": [
+            "",
+            "NaN",
+            "007",
+            "+1",
+            "1.",
+            "1,2",
+            "1 2",
+            "[1] x",
+            "[1]]",
+            "[1,]",
+            "'a'",
+            '"a\tb"',
+            "[NaN]",
+            "TRUE",
+        ],
     }
     check(spark, json_text.json_type, {text: kind for kind, texts in by_type.items() for text in texts})
 

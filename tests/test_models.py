@@ -11,6 +11,7 @@ from metricframe.operators.components import connected_components
 from metricframe.operators.correlation import correlated_groups
 from metricframe.plans.applications import source_clusters
 from metricframe.plans.delivery_audit import delivery_failure_model
+from metricframe.plans.delivery_audit_sql import ATTEMPTS
 from metricframe.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.fleet import at, update
@@ -33,14 +34,17 @@ def test_sources_fall_into_four_converged_clusters(spark, sample_dir):
 
 def test_fewer_profiles_give_fewer_clusters(spark, tables):
     copied = update("timer", 0, 1, source="c")
-    rows = [update("gauge", 0, "1", source=source) for source in "aabc"] + [copied, copied, update("Gauge", 0, 1, source="d")]
+    rows = [update("gauge", 0, "1", source=source) for source in "aabc"]
+    rows += [copied, copied, update("Gauge", 0, 1, source="d")]
     found = source_clusters(spark, tables(observations=rows)).orderBy("source").toPandas()
     assert found.timer_share.tolist() == [0, 0, 0.5]
     assert_converged(found, ["gauge_share", "timer_share"], 2)
 
 
 def test_clusters_of_many_rows_converge_whatever_the_partitioning(spark):
-    rows = spark.range(5000).selectExpr("id", "id % 3 + pmod(hash(id), 1000) / 900 AS x", "pmod(hash(-id), 1000) / 1e3 AS y")
+    rows = spark.range(5000).selectExpr(
+        "id", "id % 3 + pmod(hash(id), 1000) / 900 AS x", "pmod(hash(-id), 1000) / 1e3 AS y"
+    )
     results = [k_means(materialize(rows.repartition(n)), ["x", "y"], 3).toArrow() for n in (2, 7)]
     assert_converged(results[0].to_pandas(), ["x", "y"], 3)
     assert_same_rows(*results)
@@ -60,7 +64,11 @@ def test_gauge_groups_equal_all_pairs_however_they_are_blocked(spark, block_size
     # Neighbouring phases are linked, so these gauges form one chain whose ends are unrelated.
     gauges = {f"wave{n}": 1e12 + np.sin(angle + 0.3 * step) * 50 for step, n in enumerate(dice.permutation(6))}
     gauges |= {f"noise{n}": dice.normal(size=40) for n in range(3)}
-    gauges |= {"mirror": -gauges["noise0"], "flat": np.full(40, 0.1), "brief": np.where(angle < 2, gauges["noise1"], np.nan)}
+    gauges |= {
+        "mirror": -gauges["noise0"],
+        "flat": np.full(40, 0.1),
+        "brief": np.where(angle < 2, gauges["noise1"], np.nan),
+    }
     gauges |= {"step": np.where(angle < 9, 0.1, 7), "early": np.where(angle < 8, angle, np.nan)}
     wide = pd.DataFrame(gauges).sort_index(axis=1)
     reach = ((wide - wide.min()).corr(min_periods=10).abs() >= 0.9).to_numpy() | np.eye(len(gauges), dtype=bool)
@@ -76,8 +84,7 @@ def test_gauge_groups_equal_all_pairs_however_they_are_blocked(spark, block_size
 
 def brier_scores(scored, input_dir):
     """The model's squared error on the later attempts, and that of each host's earlier failure share."""
-    query = "SELECT DISTINCT receipt_id, host, epoch_us(sent_at) AS us, status IS DISTINCT FROM 200 AS failed FROM receipts"
-    attempts = run_sql(input_dir, query).to_pandas()
+    attempts = run_sql(input_dir, f"WITH {ATTEMPTS} SELECT * FROM attempts").to_pandas()
     is_training = 10 * (attempts.us - attempts.us.min()) <= 7 * (attempts.us.max() - attempts.us.min())
     training = attempts[is_training]
     assert sorted(scored.receipt_id) == sorted(attempts[~is_training].receipt_id)

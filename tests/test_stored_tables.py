@@ -49,7 +49,9 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, tables, output_di
 
 def test_a_day_needs_only_its_own_rows_and_can_be_run_again(spark, tables, output_dir):
     options = ReportOptions(period_s=43_200, kinds=("counter",))
-    maintenance.report_day(spark, tables(observations=[update("counter", -1, 5)]), output_dir, YESTERDAY, options, is_first=True)
+    maintenance.report_day(
+        spark, tables(observations=[update("counter", -1, 5)]), output_dir, YESTERDAY, options, is_first=True
+    )
     input_dir = tables(observations=[update("counter", 130_000, 1)])
     with pytest.raises(ValueError, match="has not been reported"):
         maintenance.report_day(spark, input_dir, output_dir, TODAY + timedelta(days=1), options)
