@@ -1,6 +1,6 @@
 """From an update log to named, stamped and tagged points."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,40 +50,44 @@ def report(
     if until_s is None:
         until_s = last_tick(observations, options.period_s)
     schedule = Periodic.grid(options.period_s, until_s, since_s)
-    return build_points(update_log(observations), schedule, options).select(*NAMED_POINT_COLUMNS)
+    return build_points(update_log(observations), schedule, options)
 
 
 def report_at(observations: DataFrame, at_us: int, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One report, off the schedule, of everything observed before the given epoch microsecond."""
     schedule = Periodic.once(at_us, options.period_s)
-    return build_points(update_log(observations), schedule, options).select(*NAMED_POINT_COLUMNS)
+    return build_points(update_log(observations), schedule, options)
 
 
 def build_points(
-    log: DataFrame, schedule: Schedule, options: ReportOptions = ReportOptions(), labeler: Labeler | None = None
+    log: DataFrame,
+    schedule: Schedule,
+    options: ReportOptions = ReportOptions(),
+    labeler: Labeler | None = None,
+    columns: Sequence[str] = NAMED_POINT_COLUMNS,
 ) -> DataFrame:
-    """`NAMED_POINT_COLUMNS` and `report_us` for all reports of a schedule. Equal points all stay.
+    """The points of all reports of a schedule. Equal points all stay.
 
     A `labeler` gives each source its own prefix, removed text, tags and step instead of the options'.
+    Besides a point's own, `columns` may name `report_us` and whatever else the labeler adds.
     """
     labeler = labeler or _common_labels(options)
     log = log.where(F.col("kind").isin(*options.kinds))
     if options.metric_filter is not None:
         log = log.where(options.metric_filter)
     placed = schedule.place(log)
-    tallied = [kind for kind in options.kinds if kind != "gauge"]
 
-    def describe(rows: DataFrame) -> DataFrame:
+    def labelled(rows: DataFrame) -> DataFrame:
         return attach_tags(stamp_points(with_wire_names(labeler(rows))), options.tag_all)
 
     parts = []
     if "gauge" in options.kinds:
-        parts.append(describe(gauge_values(placed, schedule)).withColumn("statistic", F.lit("value")))
-    if tallied:
-        statistics = convert_units(series_statistics(placed, schedule), options.rate_unit, options.duration_unit)
-        parts.append(unpivot_stats(describe(statistics), tallied))
+        parts.append(labelled(gauge_values(placed, schedule)).withColumn("statistic", F.lit("value")))
+    if tallied := [kind for kind in options.kinds if kind != "gauge"]:
+        statistics = convert_units(series_statistics(placed, schedule, log), options.rate_unit, options.duration_unit)
+        parts.append(unpivot_stats(labelled(statistics), tallied))
     wire = {"metric": qualify_name(F.col("base"), F.col("statistic")), "counter_type": F.lit("GAUGE")}
-    return union_all(part.withColumns(wire).select(*NAMED_POINT_COLUMNS, "report_us") for part in parts)
+    return union_all(part.withColumns(wire).select(*columns) for part in parts)
 
 
 def convert_units(statistics: DataFrame, rate_unit: str = DEFAULT_UNIT, duration_unit: str = DEFAULT_UNIT) -> DataFrame:

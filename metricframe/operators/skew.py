@@ -46,16 +46,17 @@ class SizedGroups:
     slice_rows: int
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
+def split_by_size(rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> SizedGroups:
     """Count every group, drop copies of rows, and separate the groups that would overload a task.
 
     A group is heavy if it exceeds a quarter of an average shuffle partition or `maxGroupRows`, but
     never below `smallGroupRows`. Groups are told apart by hash: a collision can only send a light
-    group along the heavy route, which gives the same results.
+    group along the heavy route, which gives the same results. Where the rows are costly to compute,
+    `counted` can stand in for them in the count: any rows with at least as many per key.
     """
     spark = rows.sparkSession
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    sizes = (rows if counted is None else counted).groupBy(key_hash.alias("_key_hash")).count()
     total, largest = (n or 0 for n in sizes.selectExpr("sum(count)", "max(count)").collect()[0])
     partitions = shuffle_partitions(spark)
     fair_share = total // (LIGHT_GROUPS_PER_PARTITION * partitions)

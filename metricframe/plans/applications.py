@@ -80,9 +80,8 @@ def application_timer_quantiles(spark: SparkSession, input_dir: str) -> DataFram
     )
     window = [*METRIC, "window_start"]
     levels = ["median", "p95", "p99"]
-    pooled = quantiles(samples, window, "amount", levels, ["max(amount) AS max"])
-    sources = samples.groupBy(*window).agg(F.count_distinct("source").alias("n_sources"))
-    return pooled.join(sources, window).select(
+    pooled = quantiles(samples, window, "amount", levels, ["max(amount) AS max", "count(DISTINCT source) AS n_sources"])
+    return pooled.select(
         *window, "n_samples", "n_sources", *(convert_duration(F.col(name)).alias(name) for name in (*levels, "max"))
     )
 

@@ -10,7 +10,7 @@ from metricframe.operators.distributions import nearest_rank, order_statistics
 from metricframe.operators.ordered import OrderedGroups, max_before
 from metricframe.operators.payloads import decode_payloads
 from metricframe.operators.sketches import frequent_keys
-from metricframe.sources.outputs import with_date, write_table
+from metricframe.sources.outputs import replace_table, with_date, write_table
 from metricframe.sources.scratch import materialize, scratch_dir
 from metricframe.sources.tables import read_checked_table, read_table
 
@@ -39,8 +39,8 @@ def ingest_observations(spark: SparkSession, input_dir: str, output_dir: str | N
     good = with_date(checked.where("defect IS NULL").select(*raw.columns), F.unix_seconds("ts"))
     bad = checked.selectExpr(*raw.columns, "stack(2, defect, 1L, 'repeat', count - 1) AS (outcome, n_rows)")
 
-    stored = write_table(good, f"{output_dir}/observations", ["kind", "date"])
-    quarantined = write_table(bad.where("outcome IS NOT NULL AND n_rows > 0"), f"{output_dir}/quarantine")
+    stored = replace_table(good, f"{output_dir}/observations", ["kind", "date"])
+    quarantined = replace_table(bad.where("outcome IS NOT NULL AND n_rows > 0"), f"{output_dir}/quarantine")
     return (
         stored.selectExpr("source", "kind AS outcome", "ts", "1L AS n_rows")
         .unionByName(quarantined.select("source", "outcome", "ts", "n_rows"))

@@ -7,7 +7,7 @@ from metricframe.functions.clock import HOUR, MINUTE, floor_to, is_epoch_seconds
 from metricframe.functions.tags import parse_tags
 from metricframe.operators.ordered import OrderedGroups, last_before
 from metricframe.operators.points import POINT_SERIES, addressed_points, numeric_points, series_in_time
-from metricframe.sources.outputs import with_date, write_table
+from metricframe.sources.outputs import replace_table, with_date
 from metricframe.sources.scratch import scratch_dir
 from metricframe.sources.tables import read_table
 
@@ -32,7 +32,8 @@ def downsample_points(spark: SparkSession, input_dir: str, output_dir: str | Non
             F.expr("max_by(value, timestamp) AS last_value"),
         )
     )
-    return write_table(with_date(rollups, "bucket_start"), f"{output_dir}/rollups", ["resolution", "date"]).drop("date")
+    stored = replace_table(with_date(rollups, "bucket_start"), f"{output_dir}/rollups", ["resolution", "date"])
+    return stored.drop("date")
 
 
 def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:

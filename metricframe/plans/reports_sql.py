@@ -37,8 +37,8 @@ statistics AS (
            CASE WHEN statistic IN {tuple(SNAPSHOT)} THEN value / {sql.NANOS_PER_UNIT} ELSE value END AS value,
            CASE WHEN statistic = 'count' THEN total::VARCHAR END AS value_json
     FROM wide UNPIVOT (value FOR statistic IN ("count", {", ".join(f'"{name}"' for name in (*RATES, *SNAPSHOT))}))
-    WHERE statistic = 'count' OR kind = 'timer' OR kind = CASE WHEN statistic IN {RATES}
-        THEN 'meter' ELSE 'histogram' END
+    WHERE statistic = 'count' OR kind = 'timer'
+       OR kind = CASE WHEN statistic IN {RATES} THEN 'meter' ELSE 'histogram' END
     UNION ALL
     SELECT source, name, kind, report_id, at_us, timestamp, 'value', {sql.number("reading")},
            {sql.json_or_null("reading")}
@@ -71,12 +71,12 @@ CUSTOM_REPORT = sql.query(
     VERDICTS,
     f"""
     SELECT source, name, kind, 'batch' AS endpoint,
-           {sql.dotted("'batch.night'", "replace(name, 'application-', '')", "statistic")} AS metric, timestamp,
-           60 AS step,
+           {sql.dotted("'batch.night'", "replace(name, 'application-', '')", "statistic")} AS metric,
+           timestamp, 60 AS step,
            value * CASE WHEN statistic IN {RATES} THEN 60 WHEN kind = 'timer' AND statistic != 'count' THEN 1000
                         ELSE 1 END AS value,
-           'GAUGE' AS counter_type, CASE WHEN kind IN ('gauge', 'counter') THEN 'team=metrics,lane=night' ELSE '' END
-               AS tags
+           'GAUGE' AS counter_type,
+           CASE WHEN kind IN ('gauge', 'counter') THEN 'team=metrics,lane=night' ELSE '' END AS tags
     FROM statistics JOIN verdicts USING (source, name, kind) WHERE kept""",
 )
 

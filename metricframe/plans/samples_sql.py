@@ -17,8 +17,8 @@ SLOWEST_TIMERS = sql.query(
         SELECT {sql.bucket("us", 3600)} AS hour_start, source, name, list_sort(list(amount)) AS samples
         FROM usable WHERE kind = 'timer' GROUP BY ALL)""",
     f"""
-    SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY nanos DESC, source, name))::INTEGER
-           AS place,
+    SELECT hour_start,
+           (row_number() OVER (PARTITION BY hour_start ORDER BY nanos DESC, source, name))::INTEGER AS place,
            source, name, len(samples) AS n_samples, nanos / 1e9 AS p99
     FROM (SELECT *, {sql.quantile("samples", "p99")} AS nanos FROM hours) QUALIFY place <= 10""",
 )

@@ -79,8 +79,8 @@ UNREPORTED_UPDATES = sql.query(
     sql.SCHEDULE,
     """last_reports AS (
         SELECT source, max(at_us) AS at_us
-        FROM (SELECT source, at_us FROM schedule UNION ALL SELECT source, epoch_us(ts)
-              FROM sink_calls WHERE action = 'report')
+        FROM (SELECT source, at_us FROM schedule
+              UNION ALL SELECT source, epoch_us(ts) FROM sink_calls WHERE action = 'report')
         SEMI JOIN settings USING (source) GROUP BY source)""",
     """
     SELECT source, count(*) AS n_updates, make_timestamptz(max(at_us)) AS last_report_at,

@@ -61,5 +61,6 @@ def drop_empty_gauges(spark: SparkSession, input_dir: str) -> DataFrame:
 def _per_minute(spark: SparkSession, input_dir: str, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
     observations = read_table(spark, input_dir, "observations")
     schedule = Periodic.grid(DEFAULT_PERIOD, last_tick(observations))
-    described = statistics.series_statistics(schedule.place(update_log(observations, kinds)), schedule)
+    log = update_log(observations, kinds)
+    described = statistics.series_statistics(schedule.place(log), schedule, log)
     return reporter.stamp_points(described).select(*SERIES, "timestamp", *columns)

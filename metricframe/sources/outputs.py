@@ -1,4 +1,4 @@
-"""Output tables in plain Parquet. Every write here can be repeated without changing the outcome."""
+"""Output tables in plain Parquet: written once, replaced, extended part by part, or merged into."""
 
 from collections.abc import Callable, Sequence
 
@@ -18,9 +18,15 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 
 def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` and return the stored rows, so that nothing is computed again."""
-    _overwrite(rows, path, split_by, "static")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Store a new table and return the stored rows, so that nothing is computed again. Fails if `path` exists."""
+    _write(rows, path, split_by, "errorifexists")
+    return read_or_empty(rows.sparkSession, path, rows.schema)
+
+
+def replace_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Like `write_table`, for a table that every run of a job is meant to rebuild."""
+    _write(rows, path, split_by, "overwrite")
+    return read_or_empty(rows.sparkSession, path, rows.schema)
 
 
 def write_part(
@@ -33,7 +39,7 @@ def write_part(
     """
     if keep_finished and is_finished_part(rows.sparkSession, path, column, value):
         return
-    write_table(rows, f"{path}/{column}={value}", split_by)
+    _write(rows, f"{path}/{column}={value}", split_by, "overwrite")
     HadoopPath(rows.sparkSession, f"{path}/{column}={value}/_FINISHED").write_note("")
 
 
@@ -89,12 +95,12 @@ class MergedTable:
         if not parts:
             return
         stored = self.read().where(F.col(self._split_by).isin(list(parts)))
-        write_table(change(stored), self._staged, [self._split_by])
+        _write(change(stored), self._staged, [self._split_by], "overwrite")
         for part in parts:
             # A partition that ends up without rows still has to replace its predecessor.
             folder = f"{self._split_by}={part}"
             if not HadoopPath(self._spark, f"{self._staged}/{folder}").exists():
-                write_table(stored.drop(self._split_by).limit(0), f"{self._path}/{folder}")
+                replace_table(stored.drop(self._split_by).limit(0), f"{self._path}/{folder}")
         self._status.write_note("staged")
         self._publish()
 
@@ -109,10 +115,11 @@ class MergedTable:
         self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def _publish(self) -> None:
-        _overwrite(read_or_empty(self._spark, self._staged, self._schema), self._path, [self._split_by], "dynamic")
+        staged = read_or_empty(self._spark, self._staged, self._schema)
+        _write(staged, self._path, [self._split_by], "overwrite", partitions="dynamic")
         self._status.write_note("published")
 
 
-def _overwrite(rows: DataFrame, path: str, split_by: Sequence[str], mode: str) -> None:
+def _write(rows: DataFrame, path: str, split_by: Sequence[str], mode: str, partitions: str = "static") -> None:
     with session_settings(rows.sparkSession, _WITHOUT_SORTING):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*split_by).parquet(path)
+        rows.write.mode(mode).option("partitionOverwriteMode", partitions).partitionBy(*split_by).parquet(path)

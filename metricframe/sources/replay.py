@@ -53,7 +53,7 @@ class Replay:
         positions: Mapping[str, Column],
         n_batches: int = DEFAULT_BATCHES,
     ):
-        self._spark = spark
+        self.spark = spark
         self._inbox = f"{output_dir}/inbox"
         if HadoopPath(spark, self._inbox).exists():
             raise ValueError(f"{output_dir} already holds a replay")
@@ -66,7 +66,7 @@ class Replay:
 
     def stream(self, name: str) -> DataFrame:
         """The stream of one table's batches."""
-        return read_stream(self._spark, f"{self._inbox}/{name}", name)
+        return read_stream(self.spark, f"{self._inbox}/{name}", name)
 
     def __iter__(self) -> Iterator[int]:
         """Deliver the next batch of every table, then yield its number."""

@@ -1,0 +1,25 @@
+"""Dropping repeated rows from a stream, without sending all copies of one row to a single task."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies_at_watermark(rows: DataFrame) -> DataFrame:
+    """Each row once, when the watermark passes it. As an aggregate, this combines before the shuffle."""
+    return rows.groupBy(*rows.columns).count().where("count > 0").drop("count")
+
+
+def drop_copies_on_arrival(rows: DataFrame) -> DataFrame:
+    """Each row once, as soon as it arrives; for the operators that may not follow an aggregate.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so each task thins its rows first.
+    """
+    columns = rows.columns
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()

@@ -15,6 +15,7 @@ from metricframe.sources.outputs import read_or_empty
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import scratch_dir
 from metricframe.streaming import counter_lives
+from metricframe.streaming.copies import drop_copies_on_arrival
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
 
 # Tasks get that module's code with their closure, so executors need not have the package installed.
@@ -38,13 +39,9 @@ def start_expiring_counters(
     """
     if idle_s < MINUTE:
         raise ValueError("a series must be allowed to idle for at least a minute")
-    updates = (
-        amounts(observations, ["counter"])
-        .withWatermark("ts", f"{delay_s} seconds")
-        .dropDuplicates(["seq", "ts"])
-        .drop("kind", "seq")
-        .withColumns({"ts_us": F.unix_micros("ts"), "tick_us": next_tick("ts") * MICROS})
-    )
+    counters = drop_copies_on_arrival(amounts(observations, ["counter"]).withWatermark("ts", f"{delay_s} seconds"))
+    times = {"ts_us": F.unix_micros("ts"), "tick_us": next_tick("ts") * MICROS}
+    updates = counters.drop("kind", "seq").withColumns(times)
     # Taking `ts` from the updates' own schema keeps it the watermarked column.
     cell_schema = StructType(
         [updates.schema[name] for name in ("source", "name", "ts")]

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from metricframe.session import session_settings
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.replay import Replay
 
@@ -57,8 +58,11 @@ def run_until_asked_to_stop(spark: SparkSession, query: StreamingQuery, output_d
 
 def run_replay(replay: Replay, start: Callable[..., StreamingQuery]) -> None:
     """Deliver batch after batch. For each, the job is started from its checkpoint and runs until caught up."""
-    for _ in replay:
-        start(trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    # Every batch commits one state store per partition, so their number should not be left at 200.
+    one_per_core = {"spark.sql.shuffle.partitions": str(replay.spark.sparkContext.defaultParallelism)}
+    with session_settings(replay.spark, one_per_core):
+        for _ in replay:
+            start(trigger=UNTIL_CAUGHT_UP).awaitTermination()
 
 
 def _writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStreamWriter:

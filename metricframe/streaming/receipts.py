@@ -12,6 +12,7 @@ from metricframe.sources.outputs import MergedTable, read_or_empty, with_date, w
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
 from metricframe.streaming.carried_state import CarriedState
+from metricframe.streaming.copies import drop_copies_on_arrival
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
 ACKNOWLEDGE_WITHIN_S = MINUTE
@@ -102,7 +103,7 @@ def start_failure_alerts(
     if delay_s is not None:
         attempts = attempts.withWatermark("sent_at", f"{delay_s} seconds")
     windows = (
-        attempts.dropDuplicates(["receipt_id", "sent_at"])
+        drop_copies_on_arrival(attempts)
         .groupBy("host", F.window("sent_at", f"{ALERT_WINDOW_S} seconds", f"{ALERT_SLIDE_S} seconds"))
         .agg(F.expr("count(*) AS n_attempts"), F.expr("count_if(failed) AS n_failed"))
         .where(F.col("n_failed") >= min_failed)

@@ -18,6 +18,7 @@ from metricframe.sources.files import HadoopPath
 from metricframe.sources.outputs import MergedTable, read_or_empty, with_bucket, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival
 from metricframe.sources.scratch import materialize, scratch_dir
+from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
 ROUTES = ("on_time", "late", "rejected")
@@ -81,16 +82,25 @@ def current_gauges(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_counter_speed(points: DataFrame, output_dir: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
-    """Keep every COUNTER point's speed in the table `speeds`. A late point also corrects its successor."""
+    """Keep every COUNTER point's speed in the table `speeds`. A late point also corrects its successor.
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    A batch reads only the dates that it has points for. Neighbours on other dates are found in the
+    state, which holds each series' first and last point of every date.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = _speeds(batch.sparkSession, output_dir)
-        touched = Lookup(batch.select(*POINT_SERIES).distinct(), POINT_SERIES)
-        stored = touched.attach(table.read()).select(*batch.columns)
-        points_so_far = stored.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
-        ordered = series_in_time(points_so_far, ties=["is_new"]).fold(follows_new=last_before(F.col("is_new")))
+        state = CarriedState(batch.sparkSession, output_dir, batch_id, batch.schema)
+        edges = batch.limit(0) if state.rows is None else state.rows
+        dates = [row.date for row in with_date(batch).select("date").distinct().collect()]
+        nearby = table.read().where(F.col("date").isin(dates)).select(*batch.columns).unionByName(edges)
+        known = Lookup(batch.select(*POINT_SERIES).distinct(), POINT_SERIES).attach(nearby)
+
+        merged = known.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
+        ordered = series_in_time(merged, ties=["is_new"]).fold(follows_new=last_before(F.col("is_new")))
         changes = with_speed(ordered).where("is_new OR follows_new").select(*batch.columns, "speed")
         table.upsert(with_date(changes), [*POINT_SERIES, "timestamp"])
+        state.save(_edges_of_dates(batch.unionByName(edges)), {})
 
     return start_batches(numeric_points(addressed_points(points), "COUNTER"), output_dir, on_batch, trigger)
 
@@ -148,6 +158,14 @@ def _overlapping_batches(batch: DataFrame, batch_id: int, notes: str) -> list[in
     return list(takewhile(lambda number: received_until(number) >= first_us, reversed(range(batch_id))))
 
 
+def _edges_of_dates(points: DataFrame) -> DataFrame:
+    """Each series' first and last point of every UTC date."""
+    point = "struct(point_id, timestamp, value)"
+    first, last = f"min_by({point}, struct(timestamp, ~point_id))", f"max_by({point}, struct(timestamp, point_id))"
+    edges = with_date(points).groupBy(*POINT_SERIES, "date").agg(F.expr(f"array({first}, {last}) AS edges"))
+    return edges.selectExpr(*POINT_SERIES, "inline(array_distinct(edges))")
+
+
 def _gauges(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/gauges", GAUGES_SCHEMA, "bucket")
 

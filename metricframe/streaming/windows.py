@@ -15,6 +15,7 @@ from metricframe.session import session_settings
 from metricframe.sources.outputs import read_or_empty
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import scratch_dir
+from metricframe.streaming.copies import drop_copies_at_watermark
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
 
 QUIET_S = 5 * MINUTE
@@ -30,7 +31,7 @@ def start_snapshot_stats(
     observations: DataFrame, output_dir: str, delay_s: int = DEFAULT_DELAY_S, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Every minute, append the moments of each histogram's and timer's last five minutes to `snapshots`."""
-    samples = _without_copies(amounts(observations, SAMPLED_KINDS).withWatermark("ts", f"{delay_s} seconds"))
+    samples = drop_copies_at_watermark(amounts(observations, SAMPLED_KINDS).withWatermark("ts", f"{delay_s} seconds"))
     snapshots = (
         samples.groupBy(*SERIES, F.window("ts", f"{SNAPSHOT_SECONDS} seconds", f"{MINUTE} seconds"))
         .agg(F.expr("count(*) AS n_samples"), *map(F.expr, moment_aggregates("amount")))
@@ -56,7 +57,7 @@ def start_source_sessions(
         "source", "name", "seq", "ts", "timestamp_millis(unix_micros(ts)) AS fast_ts"
     )
     sessions = (
-        _without_copies(timed.withWatermark("fast_ts", f"{delay_s * MICROS + 1} milliseconds"))
+        drop_copies_at_watermark(timed.withWatermark("fast_ts", f"{delay_s * MICROS + 1} milliseconds"))
         .groupBy("source", F.session_window("fast_ts", f"{quiet_s * MICROS} milliseconds"))
         .agg(
             F.expr("min(ts) AS started_at"),
@@ -89,8 +90,3 @@ def stream_source_sessions(
     replay = Replay(spark, input_dir, output_dir, {"observations": by_arrival_within(DEFAULT_DELAY_S)}, n_batches)
     run_replay(replay, partial(start_source_sessions, replay.stream("observations"), output_dir))
     return read_or_empty(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA)
-
-
-def _without_copies(rows: DataFrame) -> DataFrame:
-    """Each row once, when the watermark passes it. Unlike `dropDuplicates` this combines before the shuffle."""
-    return rows.groupBy(*rows.columns).count().where("count > 0").drop("count")

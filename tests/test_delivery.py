@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 import urllib3
+from pyspark.errors import AnalysisException
 
 from metricframe import DeliveryOptions, HttpTransport
 from metricframe.operators.payloads import decode_payloads
@@ -103,6 +104,14 @@ def test_spooled_bodies_go_unchanged_and_once(spark, tables, recorder):
     assert sorted(request.body for request in recorder.requests()) == ["", "[ cut off é"]
 
 
+def test_a_folder_with_receipts_is_refused_before_anything_is_sent(spark, tables, output_dir, recorder):
+    input_dir = tables(payloads=[payload(1)])
+    delivery.push_payloads(spark, input_dir, output_dir, recorder)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        delivery.push_payloads(spark, input_dir, output_dir, recorder)
+    assert len(recorder.requests()) == 1
+
+
 def test_resuming_twice_sends_pending_payloads_once(spark, tables, output_dir, recorder):
     failed = {"receipt_id": 5, "payload_id": 1, "host": "up", "sent_at": at(1), "status": 503}
     spool = [payload(1), payload(2), payload(3, None), payload(4, host="down")]
