@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.functions.clock import floor_to
+from metricframe.functions.clock import MICROS, floor_to
 from metricframe.operators import rates
 from metricframe.operators.observations import KINDS, MARKS, SERIES, scan_observations
 from metricframe.operators.rows import latest_per_key
+from metricframe.operators.schedules import snapshot_reach_s
 
 # A compacted row's summary: the count so far, and the moving rates as of `at_us`. Its `ts_us` is
 # the time of the series' first update.
@@ -45,6 +46,11 @@ def compact(log: DataFrame, before_us: Column) -> DataFrame:
     )
 
 
+def compact_after_report(log: DataFrame, reported_us: int, period_s: int) -> DataFrame:
+    """Compact the log as far as the reports after `reported_us` allow."""
+    return compact(log, F.lit(reported_us - snapshot_reach_s(period_s) * MICROS))
+
+
 def _fold(updates: DataFrame) -> DataFrame:
     buckets = (
         updates.distinct()

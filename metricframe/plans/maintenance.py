@@ -11,8 +11,8 @@ from metricframe.operators.observations import MARKS, SERIES, last_tick, scan_ob
 from metricframe.operators.points import addressed_points, has_known_type
 from metricframe.operators.reporter import POINT_COLUMNS, POINT_SCHEMA, build_points, report
 from metricframe.operators.rows import latest_per_key, running_totals
-from metricframe.operators.schedules import Periodic, snapshot_reach_s
-from metricframe.operators.update_log import LOG_SCHEMA, compact, update_log
+from metricframe.operators.schedules import Periodic
+from metricframe.operators.update_log import LOG_SCHEMA, compact_after_report, update_log
 from metricframe.options import ReportOptions
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.outputs import (
@@ -81,10 +81,8 @@ def report_day(
 
     end_s = start_s + DAY
     schedule = Periodic.grid(options.period_s, end_s if until_s is None else min(end_s, until_s), start_s)
-    points = build_points(log, schedule, options).select(*POINT_COLUMNS)
-    write_part(points, f"{output_dir}/points", "run_date", day)
-    closing_state = compact(log, F.lit((end_s - snapshot_reach_s(options.period_s)) * MICROS))
-    write_part(closing_state, state, "run_date", day)
+    write_part(build_points(log, schedule, options, columns=POINT_COLUMNS), f"{output_dir}/points", "run_date", day)
+    write_part(compact_after_report(log, end_s * MICROS, options.period_s), state, "run_date", day)
     return read_or_empty(spark, f"{output_dir}/points/run_date={day}", POINT_SCHEMA)
 
 

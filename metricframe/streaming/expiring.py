@@ -2,27 +2,22 @@
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
-from metricframe.functions.clock import MICROS, MINUTE, next_tick
+from metricframe.functions.clock import MICROS, MINUTE, floor_to
 from metricframe.operators.observations import amounts
-from metricframe.sources.outputs import read_or_empty
+from metricframe.operators.rows import explode_range
+from metricframe.sources.outputs import read_or_empty, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
-from metricframe.sources.scratch import scratch_dir
-from metricframe.streaming import counter_lives
-from metricframe.streaming.copies import drop_copies_on_arrival
-from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
-
-# Tasks get that module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(counter_lives)
+from metricframe.sources.scratch import materialize, scratch_dir
+from metricframe.streaming.event_time import Advance, start_reporting
+from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay
 
 IDLE_S = 10 * MINUTE
 TOTALS_SCHEMA = "source string, name string, timestamp bigint, born_at timestamp, total bigint"
+_TICK_US = MINUTE * MICROS
 
 
 def start_expiring_counters(
@@ -35,33 +30,30 @@ def start_expiring_counters(
     """Append each living counter's total to `totals` every minute.
 
     After `idle_s` without an update a series stops reporting and its state is dropped. If it comes
-    back, it starts a new life from zero.
+    back, it starts a new life from zero. The state holds the updates ahead of the watermark, and one
+    row per living series that spans its life so far, from `since_us` to `ts_us`.
     """
     if idle_s < MINUTE:
         raise ValueError("a series must be allowed to idle for at least a minute")
-    counters = drop_copies_on_arrival(amounts(observations, ["counter"]).withWatermark("ts", f"{delay_s} seconds"))
-    times = {"ts_us": F.unix_micros("ts"), "tick_us": next_tick("ts") * MICROS}
-    updates = counters.drop("kind", "seq").withColumns(times)
-    # Taking `ts` from the updates' own schema keeps it the watermarked column.
-    cell_schema = StructType(
-        [updates.schema[name] for name in ("source", "name", "ts")]
-        + [StructField(name, LongType()) for name in counter_lives.CELL]
-    )
-    totals = (
-        updates.mapInArrow(counter_lives.combine_cells, cell_schema)
-        .groupBy("source", "name")
-        .applyInPandasWithState(
-            counter_lives.Lives(MINUTE * MICROS, idle_s * MICROS).advance,
-            counter_lives.OUTPUT_SCHEMA,
-            counter_lives.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .selectExpr(
-            "source", "name", f"tick_us div {MICROS} AS timestamp", "timestamp_micros(born_us) AS born_at", "total"
+    idle_us = idle_s * MICROS
+
+    def on_advance(advance: Advance) -> DataFrame:
+        lives = materialize(_lives(advance.log, advance.until_us, idle_us))
+        first_due = "NULL" if advance.after_us is None else (advance.after_us // _TICK_US + 1) * _TICK_US
+        held_until = f"least(next.tick_us - 1, ts_us + {idle_us}, {advance.until_us})"
+        totals = explode_range(lives, "report_us", f"greatest(tick_us, {first_due})", held_until, _TICK_US).selectExpr(
+            "source", "name", f"report_us div {MICROS} AS timestamp", "timestamp_micros(born_us) AS born_at", "total"
         )
+        write_part(totals, f"{output_dir}/totals", "batch", advance.batch_id)
+
+        living = lives.where(f"is_past AND next.is_past IS NOT TRUE AND ts_us + {idle_us} >= {advance.until_us}")
+        summaries = living.selectExpr("source", "name", "born_us AS since_us", "ts_us", "total AS amount")
+        return advance.log.where(F.col("ts_us") >= advance.until_us).unionByName(summaries, allowMissingColumns=True)
+
+    updates = amounts(observations, ["counter"]).selectExpr(
+        "source", "name", "seq", "unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us", "amount"
     )
-    return start_appending(totals, output_dir, "totals", trigger)
+    return start_reporting(updates, output_dir, delay_s, trigger, on_advance)
 
 
 def stream_expiring_counters(
@@ -72,3 +64,24 @@ def stream_expiring_counters(
     replay = Replay(spark, input_dir, output_dir, {"observations": by_arrival_within(DEFAULT_DELAY_S)}, n_batches)
     run_replay(replay, partial(start_expiring_counters, replay.stream("observations"), output_dir))
     return read_or_empty(spark, f"{output_dir}/totals", TOTALS_SCHEMA)
+
+
+def _lives(updates: DataFrame, watermark_us: int, idle_us: int) -> DataFrame:
+    """Each series' minutes with updates, split at the watermark, with their life's `born_us` and `total` so far.
+
+    No life ends within a minute, so the windows need not see single updates.
+    """
+    in_time = "OVER (PARTITION BY source, name ORDER BY ts_us)"
+    tick = (floor_to(F.col("ts_us"), _TICK_US) + _TICK_US).alias("tick_us")
+    return (
+        updates.distinct()
+        .groupBy("source", "name", tick, (F.col("ts_us") < watermark_us).alias("is_past"))
+        .agg(F.min("since_us").alias("since_us"), F.max("ts_us").alias("ts_us"), F.sum("amount").alias("amount"))
+        .selectExpr(
+            "*",
+            f"since_us - lag(ts_us) {in_time} <= {idle_us} AS lives_on",
+            f"lead(struct(tick_us, is_past)) {in_time} AS next",
+        )
+        .selectExpr("*", f"max(if(lives_on, NULL, since_us)) {in_time} AS born_us")
+        .selectExpr("*", "sum(amount) OVER (PARTITION BY source, name, born_us ORDER BY ts_us) AS total")
+    )
