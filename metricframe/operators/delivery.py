@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from metricframe.operators import transports
 from metricframe.operators.skew import Lookup
 from metricframe.operators.transports import OUTCOME, Request, Transport, send_batches
-from metricframe.options import DeliveryOptions
+from metricframe.options import PUSH_PATH, DeliveryOptions
 
 # Tasks get that module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(transports)
@@ -23,6 +23,16 @@ FAILED = "status IS DISTINCT FROM 200"
 TransportFactory = Callable[[], Transport]
 
 
+def push_url(host: Column, port: Column | int) -> Column:
+    """The address at which an agent takes payloads."""
+    return F.concat(F.lit("http://"), host, F.lit(":"), F.lit(port).cast("string"), F.lit(PUSH_PATH))
+
+
+def addressed_to(rows: DataFrame, host: str, port: int) -> DataFrame:
+    """Add the `host` and `url` of one agent."""
+    return rows.withColumns({"host": F.lit(host), "url": push_url(F.lit(host), port)})
+
+
 class Courier:
     """Delivers requests through a transport. `agents` is needed only by a transport that reads probes."""
 

@@ -10,6 +10,7 @@ from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.points import POINT_DEFAULTS
 from metricframe.options import DEFAULT_BATCH_SIZE
 from metricframe.session import session_settings
+from metricframe.sources.scratch import materialize
 
 REPORT = ("source", "timestamp")
 
@@ -57,6 +58,17 @@ def encode_payloads(points: DataFrame, keys: Sequence[str] = REPORT, aggregates:
     )
 
 
+def encode_reports(points: DataFrame, batch_size: int | None = None) -> DataFrame:
+    """The requests for a reporter's points, which name their `host` and `url`.
+
+    A report is one request, unless a `batch_size` caps the points in each.
+    """
+    keys = [*REPORT, "host", "url"]
+    if batch_size is None:
+        return encode_payloads(points, keys)
+    return encode_payloads(chunk_points(materialize(points), ["metric", "kind", "name"], batch_size), [*keys, "chunk"])
+
+
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Replace `body` by one row per element: its `position`, the point's fields and `value_type`.
 

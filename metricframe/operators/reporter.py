@@ -9,10 +9,12 @@ from metricframe.functions.clock import MICROS, floor_div
 from metricframe.functions.naming import derive_endpoint, qualify_name, strip_prefix
 from metricframe.functions.units import convert_duration, convert_rate
 from metricframe.operators.distributions import SNAPSHOT_STATISTICS
+from metricframe.operators.identity import source_identities
 from metricframe.operators.observations import last_tick
 from metricframe.operators.rates import RATES
 from metricframe.operators.rows import union_all
 from metricframe.operators.schedules import Periodic, Schedule
+from metricframe.operators.skew import Lookup
 from metricframe.operators.statistics import gauge_values, series_statistics
 from metricframe.operators.update_log import update_log
 from metricframe.options import DEFAULT_UNIT, ReportOptions
@@ -41,16 +43,19 @@ def report(
     options: ReportOptions = ReportOptions(),
     since_s: int | None = None,
     until_s: int | None = None,
+    strip_identity: bool = False,
 ) -> DataFrame:
     """The points of every series at each multiple T of the period with `since_s < T <= until_s`.
 
     A series reports from its first update on, also while idle. By default reporting ends at the
-    first tick after the latest observation, whether or not that one is filtered out.
+    first tick after the latest observation, whether or not that one is filtered out. With
+    `strip_identity`, each process's identity is the text removed from its names, as in a sink.
     """
     if until_s is None:
         until_s = last_tick(observations, options.period_s)
     schedule = Periodic.grid(options.period_s, until_s, since_s)
-    return build_points(update_log(observations), schedule, options)
+    labeler = _identity_labels(options, observations) if strip_identity else None
+    return build_points(update_log(observations), schedule, options, labeler)
 
 
 def report_at(observations: DataFrame, at_us: int, options: ReportOptions = ReportOptions()) -> DataFrame:
@@ -148,3 +153,9 @@ def _common_labels(options: ReportOptions) -> Labeler:
         "step": F.lit(options.period_s if options.step is None else options.step),
     }
     return lambda rows: rows.withColumns(labels)
+
+
+def _identity_labels(options: ReportOptions, observations: DataFrame) -> Labeler:
+    common = _common_labels(options)
+    identities = Lookup(source_identities(observations).select("source", "removed"), ["source"])
+    return lambda rows: identities.attach(common(rows).drop("removed"))

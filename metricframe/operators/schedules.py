@@ -94,7 +94,7 @@ class Periodic(Schedule):
                 *self.columns,
                 f"greatest(opening_no, {_last_report_by('ts_us')} + 1) AS first_no",
                 f"greatest(opening_no, {_last_report_by(bucket_end_us('ts_us') + ' - 1')} + 1) AS rated_no",
-                f"{_last_report_by('ts_us + reach_us')} AS last_no",
+                f"greatest(opening_no - 1, {_last_report_by('ts_us + reach_us')}) AS last_no",
             )
             .where("first_no <= final_no")
         )

@@ -18,7 +18,7 @@ from metricframe.operators.skew import shuffle_partitions, split_by_size
 from metricframe.operators.update_log import LOG_MARKS
 
 _NUMBERS = ("first_no", "rated_no", "last_no")
-_SAMPLE = "if(kind IN ('histogram', 'timer'), amount, NULL) AS sample"
+_SAMPLE = "if(kind IN ('histogram', 'timer') AND first_no <= last_no, amount, NULL) AS sample"
 
 
 def drop_empty_gauges(readings: DataFrame) -> DataFrame:

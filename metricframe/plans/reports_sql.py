@@ -4,6 +4,7 @@ Computed statistics have no fixed JSON spelling, so only gauges and counters sta
 """
 
 from metricframe.plans import shared_sql as sql
+from metricframe.plans.delivery_sql import ANSWERS
 from metricframe.plans.names_sql import VERDICTS
 
 RATES = ("mean_rate", "m1", "m5", "m15")
@@ -80,6 +81,14 @@ CUSTOM_REPORT = sql.query(
     FROM statistics JOIN verdicts USING (source, name, kind) WHERE kept""",
 )
 
+CUSTOM_EXPORT = sql.query(
+    ANSWERS,
+    f"""
+    SELECT source, timestamp, 'http://127.0.0.1:1988/v1/push' AS url, count(*) AS n_points, status,
+           status IS DISTINCT FROM 200 AS failed
+    FROM ({CUSTOM_REPORT}) LEFT JOIN answers ON host = '127.0.0.1' GROUP BY ALL""",
+)
+
 REPORT_AT = sql.query(
     sql.USABLE,
     """instants AS (

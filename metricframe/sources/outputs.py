@@ -11,7 +11,7 @@ from metricframe.session import session_settings
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.scratch import materialize
 
-DEFAULT_BUCKETS = 4
+KEY_BUCKETS = 4
 
 # With a few files open at once, a task need not sort all of its output by partition first.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
@@ -63,9 +63,12 @@ def with_date(rows: DataFrame, epoch_seconds: Column | str = "timestamp") -> Dat
     return rows.withColumn("date", utc_date(seconds))
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add `bucket`, the hash of the key by which tables without a time axis are split."""
-    return rows.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(n_buckets)))
+def with_bucket(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `bucket`, the hash of the key by which tables without a time axis are split.
+
+    Buckets are folders, which any number of tasks write to; they do not limit parallelism.
+    """
+    return rows.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS)))
 
 
 class MergedTable:
@@ -95,10 +98,15 @@ class MergedTable:
         if not parts:
             return
         stored = self.read().where(F.col(self._split_by).isin(list(parts)))
+        folders = (f"{self._split_by}={part}" for part in parts)
+        existing = [folder for folder in folders if HadoopPath(self._spark, f"{self._path}/{folder}").exists()]
+        if not existing:
+            _write(change(stored.limit(0)), self._path, [self._split_by], "append")
+            return
+
         _write(change(stored), self._staged, [self._split_by], "overwrite")
-        for part in parts:
+        for folder in existing:
             # A partition that ends up without rows still has to replace its predecessor.
-            folder = f"{self._split_by}={part}"
             if not HadoopPath(self._spark, f"{self._staged}/{folder}").exists():
                 replace_table(stored.drop(self._split_by).limit(0), f"{self._path}/{folder}")
         self._status.write_note("staged")

@@ -9,6 +9,9 @@ from tests.recording import Recorder
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests' tables are tiny, so the optimizing compiler would cost more than it gains.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -42,8 +42,9 @@ def _moving_rate(marks: list[tuple[int, int]], at_us: int, tau: int) -> float:
     buckets = Counter()
     for us, n in marks:
         buckets[us // BUCKET_US] += n
-    rate = None
-    for bucket in range(min(buckets), at_us // BUCKET_US):
-        current = buckets[bucket] / 5
-        rate = current if rate is None else rate + (1 - math.exp(-5 / tau)) * (current - rate)
-    return 0 if rate is None or abs(rate) < 1e-9 else rate
+    first, end = min(buckets), at_us // BUCKET_US
+    alpha = 1 - math.exp(-5 / tau)
+    rate = buckets[first] / 5 if first < end else 0
+    for bucket in range(first + 1, end):
+        rate += alpha * (buckets.get(bucket, 0) / 5 - rate)
+    return 0 if abs(rate) < 1e-9 else rate

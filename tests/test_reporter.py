@@ -133,6 +133,13 @@ def test_options_filter_on_raw_names_and_convert_only_rates_and_durations(frame)
     assert found["lab.tim.mean_rate"] == pytest.approx(60 / 59)
 
 
+def test_identity_is_judged_on_all_names_before_the_filter(frame):
+    rows = [update("counter", 1, 1, "application-1-2.0.jobs", source) for source in "pq"]
+    rows.append(update("gauge", 1, "1", "a.first.name", "q"))
+    points = report(frame("observations", rows), ReportOptions(kinds=("counter",)), strip_identity=True)
+    assert dict(points.select("source", "metric").collect()) == {"p": "jobs.count", "q": "application-1-2.0.jobs.count"}
+
+
 @pytest.mark.parametrize("bad", [{"rate_unit": "weeks"}, {"duration_unit": ""}, {"period_s": 0}, {"kinds": ("Gauge",)}])
 def test_bad_options_are_rejected(bad):
     with pytest.raises(ValueError):
