@@ -5,20 +5,23 @@ out exactly. Instead a source's gauges are cut into blocks of fixed size, and ea
 blocks as matrices. Pairs never become rows: a comparison returns one row per linked gauge.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricframe.operators import correlation_tiles
 from metricframe.operators.components import connected_components
 from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.rows import explode_range
 from metricframe.operators.skew import join_distinct, shuffle_partitions
 from metricframe.sources.scratch import materialize
 
-GAUGES_PER_BLOCK = 128
+# Tasks get that module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(correlation_tiles)
+
+GAUGES_PER_BLOCK = 256
 GAUGE = ["source", "name"]
 
 
@@ -37,11 +40,8 @@ def correlated_groups(
         )
     )
     tiles = _tiles(traces.where("can_link"), block_size)
-    linked = materialize(
-        tiles.mapInArrow(
-            _compare_blocks(min_minutes, min_correlation), "source string, name string, leader string, n_links bigint"
-        )
-    )
+    compare = partial(correlation_tiles.compare_tiles, min_minutes, min_correlation)
+    linked = materialize(tiles.mapInArrow(compare, "source string, name string, leader string, n_links bigint"))
     roots = connected_components(
         linked.selectExpr("struct(source, name) AS a", "struct(source, leader AS name) AS b")
     ).selectExpr("node.*", "root.name AS group_name")
@@ -72,59 +72,3 @@ def _tiles(traces: DataFrame, block_size: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(name, block, trace))) AS gauges"))
         .selectExpr("source", "gauges.name AS names", "gauges.block AS blocks", "gauges.trace AS traces")
     )
-
-
-def _compare_blocks(
-    min_minutes: int, min_correlation: float
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that turns tiles into each gauge's number of links and the least gauge it reaches."""
-
-    def as_matrix(traces: pa.ListArray) -> np.ndarray:
-        entries = traces.flatten()
-        minutes, columns = np.unique(entries.field("minute").to_numpy(), return_inverse=True)
-        matrix = np.full((len(traces), len(minutes)), np.nan)
-        matrix[np.repeat(np.arange(len(traces)), traces.value_lengths()), columns] = entries.field("value").to_numpy()
-        return matrix
-
-    def deviations(rows: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        # Starting from the least shared value makes a constant row exactly zero.
-        shifted = np.where(shared, rows - np.where(shared, rows, np.inf).min(axis=1, keepdims=True), 0)
-        return np.where(shared, shifted - shifted.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True), 0)
-
-    def adjacency(matrix: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        links = np.zeros((len(matrix), len(matrix)), bool)
-        n_low = np.count_nonzero(blocks == blocks[0])
-        for row in range(min(n_low, len(matrix) - 1)):
-            first_partner = row + 1 if n_low == len(matrix) else n_low
-            present = ~np.isnan(matrix[row])
-            partners = matrix[first_partner:, present]
-            shared = ~np.isnan(partners)
-            enough = np.flatnonzero(shared.sum(axis=1) >= min_minutes)
-            x, y = deviations(matrix[row, present], shared[enough]), deviations(partners[enough], shared[enough])
-            scale = np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))
-            links[row, first_partner + enough] = (scale > 0) & (np.abs((x * y).sum(axis=1)) >= min_correlation * scale)
-        return links | links.T
-
-    def leaders(links: np.ndarray) -> np.ndarray:
-        labels = np.arange(len(links))
-        while True:
-            lowered = labels[np.where(links, labels, labels[:, None]).min(axis=1)]
-            if np.array_equal(lowered, labels):
-                return labels
-            labels = lowered
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for source, names, blocks, traces in zip(*batch.columns):
-                links = adjacency(as_matrix(traces.values), blocks.values.to_numpy())
-                source, names = source.as_py(), names.as_py()
-                found += [
-                    {"source": source, "name": name, "leader": names[leader], "n_links": n_links}
-                    for name, leader, n_links in zip(names, leaders(links), links.sum(axis=1).tolist())
-                    if n_links
-                ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    return compare

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricframe.operators.skew import SizedGroups, split_by_size
+from metricframe.operators.skew import SizedGroups, shuffle_partitions, split_by_size
 from metricframe.sources.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
@@ -63,13 +63,15 @@ def group_size() -> Fold:
 class OrderedGroups:
     """Distinct rows grouped by `keys`, in ascending `order` with nulls first.
 
-    The order columns must tell all rows of a group apart.
+    The order columns must tell all rows of a group apart. Only the first fold shuffles the slices; after
+    it they are spread over the tasks.
     """
 
     light: DataFrame
     sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -94,7 +96,8 @@ class OrderedGroups:
         light = self.light.withColumns(
             {name: fold.merge(fold.over(fold.value, window), F.lit(None)) for name, fold in folds.items()}
         )
-        return replace(self, light=light, sliced=None if self.sliced is None else self._fold_slices(folds))
+        sliced = None if self.sliced is None else self._fold_slices(folds)
+        return replace(self, light=light, sliced=sliced, is_spread=True)
 
     def _fold_slices(self, folds: dict[str, Fold]) -> DataFrame:
         rows = self.sliced.withColumn("_group", F.struct(*self.keys))
@@ -111,6 +114,9 @@ class OrderedGroups:
                 *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items()),
             )
         )
+        if not self.is_spread:
+            # One key's rows compress so well that adaptive execution would merge the slices again.
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, "_slice")
         within = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         return (
             rows.withColumns({name: fold.over(fold.value, within) for name, fold in folds.items()})

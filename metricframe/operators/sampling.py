@@ -27,7 +27,9 @@ def smallest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     light = _first_rows(groups.light, keys, order, k, "1")
     if groups.heavy is None:
         return light
-    salted = groups.heavy.withColumn("_salt", F.pmod(F.hash(*order), F.lit(shuffle_partitions(rows.sparkSession))))
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(*order), F.lit(n_tasks))
+    salted = groups.heavy.withColumn("_salt", salt).repartition(n_tasks, *keys, "_salt")
     finalists = _first_rows(salted, [*keys, "_salt"], order, k, "1").withColumnsRenamed(
         {"n_total": "_salt_total", "place": "_salt_place"}
     )

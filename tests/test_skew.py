@@ -90,3 +90,13 @@ def test_ranges_cross_blocks_without_gap_or_repeat(spark):
     last = 3 * (2 * RANGE_BLOCK + 1)
     rows = spark.createDataFrame([(-6, last), (5, 4), (1, None)], "low bigint, high bigint")
     assert [row.n for row in explode_range(rows, "n", "low", "high", 3).collect()] == list(range(-6, last + 1, 3))
+
+
+def test_no_task_gets_a_whole_heavy_group(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id div 10) AS key")
+    once = OrderedGroups.of(rows, ["key"], ["id"]).fold(rank=rows_before())
+    twice = once.fold(previous=last_before(F.col("rank"))).sliced
+    per_task = twice.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("previous = rank - 1")).alias("n"))
+    total, largest = per_task.selectExpr("sum(n)", "max(n)").first()
+    assert total == 99_999
+    assert largest < 30_000
