@@ -94,7 +94,8 @@ class Lookup:
         table = self.rows if columns is None else self.rows.select(*self._keys, *columns)
         if self._is_small:
             return facts.join(F.broadcast(table), self._keys, how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(JOIN_SALTS)))
+        hashable = [name for name, sql_type in facts.dtypes if "map<" not in sql_type]
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(JOIN_SALTS)))
         copies = table.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 

@@ -23,7 +23,14 @@ def start_batches(
     rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Hand every micro-batch to `on_batch`, which must cope with getting the last one again after a crash."""
-    return _writer(rows, output_dir, trigger).outputMode(mode).foreachBatch(on_batch).start()
+
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        try:
+            on_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(rows, output_dir, trigger).outputMode(mode).foreachBatch(read_once).start()
 
 
 def start_appending(rows: DataFrame, output_dir: str, table: str, trigger: Trigger) -> StreamingQuery:

@@ -71,6 +71,12 @@ def test_stored_summaries_stay_small_and_answer_within_one_percent(spark, busy_d
     assert spark.read.parquet(f"{output_dir}/summaries").selectExpr("max(size(buckets))").first()[0] < 1000
 
 
+def test_summaries_are_the_same_when_identities_are_too_many_to_broadcast(spark, odd_dir, request):
+    broadcast = samples.quantile_summary_rollup(spark, odd_dir).toArrow()
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(samples.quantile_summary_rollup(spark, odd_dir).toArrow(), broadcast)
+
+
 def test_cardinalities_are_within_five_percent(spark, busy_dir):
     estimates = point_series.approx_series_cardinality(spark, busy_dir)
     for estimate, exact in paired(estimates, busy_dir, EXACT_SERIES_CARDINALITY, 2):
