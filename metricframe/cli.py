@@ -84,7 +84,7 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
     annotation = parameter.annotation
     if dataclasses.is_dataclass(annotation):
         for field in _parameters(annotation):
-            _add_flags(command, field)
+            _add_flags(command, field.replace(default=getattr(parameter.default, field.name)))
         return
     if parameter.name == "transport":
         style = {"choices": TRANSPORTS, "help": "default: dry-run"}
@@ -97,6 +97,8 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
     else:
         alternatives = typing.get_args(annotation) or (annotation,)
         style = {"type": next(_PARSERS[kind] for kind in alternatives if kind in _PARSERS)}
+        if parameter.default not in (None, parameter.empty):
+            style["help"] = f"default: {parameter.default!r}"
     flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, required=parameter.default is parameter.empty, default=argparse.SUPPRESS, **style)
 

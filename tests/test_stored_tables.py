@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from metricframe import ReportOptions
-from metricframe.plans import ingest, maintenance, reports
+from metricframe.plans import ingest, maintenance, point_series, reports
 from metricframe.sources.outputs import MergedTable
 from metricframe.sources.scratch import materialize, scratch_dir, shared_folder
 from metricframe.sources.tables import table_path
@@ -35,6 +35,13 @@ def test_a_full_report_is_split_by_date_and_replaced_by_the_next(spark, tables,
     assert totals(spark.read.parquet(f"{output_dir}/points")) == [(60, 2)]
 
 
+def test_rollups_are_split_by_resolution_and_date_and_replaced_by_the_next(spark, tables, output_dir):
+    for seconds in (-1, 1):
+        point_series.downsample_points(spark, tables(raw_points=[point(seconds, "1")]), output_dir)
+    stored = folders(f"{output_dir}/rollups", "resolution=*/date=*")
+    assert stored == [f"resolution=300/date={TODAY}", f"resolution=3600/date={TODAY}"]
+
+
 def test_a_backfill_replaces_its_range_and_nothing_else(spark, tables, output_dir):
     rows = [update("counter", -70, 1), update("counter", 170, 2)]
     reports.full_report(spark, tables(observations=rows), output_dir, COUNTERS)
