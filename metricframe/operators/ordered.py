@@ -13,7 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricframe.operators.skew import SizedGroups, shuffle_partitions, split_by_size
+from metricframe.operators.skew import (
+    SizedGroups,
+    broadcast_if_small,
+    fits_broadcast,
+    shuffle_partitions,
+    split_by_size,
+)
 from metricframe.sources.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
@@ -39,9 +45,14 @@ class Fold:
         return self.aggregate(self.value)
 
 
+def sum_before(value: Column) -> Fold:
+    """The sum over the earlier rows; 0 if there are none."""
+    return Fold(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried, F.lit(0)))
+
+
 def rows_before() -> Fold:
     """The number of earlier rows: a rank that starts at 0."""
-    return Fold(F.lit(1), F.sum, lambda own, carried: F.coalesce(own + carried, own, carried, F.lit(0)))
+    return sum_before(F.lit(1))
 
 
 def max_before(value: Column) -> Fold:
@@ -82,6 +93,12 @@ class OrderedGroups:
         sliced = None if groups.heavy is None else _slice(groups.heavy, keys, order, groups.slice_rows)
         return cls(groups.light, sliced, keys, order)
 
+    @classmethod
+    def of_ranges(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """All rows as one group, range-sorted across the cluster. They gain a constant column `_all`."""
+        rows = rows.withColumn("_all", F.lit(0))
+        return cls(rows.limit(0), _slice_by_range(rows, order), ["_all"], order)
+
     @property
     def rows(self) -> DataFrame:
         return self.light if self.sliced is None else self.light.unionByName(self.sliced.drop("_slice"))
@@ -120,7 +137,7 @@ class OrderedGroups:
         within = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         return (
             rows.withColumns({name: fold.over(fold.value, within) for name, fold in folds.items()})
-            .join(F.broadcast(materialize(carried)), ["_group", "_slice"], "left")
+            .join(broadcast_if_small(carried), ["_group", "_slice"], "left")
             .select(
                 *self.sliced.columns,
                 *(fold.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, fold in folds.items()),
@@ -132,7 +149,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_row
     """Add `_slice`, which rises along each group about every `slice_rows` rows; null if it never does.
 
     A sample only chooses where to cut, and any choice gives the same results. `slice_rows` grows
-    with the data, so there are at most about `MAX_SLICES` cuts to broadcast.
+    with the data, so there are at most about `MAX_SLICES` cuts. If they are too bulky to broadcast,
+    a range shuffle does the cutting.
     """
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     placed = rows.withColumns({"_key_hash": F.xxhash64(*keys), "_position": F.struct(*order)})
@@ -143,6 +161,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_row
         .groupBy("_key_hash")
         .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
     )
+    if not fits_broadcast(cuts):
+        return _slice_by_range(rows, [*keys, *order])
     most_cuts = cuts.selectExpr("max(size(_cuts))").collect()[0][0] or 0
     placed = placed.join(F.broadcast(cuts), "_key_hash", "left").selectExpr("*", "if(_cuts IS NULL, NULL, 0) AS _slice")
     # A binary search for the number of cuts at or before the row, one bit per step.
@@ -154,3 +174,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_row
     # A filter on `_slice` cannot be pushed through a generator. Pushed through the steps above, it
     # would inline each of them several times over.
     return placed.selectExpr(*rows.columns, "explode(array(_slice)) AS _slice")
+
+
+def _slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the row's partition after a range shuffle. The ranges are drawn at random, so it is stored."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

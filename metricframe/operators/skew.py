@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.sources.scratch import materialize
@@ -16,7 +16,6 @@ MAX_BROADCAST_BYTES = ("spark.metricframe.maxBroadcastBytes", 64 << 20)
 LIGHT_GROUPS_PER_PARTITION = 4
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 50_000
-JOIN_SALTS = 16
 _BYTES_PER_KEY_HASH = 16
 
 
@@ -57,11 +56,9 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], counted: DataFrame | Non
     spark = rows.sparkSession
     key_hash = F.xxhash64(*keys)
     sizes = (rows if counted is None else counted).groupBy(key_hash.alias("_key_hash")).count()
-    total, largest = (n or 0 for n in sizes.selectExpr("sum(count)", "max(count)").collect()[0])
-    partitions = shuffle_partitions(spark)
-    fair_share = total // (LIGHT_GROUPS_PER_PARTITION * partitions)
-    limit = min(max(fair_share, setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
-    slice_rows = 1 + total // min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    total, largest = _total_and_largest(sizes)
+    limit = min(max(_fair_share(spark, total), setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
+    slice_rows = 1 + total // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     if largest <= limit:
         return SizedGroups(rows.repartition(*keys).distinct(), None, slice_rows)
 
@@ -76,28 +73,65 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], counted: DataFrame | Non
     return SizedGroups(light, materialize(heavy), slice_rows)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON, are within `maxBroadcastBytes`. They should be materialized."""
+    n_bytes = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
+    return n_bytes <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and marked for broadcast if they fit. For joins without hot keys."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 class Lookup:
     """A table with one row per key, to be joined to a much larger table with hot keys.
 
-    It is computed once and measured. Within `maxBroadcastBytes` it is broadcast. Beyond that the
-    join is salted, and adaptive execution splits whatever is still skewed.
+    It is computed once and measured. Within `maxBroadcastBytes` it is broadcast. Beyond that it is
+    joined with `join_salted`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = materialize(rows)
         self._keys = list(keys)
-        n_bytes = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
-        self._is_small = n_bytes <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
+        self._is_small = fits_broadcast(self.rows)
 
     def attach(self, facts: DataFrame, columns: Sequence[str] | None = None, how: str = "inner") -> DataFrame:
-        """Add `columns`, by default all, to the facts. `how` is `inner` or `left`."""
+        """Add `columns`, by default all, to the facts. `how` is `inner` or one of the left joins."""
         table = self.rows if columns is None else self.rows.select(*self._keys, *columns)
         if self._is_small:
             return facts.join(F.broadcast(table), self._keys, how)
-        hashable = [name for name, sql_type in facts.dtypes if "map<" not in sql_type]
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(JOIN_SALTS)))
-        copies = table.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
-        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return join_salted(facts, table, self._keys, how)
+
+
+def join_salted(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each heavy key of the facts over tasks in proportion to its size.
+
+    The facts' keys are counted first. Only the table's rows for heavy keys are copied, and there are
+    at most `LIGHT_GROUPS_PER_PARTITION` such keys per shuffle partition, which bounds their broadcast.
+    """
+    spark = facts.sparkSession
+    key_hash = F.xxhash64(*keys)
+    sizes = facts.groupBy(key_hash.alias("_key_hash")).count()
+    total, largest = _total_and_largest(sizes)
+    limit = max(_fair_share(spark, total), min(setting(spark, SMALL_GROUP_ROWS), setting(spark, MAX_GROUP_ROWS)))
+    if largest <= limit:
+        return facts.join(table.hint("merge"), list(keys), how)
+
+    heavy = sizes.where(F.col("count") > limit).selectExpr("_key_hash", f"int(ceil(count / {limit})) AS _n_salts")
+    heavy = F.broadcast(materialize(heavy))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(heavy, key_hash == F.col("_key_hash"), "left").select(*rows.columns, salt.alias("_salt"))
+
+    hashable = [name for name, sql_type in facts.dtypes if "map<" not in sql_type]
+    salted = with_salt(facts, F.pmod(F.hash(*hashable), n_salts))
+    # Equal keys hash alike only if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_distinct(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -111,3 +145,12 @@ def join_distinct(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
         return joined
     wanted = table.join(groups.heavy.select(*keys).distinct(), list(keys), "left_semi")
     return joined.unionByName(Lookup(wanted, keys).attach(groups.heavy, how=how))
+
+
+def _total_and_largest(sizes: DataFrame) -> tuple[int, int]:
+    total, largest = sizes.selectExpr("sum(count)", "max(count)").collect()[0]
+    return total or 0, largest or 0
+
+
+def _fair_share(spark: SparkSession, total: int) -> int:
+    return total // (LIGHT_GROUPS_PER_PARTITION * shuffle_partitions(spark))

@@ -49,7 +49,10 @@ def test_a_small_lookup_is_broadcast(spark, plan):
     assert operators(plan(Lookup(spark.range(5), ["id"]).attach(spark.range(50))), "BroadcastHashJoin") == 1
 
 
-def test_a_large_lookup_is_salted(spark, plan, no_broadcast):
-    text = plan(Lookup(spark.range(5), ["id"]).attach(spark.range(50)))
-    assert "Broadcast" not in text
-    assert re.search(r"hashpartitioning\(id#\w+, _salt", text)
+def test_a_large_lookup_without_heavy_keys_is_joined_plainly(spark, plan, no_broadcast):
+    assert not re.search("Broadcast|_salt", plan(Lookup(spark.range(5), ["id"]).attach(spark.range(50))))
+
+
+def test_a_large_lookup_is_salted_for_heavy_keys(spark, plan, no_broadcast, tiny_groups):
+    facts = spark.range(500).selectExpr("id % 2 AS id", "id AS row_id")
+    assert re.search(r"hashpartitioning\(id#\w+, _salt", plan(Lookup(spark.range(5), ["id"]).attach(facts)))

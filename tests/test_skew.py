@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from metricframe.operators.distributions import describe_groups
 from metricframe.operators.ordered import OrderedGroups, group_size, last_before, max_before, rows_before
 from metricframe.operators.rows import RANGE_BLOCK, explode_range
-from metricframe.operators.skew import Lookup, SizedGroups, join_distinct, split_by_size
+from metricframe.operators.skew import Lookup, SizedGroups, join_distinct, join_salted, split_by_size
+from metricframe.session import session_settings
 from tests.compare import assert_same_rows
 from tests.registry import describe
 
@@ -100,3 +101,18 @@ def test_no_task_gets_a_whole_heavy_group(spark):
     total, largest = per_task.selectExpr("sum(n)", "max(n)").first()
     assert total == 99_999
     assert largest < 30_000
+
+
+def test_a_salted_join_spreads_a_heavy_key_over_tasks(spark, tiny_groups):
+    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(30_000).selectExpr("int(id) AS key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = join_salted(facts, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        total, largest = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert total == 30_000
+    assert largest < 8_000
+
+
+def test_a_whole_table_is_folded_in_ranges(spark):
+    ranked = OrderedGroups.of_ranges(spark.range(5000).selectExpr("-id AS key"), ["key"]).fold(rank=rows_before()).rows
+    assert ranked.where("rank = key + 4999").count() == 5000
