@@ -1,36 +1,54 @@
 """Intermediate data, kept in the shared folder `spark.checkpoint.dir` so that it outlives executors."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricframe.session import session_settings
 from metricframe.sources.files import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffles that led to it are of no further use.
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names. Only a local session may do without the setting."""
+    """The folder that the session names, or else its warehouse, provided that all executors can reach that."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metricframe-"))
+    spark.sparkContext.setCheckpointDir(_new_folder(spark, warehouse, "_scratch"))
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    HadoopPath(spark, folder).make_temporary_folder()
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    folder = shared_folder(rows.sparkSession)
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table: for rows that are bulky, or read later by only some columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_dir(spark, 'table')}/rows"
+    with session_settings(spark, _FREEING_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    HadoopPath(spark, folder).make_temporary_folder()
+    return folder

@@ -157,5 +157,6 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session)
