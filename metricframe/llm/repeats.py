@@ -125,8 +125,8 @@ def _sort_runs(suffixes: Suffixes, splitters: np.ndarray, width: int, run_record
         seeds = suffixes.seeds(records)
         records["range"] = places = np.searchsorted(splitters, seeds)
         is_hot = splitters.take(places, mode="clip") == seeds if len(splitters) else np.zeros(len(records), bool)
-        hot, _, findings = suffixes.settle_copies(*suffixes.sort(records.compress(is_hot)))
-        pending += [records.compress(~is_hot), suffixes.scattered(hot, len(splitters) + 1)]
+        singles, findings = suffixes.scattered(records.compress(is_hot), len(splitters) + 1)
+        pending += [records.compress(~is_hot), singles]
         settled.append(findings)
         if sum(map(len, pending + settled)) >= run_records:
             yield flush()
@@ -194,10 +194,14 @@ def _removed_spans(findings: pa.Table, doc_ids: pd.Index, offsets: np.ndarray) -
     """The maximal runs that the findings cover within each text, as positions in all texts' bytes."""
     doc_id, start, twin, skip, length = (findings[name].to_numpy() for name in FINDING.names)
     origin = offsets[doc_ids.get_indexer(doc_id)]
-    judged = np.flatnonzero(twin == NO_TWIN)
-    verdict = pd.Index((origin + start)[judged]).get_indexer(origin + np.where(twin == NO_TWIN, start, twin))
+    # The finding that decides each one. A twin may have become a twin itself, or have lost nothing (-1).
+    verdict, places = np.arange(len(start)), pd.Index(origin + start)
+    following = np.flatnonzero(twin != NO_TWIN)
+    while following.size:
+        verdict[following] = found = places.get_indexer(origin[following] + twin[verdict[following]])
+        following = following[(found >= 0) & (twin[found] != NO_TWIN)]
     is_cut = verdict >= 0
-    verdict = judged[verdict[is_cut]]
+    verdict = verdict[is_cut]
     starts = (origin + start)[is_cut] + skip[verdict]
 
     order = np.argsort(starts)

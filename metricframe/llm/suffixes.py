@@ -79,8 +79,18 @@ class Suffixes:
         """Each record's seed as a byte string."""
         return np.ascontiguousarray(records["suffix"][:, : self.seed]).view(f"S{self.seed}").ravel()
 
-    def scattered(self, records: np.ndarray, n_ranges: int) -> np.ndarray:
-        """One record for each single window of the records, anchored at its start, in a range chosen by its hash."""
+    def scattered(self, records: np.ndarray, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+        """One record for each single window, anchored at its start and in a range chosen by its hash.
+
+        Copies are settled first, so that they are not multiplied. Their findings are returned as well.
+        """
+        records, _, findings = self.settle_copies(*self.sort(records))
+        is_twin = findings["twin"] != NO_TWIN
+        n_windows = findings["length"][is_twin].astype(np.int64) - self.window + 1
+        twins = np.repeat(findings[is_twin], n_windows)
+        for place in ("start", "twin"):
+            twins[place] += ranges(0, n_windows)
+
         n_windows = records["far"].astype(np.int64) - records["near"] + 1
         source = np.repeat(np.arange(len(records)), n_windows)
         shift = ranges(0, n_windows)
@@ -91,7 +101,7 @@ class Suffixes:
         singles["range"] = hash_spans(windows.ravel(), starts, starts + self.window) % n_ranges
         singles["suffix"] = windows
         singles["doc"], singles["start"] = records["doc"][source], records["start"][source] + shift
-        return singles
+        return singles, np.concatenate([findings[~is_twin], twins])
 
     def sort(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The records in order, and how many bytes each shares with the one before."""
