@@ -8,10 +8,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\n\r]*+"
-_NUMBER = rf"\A{_SPACE}-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_SPACE}\z"
+_DIGITS = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = rf"\A{_SPACE}{_DIGITS}{_SPACE}\z"
 _EMPTY_ARRAY = rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser gives up beyond 1,000 digits or levels of nesting; its other limits are far higher.
+_LOWEST_PARSER_LIMIT = 1000
+
+# JSON's grammar: what replaces the next expectation when a token meets it. The expectations are a
+# value (v), a key (k), a colon, and the rest of an array (a) or object (o). \x01 stands for a string
+# and \x02 for any other value that holds no further ones.
+_GRAMMAR = {
+    "v\x01": "",
+    "v\x02": "",
+    "v[": "va",
+    "a,": "va",
+    "a]": "",
+    "v{": "k:vo",
+    "o,": "k:vo",
+    "o}": "",
+    "k\x01": "",
+    "::": "",
+}
+
 
 def is_json_number(text: Column) -> Column:
     """Whether the text is a JSON number. `NaN`, `007` and `"17"` are not."""
@@ -29,9 +50,27 @@ def is_empty_array(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value. Never null."""
+    """Whether the text is exactly one JSON value, of any size. Never null."""
     parts = F.from_json(sealed(text), "array<string>", _STRICT)
-    return text.isNotNull() & (is_json_number(text) | F.slice(parts, 2, 2).eqNullSafe(F.array(seal(text))))
+    is_parsed = is_json_number(text) | F.slice(parts, 2, 2).eqNullSafe(F.array(seal(text)))
+    return text.isNotNull() & (is_parsed | (could_exceed_parser(text) & follows_json_grammar(text)))
+
+
+def could_exceed_parser(text: Column) -> Column:
+    """Whether the text is long enough for Spark's parser to reject it although it is valid."""
+    return F.octet_length(text) >= _LOWEST_PARSER_LIMIT
+
+
+def follows_json_grammar(text: Column) -> Column:
+    """Whether the text is exactly one JSON value. Slower than a parser, but without any limit. Never null."""
+    tokens = F.regexp_replace(F.regexp_replace(text, r"[\x01\x02]", "\x00"), rf'{_STRING}|(")(?s:.*+)', "$1\x01")
+    tokens = F.regexp_replace(tokens, rf"{_DIGITS}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}", "\x02")
+    grammar = F.create_map(*(F.lit(part) for rule in _GRAMMAR.items() for part in rule))
+
+    def read(expected: Column, token: Column) -> Column:
+        return F.concat(grammar[F.concat(F.left(expected, F.lit(1)), token)], F.substr(expected, F.lit(2)))
+
+    return F.aggregate(F.regexp_extract_all(tokens, F.lit(r"[^ \t\n\r]"), 0), F.lit("v"), read).eqNullSafe("")
 
 
 def json_or_null(text: Column) -> Column:
