@@ -60,12 +60,12 @@ def quantiles(
 
 
 def moment_aggregates(value: str) -> list[str]:
-    """SQL aggregates for the `MOMENTS`. The deviation is the sample form, and 0 for one sample."""
+    """SQL aggregates for the `MOMENTS` of 64-bit integers. The deviation is the sample form, and 0 for one sample."""
     return [
         f"double(min({value})) AS min",
         f"double(max({value})) AS max",
         f"avg({value}) AS mean",
-        f"coalesce(stddev_samp({value}), 0) AS stddev",
+        f"sqrt({_squared_deviations(value)} / greatest(count({value}) - 1, 1)) AS stddev",
     ]
 
 
@@ -76,17 +76,20 @@ def describe_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 def describe_arrays(rows: DataFrame, samples: str) -> DataFrame:
     """Replace an array column by `n_samples` and its `SNAPSHOT_STATISTICS`, null for an empty array."""
-    total = f"aggregate({samples}, 0D, (total, x) -> total + x)"
-    variance = "aggregate(_sorted, 0D, (total, x) -> total + (x - mean) * (x - mean)) / (n_samples - 1)"
     least, greatest = "get(_sorted, 0)", "try_element_at(_sorted, -1)"
+    # Subtracting the least sample as an integer keeps a small spread between huge samples.
+    excess = f"coalesce(double(try_subtract(x, {least})), double(x) - {least})"
+    variance = f"aggregate(_sorted, 0D, (total, x) -> total + pow({excess} - _excess, 2)) / (n_samples - 1)"
     neighbours = {name: [f"get(_sorted, int({rank}) - 1)" for rank in _neighbour_ranks(name)] for name in QUANTILES}
-    return rows.selectExpr(
-        f"* EXCEPT ({samples})",
-        f"sort_array({samples}) AS _sorted",
-        f"bigint(size({samples})) AS n_samples",
-        f"try_divide({total}, size({samples})) AS mean",
+    ordered = rows.selectExpr(
+        f"* EXCEPT ({samples})", f"sort_array({samples}) AS _sorted", f"bigint(size({samples})) AS n_samples"
+    )
+    return ordered.selectExpr(
+        "*",
+        "try_divide(aggregate(_sorted, 0D, (total, x) -> total + x), n_samples) AS mean",
+        f"try_divide(aggregate(_sorted, 0D, (total, x) -> total + {excess}), n_samples) AS _excess",
     ).selectExpr(
-        "* EXCEPT (_sorted)",
+        "* EXCEPT (_sorted, _excess)",
         f"double({least}) AS min",
         f"double({greatest}) AS max",
         f"CASE WHEN {least} < {greatest} THEN sqrt({variance}) WHEN n_samples > 0 THEN 0 END AS stddev",
@@ -99,6 +102,34 @@ def nearest_rank(percent: int) -> str:
     return f"({percent} * n_samples + 99) div 100"
 
 
+def _squared_deviations(value: str) -> str:
+    """An SQL aggregate for the sum of squared deviations from the mean, in a single pass and without cancellation.
+
+    Each integer is split into two signed halves of 32 bits, whose products are summed exactly. The
+    sums are moved to the integer part of the mean, still exactly, before anything is rounded.
+    """
+
+    def halves(number: str) -> list[str]:
+        return [f"shiftright({number}, 32)", f"(({number} & {2**32 - 1}L) - {2**31}L)"]
+
+    def total(number: str) -> str:
+        return f"sum(CAST({number} AS decimal(28, 0)))"
+
+    n, parts = f"count({value})", halves(value)
+    whole = f"({total(parts[0])} * {2**32} + {total(parts[1])} + CAST({n} AS decimal(19, 0)) * {2**31})"
+    centre = halves(f"({whole} div {n})")
+
+    def centred(i: int, j: int) -> str:
+        moved = f"({total(parts[j])} - CAST({n} AS decimal(19, 0)) * {centre[j]})"
+        return f"({total(f'{parts[i]} * {parts[j]}')} - {total(parts[i])} * {centre[j]} - {moved} * {centre[i]})"
+
+    high, mixed, low = centred(0, 0), centred(0, 1), centred(1, 1)
+    exact = f"try_add(try_multiply(try_add(try_multiply({high}, {2**31}), {mixed}), {2**33}), {low})"
+    # Beyond 38 digits the spread is so wide that doubles lose nothing that matters.
+    rounded = f"double({high}) * {2.0**64}D + double({mixed}) * {2.0**33}D + double({low})"
+    return f"(coalesce(double({exact}), {rounded}) - pow({whole} % {n}, 2) / {n})"
+
+
 def _position(name: str) -> str:
     return f"least(greatest({QUANTILES[name]} * (n_samples + 1), 1000), 1000 * n_samples)"
 
