@@ -3,75 +3,77 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 512
-SEED_ATTEMPTS = 8
+from metricframe.sources.scratch import materialize
+
+SEED_CANDIDATES = 8
 MAX_PASSES = 500
 
 
 def k_means(rows: DataFrame, features: Sequence[str], k: int, tolerance: float = 2.5e-4) -> DataFrame:
-    """Add `cluster` and the `distance` to its members' mean. The rows are read often: materialize them.
+    """Add `cluster` and the `distance` to its members' mean.
 
-    There are `k` clusters, or as many as there are distinct rows, and none is empty. Lloyd's passes
-    run on Spark until no centre moves by more than `tolerance`, so no other centre is nearer to a
-    row by more than twice that. Sums are decimal and so do not depend on their order.
+    There are `k` clusters, or as many as there are distinct rows, and none is empty. Seeding and
+    Lloyd's passes run on Spark over all rows, until no centre moves by more than `tolerance`; so no
+    other centre is nearer to a row by more than twice that. Sums are decimal and so do not depend
+    on their order.
     """
-    centres = _seed_centres(rows, features, k)
-    if not len(centres):
+    point = F.array(*(F.col(name).cast("double") for name in features))
+    points = materialize(rows.groupBy(point.alias("point")).count())
+    centres = _seed_centres(points, k)
+    if not centres:
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
-    means = [F.expr(f"double(sum(CAST({name} AS decimal(28, 15)))) / count(*)") for name in features]
+    means = [_exact_sum(F.col("point")[i]) / F.sum("count") for i in range(len(features))]
     for _ in range(MAX_PASSES):
-        assigned = rows.selectExpr("*", f"{_distances(features, centres)} AS _distances").selectExpr(
-            "*", "int(array_position(_distances, array_min(_distances))) - 1 AS cluster"
-        )
-        found = {cluster: mean for cluster, *mean in assigned.groupBy("cluster").agg(*means).collect()}
-        moved = np.array([found.get(cluster, centre) for cluster, centre in enumerate(centres)])
+        found = dict(points.groupBy(_nearest(F.col("point"), centres)).agg(F.array(*means)).collect())
+        moved = [found.get(cluster, centre) for cluster, centre in enumerate(centres)]
         if unused := [cluster for cluster in range(len(centres)) if cluster not in found]:
-            moved[unused[0]] = assigned.orderBy(F.array_min("_distances").desc(), *features).select(*features).first()
-        elif np.linalg.norm(moved - centres, axis=1).max() <= tolerance:
-            return assigned.selectExpr(*rows.columns, "cluster", f"{_distances(features, moved)}[cluster] AS distance")
+            gap = F.array_min(_squared_distances(F.col("point"), centres))
+            moved[unused[0]] = points.orderBy(gap.desc(), "point").first().point
+        elif np.linalg.norm(np.subtract(moved, centres), axis=1).max() <= tolerance:
+            assigned = rows.withColumn("cluster", _nearest(point, centres))
+            return assigned.withColumn("distance", F.sqrt(_squared_distances(point, moved)[F.col("cluster")]))
         centres = moved
     raise RuntimeError(f"k-means did not converge in {MAX_PASSES} passes")
 
 
-def _distances(features: Sequence[str], centres: np.ndarray) -> str:
-    """SQL for the array of a row's distances to all centres."""
+def _seed_centres(points: DataFrame, k: int) -> list[list[float]]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw a few candidates, and keep the most useful.
+
+    A draw in proportion to the squared distance is a race of exponential clocks, which are set by
+    hashes. So it is a single aggregate over all points.
+    """
+    point, centres = F.col("point"), []
+    while len(centres) < k:
+        gap = F.array_min(_squared_distances(point, centres)) if centres else F.lit(None).cast("double")
+        apart = points.withColumn("gap", gap).where("gap IS NULL OR gap > 0")
+        draws = (f"shiftrightunsigned(xxhash64(point, {len(centres)}, {n}), 11) + 1" for n in range(SEED_CANDIDATES))
+        clocks = (f"-ln(({draw}) / {2**53}D) / (count * coalesce(gap, 1))" for draw in draws)
+        candidates = list(apart.selectExpr(*(f"min(struct({clock}, point)).point" for clock in clocks)).collect()[0])
+        if candidates[0] is None:
+            break
+        remaining = (_exact_sum(F.least("gap", F.col("gaps")[n])) for n in range(SEED_CANDIDATES))
+        costs = apart.withColumn("gaps", _squared_distances(point, candidates)).select(*remaining).collect()[0]
+        centres.append(candidates[costs.index(min(costs))])
+    return centres
 
-    def distance(centre: list[float]) -> str:
-        return "sqrt(" + " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre)) + ")"
 
-    return f"array({', '.join(map(distance, centres.tolist()))})"
+def _squared_distances(point: Column, centres: list[list[float]]) -> Column:
+    """The centres are one constant array, so that new ones need no newly generated code."""
+    arrays = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
 
+    def squared_distance(centre: Column) -> Column:
+        return F.aggregate(F.zip_with(point, centre, lambda a, b: a - b), F.lit(0.0), lambda total, d: total + d * d)
 
-def _seed_centres(rows: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
-    """Starting centres from a fixed-size sample of distinct rows, which spare Spark most passes."""
-    sample = rows.groupBy(*features).count().orderBy(F.xxhash64(*features), *features).limit(SEED_SAMPLE).collect()
-    points = np.array([row[:-1] for row in sample], float)
-    if len(points) <= k:
-        return points
-    weights = np.array([row[-1] for row in sample], float)
-    random = np.random.default_rng(0)
-    attempts = [_cluster_sample(points, weights, k, random) for _ in range(SEED_ATTEMPTS)]
-    return min(attempts, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    return F.transform(F.expr(f"array({', '.join(arrays)})"), squared_distance)
 
 
-def _cluster_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) followed by Lloyd's passes."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < k:
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-    for _ in range(MAX_PASSES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        before = centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(points[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        if np.array_equal(before, centres):
-            break
-    return centres
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    numbered = F.transform(_squared_distances(point, centres), lambda gap, n: F.struct(gap, n.alias("cluster")))
+    return F.array_min(numbered)["cluster"]
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _exact_sum(value: Column) -> Column:
+    return F.sum((value * F.col("count")).cast("decimal(38, 15)")).cast("double")
