@@ -2,7 +2,8 @@
 
 Whether two gauges are linked depends on just the minutes they share, so no index can rule a pair
 out exactly. Instead a source's gauges are cut into blocks of fixed size, and each task compares two
-blocks as matrices. Pairs never become rows: a comparison returns one row per linked gauge.
+blocks as matrices, adding up their moments over one bounded span of minutes after another. Pairs
+never become rows: a comparison returns one row per linked gauge.
 """
 
 from functools import partial
@@ -11,35 +12,45 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricframe.functions.clock import floor_div
 from metricframe.operators import correlation_tiles
 from metricframe.operators.components import connected_components
 from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.rows import explode_range
-from metricframe.operators.skew import join_distinct, shuffle_partitions
+from metricframe.operators.skew import Lookup, join_distinct, shuffle_partitions
 from metricframe.sources.scratch import materialize
 
 # Tasks get that module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(correlation_tiles)
 
 GAUGES_PER_BLOCK = 256
+MINUTES_PER_SPAN = 1440
 GAUGE = ["source", "name"]
 
 
 def correlated_groups(
-    values: DataFrame, min_minutes: int = 10, min_correlation: float = 0.9, block_size: int = GAUGES_PER_BLOCK
+    values: DataFrame,
+    min_minutes: int = 10,
+    min_correlation: float = 0.9,
+    block_size: int = GAUGES_PER_BLOCK,
+    span_minutes: int = MINUTES_PER_SPAN,
 ) -> DataFrame:
     """For one `value` per gauge and `minute`: each gauge's `group_name`, `group_size` and `n_links`.
 
     Two gauges of a source are linked if they share `min_minutes`, both vary over those, and their
     Pearson correlation there reaches `min_correlation` in absolute value. Links join groups.
     """
+    entries = F.sort_array(F.collect_list(F.struct("minute", "value")))
     traces = materialize(
-        values.groupBy(*GAUGE).agg(
-            F.expr("sort_array(collect_list(struct(minute, value))) AS trace"),
-            F.expr(f"count(*) >= {min_minutes} AND min(value) < max(value) AS can_link"),
-        )
+        values.groupBy(*GAUGE, floor_div(F.col("minute"), span_minutes).alias("span"))
+        .agg(entries.alias("trace"))
+        .selectExpr(*GAUGE, "span", "trace.minute AS minutes", "trace.value AS values")
+    )
+    varies = "min(array_min(values)) < max(array_max(values))"
+    gauges = materialize(
+        traces.groupBy(*GAUGE).agg(F.expr(f"sum(size(values)) >= {min_minutes} AND {varies} AS can_link"))
     )
-    tiles = _tiles(traces.where("can_link"), block_size)
+    tiles = _tiles(traces, gauges.where("can_link").select(*GAUGE), block_size)
     compare = partial(correlation_tiles.compare_tiles, min_minutes, min_correlation)
     linked = materialize(tiles.mapInArrow(compare, "source string, name string, leader string, n_links bigint"))
     roots = connected_components(
@@ -47,7 +58,7 @@ def correlated_groups(
     ).selectExpr("node.*", "root.name AS group_name")
     sizes = roots.groupBy("source", "group_name").agg(F.expr("count(*) + 1 AS group_size"))
     members = materialize(
-        traces.select(*GAUGE)
+        gauges.select(*GAUGE)
         .join(roots, GAUGE, "left")
         .join(linked.groupBy(*GAUGE).agg(F.sum("n_links").alias("n_links")), GAUGE, "left")
         .selectExpr(*GAUGE, "coalesce(group_name, name) AS group_name", "coalesce(n_links, 0) AS n_links")
@@ -57,18 +68,20 @@ def correlated_groups(
     )
 
 
-def _tiles(traces: DataFrame, block_size: int) -> DataFrame:
-    """One row per source and pair of blocks, holding the at most `2 * block_size` gauges to compare."""
-    ranked = OrderedGroups.of(traces.select(*GAUGE, "trace"), ["source"], ["name"])
-    blocked = ranked.fold(number=rows_before(), n_gauges=group_size()).rows.selectExpr(
-        "*", f"number div {block_size} AS block"
-    )
+def _tiles(traces: DataFrame, gauges: DataFrame, block_size: int) -> DataFrame:
+    """The gauges' traces, once for each pair of blocks that they are in, sorted by that tile and by span."""
+    ranked = OrderedGroups.of(gauges, ["source"], ["name"]).fold(number=rows_before(), n_gauges=group_size())
+    blocked = Lookup(ranked.rows, GAUGE).attach(traces).selectExpr("*", f"number div {block_size} AS block")
     tile = ["source", "low", "high"]
     return (
         explode_range(blocked, "other", "0", f"(n_gauges - 1) div {block_size}")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr(
+            *traces.columns,
+            "least(block, other) AS low",
+            "greatest(block, other) AS high",
+            f"if(block = other, least(n_gauges, {block_size}), {2 * block_size}) AS n_slots",
+            f"number % {block_size} * if(block = other, 1, 2) + int(block > other) AS slot",
+        )
         .repartition(shuffle_partitions(traces.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.expr("sort_array(collect_list(struct(name, block, trace))) AS gauges"))
-        .selectExpr("source", "gauges.name AS names", "gauges.block AS blocks", "gauges.trace AS traces")
+        .sortWithinPartitions(*tile, "span")
     )

@@ -1,6 +1,8 @@
 """Comparing two blocks of gauges as matrices. This module runs inside tasks and imports nothing from the package."""
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,68 +11,124 @@ import pyarrow as pa
 _MARGIN = 1e-6
 
 
+class Trace(NamedTuple):
+    """One gauge's values during one span of minutes, and its `slot` among the tile's `n_slots` gauges."""
+
+    tile: tuple[str, int, int]
+    n_slots: int
+    span: int
+    slot: int
+    name: str
+    minutes: np.ndarray
+    values: np.ndarray
+
+
+class PairMoments(NamedTuple):
+    """Entry [i, j] covers the minutes that gauges i and j share.
+
+    It holds their number, gauge i's mean and sum of squared deviations, and the sum of the products
+    of both gauges' deviations.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    product: np.ndarray
+
+    def merged(self, other: "PairMoments") -> "PairMoments":
+        """The moments over both spans (Chan, Golub and LeVeque, 1979). A constant's spread stays exactly 0."""
+        n, shift = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        return PairMoments(
+            n,
+            self.mean + shift * share,
+            self.spread + other.spread + self.n * share * shift * shift,
+            self.product + other.product + self.n * share * shift * shift.T,
+        )
+
+
 def compare_tiles(
-    min_minutes: int, min_correlation: float, tiles: Iterator[pa.RecordBatch]
+    min_minutes: int, min_correlation: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each linked gauge of each tile: its number of links there, and the least gauge that it reaches."""
-    for batch in tiles:
-        found = []
-        for source, names, blocks, traces in zip(*batch.columns):
-            with np.errstate(all="ignore"):
-                links = _links(_as_matrix(traces.values), blocks.values.to_numpy(), min_minutes, min_correlation)
-            source, names = source.as_py(), names.as_py()
-            found += [
-                {"source": source, "name": name, "leader": names[leader], "n_links": n_links}
-                for name, leader, n_links in zip(names, _leaders(links), links.sum(axis=1).tolist())
-                if n_links
-            ]
+    """For each linked gauge of each tile: its number of links there, and the least gauge that it reaches.
+
+    The traces come sorted by tile and span, and only one span is held at a time.
+    """
+    for ((source, low, high), n_slots), traces in groupby(_traces(batches), lambda trace: trace[:2]):
+        names, origins, moments = {}, {}, PairMoments(*np.zeros((4, n_slots, n_slots)))
+        with np.errstate(all="ignore"):
+            for _, span in groupby(traces, lambda trace: trace.span):
+                span = list(span)
+                names |= {trace.slot: trace.name for trace in span}
+                origins = {trace.slot: np.nan_to_num(np.median(trace.values)) for trace in span} | origins
+                moments = moments.merged(_moments(_as_matrix(span, n_slots), origins))
+            strength = np.abs(moments.product) / np.sqrt(moments.spread) / np.sqrt(moments.spread.T)
+        varies = moments.spread > 0
+        links = np.triu((moments.n >= min_minutes) & varies & varies.T & (strength >= min_correlation), 1)
+        if low != high:
+            # Slots alternate between the two blocks, and links within a block belong to that block's own tile.
+            links[::2, ::2] = links[1::2, 1::2] = False
+        links |= links.T
+        found = [
+            {"source": source, "name": names[slot], "leader": names[leader], "n_links": n_links}
+            for slot, (leader, n_links) in enumerate(zip(_leaders(links), links.sum(axis=1).tolist()))
+            if n_links
+        ]
         if found:
             yield pa.RecordBatch.from_pylist(found)
 
 
-def _as_matrix(traces: pa.ListArray) -> np.ndarray:
+def _traces(batches: Iterator[pa.RecordBatch]) -> Iterator[Trace]:
+    for batch in batches:
+        tiles = zip(*(batch[name].to_pylist() for name in ("source", "low", "high")))
+        scalars = (batch[name].to_pylist() for name in ("n_slots", "span", "slot", "name"))
+        arrays = ([row.values.to_numpy() for row in batch[name]] for name in ("minutes", "values"))
+        yield from map(Trace, tiles, *scalars, *arrays)
+
+
+def _as_matrix(traces: list[Trace], n_slots: int) -> np.ndarray:
     """Gauges by minutes, with NaN where a gauge has no value."""
-    entries = traces.flatten()
-    minutes, columns = np.unique(entries.field("minute").to_numpy(), return_inverse=True)
-    matrix = np.full((len(traces), len(minutes)), np.nan)
-    matrix[np.repeat(np.arange(len(traces)), traces.value_lengths()), columns] = entries.field("value").to_numpy()
+    minutes, columns = np.unique(np.concatenate([trace.minutes for trace in traces]), return_inverse=True)
+    rows = np.repeat([trace.slot for trace in traces], [len(trace.values) for trace in traces])
+    matrix = np.full((n_slots, len(minutes)), np.nan)
+    matrix[rows, columns] = np.concatenate([trace.values for trace in traces])
     return matrix
 
 
-def _links(matrix: np.ndarray, blocks: np.ndarray, min_minutes: int, min_correlation: float) -> np.ndarray:
-    """The symmetric matrix of the links between the tile's two blocks, or within its only one.
+def _moments(matrix: np.ndarray, origins: dict[int, float]) -> PairMoments:
+    """One span's moments, with each gauge's means measured from its origin so that they keep their digits.
 
-    Matrix products settle nearly all pairs. Those that are close to constant or to the threshold
-    are computed again from their deviations.
+    Matrix products settle nearly all pairs. Those close to constant are computed again from their deviations.
     """
-    present = (~np.isnan(matrix)).astype(float)
-    centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-    n_shared, sums = present @ present.T, centred @ present.T
-    squares = n_shared * (centred**2 @ present.T)
-    spread = squares - sums**2
-    strength = np.abs(n_shared * (centred @ centred.T) - sums * sums.T) / np.sqrt(spread) / np.sqrt(spread.T)
-
-    across = blocks[:, None] != blocks
-    wanted = np.triu(n_shared >= min_minutes, 1) & (across if across.any() else True)
-    varies = spread > _MARGIN * squares
-    doubtful = wanted & ~(varies & varies.T & (np.abs(strength - min_correlation) > _MARGIN))
+    is_present = ~np.isnan(matrix)
+    present = is_present.astype(float)
+    origin = np.array([[origins.get(slot, 0.0)] for slot in range(len(matrix))])
+    least = np.nan_to_num(np.fmin.reduce(matrix, axis=1, keepdims=True))
+    shifted = np.where(is_present, matrix - least, 0)
+    n, sums, squares = present @ present.T, shifted @ present.T, shifted**2 @ present.T
+    mean = sums / np.maximum(n, 1)
+    moments = PairMoments(n, least - origin + mean, squares - sums * mean, shifted @ shifted.T - sums * mean.T)
+
+    is_trusted = (moments.spread > _MARGIN * squares) | (squares == 0)
+    doubtful = ~(is_trusted & is_trusted.T)
     for row in np.flatnonzero(doubtful.any(axis=1)):
-        strength[row, doubtful[row]] = _exact_strength(matrix[row], matrix[doubtful[row]])
-    links = wanted & (strength >= min_correlation)
-    return links | links.T
-
-
-def _exact_strength(gauge: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The absolute correlation with each partner over their shared minutes; NaN if either is constant."""
-    shared = ~np.isnan(gauge) & ~np.isnan(partners)
-
-    def deviations(rows: np.ndarray) -> np.ndarray:
-        # Starting from the least shared value makes a constant row exactly zero.
-        shifted = np.where(shared, rows - np.where(shared, rows, np.inf).min(axis=1, keepdims=True), 0)
-        return np.where(shared, shifted - shifted.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True), 0)
-
-    x, y = deviations(gauge), deviations(partners)
-    return np.abs((x * y).sum(axis=1)) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        partners = doubtful[row]
+        shared = is_present[row] & is_present[partners]
+        own_mean, own = _deviations(matrix[row], shared, origin[row])
+        _, theirs = _deviations(matrix[partners], shared, 0)
+        moments.mean[row, partners] = own_mean
+        moments.spread[row, partners] = (own * own).sum(axis=1)
+        moments.product[row, partners] = (own * theirs).sum(axis=1)
+    return moments
+
+
+def _deviations(rows: np.ndarray, shared: np.ndarray, origin: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Means and deviations over the shared minutes. Starting from the least value makes a constant exactly zero."""
+    n = shared.sum(axis=1)
+    least = np.where(n > 0, np.where(shared, rows, np.inf).min(axis=1), 0)
+    shifted = np.where(shared, rows - least[:, None], 0)
+    mean = shifted.sum(axis=1) / np.maximum(n, 1)
+    return least - origin + mean, np.where(shared, shifted - mean[:, None], 0)
 
 
 def _leaders(links: np.ndarray) -> np.ndarray:

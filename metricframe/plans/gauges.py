@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframe.functions.clock import HOUR, MICROS, MINUTE, bucket_start
+from metricframe.functions.clock import HOUR, MICROS, MINUTE, floor_div
 from metricframe.functions.json_text import json_number, json_type
 from metricframe.operators.correlation import GAUGE, correlated_groups
 from metricframe.operators.observations import latest_micros, numeric_readings, scan_observations
@@ -131,6 +131,6 @@ def redundant_gauge_groups(
 ) -> DataFrame:
     """Group each process's gauges whose per-minute values move together, directly or through others."""
     readings = numeric_readings(read_table(spark, input_dir, "observations"))
-    readings = readings.withColumn("minute", bucket_start("ts", MINUTE))
+    readings = readings.withColumn("minute", floor_div(F.unix_seconds("ts"), MINUTE))
     values = latest_per_key(readings, [*GAUGE, "minute"], ["ts", "seq"])
     return correlated_groups(values, min_minutes, min_correlation)

@@ -57,8 +57,8 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert roots == dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(1, 30), 0)
 
 
-@pytest.mark.parametrize("block_size", [3, 128])
-def test_gauge_groups_equal_all_pairs_however_they_are_blocked(spark, block_size):
+@pytest.mark.parametrize("block_size, span_minutes", [(3, 1440), (128, 1440), (5, 7), (128, 1)])
+def test_gauge_groups_equal_all_pairs_however_they_are_tiled(spark, block_size, span_minutes):
     dice = np.random.default_rng(5)
     angle = np.linspace(0, 4 * np.pi, 40)
     # Neighbouring phases are linked, so these gauges form one chain whose ends are unrelated.
@@ -79,7 +79,8 @@ def test_gauge_groups_equal_all_pairs_however_they_are_blocked(spark, block_size
     rows = [("p", name, minute, value) for (minute, name), value in wide.stack().dropna().items()]
     values = spark.createDataFrame(rows, "source string, name string, minute bigint, value double")
     assert max(size for _, _, size, _ in expected) == 6
-    assert sorted(correlated_groups(values, block_size=block_size).drop("source").collect()) == expected
+    found = correlated_groups(values, block_size=block_size, span_minutes=span_minutes)
+    assert sorted(found.drop("source").collect()) == expected
 
 
 def brier_scores(scored, input_dir):
