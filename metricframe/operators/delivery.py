@@ -40,7 +40,7 @@ class Courier:
         self, transport: TransportFactory, options: DeliveryOptions = DeliveryOptions(), agents: DataFrame | None = None
     ):
         self._transport = transport
-        self._options = options
+        self.options = options
         self._probes = None if agents is None else Lookup(agents.drop("zone"), ["host"])
 
     def send(self, requests: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ class Courier:
         retried after the loss of its executor repeats its requests, which receivers absorb because
         they keep one value per series and timestamp.
         """
-        options = self._options
+        options = self.options
         if self._probes is not None:
             requests = self._probes.attach(requests, how="left")
         if options.senders is not None:

@@ -4,15 +4,19 @@ A series is `(source, name, kind)`. The selections below keep `seq`, so that a l
 drops the copies of a row but not different rows with equal values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricframe.functions.clock import MICROS, MINUTE
 from metricframe.functions.json_text import is_json_number
+from metricframe.operators.skew import GroupSizes
+from metricframe.sources.scratch import materialize
 
 KINDS = ("gauge", "counter", "histogram", "meter", "timer")
+TALLIED_KINDS = KINDS[1:]
 SAMPLED_KINDS = ("histogram", "timer")
 RATED_KINDS = ("meter", "timer")
 SERIES = ("source", "name", "kind")
@@ -21,6 +25,45 @@ SERIES = ("source", "name", "kind")
 MARKS = "if(kind IN ('histogram', 'timer'), 1, amount)"
 
 
+@dataclass(frozen=True)
+class Census:
+    """All that planning a report needs to know about a log, from a single scan.
+
+    `series` has each series' `count` of rows, junk and copies included, and its `last_us`.
+    """
+
+    series: DataFrame
+    by_kind: Mapping[str | None, Row]
+
+    @classmethod
+    def of(cls, observations: DataFrame, keep_series: bool = False) -> "Census":
+        """With `keep_series`, that table is materialized, so using it does not scan the log again."""
+        series = observations.groupBy(*SERIES).agg(
+            F.expr("count(*) AS count"), F.expr("unix_micros(max(ts)) AS last_us")
+        )
+        series = materialize(series) if keep_series else series
+        kinds = series.groupBy(F.when(F.col("kind").isin(*KINDS), F.col("kind")).alias("kind")).agg(
+            F.expr("sum(count) AS total"), F.expr("max(count) AS largest"), F.expr("max(last_us) AS last_us")
+        )
+        return cls(series, {row.kind: row for row in kinds.collect()})
+
+    def sizes(self, kinds: Sequence[str] = TALLIED_KINDS) -> GroupSizes:
+        """The sizes of the series of these kinds."""
+        found = [self.by_kind[kind] for kind in kinds if kind in self.by_kind]
+        counts = self.series.where(F.col("kind").isin(*kinds)).select(F.xxhash64(*SERIES).alias("_key_hash"), "count")
+        return GroupSizes(counts, sum(row.total for row in found), max((row.largest for row in found), default=0))
+
+    def last_tick(self, period_s: int) -> int:
+        """As the function `last_tick`."""
+        latest_us = max((row.last_us for row in self.by_kind.values() if row.last_us is not None), default=0)
+        return _tick_after(latest_us, period_s)
+
+
+def wide(amount: str) -> str:
+    """SQL for an amount in a type whose partial sums cannot overflow. Only a series' totals fit 64 bits."""
+    return f"CAST({amount} AS decimal(38, 0))"
+
+
 def is_usable(kinds: Sequence[str] = KINDS) -> Column:
     """Whether a row has one of the kinds, a time and, unless it is a gauge, an amount."""
     return F.col("kind").isin(*kinds) & F.expr("ts IS NOT NULL AND (kind = 'gauge' OR amount IS NOT NULL)")
@@ -59,4 +102,8 @@ def latest_micros(observations: DataFrame) -> int:
 
 def last_tick(observations: DataFrame, period_s: int = MINUTE) -> int:
     """The first multiple of the period after the latest row, in epoch seconds: where reporting ends."""
-    return (latest_micros(observations) // (period_s * MICROS) + 1) * period_s
+    return _tick_after(latest_micros(observations), period_s)
+
+
+def _tick_after(time_us: int, period_s: int) -> int:
+    return (time_us // (period_s * MICROS) + 1) * period_s

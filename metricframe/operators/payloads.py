@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.functions.json_text import seal, sealed
+from metricframe.functions.json_text import could_exceed_parser, follows_json_grammar, seal, sealed
+from metricframe.operators import oversized_bodies
 from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.points import POINT_DEFAULTS
+from metricframe.operators.reporter import NAMED_POINT_COLUMNS, STATISTICS, Reported
+from metricframe.operators.skew import shuffle_partitions
 from metricframe.options import DEFAULT_BATCH_SIZE
 from metricframe.session import session_settings
 from metricframe.sources.scratch import materialize
 
+# Tasks get that module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(oversized_bodies)
+
 REPORT = ("source", "timestamp")
 
 # Each field of a point but its value: the key on the wire and the column's type.
@@ -25,11 +32,13 @@ WIRE_FIELDS = {
 }
 
 
-def chunk_points(points: DataFrame, order: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def chunk_points(
+    points: DataFrame, order: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE, report: Sequence[str] = REPORT
+) -> DataFrame:
     """Cut each report's distinct points, in `order`, into requests: adds `chunk`, `slot` and `n_chunks`."""
     if batch_size < 1:
         raise ValueError("the batch size must be at least 1")
-    ranked = OrderedGroups.of(points, REPORT, order).fold(_number=rows_before(), _size=group_size())
+    ranked = OrderedGroups.of(points, report, order).fold(_number=rows_before(), _size=group_size())
     return ranked.rows.selectExpr(
         *points.columns,
         f"int(_number div {batch_size}) AS chunk",
@@ -41,32 +50,38 @@ def chunk_points(points: DataFrame, order: Sequence[str], batch_size: int = DEFA
 def encode_payloads(points: DataFrame, keys: Sequence[str] = REPORT, aggregates: Sequence[Column] = ()) -> DataFrame:
     """One row of `n_points` and `body` per group of points, whose `value_json` must be strict JSON.
 
-    A body is one request and so one value. Where reports can be huge, apply `chunk_points` first
-    and add `chunk` to the keys.
+    A body is one request and so one value, with its points in no fixed order. Where reports can be
+    huge, apply `chunk_points` first and add `chunk` to the keys.
     """
     fields = F.struct(*(F.col(column).alias(key) for column, (key, _) in WIRE_FIELDS.items()))
     after_brace = F.substr(F.to_json(fields, {"ignoreNullFields": "false"}), F.lit(2))
     point = F.concat(F.lit('{"value":'), "value_json", F.lit(","), after_brace)
-    return (
-        points.withColumn("_point", point)
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("concat('[', array_join(sort_array(collect_list(_point)), ','), ']') AS body"),
-            *aggregates,
-        )
-    )
+    return _bodies(points.withColumns({"_text": point, "_n_points": F.lit(1)}), keys, aggregates)
 
 
-def encode_reports(points: DataFrame, batch_size: int | None = None) -> DataFrame:
-    """The requests for a reporter's points, which name their `host` and `url`.
+def encode_reports(reported: Reported, batch_size: int | None = None) -> DataFrame:
+    """The requests for reported series that name their `host` and `url`.
 
-    A report is one request, unless a `batch_size` caps the points in each.
+    A report is one request, unless a `batch_size` caps the points in each. Only one compact row per
+    series and report is shuffled; its points are spelled out afterwards.
     """
-    keys = [*REPORT, "host", "url"]
-    if batch_size is None:
-        return encode_payloads(points, keys)
-    return encode_payloads(chunk_points(materialize(points), ["metric", "kind", "name"], batch_size), [*keys, "chunk"])
+    keys = [*REPORT, "report_us", "host", "url"]
+    if batch_size is not None:
+        points = materialize(reported.points([*NAMED_POINT_COLUMNS, "report_us", "host", "url"]))
+        chunked = chunk_points(points, ["metric", "kind", "name"], batch_size, ["source", "report_us"])
+        return encode_payloads(chunked, [*keys, "chunk"])
+
+    series = reported.series([*keys, "kind", "endpoint", "base", "step", "tags"])
+    series = series.repartition(shuffle_partitions(series.sparkSession), "source", "report_us")
+    # A series' points are alike up to the statistic that ends their metric, so that much is encoded once.
+    common = "endpoint, timestamp, step, 'GAUGE' AS counterType, tags, if(base = '', '', concat(base, '.')) AS metric"
+    opened = series.selectExpr("*", f"to_json(struct({common})) AS _closed").selectExpr(
+        "*", "left(_closed, length(_closed) - 2) AS _opening"
+    )
+    texts = " ".join(f"WHEN '{kind}' THEN {_points_text(kind)}" for kind in reported.kinds)
+    counts = " ".join(f"WHEN '{kind}' THEN {len(STATISTICS[kind])}" for kind in reported.kinds)
+    encoded = opened.selectExpr(*keys, f"CASE kind {texts} END AS _text", f"CASE kind {counts} END AS _n_points")
+    return _bodies(encoded, keys)
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -74,7 +89,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
 
     Keys match exactly. A missing key gives the field's default, and a value of the wrong JSON type
     null. What is no point has a `problem` and its text in `undecoded`: `not_an_object` for an
-    element, `not_an_array` for a whole body. An empty array gives no row.
+    element, `not_an_array` for a whole body. An empty array gives no row. The result is materialized.
     """
     kept = [column for column in payloads.columns if column != "body"]
     keys = ", ".join(f"{key}: variant" for key in ("value", *(key for key, _ in WIRE_FIELDS.values())))
@@ -86,7 +101,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         .selectExpr("*", f"try_cast(_element AS struct<{keys}>) AS _point")
         .selectExpr("*", "left(schema_of_variant(_point.value), 3) AS _type")
     )
-    return elements.select(
+    decoded = elements.select(
         *kept,
         "position",
         *(_decode_field(column).alias(column) for column in WIRE_FIELDS),
@@ -99,13 +114,39 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         F.expr("CASE WHEN _is_broken THEN 'not_an_array' WHEN _point IS NULL THEN 'not_an_object' END AS problem"),
         F.expr("CASE WHEN _is_broken THEN _broken_body WHEN _point IS NULL THEN to_json(_element) END AS undecoded"),
     )
+    decoded, oversized = _second_look(decoded, F.expr("if(problem = 'not_an_array', undecoded, NULL)"))
+    if oversized is None:
+        return decoded
+    rescued = oversized.selectExpr(*kept, "posexplode(_points) AS (position, _point)")
+    return decoded.unionByName(rescued.select(*kept, "position", "_point.*"))
 
 
 def payload_metrics(payloads: DataFrame) -> DataFrame:
-    """Replace `body` by `metrics`: the metric of each of its points that has one."""
+    """Replace `body` by `metrics`: the metric of each of its points that has one. The result is materialized."""
     found = "transform(_elements, element -> try_variant_get(element, '$.metric', 'variant'))"
     texts = f"CAST(filter({found}, metric -> schema_of_variant(metric) = 'STRING') AS array<string>)"
-    return _with_elements(payloads).withColumn("metrics", F.expr(texts)).drop("body", "_elements")
+    listed = _with_elements(payloads).selectExpr(
+        "* EXCEPT (body, _elements)", f"{texts} AS metrics", "if(_elements IS NULL, body, NULL) AS body"
+    )
+    listed, oversized = _second_look(listed, F.col("body"))
+    if oversized is not None:
+        listed = listed.unionByName(oversized.withColumn("metrics", F.array_compact("_points.metric")).drop("_points"))
+    return listed.drop("body")
+
+
+def _bodies(texts: DataFrame, keys: Sequence[str], aggregates: Sequence[Column] = ()) -> DataFrame:
+    return texts.groupBy(*keys).agg(
+        F.expr("sum(_n_points) AS n_points"),
+        F.expr("concat('[', concat_ws(',', collect_list(_text)), ']') AS body"),
+        *aggregates,
+    )
+
+
+def _points_text(kind: str) -> str:
+    """SQL for all points of a series of this kind, joined by commas."""
+    values = {name: "value_json" if kind == "gauge" else f"string({name})" for name in STATISTICS[kind]}
+    points = (f"""_opening, '{name}","value":', {value}""" for name, value in values.items())
+    return "concat(" + ", '},', ".join(points) + ", '}')"
 
 
 def _with_elements(payloads: DataFrame) -> DataFrame:
@@ -119,6 +160,25 @@ def _with_elements(payloads: DataFrame) -> DataFrame:
         )
 
 
+def _second_look(rows: DataFrame, rejected_body: Column) -> tuple[DataFrame, DataFrame | None]:
+    """Set apart the rows whose body Spark's parser gave up on although it is valid, and decode those as `_points`."""
+    could_be_valid = could_exceed_parser(rejected_body) & rejected_body.rlike(r"\A\s*+\[")
+    is_oversized = F.when(could_be_valid, follows_json_grammar(rejected_body)).otherwise(False)
+    rows = materialize(rows)
+    oversized = materialize(rows.where(is_oversized))
+    if oversized.count() == 0:
+        return rows, None
+
+    fields, defaults = WIRE_FIELDS, POINT_DEFAULTS
+    point = ", ".join(f"{column}: {sql_type}" for column, (_, sql_type) in fields.items())
+
+    @F.udf(f"array<struct<{point}, value: double, value_type: string, problem: string, undecoded: string>>")
+    def decode(body: str) -> list[dict]:
+        return oversized_bodies.decode_body(fields, defaults, body)
+
+    return rows.where(~is_oversized), materialize(oversized.withColumn("_points", decode(rejected_body)))
+
+
 def _decode_field(column: str) -> Column:
     key, sql_type = WIRE_FIELDS[column]
     json_type = "STRING" if sql_type == "string" else "BIGINT"

@@ -1,6 +1,7 @@
 """From an update log to named, stamped and tagged points."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from metricframe.functions.naming import derive_endpoint, qualify_name, strip_pr
 from metricframe.functions.units import convert_duration, convert_rate
 from metricframe.operators.distributions import SNAPSHOT_STATISTICS
 from metricframe.operators.identity import source_identities
-from metricframe.operators.observations import last_tick
+from metricframe.operators.observations import SERIES, Census
 from metricframe.operators.rates import RATES
 from metricframe.operators.rows import union_all
 from metricframe.operators.schedules import Periodic, Schedule
-from metricframe.operators.skew import Lookup
+from metricframe.operators.skew import GroupSizes, Lookup
 from metricframe.operators.statistics import gauge_values, series_statistics
 from metricframe.operators.update_log import update_log
 from metricframe.options import DEFAULT_UNIT, ReportOptions
@@ -38,6 +39,40 @@ NAMED_POINT_COLUMNS = ("source", "name", *POINT_COLUMNS[1:])
 Labeler = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Reported:
+    """One labelled row per series and report: `gauges` with their value, `tallied` series with all statistics.
+
+    A part is None if none of the reported `kinds` belongs to it.
+    """
+
+    kinds: Sequence[str]
+    gauges: DataFrame | None
+    tallied: DataFrame | None
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Reported":
+        """Filter the rows or add columns to them."""
+        return Reported(self.kinds, *(None if part is None else step(part) for part in (self.gauges, self.tallied)))
+
+    def series(self, columns: Sequence[str]) -> DataFrame:
+        """All rows with the given columns, and with `value_json` or the statistics, whichever their kind has."""
+        gauges = None if self.gauges is None else self.gauges.select(*columns, "value_json")
+        if self.tallied is None:
+            return gauges
+        tallied = self.tallied.select(*columns, *STATISTICS["timer"])
+        return tallied if gauges is None else tallied.unionByName(gauges, allowMissingColumns=True)
+
+    def points(self, columns: Sequence[str] = NAMED_POINT_COLUMNS) -> DataFrame:
+        """One row per point; equal points all stay. `columns` may also name `report_us` and any label."""
+        parts = []
+        if self.gauges is not None:
+            parts.append(self.gauges.withColumn("statistic", F.lit("value")))
+        if self.tallied is not None:
+            parts.append(unpivot_stats(self.tallied, [kind for kind in self.kinds if kind != "gauge"]))
+        wire = {"metric": qualify_name(F.col("base"), F.col("statistic")), "counter_type": F.lit("GAUGE")}
+        return union_all(part.withColumns(wire).select(*columns) for part in parts)
+
+
 def report(
     observations: DataFrame,
     options: ReportOptions = ReportOptions(),
@@ -51,30 +86,30 @@ def report(
     first tick after the latest observation, whether or not that one is filtered out. With
     `strip_identity`, each process's identity is the text removed from its names, as in a sink.
     """
-    if until_s is None:
-        until_s = last_tick(observations, options.period_s)
+    census = Census.of(observations, keep_series=strip_identity)
+    until_s = census.last_tick(options.period_s) if until_s is None else until_s
     schedule = Periodic.grid(options.period_s, until_s, since_s)
-    labeler = _identity_labels(options, observations) if strip_identity else None
-    return build_points(update_log(observations), schedule, options, labeler)
+    labeler = _identity_labels(options, census.series) if strip_identity else None
+    return report_series(update_log(observations), schedule, options, labeler, census).points()
 
 
 def report_at(observations: DataFrame, at_us: int, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One report, off the schedule, of everything observed before the given epoch microsecond."""
     schedule = Periodic.once(at_us, options.period_s)
-    return build_points(update_log(observations), schedule, options)
+    return report_series(update_log(observations), schedule, options).points()
 
 
-def build_points(
+def report_series(
     log: DataFrame,
     schedule: Schedule,
     options: ReportOptions = ReportOptions(),
     labeler: Labeler | None = None,
-    columns: Sequence[str] = NAMED_POINT_COLUMNS,
-) -> DataFrame:
-    """The points of all reports of a schedule. Equal points all stay.
+    census: Census | None = None,
+) -> Reported:
+    """What every series of a log shows in all reports of a schedule.
 
     A `labeler` gives each source its own prefix, removed text, tags and step instead of the options'.
-    Besides a point's own, `columns` may name `report_us` and whatever else the labeler adds.
+    Without a `census` of the log, its series are counted here.
     """
     labeler = labeler or _common_labels(options)
     log = log.where(F.col("kind").isin(*options.kinds))
@@ -85,14 +120,13 @@ def build_points(
     def labelled(rows: DataFrame) -> DataFrame:
         return attach_tags(stamp_points(with_wire_names(labeler(rows))), options.tag_all)
 
-    parts = []
-    if "gauge" in options.kinds:
-        parts.append(labelled(gauge_values(placed, schedule)).withColumn("statistic", F.lit("value")))
-    if tallied := [kind for kind in options.kinds if kind != "gauge"]:
-        statistics = convert_units(series_statistics(placed, schedule, log), options.rate_unit, options.duration_unit)
-        parts.append(unpivot_stats(labelled(statistics), tallied))
-    wire = {"metric": qualify_name(F.col("base"), F.col("statistic")), "counter_type": F.lit("GAUGE")}
-    return union_all(part.withColumns(wire).select(*columns) for part in parts)
+    gauges = labelled(gauge_values(placed, schedule)) if "gauge" in options.kinds else None
+    tallied = [kind for kind in options.kinds if kind != "gauge"]
+    if not tallied:
+        return Reported(options.kinds, gauges, None)
+    sizes = census.sizes(tallied) if census else GroupSizes.of(log.where("kind != 'gauge'"), SERIES)
+    statistics = convert_units(series_statistics(placed, schedule, sizes), options.rate_unit, options.duration_unit)
+    return Reported(options.kinds, gauges, labelled(statistics))
 
 
 def convert_units(statistics: DataFrame, rate_unit: str = DEFAULT_UNIT, duration_unit: str = DEFAULT_UNIT) -> DataFrame:
@@ -155,7 +189,7 @@ def _common_labels(options: ReportOptions) -> Labeler:
     return lambda rows: rows.withColumns(labels)
 
 
-def _identity_labels(options: ReportOptions, observations: DataFrame) -> Labeler:
+def _identity_labels(options: ReportOptions, names: DataFrame) -> Labeler:
     common = _common_labels(options)
-    identities = Lookup(source_identities(observations).select("source", "removed"), ["source"])
+    identities = Lookup(source_identities(names).select("source", "removed"), ["source"])
     return lambda rows: identities.attach(common(rows).drop("removed"))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from metricframe.functions.clock import MICROS
 from metricframe.operators.ordered import OrderedGroups, group_size, max_before, rows_before
-from metricframe.operators.rates import bucket_end_us, bucket_start_us
+from metricframe.operators.rates import BUCKET_US, bucket_end_us, bucket_start_us
 from metricframe.operators.skew import Lookup
 from metricframe.sources.scratch import materialize
 
 SNAPSHOT_SECONDS = 300
+_BEFORE_ANY_TIME_US = -(2**63 // BUCKET_US) * BUCKET_US
 
 
 def snapshot_reach_s(period_s: int) -> int:
@@ -27,6 +28,11 @@ def snapshot_reach_s(period_s: int) -> int:
     return -(-SNAPSHOT_SECONDS // period_s) * period_s
 
 
+def snapshot_start_us(report_us: str) -> str:
+    """SQL for where a report's snapshot begins. One without a `reach_us` begins before any time."""
+    return f"coalesce(try_subtract({report_us}, reach_us), {_BEFORE_ANY_TIME_US}L)"
+
+
 class Schedule(ABC):
     """The numbered report instants of every source."""
 
@@ -61,15 +67,16 @@ class Periodic(Schedule):
     def grid(cls, period_s: int, until_s: int, since_s: int | None = None) -> Periodic:
         """All sources report at the multiples of the period with `since_s < T <= until_s`."""
         opening_no = None if since_s is None else since_s // period_s + 1
-        return cls._common(0, period_s, opening_no, until_s // period_s)
+        return cls.common(0, period_s, opening_no, until_s // period_s)
 
     @classmethod
     def once(cls, at_us: int, period_s: int) -> Periodic:
         """All sources report once. The period only decides how far snapshots reach."""
-        return cls._common(at_us, period_s, 0, 0)
+        return cls.common(at_us, period_s, 0, 0)
 
     @classmethod
-    def _common(cls, origin_us: int, period_s: int, opening_no: int | None, final_no: int) -> Periodic:
+    def common(cls, origin_us: int, period_s: int, opening_no: int | None, final_no: int) -> Periodic:
+        """All sources make the reports with these numbers, counted from one origin."""
         timing = {
             "origin_us": origin_us,
             "period_us": period_s * MICROS,
@@ -118,7 +125,7 @@ class Listed(Schedule):
         # Each report number of an update steps up at known times. Sorting those times in among the
         # updates and carrying the numbers forward is an as-of join.
         seen = self._sources.attach(updates, ["at_us", "final_no"]).where("ts_us < at_us").drop("at_us")
-        steps = {"sent": "at_us", "rated": bucket_start_us("at_us"), "opened": "at_us - reach_us"}
+        steps = {"sent": "at_us", "rated": bucket_start_us("at_us"), "opened": snapshot_start_us("at_us")}
         entries = ", ".join(f"'{step}', {time}" for step, time in steps.items())
         step_rows = self._reports.rows.selectExpr("source", "_no", f"stack({len(steps)}, {entries}) AS (_step, ts_us)")
         timeline = seen.unionByName(step_rows, allowMissingColumns=True)

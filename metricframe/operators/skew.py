@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricframe.session import setting
 from metricframe.sources.scratch import materialize
 
 # Session settings with their defaults.
@@ -19,17 +20,31 @@ MAX_SLICES = 50_000
 _BYTES_PER_KEY_HASH = 16
 
 
-def setting(spark: SparkSession, name_and_default: tuple[str, int]) -> int:
-    """The session's value for one of the settings above."""
-    name, default = name_and_default
-    return int(spark.conf.get(name, str(default)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The `counts` of rows by `_key_hash`, with their `total` and the `largest`. They may be too high."""
+
+    counts: DataFrame
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        total, largest = counts.selectExpr("sum(count)", "max(count)").collect()[0]
+        return cls(counts, total or 0, largest or 0)
+
+    @property
+    def fair_share(self) -> int:
+        """The size up to which a group does not unbalance the shuffle partitions."""
+        return self.total // (LIGHT_GROUPS_PER_PARTITION * shuffle_partitions(self.counts.sparkSession))
+
+
 @dataclass(frozen=True)
 class SizedGroups:
     """Distinct rows, divided by the size of the group they belong to.
@@ -45,29 +60,26 @@ class SizedGroups:
     slice_rows: int
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> SizedGroups:
+def split_by_size(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None = None) -> SizedGroups:
     """Count every group, drop copies of rows, and separate the groups that would overload a task.
 
     A group is heavy if it exceeds a quarter of an average shuffle partition or `maxGroupRows`, but
     never below `smallGroupRows`. Groups are told apart by hash: a collision can only send a light
-    group along the heavy route, which gives the same results. Where the rows are costly to compute,
-    `counted` can stand in for them in the count: any rows with at least as many per key.
+    group along the heavy route, which gives the same results. `sizes` that are known already spare the count.
     """
     spark = rows.sparkSession
-    key_hash = F.xxhash64(*keys)
-    sizes = (rows if counted is None else counted).groupBy(key_hash.alias("_key_hash")).count()
-    total, largest = _total_and_largest(sizes)
-    limit = min(max(_fair_share(spark, total), setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
-    slice_rows = 1 + total // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    if largest <= limit:
+    sizes = sizes or GroupSizes.of(rows, keys)
+    limit = min(max(sizes.fair_share, setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
+    slice_rows = 1 + sizes.total // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    if sizes.largest <= limit:
         return SizedGroups(rows.repartition(*keys).distinct(), None, slice_rows)
 
     # No more than total / limit groups can be heavy. If even that list might be too long to
     # broadcast, every group takes the heavy route.
-    if total // limit * _BYTES_PER_KEY_HASH > setting(spark, MAX_BROADCAST_BYTES):
+    if sizes.total // limit * _BYTES_PER_KEY_HASH > setting(spark, MAX_BROADCAST_BYTES):
         return SizedGroups(rows.limit(0), materialize(rows.distinct()), slice_rows)
-    heavy_keys = F.broadcast(materialize(sizes.where(F.col("count") > limit).select("_key_hash")))
-    is_listed = key_hash == F.col("_key_hash")
+    heavy_keys = F.broadcast(materialize(sizes.counts.where(F.col("count") > limit).select("_key_hash")))
+    is_listed = F.xxhash64(*keys) == F.col("_key_hash")
     light = rows.join(heavy_keys, is_listed, "left_anti").repartition(*keys).distinct()
     heavy = rows.join(heavy_keys, is_listed, "left_semi").distinct()
     return SizedGroups(light, materialize(heavy), slice_rows)
@@ -113,14 +125,13 @@ def join_salted(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """
     spark = facts.sparkSession
     key_hash = F.xxhash64(*keys)
-    sizes = facts.groupBy(key_hash.alias("_key_hash")).count()
-    total, largest = _total_and_largest(sizes)
-    limit = max(_fair_share(spark, total), min(setting(spark, SMALL_GROUP_ROWS), setting(spark, MAX_GROUP_ROWS)))
-    if largest <= limit:
+    sizes = GroupSizes.of(facts, keys)
+    limit = max(sizes.fair_share, min(setting(spark, SMALL_GROUP_ROWS), setting(spark, MAX_GROUP_ROWS)))
+    if sizes.largest <= limit:
         return facts.join(table.hint("merge"), list(keys), how)
 
-    heavy = sizes.where(F.col("count") > limit).selectExpr("_key_hash", f"int(ceil(count / {limit})) AS _n_salts")
-    heavy = F.broadcast(materialize(heavy))
+    heavy = sizes.counts.where(F.col("count") > limit)
+    heavy = F.broadcast(materialize(heavy.selectExpr("_key_hash", f"int(ceil(count / {limit})) AS _n_salts")))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
@@ -145,12 +156,3 @@ def join_distinct(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
         return joined
     wanted = table.join(groups.heavy.select(*keys).distinct(), list(keys), "left_semi")
     return joined.unionByName(Lookup(wanted, keys).attach(groups.heavy, how=how))
-
-
-def _total_and_largest(sizes: DataFrame) -> tuple[int, int]:
-    total, largest = sizes.selectExpr("sum(count)", "max(count)").collect()[0]
-    return total or 0, largest or 0
-
-
-def _fair_share(spark: SparkSession, total: int) -> int:
-    return total // (LIGHT_GROUPS_PER_PARTITION * shuffle_partitions(spark))

@@ -14,7 +14,7 @@ from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_ar
 from metricframe.operators.observations import SERIES
 from metricframe.operators.rows import explode_range, latest_per_key
 from metricframe.operators.schedules import Schedule
-from metricframe.operators.skew import shuffle_partitions, split_by_size
+from metricframe.operators.skew import GroupSizes, shuffle_partitions, split_by_size
 from metricframe.operators.update_log import LOG_MARKS
 
 _NUMBERS = ("first_no", "rated_no", "last_no")
@@ -46,16 +46,15 @@ def gauge_values(placed: DataFrame, schedule: Schedule) -> DataFrame:
     return schedule.locate(held, "report_no", "report_us").select(*SERIES, "report_us", "value", "value_json")
 
 
-def series_statistics(placed: DataFrame, schedule: Schedule, log: DataFrame) -> DataFrame:
+def series_statistics(placed: DataFrame, schedule: Schedule, sizes: GroupSizes) -> DataFrame:
     """Series, `report_us`, `count`, the rates and the snapshot statistics of all kinds but gauges.
 
     Rates are per second and snapshots in the amounts' own unit. Statistics that the caller does not
     select are never computed. A light series is handled within a single shuffle. A heavy one is
     reduced to 5-second buckets for its counts and rates, and each of its snapshots is described as
-    a group of its own. Series are sized on the `log` as it was before placing, which may be a join.
+    a group of its own. `sizes` are those of the series before placing, which may be a join.
     """
-    is_tallied = "kind != 'gauge'"
-    groups = split_by_size(placed.where(is_tallied).drop("reading"), SERIES, counted=log.where(is_tallied))
+    groups = split_by_size(placed.where("kind != 'gauge'").drop("reading"), SERIES, sizes)
     light = groups.light.selectExpr("*", LOG_MARKS, _SAMPLE)
     statistics = _fill_reports(describe_arrays(_changes(light, schedule), "samples"), schedule)
     if groups.heavy is None:

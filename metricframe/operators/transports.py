@@ -20,6 +20,9 @@ OUTCOME = pa.schema(
     ]
 )
 
+# A request whose row has a text in this column is not sent. Its receipt gets that text as the error.
+REFUSAL = "refusal"
+
 
 class Request(NamedTuple):
     """One payload on its way. `row` holds all columns of the row it came from."""
@@ -107,6 +110,8 @@ def send_batches(
 
 def _attempt(sender: Transport, request: Request) -> dict[str, Any]:
     outcome = {"sent_at": time.time_ns() // 1000}
+    if request.row.get(REFUSAL):
+        return outcome | {"error": request.row[REFUSAL]}
     started = time.monotonic()
     try:
         outcome["status"], outcome["response"] = sender.send(request)

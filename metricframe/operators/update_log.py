@@ -25,11 +25,10 @@ LOG_SCHEMA = (
 LOG_MARKS = f"coalesce(folded.marks, {MARKS}) AS marks"
 
 
-def update_log(observations: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The usable observations in the shape of `LOG_SCHEMA`."""
-    return scan_observations(observations, kinds).selectExpr(
-        *SERIES, "unix_micros(ts) AS ts_us", "seq", "amount", "reading", f"CAST(NULL AS {FOLDED}) AS folded"
-    )
+def update_log(observations: DataFrame, kinds: Sequence[str] = KINDS, more_columns: Sequence[str] = ()) -> DataFrame:
+    """The usable observations in the shape of `LOG_SCHEMA`, with any further SQL expressions."""
+    update = ["unix_micros(ts) AS ts_us", "seq", "amount", "reading", f"CAST(NULL AS {FOLDED}) AS folded"]
+    return scan_observations(observations, kinds).selectExpr(*SERIES, *update, *more_columns)
 
 
 def compact(log: DataFrame, before_us: Column) -> DataFrame:

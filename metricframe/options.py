@@ -54,16 +54,23 @@ class ReportOptions:
 
 @dataclass(frozen=True)
 class DeliveryOptions:
-    """How requests are sent. `senders` is the number of sending tasks; by default Spark chooses it."""
+    """How requests are sent.
+
+    senders: the number of sending tasks; by default Spark chooses it.
+    wave_size: the most requests that a batch job sends before it commits their receipts.
+    """
 
     method: str = "PATCH"
     headers: Mapping[str, str] = field(default_factory=dict)
     connect_timeout_ms: int = DEFAULT_TIMEOUT_MS
     read_timeout_ms: int = DEFAULT_TIMEOUT_MS
     senders: int | None = None
+    wave_size: int = 1_000_000
 
     def __post_init__(self):
         if min(self.connect_timeout_ms, self.read_timeout_ms) <= 0:
             raise ValueError("timeouts must be positive")
         if self.senders is not None and self.senders < 1:
             raise ValueError("there must be at least one sender")
+        if self.wave_size < 1:
+            raise ValueError("a wave must hold at least one request")

@@ -53,7 +53,7 @@ def ingest_payloads(spark: SparkSession, input_dir: str, output_dir: str | None
     """Decode the spooled bodies into the table `points`. Whatever is no point goes to `quarantine`."""
     output_dir = output_dir or scratch_dir(spark, "ingest_payloads")
     bodies = read_table(spark, input_dir, "payloads").select("payload_id", "body").distinct()
-    decoded = materialize(decode_payloads(bodies))
+    decoded = decode_payloads(bodies)
     undecodable = decoded.where("problem IS NOT NULL").select("payload_id", "position", "problem", "undecoded")
     write_table(undecodable, f"{output_dir}/quarantine")
     fields = ["endpoint", "metric", "timestamp", "step", "value", "value_type", "counter_type", "tags"]

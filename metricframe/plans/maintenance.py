@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from metricframe.functions.clock import DAY, HOUR, MICROS, MINUTE, next_tick, utc_date
 from metricframe.functions.tags import tag_set
-from metricframe.operators.observations import MARKS, SERIES, last_tick, scan_observations
+from metricframe.operators.observations import MARKS, SERIES, last_tick, scan_observations, wide
 from metricframe.operators.points import addressed_points, has_known_type
-from metricframe.operators.reporter import POINT_COLUMNS, POINT_SCHEMA, build_points, report
+from metricframe.operators.reporter import POINT_COLUMNS, POINT_SCHEMA, report, report_series
 from metricframe.operators.rows import latest_per_key, running_totals
 from metricframe.operators.schedules import Periodic
 from metricframe.operators.update_log import LOG_SCHEMA, compact_after_report, update_log
 from metricframe.options import ReportOptions
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.outputs import (
+    AppendedTable,
     MergedTable,
     is_finished_part,
     read_or_empty,
-    with_bucket,
     with_date,
     write_part,
     write_table,
 )
-from metricframe.sources.replay import DEFAULT_BATCHES, batch_cuts, batches, by_arrival
+from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival
 from metricframe.sources.scratch import materialize, scratch_dir
 from metricframe.sources.tables import read_table
 
@@ -32,13 +32,12 @@ _EPOCH = date(1970, 1, 1)
 COUNTS_SCHEMA = "source string, name string, kind string, timestamp bigint, count bigint, date date"
 CATALOG_SCHEMA = (
     "source string, name string, kind string, first_ts timestamp, "
-    "last struct<ts: timestamp, seq: bigint, amount: bigint, reading: string>, "
-    "updates_by_load map<date, bigint>"
+    "last struct<ts: timestamp, seq: bigint, amount: bigint, reading: string>, n_updates bigint"
 )
 WIRE_SERIES = ("endpoint", "metric", "tag_set")
 LATEST_POINTS_SCHEMA = (
     "endpoint string, metric string, tag_set string, point_id bigint, source string, timestamp bigint, "
-    "counter_type string, value_json string, bucket int"
+    "counter_type string, value_json string"
 )
 
 
@@ -81,7 +80,7 @@ def report_day(
 
     end_s = start_s + DAY
     schedule = Periodic.grid(options.period_s, end_s if until_s is None else min(end_s, until_s), start_s)
-    write_part(build_points(log, schedule, options, columns=POINT_COLUMNS), f"{output_dir}/points", "run_date", day)
+    write_part(report_series(log, schedule, options).points(POINT_COLUMNS), f"{output_dir}/points", "run_date", day)
     write_part(compact_after_report(log, end_s * MICROS, options.period_s), state, "run_date", day)
     return read_or_empty(spark, f"{output_dir}/points/run_date={day}", POINT_SCHEMA)
 
@@ -125,7 +124,7 @@ def late_data_repair(spark: SparkSession, input_dir: str, output_dir: str | None
     updates = scan_observations(observations, ["counter", "histogram", "meter", "timer"]).select(
         *SERIES,
         "seq",
-        F.expr(f"{MARKS} AS marks"),
+        F.expr(f"{wide(MARKS)} AS marks"),
         next_tick("ts").alias("due"),
         next_tick(F.greatest("ts", "received_at")).alias("seen"),
     )
@@ -133,7 +132,8 @@ def late_data_repair(spark: SparkSession, input_dir: str, output_dir: str | None
 
     def counts(tick: str) -> DataFrame:
         steps = marks.groupBy(*SERIES, F.col(tick).alias("tick")).agg(F.sum("marks").alias("count"))
-        return with_date(running_totals(steps, SERIES, ["count"], until_s, MINUTE).drop("tick"))
+        totals = running_totals(steps, SERIES, ["count"], until_s, MINUTE)
+        return with_date(totals.selectExpr(*SERIES, "timestamp", "bigint(count) AS count"))
 
     if not HadoopPath(spark, path).exists():
         write_table(counts("seen"), path, ["date"])
@@ -153,13 +153,14 @@ def series_catalog_merge(spark: SparkSession, input_dir: str, output_dir: str |
     arrival_dates = read_table(spark, input_dir, "observations").select(utc_date(F.unix_seconds("received_at")))
     for (day,) in sorted(arrival_dates.distinct().collect()):
         merge_catalog_load(spark, input_dir, output_dir, day)
-    return _catalog_entries(_catalog(spark, output_dir))
+    return read_catalog(spark, output_dir)
 
 
 def merge_catalog_load(spark: SparkSession, input_dir: str, output_dir: str, day: date) -> DataFrame:
     """Merge the observations received on one UTC date into the table `catalog`.
 
-    Updates are counted per load, so loads may come in any order, again, or again after growing.
+    A load stores one row for each series that it saw and rewrites no other load; `read_catalog` merges
+    them. So loads may come in any order, again, or again after growing.
     """
     arrivals = scan_observations(_on_date(read_table(spark, input_dir, "observations"), "received_at", day))
     update = "struct(ts, seq, if(kind = 'gauge', NULL, amount) AS amount, if(kind = 'gauge', reading, NULL) AS reading)"
@@ -167,75 +168,54 @@ def merge_catalog_load(spark: SparkSession, input_dir: str, output_dir: str, day
         arrivals.drop("received_at")
         .distinct()
         .groupBy(*SERIES)
-        .agg(
-            F.expr("min(ts) AS first_ts"),
-            F.expr(f"max({update}) AS last"),
-            F.expr(f"map(DATE '{day}', count(*)) AS updates_by_load"),
-        )
+        .agg(F.expr("min(ts) AS first_ts"), F.expr(f"max({update}) AS last"), F.expr("count(*) AS n_updates"))
     )
+    write_part(load, f"{output_dir}/catalog", "load", day)
+    return read_catalog(spark, output_dir)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        other_loads = f"map_filter(updates_by_load, (load, n) -> load != DATE '{day}')"
-        return (
-            stored.withColumn("updates_by_load", F.expr(other_loads))
-            .unionByName(new)
-            .groupBy(*SERIES)
-            .agg(
-                F.expr("min(first_ts) AS first_ts"),
-                F.expr("max(last) AS last"),
-                F.expr("map_from_entries(flatten(collect_list(map_entries(updates_by_load)))) AS updates_by_load"),
-            )
-        )
 
-    catalog = _catalog(spark, output_dir)
-    catalog.merge(load, combine)
-    return _catalog_entries(catalog)
+def read_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every series' entry after all loads so far."""
+    return (
+        read_or_empty(spark, f"{output_dir}/catalog", CATALOG_SCHEMA)
+        .groupBy(*SERIES)
+        .agg(F.expr("min(first_ts) AS first_ts"), F.expr("max(last) AS last"), F.expr("sum(n_updates) AS n_updates"))
+        .selectExpr(
+            *SERIES,
+            "first_ts",
+            "last.ts AS last_ts",
+            "n_updates",
+            "last.seq AS last_seq",
+            "last.amount AS last_amount",
+            "last.reading AS last_reading",
+        )
+    )
 
 
 def latest_point_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Load the hand-built points in order of arrival into the table `latest_points`, and return it."""
-    path = f"{output_dir or scratch_dir(spark, 'latest_point_upsert')}/latest_points"
-    points = read_table(spark, input_dir, "raw_points")
-    for batch in batches(points, by_arrival(), batch_cuts(points, by_arrival(), n_batches)):
-        latest = upsert_latest_points(batch, path)
+    output_dir = output_dir or scratch_dir(spark, "latest_point_upsert")
+    replay = Replay(spark, input_dir, scratch_dir(spark, "loads"), {"raw_points": by_arrival()}, n_batches)
+    for number in replay:
+        latest = upsert_latest_points(replay.batch("raw_points", number), f"{output_dir}/latest_points")
     return latest
 
 
 def upsert_latest_points(points: DataFrame, path: str) -> DataFrame:
     """Keep each wire series' point with the greatest `(timestamp, point_id)`, whenever it arrives."""
-    table = MergedTable(points.sparkSession, path, LATEST_POINTS_SCHEMA, "bucket")
+    table = AppendedTable(points.sparkSession, path, LATEST_POINTS_SCHEMA, WIRE_SERIES, ["timestamp", "point_id"])
     accepted = addressed_points(points).where(has_known_type())
     # Reducing each spelling of the tags first means that far fewer tag strings have to be sorted.
     per_spelling = latest_per_key(
         accepted.drop("step", "received_at"), ["endpoint", "metric", "tags"], ["timestamp", "point_id"]
     )
-    candidates = per_spelling.withColumn("tag_set", tag_set(F.col("tags"))).drop("tags")
-    table.merge(
-        with_bucket(candidates, WIRE_SERIES),
-        lambda stored, new: latest_per_key(stored.unionByName(new), WIRE_SERIES, ["timestamp", "point_id"]),
-    )
-    return table.read().drop("bucket")
+    table.append(per_spelling.withColumn("tag_set", tag_set(F.col("tags"))))
+    return table.read()
 
 
 def _on_date(rows: DataFrame, column: str, day: date) -> DataFrame:
     """The rows of one UTC date, as a range that reaches the Parquet scan."""
     start_s = (day - _EPOCH).days * DAY
     return rows.where(f"{column} >= timestamp_seconds({start_s}) AND {column} < timestamp_seconds({start_s + DAY})")
-
-
-def _catalog(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/catalog", CATALOG_SCHEMA, "kind")
-
-
-def _catalog_entries(catalog: MergedTable) -> DataFrame:
-    return catalog.read().selectExpr(
-        *SERIES,
-        "first_ts",
-        "last.ts AS last_ts",
-        "aggregate(map_values(updates_by_load), 0L, (total, n) -> total + n) AS n_updates",
-        "last.seq AS last_seq",
-        "last.amount AS last_amount",
-        "last.reading AS last_reading",
-    )

@@ -35,10 +35,14 @@ def counter_speed(spark: SparkSession, input_dir: str) -> DataFrame:
     return points.stored_values(_raw_points(spark, input_dir))
 
 
-def encode_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each report's points, as they are, in one JSON array."""
-    timed = _raw_points(spark, input_dir).where("timestamp IS NOT NULL").distinct()
-    return payloads.encode_payloads(timed.withColumn("value_json", json_or_null(F.col("value_json"))))
+def encode_payloads(spark: SparkSession, input_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Each report's points, as they are, in one JSON array; or, to bound it, in one per `chunk` of `batch_size`."""
+    timed = _raw_points(spark, input_dir).where("timestamp IS NOT NULL")
+    if batch_size is None:
+        timed, keys = timed.distinct(), payloads.REPORT
+    else:
+        timed, keys = payloads.chunk_points(timed, ["point_id"], batch_size), [*payloads.REPORT, "chunk"]
+    return payloads.encode_payloads(timed.withColumn("value_json", json_or_null(F.col("value_json"))), keys)
 
 
 def chunk_points(spark: SparkSession, input_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

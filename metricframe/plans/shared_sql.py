@@ -60,15 +60,20 @@ def dotted(*parts: str) -> str:
     return f"concat_ws('.', {present})"
 
 
-NANOS_PER_UNIT = "(CASE kind WHEN 'timer' THEN 1e9 ELSE 1 END)"
-
-USABLE = """
+def usable(observations: str) -> str:
+    """The table `usable`: the distinct updates that reports count."""
+    return f"""
 usable AS (
     SELECT DISTINCT *, epoch_us(ts) AS us, CASE WHEN kind IN ('histogram', 'timer') THEN 1 ELSE amount END AS marks
-    FROM observations
+    FROM {observations}
     WHERE ts IS NOT NULL
       AND (kind = 'gauge' OR kind IN ('counter', 'histogram', 'meter', 'timer') AND amount IS NOT NULL))"""
 
+
+NANOS_PER_UNIT = "(CASE kind WHEN 'timer' THEN 1e9 ELSE 1 END)"
+
+USABLE = usable("observations")
+
 LAST_TICK = f"(SELECT {bucket('epoch_us(max(ts))', 60)} + 60 FROM observations)"
 
 TICKS = f"""

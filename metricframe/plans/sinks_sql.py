@@ -34,6 +34,26 @@ def exported(condition: str) -> str:
     )
 
 
+def answered(occasions: str) -> str:
+    """The table `answered`: the receipts for rows of `source`, `cause`, `cause_id` and `at_us`."""
+    return f"""{sql.USABLE}, {sql.SETTINGS}, {ANSWERS},
+lives AS (
+    SELECT source, epoch_us(started) AS start_us, epoch_us(
+               (SELECT min(ts) FROM sink_calls c WHERE c.source = s.source AND action = 'stop' AND ts >= started)
+           ) AS stop_us
+    FROM (SELECT source, min(ts) AS started FROM sink_calls WHERE action = 'start' GROUP BY source) s),
+instants AS (
+    SELECT source, struct_pack(cause, cause_id) AS report_id, at_us, ceil(300 / period_s) * period_s AS reach_s
+    FROM ({occasions}) JOIN settings USING (source)),
+{STATISTICS},
+answered AS (
+    SELECT *, status IS DISTINCT FROM 200 AS failed
+    FROM (SELECT source, report_id.cause, report_id.cause_id, timestamp, url, count(*) AS n_points,
+                 CASE WHEN at_us > stop_us THEN NULL ELSE status END AS status
+          FROM statistics JOIN settings USING (source) LEFT JOIN lives USING (source) LEFT JOIN answers USING (host)
+          GROUP BY ALL))"""
+
+
 SINK_SETTINGS = sql.query(
     sql.SETTINGS, "SELECT * FROM (SELECT source, problem FROM parsed_settings) LEFT JOIN settings USING (source)"
 )
@@ -57,6 +77,14 @@ ON_DEMAND_REPORT = sql.query(
 
 SINK_EXPORT = exported("true")
 
+ON_DEMAND_EXPORT = sql.query(
+    answered(
+        """SELECT DISTINCT source, 'call' AS cause, call_id AS cause_id, epoch_us(ts) AS at_us
+           FROM sink_calls WHERE action = 'report'"""
+    ),
+    "SELECT cause_id AS call_id, * EXCLUDE (cause, cause_id) FROM answered",
+)
+
 STAMP_POINTS = sql.query(
     sql.USABLE,
     sql.SETTINGS,

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricframe.functions.clock import next_tick
 from metricframe.operators import reporter, statistics
 from metricframe.operators.distributions import MOMENTS, QUANTILES, SNAPSHOT_STATISTICS
-from metricframe.operators.observations import RATED_KINDS, SAMPLED_KINDS, SERIES, last_tick, scan_observations
+from metricframe.operators.observations import RATED_KINDS, SAMPLED_KINDS, SERIES, Census, scan_observations
 from metricframe.operators.rates import MOVING_RATES, RATES
+from metricframe.operators.rows import latest_per_key
 from metricframe.operators.schedules import Periodic
 from metricframe.operators.update_log import update_log
 from metricframe.options import DEFAULT_PERIOD
@@ -52,15 +54,17 @@ def unpivot_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def drop_empty_gauges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every gauge reading that a report would pass on, which is all but the empty collections."""
+    """The readings that the per-minute reports pass on: each gauge's last of a minute, unless that one is empty."""
     gauges = scan_observations(read_table(spark, input_dir, "observations"), ["gauge"])
-    readings = statistics.drop_empty_gauges(gauges).select("source", "name", "ts", "seq", "reading")
-    return statistics.with_gauge_value(readings.distinct())
+    readings = gauges.select("source", "name", next_tick("ts").alias("tick"), "ts", "seq", "reading")
+    current = latest_per_key(readings, ["source", "name", "tick"], ["ts", "seq"]).drop("tick")
+    return statistics.with_gauge_value(statistics.drop_empty_gauges(current))
 
 
 def _per_minute(spark: SparkSession, input_dir: str, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
     observations = read_table(spark, input_dir, "observations")
-    schedule = Periodic.grid(DEFAULT_PERIOD, last_tick(observations))
-    log = update_log(observations, kinds)
-    described = statistics.series_statistics(schedule.place(log), schedule, log)
+    census = Census.of(observations)
+    schedule = Periodic.grid(DEFAULT_PERIOD, census.last_tick(DEFAULT_PERIOD))
+    placed = schedule.place(update_log(observations, kinds))
+    described = statistics.series_statistics(placed, schedule, census.sizes(kinds))
     return reporter.stamp_points(described).select(*SERIES, "timestamp", *columns)

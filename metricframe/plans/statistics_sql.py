@@ -26,5 +26,7 @@ DROP_EMPTY_GAUGES = sql.query(
     sql.USABLE,
     f"""
     SELECT source, name, ts, seq, {sql.number("reading")} AS value, {sql.json_or_null("reading")} AS value_json
-    FROM usable WHERE kind = 'gauge' AND NOT {sql.is_empty_array("reading")}""",
+    FROM (SELECT * FROM usable WHERE kind = 'gauge'
+          QUALIFY row_number() OVER (PARTITION BY source, name, {sql.bucket("us", 60)} ORDER BY us DESC, seq DESC) = 1)
+    WHERE NOT {sql.is_empty_array("reading")}""",
 )

@@ -28,6 +28,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def setting(spark: SparkSession, name_and_default: tuple[str, int]) -> int:
+    """The session's value for one of the package's own numeric settings."""
+    name, default = name_and_default
+    return int(spark.conf.get(name, str(default)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the user has not set."""

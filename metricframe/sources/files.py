@@ -7,7 +7,8 @@ class HadoopPath:
     """A path on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -17,6 +18,21 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The sorted names of a folder's entries."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def n_bytes(self) -> int:
+        """The size of a file, or of all files under a folder; 0 if there is neither."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def n_files(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def move_to(self, target: str) -> None:
+        if not self._files.rename(self._path, self._as_path(target)):
+            raise OSError(f"cannot move {self.uri()} to {target}")
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

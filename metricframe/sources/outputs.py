@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricframe.functions.clock import utc_date
+from metricframe.operators.rows import latest_per_key
 from metricframe.session import session_settings
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.scratch import materialize
 
-KEY_BUCKETS = 4
+# An `AppendedTable` is not compacted while its changes stay within both of these.
+UNCOMPACTED_BYTES = 64 << 20
+UNCOMPACTED_FILES = 2000
 
 # With a few files open at once, a task need not sort all of its output by partition first.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
@@ -54,7 +57,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         schema = StructType.fromDDL(schema)
     if HadoopPath(spark, path).exists():
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return _no_rows(spark, schema)
 
 
 def with_date(rows: DataFrame, epoch_seconds: Column | str = "timestamp") -> DataFrame:
@@ -63,12 +66,41 @@ def with_date(rows: DataFrame, epoch_seconds: Column | str = "timestamp") -> Dat
     return rows.withColumn("date", utc_date(seconds))
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `bucket`, the hash of the key by which tables without a time axis are split.
+class AppendedTable:
+    """A table whose updates cost what changed: they are appended, and readers take each `key`'s greatest by `order`.
 
-    Buckets are folders, which any number of tasks write to; they do not limit parallelism.
+    A repeated append does no harm, and neither does a job that dies while compacting. Compaction moves
+    the current rows, sorted by key, to the table's other half once the changes outgrow them; so on
+    average it rewrites each appended row only a few times. There must be one writer at a time.
     """
-    return rows.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS)))
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]):
+        self._spark, self._path, self._key, self._order = spark, path, key, order
+        self._schema = StructType.fromDDL(schema)
+
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The current rows. A `condition` on the key skips files, best on its first column."""
+        rows = read_or_empty(self._spark, self._path, self._schema)
+        return self._latest(rows if condition is None else rows.where(condition))
+
+    def append(self, changes: DataFrame) -> None:
+        """Store new and changed rows."""
+        spare, active = sorted((f"{self._path}/half={n}" for n in (1, 0)), key=self._n_bytes)
+        _write(self._latest(changes), f"{active}/layer=changes", [], "append")
+        merged, appended = (HadoopPath(self._spark, f"{active}/layer={name}") for name in ("merged", "changes"))
+        is_outgrown = appended.n_bytes() > max(merged.n_bytes(), UNCOMPACTED_BYTES)
+        if is_outgrown or appended.n_files() > max(merged.n_files(), UNCOMPACTED_FILES):
+            current = self._latest(read_or_empty(self._spark, active, self._schema))
+            _write(current.orderBy(*self._key), f"{spare}/layer=merged", [], "append")
+            for layer in ("merged", "changes"):
+                replace_table(_no_rows(self._spark, self._schema), f"{active}/layer={layer}")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self._schema.names)
+        return (latest_per_key(rows, self._key, self._order) if self._order else rows.distinct()).select(*rows.columns)
+
+    def _n_bytes(self, path: str) -> int:
+        return HadoopPath(self._spark, path).n_bytes()
 
 
 class MergedTable:
@@ -131,3 +163,7 @@ class MergedTable:
 def _write(rows: DataFrame, path: str, split_by: Sequence[str], mode: str, partitions: str = "static") -> None:
     with session_settings(rows.sparkSession, _WITHOUT_SORTING):
         rows.write.mode(mode).option("partitionOverwriteMode", partitions).partitionBy(*split_by).parquet(path)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

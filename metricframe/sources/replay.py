@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions.clock import MICROS
+from metricframe.session import setting
 from metricframe.sources.files import HadoopPath
-from metricframe.sources.tables import read_stream, read_table
+from metricframe.sources.outputs import write_table
+from metricframe.sources.tables import MAX_BATCH_BYTES, SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
-ROWS_PER_FILE = 250_000
 
 
 def by_arrival() -> Column:
@@ -24,25 +25,12 @@ def by_arrival_within(delay_s: int) -> Column:
     return F.least(F.greatest(by_arrival(), happened), happened + (delay_s * MICROS - 1))
 
 
-def batch_cuts(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
-    """Positions that cut the rows into about equal batches; fewer if many rows share a position."""
-    if n_batches < 2:
-        return []
-    shares = [i / n_batches for i in range(1, n_batches)]
-    return sorted(set(rows.select(F.percentile_approx(position, shares, 100)).collect()[0][0] or []))
-
-
-def batches(rows: DataFrame, position: Column, cuts: Sequence[int]) -> Iterator[DataFrame]:
-    """The rows before the first cut, between neighbouring cuts, and from the last cut on."""
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        batch = rows if low is None else rows.where(position >= low)
-        yield batch if high is None else batch.where(position < high)
-
-
 class Replay:
     """Feeds input tables, batch by batch, into the folders under `<output_dir>/inbox` that file streams follow.
 
-    `positions` gives each table's order on a common scale; the first table decides where to cut.
+    `positions` gives each table's order on a common scale. The first table decides the `cuts` between
+    batches: there are `n_batches`, or more if a batch would exceed `maxBatchBytes`. Batches are ranges
+    of positions, so however many there are, none makes a row later than its position does.
     """
 
     def __init__(
@@ -54,23 +42,50 @@ class Replay:
         n_batches: int = DEFAULT_BATCHES,
     ):
         self.spark = spark
-        self._inbox = f"{output_dir}/inbox"
+        self._names = list(positions)
+        self._inbox, self._waiting = f"{output_dir}/inbox", f"{output_dir}/inbox/waiting"
         if HadoopPath(spark, self._inbox).exists():
             raise ValueError(f"{output_dir} already holds a replay")
-        tables = {name: read_table(spark, input_dir, name) for name in positions}
-        leading = next(iter(positions))
-        cuts = batch_cuts(tables[leading], positions[leading], n_batches)
-        self._batches = {name: batches(rows, positions[name], cuts) for name, rows in tables.items()}
-        for name in tables:
+        leading = self._names[0]
+        n_bytes = HadoopPath(spark, table_path(input_dir, leading)).n_bytes()
+        n_batches = max(n_batches, -(-n_bytes // setting(spark, MAX_BATCH_BYTES)))
+        self.cuts = _cuts(read_table(spark, input_dir, leading), positions[leading], n_batches)
+        for name, position in positions.items():
+            numbered = read_table(spark, input_dir, name).withColumn("batch", _batch_number(position, self.cuts))
+            write_table(numbered, f"{self._waiting}/{name}", ["batch"])
             HadoopPath(spark, f"{self._inbox}/{name}").make_folder()
 
     def stream(self, name: str) -> DataFrame:
         """The stream of one table's batches."""
-        return read_stream(self.spark, f"{self._inbox}/{name}", name)
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self._inbox}/{name}", recursiveFileLookup=True)
+
+    def batch(self, name: str, number: int) -> DataFrame:
+        """One table's rows in a batch that has been delivered."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._inbox}/{name}/{number}")
 
     def __iter__(self) -> Iterator[int]:
-        """Deliver the next batch of every table, then yield its number."""
-        for number, parts in enumerate(zip(*self._batches.values())):
-            for name, rows in zip(self._batches, parts):
-                rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self._inbox}/{name}")
+        """Deliver the next batch of every table, each all at once, then yield its number."""
+        for number in range(len(self.cuts) + 1):
+            for name in reversed(self._names):
+                waiting = HadoopPath(self.spark, f"{self._waiting}/{name}/batch={number}")
+                waiting.make_folder()
+                waiting.move_to(f"{self._inbox}/{name}/{number}")
             yield number
+
+
+def _cuts(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
+    """Positions that cut the rows into about equal batches; fewer if many rows share a position."""
+    if n_batches < 2:
+        return []
+    shares = [i / n_batches for i in range(1, n_batches)]
+    return sorted(set(rows.select(F.percentile_approx(position, shares, 32 * n_batches)).collect()[0][0] or []))
+
+
+def _batch_number(position: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many cuts lie at or before the position, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _batch_number(position, cuts[:middle], first)
+    later = _batch_number(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position < cuts[middle], earlier).otherwise(later)

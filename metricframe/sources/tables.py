@@ -6,6 +6,8 @@ of a row, which share its id.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricframe.session import setting
+
 SCHEMAS = {
     "observations": (
         "source string, name string, kind string, ts timestamp, seq bigint, amount bigint, "
@@ -24,8 +26,12 @@ SCHEMAS = {
     ),
     "agents": "host string, zone string, probe_status int, probe_response string, probe_ms int",
     "filter_rules": "rule_id bigint, kind string, pattern string, keep boolean",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
+# A session setting with its default: how much Parquet a stream takes into one micro-batch.
+MAX_BATCH_BYTES = ("spark.metricframe.maxBatchBytes", 8 << 30)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -42,12 +48,14 @@ def read_checked_table(spark: SparkSession, input_dir: str, name: str) -> DataFr
     return table
 
 
-def read_stream(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
-    """Follow a folder into which Parquet files of an input table arrive.
+def follow_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Stream an input table's Parquet files as they arrive: oldest first, and up to `maxBatchBytes` at a time.
 
-    `options` go to the file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
+    A row can only become late if it lags a file that arrived before its own.
     """
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", setting(spark, MAX_BATCH_BYTES))
+    # As a pattern, the path may also name a table that is a single file.
+    return reader.parquet(table_path(input_dir, f"{{{name}}}"))
 
 
 def table_path(input_dir: str, name: str) -> str:

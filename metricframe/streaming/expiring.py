@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricframe.functions.clock import MICROS, MINUTE, floor_to
-from metricframe.operators.observations import amounts
+from metricframe.operators.observations import amounts, wide
 from metricframe.operators.rows import explode_range
 from metricframe.sources.outputs import read_or_empty, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import materialize, scratch_dir
-from metricframe.streaming.event_time import Advance, start_reporting
+from metricframe.streaming.event_time import Advance, Watermark, start_reporting
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay
 
 IDLE_S = 10 * MINUTE
@@ -37,12 +37,18 @@ def start_expiring_counters(
         raise ValueError("a series must be allowed to idle for at least a minute")
     idle_us = idle_s * MICROS
 
-    def on_advance(advance: Advance) -> DataFrame:
+    def on_advance(advance: Advance) -> DataFrame | None:
+        if not advance.closes_tick(MINUTE):
+            return None
         lives = materialize(_lives(advance.log, advance.until_us, idle_us))
         first_due = "NULL" if advance.after_us is None else (advance.after_us // _TICK_US + 1) * _TICK_US
         held_until = f"least(next.tick_us - 1, ts_us + {idle_us}, {advance.until_us})"
         totals = explode_range(lives, "report_us", f"greatest(tick_us, {first_due})", held_until, _TICK_US).selectExpr(
-            "source", "name", f"report_us div {MICROS} AS timestamp", "timestamp_micros(born_us) AS born_at", "total"
+            "source",
+            "name",
+            f"report_us div {MICROS} AS timestamp",
+            "timestamp_micros(born_us) AS born_at",
+            "bigint(total) AS total",
         )
         write_part(totals, f"{output_dir}/totals", "batch", advance.batch_id)
 
@@ -50,10 +56,11 @@ def start_expiring_counters(
         summaries = living.selectExpr("source", "name", "born_us AS since_us", "ts_us", "total AS amount")
         return advance.log.where(F.col("ts_us") >= advance.until_us).unionByName(summaries, allowMissingColumns=True)
 
+    span = ["unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us"]
     updates = amounts(observations, ["counter"]).selectExpr(
-        "source", "name", "seq", "unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us", "amount"
+        "source", "name", "seq", *span, f"{wide('amount')} AS amount"
     )
-    return start_reporting(updates, output_dir, delay_s, trigger, on_advance)
+    return start_reporting(updates, output_dir, Watermark(delay_s), trigger, on_advance)
 
 
 def stream_expiring_counters(

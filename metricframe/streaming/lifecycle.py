@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,15 +13,35 @@ from metricframe.sources.replay import Replay
 
 # How far a row's time may lag behind the latest one seen, unless a job is told otherwise.
 DEFAULT_DELAY_S = 120
+# How often a live job whose reports have no common period looks for work.
+DEFAULT_POLL_S = 10
 
 # The keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, object]
 CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Keeps Spark's own keyed state off the heap.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def every(seconds: int) -> Trigger:
+    """One batch in each interval."""
+    return {"processingTime": f"{seconds} seconds"}
+
+
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream with one row per batch, which makes batches run without other input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
 
 def start_batches(
-    rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None], trigger: Trigger, mode: str = "append"
+    rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Hand every micro-batch to `on_batch`, which must cope with getting the last one again after a crash."""
 
@@ -30,12 +51,14 @@ def start_batches(
         finally:
             batch.unpersist()
 
-    return _writer(rows, output_dir, trigger).outputMode(mode).foreachBatch(read_once).start()
+    return _writer(rows, output_dir, trigger).foreachBatch(read_once).start()
 
 
 def start_appending(rows: DataFrame, output_dir: str, table: str, trigger: Trigger) -> StreamingQuery:
-    """Append the rows to a Parquet table, exactly once."""
-    return _writer(rows, output_dir, trigger).format("parquet").start(f"{output_dir}/{table}")
+    """Append the rows to a Parquet table, exactly once. Any keyed state is held in RocksDB."""
+    # A query copies the session's settings when it starts.
+    with session_settings(rows.sparkSession, _ROCKSDB):
+        return _writer(rows, output_dir, trigger).format("parquet").start(f"{output_dir}/{table}")
 
 
 def stop(query: StreamingQuery, drain: bool = False) -> None:
@@ -64,12 +87,20 @@ def run_until_asked_to_stop(spark: SparkSession, query: StreamingQuery, output_d
 
 
 def run_replay(replay: Replay, start: Callable[..., StreamingQuery]) -> None:
-    """Deliver batch after batch. For each, the job is started from its checkpoint and runs until caught up."""
-    # Every batch commits one state store per partition, so their number should not be left at 200.
-    one_per_core = {"spark.sql.shuffle.partitions": str(replay.spark.sparkContext.defaultParallelism)}
-    with session_settings(replay.spark, one_per_core):
-        for _ in replay:
-            start(trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    """Deliver batch after batch, and let the job catch up with each."""
+    for _ in replay:
+        catch_up(replay.spark, start)
+
+
+def catch_up(spark: SparkSession, start: Callable[..., StreamingQuery]) -> None:
+    """Start a job from its checkpoint, and wait until it has dealt with all that is there."""
+    with one_partition_per_core(spark):
+        start(trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+
+def one_partition_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Every batch pays for each shuffle partition, so their number should not be left at Spark's 200."""
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
 
 
 def _writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStreamWriter:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframe.functions.clock import MINUTE
+from metricframe.functions.clock import MINUTE, bucket_start
 from metricframe.operators.delivery import FAILED
-from metricframe.sources.outputs import MergedTable, read_or_empty, with_date, write_part
+from metricframe.operators.rows import explode_range
+from metricframe.sources.outputs import AppendedTable, MergedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
 from metricframe.streaming.carried_state import CarriedState
-from metricframe.streaming.copies import drop_copies_on_arrival
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
 ACKNOWLEDGE_WITHIN_S = MINUTE
@@ -25,6 +25,7 @@ ALERTS_SCHEMA = "host string, window_start bigint, n_attempts bigint, n_failed b
 _EVENTS_SCHEMA = (
     "stream string, payload_id bigint, source string, host string, timestamp bigint, acked_at timestamp, is_due boolean"
 )
+_ATTEMPTS_SCHEMA = "receipt_id bigint, host string, slide_start bigint, failed boolean"
 _NOTHING_SETTLED = -(2**63)
 
 
@@ -90,39 +91,43 @@ def start_failure_alerts(
     output_dir: str,
     min_failed: int = 3,
     min_rate: float = 0.5,
-    delay_s: int | None = None,
     trigger: Trigger = CONTINUOUSLY,
 ) -> StreamingQuery:
     """Keep the table `alerts`: the sliding windows in which an agent failed `min_rate` of its attempts.
 
-    Late successes withdraw an alert. By default no receipt is too late, and so state is kept for
-    ever; `delay_s` bounds both.
+    No receipt is too late, and late successes withdraw an alert. Nothing is held in memory: each batch
+    is appended to the table `attempts`, and only the windows within its time span are counted again.
     """
+    overlap_s = ALERT_WINDOW_S - ALERT_SLIDE_S
     key = ["host", "window_start"]
-    attempts = receipts.selectExpr("receipt_id", "host", "sent_at", f"{FAILED} AS failed")
-    if delay_s is not None:
-        attempts = attempts.withWatermark("sent_at", f"{delay_s} seconds")
-    windows = (
-        drop_copies_on_arrival(attempts)
-        .groupBy("host", F.window("sent_at", f"{ALERT_WINDOW_S} seconds", f"{ALERT_SLIDE_S} seconds"))
-        .agg(F.expr("count(*) AS n_attempts"), F.expr("count_if(failed) AS n_failed"))
-        .where(F.col("n_failed") >= min_failed)
-        .selectExpr(
-            "host",
-            "unix_seconds(window.start) AS window_start",
-            "n_attempts",
-            "n_failed",
-            "n_failed / n_attempts AS failure_rate",
-        )
-    )
 
     def revise(stored: DataFrame, updated: DataFrame) -> DataFrame:
         return stored.join(updated, key, "left_anti").unionByName(updated.where(F.col("failure_rate") >= min_rate))
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        _alerts(batch.sparkSession, output_dir).merge(with_date(batch, "window_start"), revise)
+        first_s, last_s = batch.selectExpr("min(slide_start)", "max(slide_start)").collect()[0]
+        if first_s is None:
+            return
+        attempts = _attempts(batch.sparkSession, output_dir)
+        attempts.append(batch)
+        slides = (
+            attempts.read(F.col("slide_start").between(first_s - overlap_s, last_s + overlap_s))
+            .groupBy("host", "slide_start")
+            .agg(F.expr("count(*) AS n_attempts"), F.expr("count_if(failed) AS n_failed"))
+        )
+        windows = (
+            explode_range(slides, "window_start", f"slide_start - {overlap_s}", "slide_start", ALERT_SLIDE_S)
+            .where(F.col("window_start").between(first_s - overlap_s, last_s))
+            .groupBy(*key)
+            .agg(F.expr("sum(n_attempts) AS n_attempts"), F.expr("sum(n_failed) AS n_failed"))
+            .where(F.col("n_failed") >= min_failed)
+            .selectExpr("*", "n_failed / n_attempts AS failure_rate")
+        )
+        _alerts(batch.sparkSession, output_dir).merge(with_date(windows, "window_start"), revise)
 
-    return start_batches(windows, output_dir, on_batch, trigger, "update")
+    slide_start = bucket_start("sent_at", ALERT_SLIDE_S).alias("slide_start")
+    rows = receipts.select("receipt_id", "host", slide_start, F.expr(f"{FAILED} AS failed"))
+    return start_batches(rows, output_dir, on_batch, trigger)
 
 
 def stream_delivery_match(
@@ -162,3 +167,8 @@ def _match(events: DataFrame, to_settle: str) -> DataFrame:
 
 def _alerts(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/alerts", ALERTS_SCHEMA, "date")
+
+
+def _attempts(spark: SparkSession, output_dir: str) -> AppendedTable:
+    key = ["slide_start", "receipt_id", "host", "failed"]
+    return AppendedTable(spark, f"{output_dir}/attempts", _ATTEMPTS_SCHEMA, key, order=[])

@@ -11,22 +11,25 @@ from metricframe.functions.clock import MICROS
 from metricframe.operators.observations import is_usable, micros_span, scan_observations
 from metricframe.operators.ordered import last_before
 from metricframe.operators.points import POINT_SERIES, addressed_points, numeric_points, series_in_time, with_speed
-from metricframe.operators.rows import latest_per_key, union_all
+from metricframe.operators.rows import union_all
 from metricframe.operators.skew import Lookup
 from metricframe.operators.statistics import drop_empty_gauges, with_gauge_value
 from metricframe.sources.files import HadoopPath
-from metricframe.sources.outputs import MergedTable, read_or_empty, with_bucket, with_date, write_part
+from metricframe.sources.outputs import AppendedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival
 from metricframe.sources.scratch import materialize, scratch_dir
-from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
 ROUTES = ("on_time", "late", "rejected")
-GAUGES_SCHEMA = "source string, name string, ts timestamp, seq bigint, reading string, bucket int"
+GAUGES_SCHEMA = "source string, name string, ts timestamp, seq bigint, reading string"
+COUNTER_POINT_SCHEMA = (
+    "source string, endpoint string, metric string, tags string, timestamp bigint, value double, point_id bigint"
+)
 SPEEDS_SCHEMA = (
-    "source string, endpoint string, metric string, tags string, timestamp bigint, value double, speed double, "
-    "point_id bigint, date date"
+    f"{COUNTER_POINT_SCHEMA}, speed double, previous struct<timestamp: bigint, value: double, point_id: bigint>, "
+    "batch_id bigint"
 )
+_POINT_ORDER = ("timestamp", "point_id")
 _NOTHING_RECEIVED = -(2**63)
 
 
@@ -64,47 +67,50 @@ def start_latest_gauges(observations: DataFrame, output_dir: str, trigger: Trigg
 
     Empty collections stay in the table, so that a late older reading cannot take their place.
     """
-    gauge, order = ["source", "name"], ["ts", "seq"]
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        _gauges(batch.sparkSession, output_dir).merge(
-            with_bucket(latest_per_key(batch, gauge, order), gauge),
-            lambda stored, new: latest_per_key(stored.unionByName(new), gauge, order),
-        )
+        _gauges(batch.sparkSession, output_dir).append(batch)
 
-    readings = scan_observations(observations, ["gauge"]).select(*gauge, *order, "reading")
+    readings = scan_observations(observations, ["gauge"]).select("source", "name", "ts", "seq", "reading")
     return start_batches(readings, output_dir, on_batch, trigger)
 
 
 def current_gauges(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current value of every gauge that does not hold an empty collection."""
-    return with_gauge_value(drop_empty_gauges(_gauges(spark, output_dir).read())).drop("bucket")
+    return with_gauge_value(drop_empty_gauges(_gauges(spark, output_dir).read()))
 
 
 def start_counter_speed(points: DataFrame, output_dir: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
-    """Keep every COUNTER point's speed in the table `speeds`. A late point also corrects its successor.
+    """Keep every COUNTER point's speed in the table `speeds`; read it with `current_speeds`.
 
-    A batch reads only the dates that it has points for. Neighbours on other dates are found in the
-    state, which holds each series' first and last point of every date.
+    A late point also corrects its successor. A batch reads only the speeds from its earliest point on.
+    Each of those names the point before it, and the table `newest` has the last point of every series.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = _speeds(batch.sparkSession, output_dir)
-        state = CarriedState(batch.sparkSession, output_dir, batch_id, batch.schema)
-        edges = batch.limit(0) if state.rows is None else state.rows
-        dates = [row.date for row in with_date(batch).select("date").distinct().collect()]
-        nearby = table.read().where(F.col("date").isin(dates)).select(*batch.columns).unionByName(edges)
+        spark = batch.sparkSession
+        speeds = _speeds(spark, output_dir)
+        newest = AppendedTable(spark, f"{output_dir}/newest", COUNTER_POINT_SCHEMA, POINT_SERIES, _POINT_ORDER)
+        recent = speeds.read(F.col("timestamp") >= F.lit(batch.selectExpr("min(timestamp)").collect()[0][0]))
+        both_points = "inline(array_compact(array(struct(timestamp, value, point_id), previous)))"
+        nearby = recent.selectExpr(*POINT_SERIES, both_points).unionByName(newest.read())
         known = Lookup(batch.select(*POINT_SERIES).distinct(), POINT_SERIES).attach(nearby)
 
         merged = known.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
-        ordered = series_in_time(merged, ties=["is_new"]).fold(follows_new=last_before(F.col("is_new")))
-        changes = with_speed(ordered).where("is_new OR follows_new").select(*batch.columns, "speed")
-        table.upsert(with_date(changes), [*POINT_SERIES, "timestamp"])
-        state.save(_edges_of_dates(batch.unionByName(edges)), {})
+        ordered = series_in_time(materialize(merged), ties=["is_new"]).fold(
+            follows_new=last_before(F.col("is_new")), previous=last_before(F.struct("timestamp", "value", "point_id"))
+        )
+        speeds.append(with_speed(ordered).where("is_new OR follows_new").selectExpr("*", f"{batch_id}L AS batch_id"))
+        newest.append(batch)
 
     return start_batches(numeric_points(addressed_points(points), "COUNTER"), output_dir, on_batch, trigger)
 
 
+def current_speeds(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every COUNTER point's value and speed, as far as the stream has got."""
+    return _speeds(spark, output_dir).read().select(*POINT_SERIES, "timestamp", "value", "speed")
+
+
 def stream_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -140,7 +146,7 @@ def stream_counter_speed(
     output_dir = output_dir or scratch_dir(spark, "stream_counter_speed")
     replay = Replay(spark, input_dir, output_dir, {"raw_points": by_arrival()}, n_batches)
     run_replay(replay, partial(start_counter_speed, replay.stream("raw_points"), output_dir))
-    return _speeds(spark, output_dir).read().drop("point_id", "date")
+    return current_speeds(spark, output_dir)
 
 
 def _overlapping_batches(batch: DataFrame, batch_id: int, notes: str) -> list[int]:
@@ -158,17 +164,9 @@ def _overlapping_batches(batch: DataFrame, batch_id: int, notes: str) -> list[in
     return list(takewhile(lambda number: received_until(number) >= first_us, reversed(range(batch_id))))
 
 
-def _edges_of_dates(points: DataFrame) -> DataFrame:
-    """Each series' first and last point of every UTC date."""
-    point = "struct(point_id, timestamp, value)"
-    first, last = f"min_by({point}, struct(timestamp, ~point_id))", f"max_by({point}, struct(timestamp, point_id))"
-    edges = with_date(points).groupBy(*POINT_SERIES, "date").agg(F.expr(f"array({first}, {last}) AS edges"))
-    return edges.selectExpr(*POINT_SERIES, "inline(array_distinct(edges))")
-
-
-def _gauges(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/gauges", GAUGES_SCHEMA, "bucket")
+def _gauges(spark: SparkSession, output_dir: str) -> AppendedTable:
+    return AppendedTable(spark, f"{output_dir}/gauges", GAUGES_SCHEMA, ["source", "name"], ["ts", "seq"])
 
 
-def _speeds(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/speeds", SPEEDS_SCHEMA, "date")
+def _speeds(spark: SparkSession, output_dir: str) -> AppendedTable:
+    return AppendedTable(spark, f"{output_dir}/speeds", SPEEDS_SCHEMA, ["timestamp", *POINT_SERIES], ["batch_id"])

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframe.functions.clock import MICROS, MINUTE
+from metricframe.functions.clock import MICROS, MINUTE, floor_div
 from metricframe.operators.distributions import MOMENTS, moment_aggregates
 from metricframe.operators.observations import SAMPLED_KINDS, SERIES, amounts
 from metricframe.operators.reporter import convert_units
 from metricframe.operators.schedules import SNAPSHOT_SECONDS
-from metricframe.session import session_settings
-from metricframe.sources.outputs import read_or_empty
+from metricframe.operators.skew import join_salted
+from metricframe.sources.outputs import read_or_empty, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
-from metricframe.sources.scratch import scratch_dir
-from metricframe.streaming.copies import drop_copies_at_watermark
+from metricframe.sources.scratch import materialize, scratch_dir
+from metricframe.streaming.event_time import Advance, Watermark, start_reporting
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
 
 QUIET_S = 5 * MINUTE
@@ -24,14 +24,15 @@ SNAPSHOTS_SCHEMA = (
     "min double, max double, mean double, stddev double"
 )
 SESSIONS_SCHEMA = "source string, started_at timestamp, last_at timestamp, n_updates bigint, n_names bigint"
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_snapshot_stats(
     observations: DataFrame, output_dir: str, delay_s: int = DEFAULT_DELAY_S, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Every minute, append the moments of each histogram's and timer's last five minutes to `snapshots`."""
-    samples = drop_copies_at_watermark(amounts(observations, SAMPLED_KINDS).withWatermark("ts", f"{delay_s} seconds"))
+    samples = amounts(observations, SAMPLED_KINDS).withWatermark("ts", f"{delay_s} seconds")
+    # Unlike `dropDuplicates`, an aggregate combines the copies of a row before it shuffles them.
+    samples = samples.groupBy(*samples.columns).count().where("count > 0").drop("count")
     snapshots = (
         samples.groupBy(*SERIES, F.window("ts", f"{SNAPSHOT_SECONDS} seconds", f"{MINUTE} seconds"))
         .agg(F.expr("count(*) AS n_samples"), *map(F.expr, moment_aggregates("amount")))
@@ -49,27 +50,25 @@ def start_source_sessions(
 ) -> StreamingQuery:
     """Append a process's spell of activity to `sessions` once it has been silent for over `quiet_s`.
 
-    An open session's state is its counts and the set of names in that one process's registry.
+    The state holds the rows ahead of the watermark, and one row per name in each open session, which
+    spans that session from `since_us` to `ts_us`. So even a process with very many names is spread out.
     """
-    # Watermarks only have millisecond precision. On a clock that runs a thousand times as fast,
-    # sessions close at the right microsecond.
-    timed = observations.where("ts IS NOT NULL").selectExpr(
-        "source", "name", "seq", "ts", "timestamp_millis(unix_micros(ts)) AS fast_ts"
-    )
-    sessions = (
-        drop_copies_at_watermark(timed.withWatermark("fast_ts", f"{delay_s * MICROS + 1} milliseconds"))
-        .groupBy("source", F.session_window("fast_ts", f"{quiet_s * MICROS} milliseconds"))
-        .agg(
-            F.expr("min(ts) AS started_at"),
-            F.expr("max(ts) AS last_at"),
-            F.expr("count(*) AS n_updates"),
-            F.expr("bigint(size(collect_set(name))) AS n_names"),
-        )
-        .drop("session_window")
+    quiet_us = quiet_s * MICROS
+
+    def on_advance(advance: Advance) -> DataFrame:
+        is_past = F.col("ts_us") < advance.until_us
+        names = materialize(_names_by_session(advance.log.where(is_past).distinct(), quiet_us))
+        is_closed = F.col("ts_us") + quiet_us < advance.until_us
+        span = [F.timestamp_micros("since_us").alias("started_at"), F.timestamp_micros("ts_us").alias("last_at")]
+        closed = names.where(is_closed).groupBy("source", *span)
+        sessions = closed.agg(F.sum("n_updates").alias("n_updates"), F.count("*").alias("n_names"))
+        write_part(sessions, f"{output_dir}/sessions", "batch", advance.batch_id)
+        return advance.log.where(~is_past).unionByName(names.where(~is_closed), allowMissingColumns=True)
+
+    rows = observations.where("ts IS NOT NULL").selectExpr(
+        "source", "name", "seq", "unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us", "1L AS n_updates"
     )
-    # A query copies the session's settings when it starts.
-    with session_settings(observations.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return start_appending(sessions, output_dir, "sessions", trigger)
+    return start_reporting(rows, output_dir, Watermark(delay_s), trigger, on_advance)
 
 
 def stream_snapshot_stats(
@@ -90,3 +89,24 @@ def stream_source_sessions(
     replay = Replay(spark, input_dir, output_dir, {"observations": by_arrival_within(DEFAULT_DELAY_S)}, n_batches)
     run_replay(replay, partial(start_source_sessions, replay.stream("observations"), output_dir))
     return read_or_empty(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA)
+
+
+def _names_by_session(rows: DataFrame, quiet_us: int) -> DataFrame:
+    """One row per source, session and name, with the session's `since_us` and `ts_us` and the name's `n_updates`.
+
+    No session ends within a stretch as short as the quiet time, so the windows see only one row for each.
+    """
+    ends = [F.min("since_us").alias("since_us"), F.max("ts_us").alias("ts_us")]
+    stretch = floor_div(F.col("since_us"), max(quiet_us, 1)).alias("stretch")
+    names = materialize(rows.groupBy("source", "name", stretch).agg(*ends, F.sum("n_updates").alias("n_updates")))
+    in_time = "PARTITION BY source ORDER BY stretch"
+    silent_since = f"max(ts_us) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    sessions = (
+        names.groupBy("source", "stretch")
+        .agg(*ends)
+        .selectExpr("*", f"since_us - {silent_since} <= {quiet_us} AS goes_on")
+        .selectExpr("source", "stretch", "ts_us", f"max(if(goes_on, NULL, since_us)) OVER ({in_time}) AS since_us")
+        .withColumn("ts_us", F.expr("max(ts_us) OVER (PARTITION BY source, since_us)"))
+    )
+    in_sessions = join_salted(names.drop("since_us", "ts_us"), sessions, ["source", "stretch"])
+    return in_sessions.groupBy("source", "name", "since_us", "ts_us").agg(F.sum("n_updates").alias("n_updates"))

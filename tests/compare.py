@@ -1,8 +1,9 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
-import importlib
 import json
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -26,7 +27,8 @@ def run_sql(input_dir: str, query: str) -> pa.Table:
 
 def sql_of(job: Callable) -> str | None:
     """The SQL that stands beside a job, if any."""
-    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+    beside = f"{job.__module__}_sql"
+    return getattr(import_module(beside), job.__name__.upper(), None) if find_spec(beside) else None
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -6,6 +7,7 @@ from metricframe.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from metricframe.session import build_session, session_settings
 from tests.fleet import as_table, odd_fleet, write_tables
 from tests.recording import Recorder
+from tests.streams import Inbox
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -77,3 +81,15 @@ def no_broadcast(spark):
 @pytest.fixture
 def recorder(tmp_path):
     return Recorder(tmp_path / "requests")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """Make the folder of an input table that a stream follows."""
+    return partial(Inbox, spark, tmp_path)
+
+
+@pytest.fixture
+def stored(spark, output_dir):
+    """Read sorted rows from a table in the output folder."""
+    return lambda table, *columns: sorted(spark.read.parquet(f"{output_dir}/{table}").selectExpr(*columns).collect())

@@ -18,7 +18,9 @@ _TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
     "timestamp": pa.timestamp("us", tz="UTC"),
 }
 _ODD_JSON = [
@@ -62,6 +64,11 @@ def update(kind: str | None, seconds: float, value, name: str = "m", source: str
     }
 
 
+def call(action: str, seconds: float, source: str = "p") -> dict:
+    """One call to a sink."""
+    return {"call_id": next(_sequence), "source": source, "action": action, "ts": at(seconds)}
+
+
 def point(seconds: int, value_json: str | None, late_s: float = 0, **fields) -> dict:
     """One hand-built point."""
     return {

@@ -23,7 +23,7 @@ class Recorder:
         return _RecordingTransport(self.folder / uuid.uuid4().hex)
 
     def requests(self) -> list[Request]:
-        return [Request(*fields) for log in self.folder.iterdir() for fields in json.loads(log.read_text())]
+        return [Request(*fields) for log in self.folder.glob("*.json") for fields in json.loads(log.read_text())]
 
 
 class _RecordingTransport(Transport):
@@ -39,3 +39,4 @@ class _RecordingTransport(Transport):
 
     def close(self) -> None:
         self._log.write_text(json.dumps(self._requests))
+        self._log.rename(self._log.with_suffix(".json"))

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 import urllib3
-from pyspark.errors import AnalysisException
 
 from metricframe import DeliveryOptions, HttpTransport
+from metricframe.operators.delivery import Courier
 from metricframe.operators.payloads import decode_payloads
 from metricframe.operators.transports import Answer, Request, Transport, send_batches
 from metricframe.plans import delivery, points, sinks
@@ -66,7 +66,7 @@ def test_export_patches_each_report_once_and_keeps_failures_and_bad_sinks(spark,
     assert spark.read.parquet(f"{output_dir}/rejected_sinks").collect() == [("c", "unit")]
 
 
-def test_a_batch_size_cuts_a_sinks_report_into_several_requests(spark, tables):
+def test_a_batch_size_cuts_a_sinks_report_into_several_requests(spark, tables, output_dir, stored):
     kinds = {"gauge": "1", "counter": 1, "histogram": 1, "meter": 1, "timer": 1}
     calls = [
         {"call_id": n, "source": "p", "action": what, "ts": at(60 * n)} for n, what in enumerate(["start", "stop"])
@@ -76,8 +76,9 @@ def test_a_batch_size_cuts_a_sinks_report_into_several_requests(spark, tables):
         sink_configs=[{"source": "p"}],
         sink_calls=calls,
     )
-    receipts = sinks.sink_export(spark, input_dir, batch_size=10).collect()
+    receipts = sinks.sink_export(spark, input_dir, output_dir, batch_size=10).collect()
     assert sorted(len(strict_json(row.body)) for row in receipts) == [3, 10, 10, 10]
+    assert stored("failures", "chunk", "n_points") == [(0, 10), (1, 10), (2, 10), (3, 3)]
 
 
 def test_points_go_in_batches_with_defaults_and_bad_ones_are_quarantined(spark, tables, output_dir, recorder):
@@ -107,7 +108,7 @@ def test_spooled_bodies_go_unchanged_and_once(spark, tables, recorder):
 def test_a_folder_with_receipts_is_refused_before_anything_is_sent(spark, tables, output_dir, recorder):
     input_dir = tables(payloads=[payload(1)])
     delivery.push_payloads(spark, input_dir, output_dir, recorder)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="finished delivery"):
         delivery.push_payloads(spark, input_dir, output_dir, recorder)
     assert len(recorder.requests()) == 1
 
@@ -127,6 +128,40 @@ def test_resuming_twice_sends_pending_payloads_once(spark, tables, output_dir, r
     assert spark.read.parquet(f"{output_dir}/receipts").select("receipt_id").distinct().count() == 3
 
 
+@pytest.mark.parametrize("job", [delivery.resume_delivery, delivery.push_payloads])
+def test_a_crash_repeats_only_the_unfinished_wave(spark, tables, output_dir, recorder, monkeypatch, stored, job):
+    input_dir, options = tables(payloads=[payload(n) for n in range(20)]), DeliveryOptions(wave_size=5)
+    send = Courier.send
+
+    def send_and_die_in_the_third_wave(courier, *arguments):
+        receipts = send(courier, *arguments)
+        if len(recorder.requests()) == 10:
+            receipts.collect()
+            raise OSError("lost the cluster")
+        return receipts
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Courier, "send", send_and_die_in_the_third_wave)
+        job(spark, input_dir, output_dir, recorder, options)
+    assert job(spark, input_dir, output_dir, recorder, options).count() == 20
+    assert len(recorder.requests()) == 25
+    assert stored("receipts", "payload_id") == [(n,) for n in range(20)]
+
+
+def test_later_receipts_never_share_an_id_with_resumed_attempts(spark, tables, output_dir, recorder, stored):
+    past = [{"receipt_id": n, "payload_id": 100 + n, "host": "up", "sent_at": at(n), "status": 200} for n in range(4)]
+    for n_known in (2, 4):
+        input_dir = tables(payloads=[payload(n) for n in range(n_known)], receipts=past[:n_known])
+        delivery.resume_delivery(spark, input_dir, output_dir, recorder)
+    ids = stored("receipts", "receipt_id")
+    assert len(set(ids)) == len(ids) == 8
+
+
+def test_hand_built_reports_can_be_encoded_in_bounded_chunks(spark, tables):
+    encoded = points.encode_payloads(spark, tables(raw_points=[point(0, str(n)) for n in range(5)] * 2), batch_size=2)
+    assert sorted(encoded.select("chunk", "n_points").collect()) == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_concurrent_requests_overlap_and_keep_their_own_receipts():
     class Meeting(Transport):
         in_flight = 3
@@ -155,7 +190,7 @@ def test_http_transport_passes_the_request_on_and_returns_any_status(monkeypatch
     assert calls == [("PATCH", "http://agent.test:1/v1/push", "[é]".encode(), 0.25, False)]
 
 
-@pytest.mark.parametrize("bad", [{"connect_timeout_ms": 0}, {"read_timeout_ms": -1}, {"senders": 0}])
+@pytest.mark.parametrize("bad", [{"connect_timeout_ms": 0}, {"read_timeout_ms": -1}, {"senders": 0}, {"wave_size": 0}])
 def test_bad_options_are_rejected(bad):
     with pytest.raises(ValueError):
         DeliveryOptions(**bad)

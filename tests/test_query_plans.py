@@ -56,3 +56,17 @@ def test_a_large_lookup_without_heavy_keys_is_joined_plainly(spark, plan, no_bro
 def test_a_large_lookup_is_salted_for_heavy_keys(spark, plan, no_broadcast, tiny_groups):
     facts = spark.range(500).selectExpr("id % 2 AS id", "id AS row_id")
     assert re.search(r"hashpartitioning\(id#\w+, _salt", plan(Lookup(spark.range(5), ["id"]).attach(facts)))
+
+
+@pytest.mark.parametrize("name", ["full_report", "sink_export", "custom_export"])
+def test_the_main_jobs_scan_the_log_at_most_three_times(spark, odd_dir, name):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    events.waitUntilEmpty()
+    first = executions.executionsList().last().executionId() + 1
+    jobs()[name](spark, odd_dir)
+    events.waitUntilEmpty()
+    last = executions.executionsList().last().executionId()
+    plans = "".join(executions.execution(n).get().physicalPlanDescription() for n in range(first, last + 1))
+    assert len(re.findall(r"ReadSchema: struct<source:string,name:string,kind:string,ts:", plans)) == 3

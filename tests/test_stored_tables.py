@@ -1,6 +1,7 @@
 """Jobs that keep tables: what they store, and that running them again does no harm."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,13 @@ import pytest
 
 from metricframe import ReportOptions
 from metricframe.plans import ingest, maintenance, point_series, reports
-from metricframe.sources.outputs import MergedTable
+from metricframe.sources import outputs
+from metricframe.sources.outputs import AppendedTable, MergedTable
 from metricframe.sources.scratch import materialize, scratch_dir, shared_folder
 from metricframe.sources.tables import table_path
+from metricframe.streaming.tables import start_counter_speed, start_latest_gauges
 from tests.fleet import MIDNIGHT, as_table, at, point, update
+from tests.streams import crash
 
 TODAY = at(0).date()
 YESTERDAY = TODAY - timedelta(days=1)
@@ -93,6 +97,57 @@ def test_a_late_older_point_never_replaces_a_newer_one(frame, output_dir):
     assert latest.select("tag_set", "value_json").collect() == [("a=1,b=2", "2")]
 
 
+def rows_written(path, step):
+    """How many rows the step writes under a folder, where it must leave all earlier files alone."""
+    before = set(Path(path).rglob("*.parquet"))
+    step()
+    after = set(Path(path).rglob("*.parquet"))
+    assert before <= after
+    return sum(pq.read_metadata(file).num_rows for file in after - before)
+
+
+def test_a_small_load_into_a_large_table_writes_only_its_own_rows(spark, frame, tables, output_dir):
+    def upsert(points):
+        return partial(maintenance.upsert_latest_points, frame("raw_points", points), f"{output_dir}/points")
+
+    assert rows_written(output_dir, upsert([point(0, "1", metric=str(n)) for n in range(2000)])) == 2000
+    assert rows_written(output_dir, upsert([point(60, "2", metric="7")])) == 1
+
+    rows = [update("meter", -1, 1, str(n)) for n in range(2000)] + [update("meter", 1, 1, "7")]
+    load = partial(maintenance.merge_catalog_load, spark, tables(observations=rows), output_dir)
+    assert [rows_written(output_dir, partial(load, day)) for day in (YESTERDAY, TODAY)] == [2000, 1]
+
+
+def test_a_small_batch_into_a_large_streamed_table_writes_only_what_changed(inbox, output_dir):
+    log, queue = inbox("observations"), inbox("raw_points")
+    readings = partial(log.feed, partial(start_latest_gauges, log.stream, f"{output_dir}/gauges"))
+    readings(*(update("gauge", 0, "1", str(n)) for n in range(2000)))
+    assert rows_written(output_dir, partial(readings, update("gauge", 1, "2", "7"))) == 1
+
+    counts = partial(queue.feed, partial(start_counter_speed, queue.stream, f"{output_dir}/speeds"))
+    counts(*(point(10 * n, str(n), counter_type="COUNTER") for n in range(2000)))
+    # The late point's speed, its successor's, and one candidate for the series' newest point.
+    assert rows_written(output_dir, partial(counts, point(15, "9", counter_type="COUNTER"))) == 3
+
+
+def test_compaction_drops_old_versions_and_survives_a_crash(spark, output_dir, monkeypatch):
+    table = AppendedTable(spark, output_dir, "key bigint, version int", ["key"], ["version"])
+
+    def write(version, n_keys=100):
+        table.append(spark.range(n_keys).selectExpr("id AS key", f"{version} AS version"))
+
+    write(1)
+    write(2)
+    monkeypatch.setattr(outputs, "UNCOMPACTED_BYTES", 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(outputs, "replace_table", crash)
+        write(3, n_keys=50)
+    assert dict(table.read().groupBy("version").count().collect()) == {2: 50, 3: 50}
+    for version in (4, 5):
+        write(version, n_keys=10 ** (version - 1))
+    assert spark.read.parquet(output_dir).groupBy("version").count().collect() == [(5, 10_000)]
+
+
 def test_ingesting_twice_stores_each_row_once(spark, tables, output_dir):
     good = update("timer", -1, 5)
     input_dir = tables(observations=[good, good, good, update("gauge", 1, "1"), update("gauge", 1, "NaN")])
