@@ -1,18 +1,22 @@
 """Fixed-size samples of a series. The draws hash `seq`, so the same rows always give the same sample."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricframe.functions.clock import MICROS, next_tick
-from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_arrays
+from metricframe.operators import reservoirs
+from metricframe.operators.distributions import QUANTILES, SNAPSHOT_STATISTICS
 from metricframe.operators.observations import SERIES
 from metricframe.operators.rows import running_totals
 from metricframe.operators.skew import shuffle_partitions, split_by_size
 
+# Tasks get that module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(reservoirs)
+
 # The customary size of a metric's reservoir, and the decay per second of a recency-biased one.
 RESERVOIR_SIZE = 1028
 RESERVOIR_DECAY = 0.015
@@ -60,18 +64,22 @@ def decaying_snapshots(
         next_tick("ts", period_s).alias("tick"),
         F.expr(f"ln({uniform}) - {decay}D * (unix_micros(ts) - {until_s * MICROS}L) / {MICROS} AS draw"),
     )
+    earlier = "OVER (PARTITION BY source, name, kind ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     entrants = (
         smallest_per_group(drawn, [*SERIES, "tick"], ["draw", "seq"], size)
         .groupBy(*SERIES, "tick")
         .agg(F.expr("max(n_total) AS count"), F.expr("sort_array(collect_list(struct(draw, amount))) AS entrants"))
-        .selectExpr(*SERIES, "tick", "count", "entrants.draw AS draws", "entrants.amount AS amounts")
-    )
-    reservoirs = (
-        entrants.repartition(*SERIES)
+        .repartition(shuffle_partitions(samples.sparkSession), *SERIES)
+        # A tick that could fill the reservoir by itself sets a bar that later entrants must pass.
+        .selectExpr("*", f"min(get(entrants, {size - 1}).draw) {earlier} AS bar", f"count(*) {earlier} = 0 AS is_first")
+        .withColumn("entrants", F.expr("if(bar IS NULL, entrants, filter(entrants, entrant -> entrant.draw < bar))"))
+        .selectExpr(*SERIES, "tick", "count", "is_first", "entrants.draw AS draws", "entrants.amount AS amounts")
         .sortWithinPartitions(*SERIES, "tick")
-        .mapInArrow(_admit_entrants(size), entrants.drop("draws").schema.toNullable())
     )
-    snapshots = running_totals(describe_arrays(reservoirs, "amounts"), SERIES, ["count"], until_s, period_s)
+    kept = [*SERIES, "tick", "count"]
+    schema = entrants.selectExpr(*kept, "0L AS n_samples", *(f"0D AS {name}" for name in SNAPSHOT_STATISTICS)).schema
+    described = entrants.mapInArrow(partial(reservoirs.describe_reservoirs, size, QUANTILES, kept), schema.toNullable())
+    snapshots = running_totals(described, SERIES, ["count"], until_s, period_s)
     return snapshots.select(*SERIES, "timestamp", "count", "n_samples", *SNAPSHOT_STATISTICS)
 
 
@@ -82,27 +90,3 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: i
         f"row_number() OVER ({window}) AS place",
         f"sum({weight}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_total",
     ).where(f"place <= {k}")
-
-
-def _admit_entrants(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Walk a partition sorted by series and tick, holding one reservoir at a time."""
-    keys = list(SERIES)
-
-    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = draws = amounts = None
-        for batch in batches:
-            contents = []
-            for series, new_draws, new_amounts in zip(batch.select(keys).to_pylist(), batch["draws"], batch["amounts"]):
-                if series != current:
-                    current, draws, amounts = series, np.empty(0), np.empty(0, np.int64)
-                draws = np.concatenate([draws, new_draws.values.to_numpy()])
-                amounts = np.concatenate([amounts, new_amounts.values.to_numpy()])
-                if len(draws) > size:
-                    winners = np.argsort(draws, kind="stable")[:size]
-                    draws, amounts = draws[winners], amounts[winners]
-                contents.append(amounts)
-            yield batch.drop_columns(["draws", "amounts"]).append_column(
-                "amounts", pa.array(contents, pa.list_(pa.int64()))
-            )
-
-    return admit
