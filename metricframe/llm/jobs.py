@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.language import LanguageModel
 from metricframe.llm.mixing import classify_domains, fit_rates
-from metricframe.llm.near_dedup import Similarity, near_duplicates
+from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.pieces import PieceModel
 from metricframe.llm.quality import QualityModel
 from metricframe.llm.repeats import remove_repeats
+from metricframe.llm.similarity import Similarity
 from metricframe.llm.tables import read_corpus, with_ids
 from metricframe.llm.threads import build_threads
 from metricframe.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table

@@ -2,68 +2,24 @@
 
 1. Each text gets a BagMinHash signature, cut into bands. Texts with equal bags go on as one.
 2. The members of each band's bucket are compared with its hub, the member with most bucket mates.
-3. Where a bucket still holds different classes, prefix filtering lists the pairs between those classes
-   that could reach the threshold, and they are compared too.
+3. Where a bucket still holds different classes, an exact similarity join looks for links between them.
 
-Every comparison is the exact multiset overlap. The classes are those that comparing all pairs of every
-bucket would give, but a large group of near copies costs about one comparison per member.
+Every comparison is the exact multiset overlap. No link within a bucket is lost, yet a large group of
+near copies costs about one comparison per member.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.llm.arrays import binary_array, list_array
-from metricframe.llm.bag_minhash import Bags, band_keys
+from metricframe.llm.overlaps import link_classes, link_pairs
+from metricframe.llm.similarity import Similarity
 from metricframe.llm.tables import one_row_per_id, whole_text, with_ids
-from metricframe.llm.tasks import apply_chunked, struct_of
+from metricframe.llm.tasks import apply_chunked
 from metricframe.operators.components import connected_components
-from metricframe.operators.skew import Lookup, broadcast_if_small, join_salted
+from metricframe.operators.skew import Lookup, broadcast_if_small
 from metricframe.sources.scratch import store
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are near copies, and how their signatures are banded.
-
-    A pair right at the default threshold shares no bucket with probability (1 - 0.8^5)^32, 3 in a million.
-    """
-
-    threshold: float = 0.8
-    words_per_shingle: int = 5
-    n_bands: int = 32
-    rows_per_band: int = 5
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.words_per_shingle, self.n_bands, self.rows_per_band) < 1:
-            raise ValueError("the threshold must be in (0, 1], and the sizes at least 1")
-
-    def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether bags of these sizes with this overlap are near copies, in exact integer arithmetic."""
-        fraction = Fraction(self.threshold).limit_denominator(1_000_000)
-        overlap = overlap.cast("bigint")
-        return overlap * fraction.denominator >= (other_size - overlap + size) * fraction.numerator
-
-    def sign(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `fingerprint`, which equal bags share, and its `buckets`, one per band."""
-        bags = Bags.of_texts(texts, self.words_per_shingle)
-        keys = band_keys(bags.signatures(self.n_bands * self.rows_per_band), self.n_bands)
-        rows = np.arange(len(texts) + 1)
-        return struct_of(
-            fingerprint=binary_array(bags.fingerprints().view(np.uint8).ravel(), 16 * rows),
-            buckets=list_array(keys.ravel(), self.n_bands * rows),
-        )
-
-    def tokenize(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's bag as a set of tokens."""
-        bags = Bags.of_texts(texts, self.words_per_shingle)
-        return list_array(bags.tokens().view(np.int64), bags.offsets)
-
-
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `class_id`, `class_size` and `kept`.
 
@@ -96,14 +52,13 @@ def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFr
     entries = mates.select("doc_id", "n_mates", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.max_by("doc_id", F.struct("n_mates", "doc_id")).alias("other_id"))
     spokes = Lookup(hubs, ["bucket"]).attach(entries).where("doc_id != other_id")
-    roots = connected_components(_verified(spokes, bags, similarity))
+    roots = connected_components(link_pairs(spokes, bags, similarity))
 
     classed = store(_with_class(spokes.select("doc_id", "bucket"), roots, "doc_id"))
     is_mixed = F.min("class_id") != F.max("class_id")
     mixed = classed.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("bucket")
     unsettled = Lookup(mixed, ["bucket"]).attach(classed).select("doc_id", "class_id").distinct()
-    candidates = _candidates_between_classes(bags.join(broadcast_if_small(unsettled), "doc_id"), similarity)
-    further = store(_verified(candidates, bags, similarity))
+    further = store(link_classes(bags.join(broadcast_if_small(unsettled), "doc_id"), similarity))
     if further.isEmpty():
         return roots
     return connected_components(further.union(roots))
@@ -120,49 +75,3 @@ def _bucket_mates(signed: DataFrame) -> DataFrame:
 def _with_class(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
     classes = Lookup(roots.selectExpr(f"node AS {key}", "root AS class_id"), [key])
     return classes.attach(rows, how="left").withColumn("class_id", F.coalesce("class_id", key))
-
-
-def _verified(candidates: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `doc_id` and `other_id` whose bags overlap enough, as edges `a`, `b`."""
-    pairs = store(candidates.select("doc_id", "other_id").distinct())
-    paired = join_salted(pairs, bags.selectExpr("doc_id AS other_id", "tokens AS other_tokens"), ["other_id"])
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    return (
-        paired.join(bags, "doc_id")
-        .where(similarity.is_reached(overlap, F.size("tokens"), F.size("other_tokens")))
-        .selectExpr("doc_id AS a", "other_id AS b")
-    )
-
-
-def _candidates_between_classes(bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of documents of different classes, among them all that are near copies.
-
-    Only tokens that occur in several classes can be common to such a pair. With those ordered from rare
-    to frequent, a pair's overlap is at most what remains of either bag from its first common token on.
-    So a bag is offered only under the few tokens after which enough remains, and boilerplate under none.
-    See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-    """
-    tokens = bags.select("doc_id", "class_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    is_shared = F.min("class_id") != F.max("class_id")
-    counted = tokens.groupBy("token").agg(F.count("*").alias("frequency"), is_shared.alias("is_shared"))
-    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("token"))
-    size, remaining = F.col("size"), F.col("remaining")
-    offers = store(
-        Lookup(counted.where("is_shared").drop("is_shared"), ["token"])
-        .attach(tokens)
-        .select("token", "doc_id", "class_id", "size", F.row_number().over(frequent_first).alias("remaining"))
-        .where(similarity.is_reached(remaining, size, remaining))
-    )
-    # Of the smaller bag of a pair, enough must remain for a partner of its own size.
-    smaller = offers.where(similarity.is_reached(remaining, size, size)).selectExpr(
-        "token", "doc_id AS other_id", "class_id AS other_class", "size AS other_size", "remaining AS other_remaining"
-    )
-    other_size = F.col("other_size")
-    could_reach = (other_size <= size) & similarity.is_reached(F.least(remaining, "other_remaining"), size, other_size)
-    # Meeting whole classes first keeps the members of one class from ever being paired with each other.
-    classes = smaller.groupBy("token", "other_class").agg(
-        F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining")
-    )
-    promising = join_salted(offers, classes, ["token"]).where((F.col("class_id") != F.col("other_class")) & could_reach)
-    promising = store(promising.select(*offers.columns, "other_class"))
-    return join_salted(promising, smaller, ["token", "other_class"]).where(could_reach)

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metricframe.llm import near_dedup
+from metricframe.llm import overlaps
 from metricframe.llm.bag_minhash import Bags
 from metricframe.llm.jobs import near_copies
-from metricframe.llm.near_dedup import Similarity, near_duplicates
+from metricframe.llm.near_dedup import near_duplicates
+from metricframe.llm.similarity import Similarity
 from metricframe.llm.tables import read_corpus
 from metricframe.llm.tasks import apply_chunked
+from metricframe.sources.scratch import store
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 
 WEIGHTS = [
@@ -40,8 +42,12 @@ def near_pairs(rows):
 
 
 def brute_force(rows):
+    return connect(rows, near_pairs(rows))
+
+
+def connect(rows, edges):
     classes = {doc_id: {doc_id} for doc_id, _ in rows}
-    for a, b in near_pairs(rows):
+    for a, b in edges:
         classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
     return [(doc_id, min(ids), len(ids), doc_id == min(ids)) for doc_id, ids in sorted(classes.items())]
 
@@ -88,22 +94,34 @@ def test_clouds_chains_copies_and_odd_texts_match_brute_force(request, table, fi
     assert sorted(found.collect()) == brute_force(rows)
 
 
-def candidates(documents, class_id):
+def classed_bags(documents, class_id):
     tokens = apply_chunked(Similarity().tokenize, F.col("text"), "array<bigint>")
-    bags = documents.select("doc_id", F.expr(class_id).alias("class_id"), tokens.alias("tokens"))
-    found = near_dedup._candidates_between_classes(bags, Similarity()).select("doc_id", "other_id")
-    return {tuple(sorted(pair)) for pair in found.collect()}
+    return store(documents.select("doc_id", class_id.alias("class_id"), tokens.alias("tokens")))
+
+
+@pytest.mark.parametrize("max_paired_frequency", [0, 1000], ids=["in blocks", "pair by pair"])
+def test_the_join_between_classes_loses_no_link(documents, monkeypatch, max_paired_frequency):
+    monkeypatch.setattr(overlaps, "MAX_PAIRED_FREQUENCY", max_paired_frequency)
+    monkeypatch.setattr(overlaps, "BLOCK_BAGS", 8)
+    texts = [text[: len(text) - 9 * (n % 8)] for seed in (2, 3) for n, text in enumerate(cloud(seed, 90, 4))]
+    rows = list(enumerate(texts))
+    known = [(a, b) for a, b in near_pairs(rows) if b < 60]
+    class_ids = F.lit([class_id for _, class_id, _, _ in connect(rows, known)])
+    found = overlaps.link_classes(classed_bags(documents(texts), class_ids[F.col("doc_id")]), Similarity()).collect()
+    assert connect(rows, known + found) == brute_force(rows) != connect(rows, known)
 
 
-def test_prefix_filtering_loses_no_pair_and_pairs_no_class_with_itself(documents):
-    texts = [text[: len(text) - 9 * (n % 8)] for n, text in enumerate(cloud(2, 120, 3))]
-    found = candidates(documents(texts), "doc_id % 4")
-    assert all(a % 4 != b % 4 for a, b in found)
-    assert found >= {(a, b) for a, b in near_pairs(enumerate(texts)) if a % 4 != b % 4} != set()
+def test_shared_boilerplate_is_never_compared(documents):
+    texts = [f"{prose('footer', 70)} only{n} {prose(n, 20)}" for n in range(300)]
+    assert overlaps._offers(classed_bags(documents(texts), F.col("doc_id")), Similarity()).count() == 0
 
 
-def test_shared_boilerplate_makes_no_candidates(documents):
-    assert candidates(documents(f"{prose('footer', 70)} only{n} {prose(n, 20)}" for n in range(300)), "doc_id") == set()
+def test_a_crowd_of_mutual_near_copies_is_connected_without_listing_its_pairs(documents):
+    texts = [edited(prose("original", 200), [n % 200], n) for n in range(500)]
+    edges = overlaps.link_classes(classed_bags(documents(texts), F.col("doc_id")), Similarity()).collect()
+    assert {class_id for _, class_id, _, _ in connect(list(enumerate(texts)), edges)} == {0}
+    # Every member is in two tiles: that of its own block, and that with the largest class.
+    assert len(edges) < 2 * len(texts)
 
 
 def test_the_end_of_a_very_long_text_counts(documents):
