@@ -6,8 +6,9 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,26 +18,30 @@ from metricframe.session import build_session
 from metricframe.streaming.lifecycle import ask_to_stop, run_until_asked_to_stop
 
 TRANSPORTS = {"dry-run": ProbeTransport, "http": HttpTransport}
+_PROGRAM = "python -m metricframe"
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable]:
-    """All public functions of a session and an input folder that return a table or a running query."""
+    """The batch and streaming jobs, by name."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(info.name), _is_job):
-                if job.__module__ == info.name:
-                    found[name] = job
+            found |= jobs_in(importlib.import_module(info.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m metricframe", description="Run one metricframe job.")
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions of a session and an input folder that return a table or a running query."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
+def build_parser(known: Mapping[str, Callable] | None = None, program: str = _PROGRAM) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one metricframe job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     stop = commands.add_parser("stop", help="Stop the streaming job that writes to an output folder.")
     stop.add_argument("--output-dir", required=True)
-    for name, job in jobs().items():
+    for name, job in (known or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,13 +51,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(
+    argv: Sequence[str] | None = None, known: Mapping[str, Callable] | None = None, program: str = _PROGRAM
+) -> None:
+    known = known or jobs()
+    parser = build_parser(known, program)
     flags = vars(parser.parse_args(argv))
     if flags["job"] == "stop":
         ask_to_stop(build_session(), flags["output_dir"])
         return
-    job = jobs()[flags["job"]]
+    job = known[flags["job"]]
     try:
         arguments = _arguments(job, flags)
     except ValueError as error:
