@@ -1,5 +1,7 @@
 """Requests that wait to be sent, stored so that they can go out in waves and survive a stop."""
 
+import json
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -9,24 +11,34 @@ from metricframe.sources.files import HadoopPath
 _FILES_PER_CORE = 4
 
 
-def outbox_waves(requests: DataFrame, path: str, wave_size: int) -> Iterator[DataFrame]:
-    """Store the requests, unless an earlier run has done so, and yield them in waves of at most `wave_size`.
+class Outbox:
+    """Stores the requests under `path`, unless an earlier run has done so, for waves of at most `wave_size`.
 
-    Every run gets the same waves, and there is always at least one. A wave is a set of files, so it
-    costs no shuffle and reads nothing but its own requests.
+    A wave is a set of files. So it costs no shuffle, reads nothing but its own requests, and is the
+    same in every run.
     """
-    spark = requests.sparkSession
-    layout = HadoopPath(spark, f"{path}/_FILES_PER_WAVE")
-    if not layout.exists():
-        n_files = min(wave_size, _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-        requests.write.mode("overwrite").option("maxRecordsPerFile", wave_size // n_files).parquet(path)
-        layout.write_note(str(n_files))
-    n_files = int(layout.read_note())
-    files = [f"{path}/{name}" for name in HadoopPath(spark, path).names() if name.endswith(".parquet")]
-    for first in range(0, len(files), n_files):
-        yield read_outbox(requests, *files[first : first + n_files])
-
-
-def read_outbox(requests: DataFrame, *paths: str) -> DataFrame:
-    """The stored form of the requests."""
-    return requests.sparkSession.read.schema(requests.schema).parquet(*paths)
+
+    def __init__(self, requests: DataFrame, path: str, wave_size: int):
+        self._spark, self._schema = requests.sparkSession, requests.schema
+        layout = HadoopPath(self._spark, f"{path}/_LAYOUT")
+        if not layout.exists():
+            folder = f"run={uuid.uuid4().hex}"
+            n_files = min(wave_size, _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism)
+            requests.write.option("maxRecordsPerFile", wave_size // n_files).parquet(f"{path}/{folder}")
+            layout.write_note(json.dumps([folder, n_files]))
+        folder, self._files_per_wave = json.loads(layout.read_note())
+        self._folder = f"{path}/{folder}"
+
+    def rows(self) -> DataFrame:
+        """All requests."""
+        return self._read([self._folder])
+
+    def waves(self) -> Iterator[DataFrame]:
+        """The requests wave by wave. There is always at least one wave, even if it is empty."""
+        names = HadoopPath(self._spark, self._folder).names()
+        files = [f"{self._folder}/{name}" for name in names if name.endswith(".parquet")]
+        for first in range(0, len(files), self._files_per_wave):
+            yield self._read(files[first : first + self._files_per_wave])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
