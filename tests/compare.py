@@ -10,8 +10,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from metricframe.sources.tables import SCHEMAS, table_path
-
 # Columns whose exact text is free. SQL may leave them out; they are checked by parsing them.
 FREE_FORM = {"value_json", "body", "error"}
 
@@ -19,9 +17,8 @@ FREE_FORM = {"value_json", "body", "error"}
 def run_sql(input_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if Path(table_path(input_dir, name)).exists():
-                connection.read_parquet(table_path(input_dir, name)).create_view(name)
+        for table in Path(input_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(query).to_arrow_table()
 
 

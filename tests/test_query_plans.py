@@ -6,6 +6,7 @@ import pytest
 
 from metricframe.cli import jobs
 from metricframe.operators.skew import Lookup
+from metricframe.sources.tables import read_table
 
 
 @pytest.fixture
@@ -59,14 +60,18 @@ def test_a_large_lookup_is_salted_for_heavy_keys(spark, plan, no_broadcast, tiny
 
 
 @pytest.mark.parametrize("name", ["full_report", "sink_export", "custom_export"])
-def test_the_main_jobs_scan_the_log_at_most_three_times(spark, odd_dir, name):
-    executions = spark._jsparkSession.sharedState().statusStore()
-    events = spark.sparkContext._jsc.sc().listenerBus()
-    spark.range(1).collect()
-    events.waitUntilEmpty()
-    first = executions.executionsList().last().executionId() + 1
+def test_the_main_jobs_scan_the_log_three_times(spark, odd_dir, monkeypatch, name):
+    n_scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_scanned.add(len(batch))
+            yield batch
+
+    def read_counting(spark, input_dir, table):
+        rows = read_table(spark, input_dir, table)
+        return rows.mapInArrow(count, rows.schema) if table == "observations" else rows
+
+    monkeypatch.setattr(f"{jobs()[name].__module__}.read_table", read_counting)
     jobs()[name](spark, odd_dir)
-    events.waitUntilEmpty()
-    last = executions.executionsList().last().executionId()
-    plans = "".join(executions.execution(n).get().physicalPlanDescription() for n in range(first, last + 1))
-    assert len(re.findall(r"ReadSchema: struct<source:string,name:string,kind:string,ts:", plans)) == 3
+    assert n_scanned.value == 3 * read_table(spark, odd_dir, "observations").count()

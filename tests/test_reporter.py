@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricframe import ReportOptions, report, report_at
-from metricframe.operators.reporter import build_points
+from metricframe.operators.reporter import report_series
 from metricframe.operators.schedules import Periodic, snapshot_reach_s
 from metricframe.operators.update_log import compact, update_log
 from metricframe.sources.scratch import materialize
@@ -155,5 +155,6 @@ def test_a_log_compacted_twice_gives_the_same_later_reports(spark, odd_dir, tiny
     assert compacted.count() < log.count() / 2
     # A moving rate's last digit depends on the order of its sum, so it is compared as a number only.
     spelling = F.expr("if(metric RLIKE '[.]m[0-9]+$', NULL, value_json)")
-    points = (build_points(rows, schedule).withColumn("value_json", spelling).toArrow() for rows in (compacted, log))
+    reported = (report_series(rows, schedule).points() for rows in (compacted, log))
+    points = (rows.withColumn("value_json", spelling).toArrow() for rows in reported)
     assert_same_rows(*points)
