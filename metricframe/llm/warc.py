@@ -3,8 +3,8 @@
 Records are range-sorted by address into shards, and a shard rolls over to a new file when the current
 one is full. The same pages give the same files, byte for byte, however they are partitioned.
 
-A task writes under a temporary name and renames the finished file. The manifest, a Parquet table that
-Spark commits last, lists the files; readers trust nothing else. So a lost or repeated task does no harm.
+A task writes under a temporary name and renames the finished file. The manifest, a Parquet table of
+the files, is renamed into place last, and readers trust nothing else. So a lost or repeated task does no harm.
 """
 
 import gzip
@@ -74,7 +74,7 @@ def write_archive(
     `page_id` count once, and rows without one are left out. No pages give an empty manifest.
     """
     spark = pages.sparkSession
-    if HadoopPath(spark, f"{folder}/{MANIFEST}/_SUCCESS").exists():
+    if HadoopPath(spark, f"{folder}/{MANIFEST}").exists():
         raise FileExistsError(f"{folder} already holds an archive")
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
@@ -92,15 +92,17 @@ def write_archive(
     target.make_folder()
     write = partial(_write_files, target.uri(), max_file_bytes)
     files = map_batches(shards.select("shard", "member"), write, from_arrow_schema(_FILES))
-    files.write.mode("append").parquet(f"{folder}/{MANIFEST}")
+    uncommitted = f"{folder}/{_temporary_name(MANIFEST)}"
+    files.write.parquet(uncommitted)
+    HadoopPath(spark, uncommitted).move_to(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A committed archive's files: `file`, `shard`, `n_records`, `n_bytes` and `sha256`."""
-    if not HadoopPath(spark, f"{folder}/{MANIFEST}/_SUCCESS").exists():
+    if not HadoopPath(spark, f"{folder}/{MANIFEST}").exists():
         raise FileNotFoundError(f"{folder} holds no committed archive")
-    return spark.read.schema(from_arrow_schema(_FILES)).parquet(f"{folder}/{MANIFEST}").distinct()
+    return spark.read.schema(from_arrow_schema(_FILES)).parquet(f"{folder}/{MANIFEST}")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +171,7 @@ def _roll(batches: Batches, max_file_bytes: int) -> Iterator[tuple[int, int, byt
 
 
 def _write_file(file_system: FileSystem, folder: str, name: str, members: Iterable[bytes]) -> dict[str, object]:
-    temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
+    temporary = f"{folder}/{_temporary_name(name)}"
     digest, n_records, n_bytes = hashlib.sha256(), 0, 0
     with file_system.open_output_stream(temporary, compression=None, buffer_size=CHUNK_BYTES) as stream:
         for member in members:
@@ -180,6 +182,10 @@ def _write_file(file_system: FileSystem, folder: str, name: str, members: Iterab
     return {"n_records": n_records, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
+def _temporary_name(name: str) -> str:
+    return f".{name}.{uuid.uuid4().hex}.open"
+
+
 def _read_files(folder_uri: str, batches: Batches) -> Batches:
     file_system, folder = _open_folder(folder_uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
