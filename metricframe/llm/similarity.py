@@ -60,27 +60,24 @@ class Similarity:
         left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
         tokens = tile["tokens"].combine_chunks()
         sizes = tokens.value_lengths().to_numpy()
-        overlaps = _overlaps(tokens.take(left), tokens.take(right))
+        overlaps = _overlaps(tokens, left, right)
         rows, columns = np.nonzero(self.is_reached(overlaps, sizes[left, None], sizes[right]))
         ids = tile["doc_id"].to_numpy()
         leaders = ids[_least_connected(len(ids), left[rows], right[columns])]
         return pa.table({"a": ids, "b": leaders}).filter(ids != leaders)
 
 
-def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """How many tokens each left set has in common with each right one, as a product of incidence matrices."""
-    common = pd.Index(left.flatten().to_numpy()).intersection(pd.Index(right.flatten().to_numpy()))
-    entries = [
-        (pc.list_parent_indices(sets).to_numpy(), common.get_indexer(sets.flatten().to_numpy()))
-        for sets in (left, right)
-    ]
+def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each left set has in common with each other right one, by products of incidence matrices."""
+    tokens = pd.Index(sets.flatten().to_numpy())
+    is_shared = tokens.duplicated(keep=False)
+    row, (column, shared) = pc.list_parent_indices(sets).to_numpy()[is_shared], tokens[is_shared].factorize()
     overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), _TOKENS_AT_ONCE):
-        matrices = [np.zeros((n_sets, _TOKENS_AT_ONCE), np.float32) for n_sets in overlaps.shape]
-        for matrix, (row, column) in zip(matrices, entries):
-            is_here = (first <= column) & (column < first + _TOKENS_AT_ONCE)
-            matrix[row[is_here], column[is_here] - first] = 1
-        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
+    for first in range(0, len(shared), _TOKENS_AT_ONCE):
+        incidence = np.zeros((len(sets), min(_TOKENS_AT_ONCE, len(shared) - first)), np.float32)
+        is_here = (first <= column) & (column < first + _TOKENS_AT_ONCE)
+        incidence[row[is_here], column[is_here] - first] = 1
+        overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
     return overlaps
 
 
