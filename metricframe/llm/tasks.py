@@ -37,7 +37,8 @@ def apply_chunked(
             for chunk in chunks(array, size):
                 yield function(array[chunk])
 
-    return F.arrow_udf(over_chunks, result_type)(values)
+    # The mark only keeps the optimizer from copying the costly call into filters.
+    return F.arrow_udf(over_chunks, result_type).asNondeterministic()(values)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -3,12 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
-
-from metricframe.llm.tables import SCHEMAS
-from metricframe.sources.tables import table_path
-
 SYLLABLES = {
     "en": ["th", "ing", "ed", "wh", "ly", "an", "er", "sh", "ou", "ea"],
     "de": ["sch", "ung", "keit", "ü", "ein", "ge", "tz", "er", "ß", "ch"],
@@ -32,10 +26,3 @@ def edited(text: str, places: Iterable[int], mark: object = "x") -> str:
     for place in places:
         words[place] = f"edit{place}{mark}"
     return " ".join(words)
-
-
-def run_corpus_sql(input_dir: str, query: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(input_dir, name)).create_view(name)
-        return connection.sql(query).to_arrow_table()

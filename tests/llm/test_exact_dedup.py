@@ -7,8 +7,8 @@ from metricframe.llm.exact_dedup import Snapshot, admit_batch, exact_duplicates
 from metricframe.llm.fuse_filter import FuseFilter
 from metricframe.llm.jobs import exact_copies
 from metricframe.llm.jobs_sql import EXACT_COPIES
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, prose, run_corpus_sql
+from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import ODD_TEXTS, prose
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 3, 17, 1000, 11_500])
@@ -54,7 +54,7 @@ def test_odd_texts_and_a_hot_group_match_sql(request, table, corpus_dir, n_batch
     texts = [long, *ODD_TEXTS, "É", "Straße", "STRAßE", "STRASSE", "a ", *["Hot", "hOT", "cold"] * 30, *ODD_TEXTS]
     rows = list(enumerate([*texts, long.upper(), long + "."], start=-20))
     found = exact_duplicates(table("documents", [*rows, *rows[:30], (None, "hot")]), n_batches)
-    assert_same_rows(found.toArrow(), run_corpus_sql(corpus_dir(documents=rows), EXACT_COPIES))
+    assert_same_rows(found.toArrow(), run_sql(corpus_dir(documents=rows), EXACT_COPIES))
 
 
 def test_no_documents(documents):
@@ -62,4 +62,4 @@ def test_no_documents(documents):
 
 
 def test_the_job_matches_sql(spark, sample_dir):
-    assert_same_rows(exact_copies(spark, sample_dir).toArrow(), run_corpus_sql(sample_dir, EXACT_COPIES))
+    assert_same_rows(exact_copies(spark, sample_dir).toArrow(), run_sql(sample_dir, EXACT_COPIES))

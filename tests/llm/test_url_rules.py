@@ -8,8 +8,7 @@ import pytest
 from metricframe.llm.jobs import url_verdicts
 from metricframe.llm.jobs_sql import URL_VERDICTS
 from metricframe.llm.url_rules import judge_urls, rule_table
-from tests.compare import assert_same_rows
-from tests.llm.corpus import run_corpus_sql
+from tests.compare import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("no_python")
 
@@ -36,7 +35,7 @@ def test_verdicts_worked_out_by_hand(spark, corpus_dir):
     input_dir = corpus_dir(pages=list(enumerate(CASES)))
     found = url_verdicts(spark, input_dir)
     assert [row[1:] for row in sorted(found.collect())] == list(CASES.values())
-    assert_same_rows(found.toArrow(), run_corpus_sql(input_dir, URL_VERDICTS))
+    assert_same_rows(found.toArrow(), run_sql(input_dir, URL_VERDICTS))
 
 
 def test_deeply_nested_rules_and_a_hot_host_match_brute_force(spark, table):
@@ -75,4 +74,4 @@ def test_no_rules_or_no_pages(spark, table, corpus_dir):
 
 
 def test_the_job_matches_sql(spark, sample_dir):
-    assert_same_rows(url_verdicts(spark, sample_dir).toArrow(), run_corpus_sql(sample_dir, URL_VERDICTS))
+    assert_same_rows(url_verdicts(spark, sample_dir).toArrow(), run_sql(sample_dir, URL_VERDICTS))
