@@ -32,12 +32,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null counts as empty. From here on, rows that share a `doc_id` count once and rows without one go.
     """
-    return with_ids(one_row_per_id(docs), exact_duplicates(docs).where("kept"))
+    docs = one_row_per_id(docs)
+    return with_ids(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep one row: that with the smallest `doc_id`."""
-    return with_ids(one_row_per_id(docs), near_duplicates(docs).where("kept"))
+    docs = one_row_per_id(docs)
+    return with_ids(docs, near_duplicates(docs).where("kept"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +47,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The domains are learned from the folder's `labels`. If those cover none of the documents, all stay.
     """
+    docs = one_row_per_id(docs)
     memberships = classify_domains(docs, domain_labels(docs, read_corpus(spark, sf_dir, "labels")))
-    return with_ids(one_row_per_id(docs), fit_rates(memberships, MIX_WEIGHTS, max_rate=1).where("n_copies > 0"))
+    return with_ids(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1).where("n_copies > 0"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
