@@ -61,10 +61,17 @@ def start_appending(rows: DataFrame, output_dir: str, table: str, trigger: Trigg
         return _writer(rows, output_dir, trigger).format("parquet").start(f"{output_dir}/{table}")
 
 
+def await_caught_up(query: StreamingQuery) -> None:
+    """Wait until a running job has dealt with all input that has arrived by now."""
+    # The first wait can be ended by a look for input that was already under way.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 def stop(query: StreamingQuery, drain: bool = False) -> None:
     """Stop a job, with `drain` only after it has caught up. An unfinished batch is redone on restart."""
     if drain:
-        query.processAllAvailable()
+        await_caught_up(query)
     query.stop()
 
 

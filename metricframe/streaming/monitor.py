@@ -27,7 +27,14 @@ from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
 from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.clock import real_time
-from metricframe.streaming.lifecycle import CONTINUOUSLY, Trigger, one_partition_per_core, start_appending, stop
+from metricframe.streaming.lifecycle import (
+    CONTINUOUSLY,
+    Trigger,
+    await_caught_up,
+    one_partition_per_core,
+    start_appending,
+    stop,
+)
 
 RECEIPTS_SCHEMA = f"report_no bigint, cause string, {EXPORT_SCHEMA}"
 
@@ -124,8 +131,7 @@ def monitor_spark_job(
         receipts = background.submit(monitor.follow, load)
         try:
             for _ in replay:
-                load.processAllAvailable()
-            stop(load, drain=True)
+                await_caught_up(load)
         finally:
             stop(load)
         return receipts.result()

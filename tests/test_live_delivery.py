@@ -12,7 +12,7 @@ from metricframe.operators.delivery import Courier
 from metricframe.operators.sinks import parse_settings
 from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.clock import SetClock, follow_clock_export, start_clock_export
-from metricframe.streaming.lifecycle import CONTINUOUSLY, start_batches, stop
+from metricframe.streaming.lifecycle import CONTINUOUSLY, await_caught_up, start_batches, stop
 from metricframe.streaming.monitor import JobMonitor, monitor_spark_job
 from metricframe.streaming.sinks import follow_export, start_live_sinks
 from tests.compare import strict_json
@@ -40,7 +40,7 @@ def test_a_sink_without_a_stop_reports_on_and_keeps_its_count_across_a_restart(
         query = follow_export(spark, str(tmp_path), output_dir, recorder, poll_s=0)
         for seconds in deliveries:
             log.put(*(update("counter", second, 1) for second in seconds))
-            query.processAllAvailable()
+            await_caught_up(query)
         stop(query, drain=True)
     counts = [1, 2, 3, 4, 4, 5, 6, 6, 6, 6, 7, 8, 8, 8]
     assert sent_reports(recorder) == [(60 * (n + 1), {"m.count": count}) for n, count in enumerate(counts)]
