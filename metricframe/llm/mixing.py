@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricframe.llm.tables import one_row_per_id, sample_per_label, uniform
+from metricframe.operators.skew import broadcast_if_small
 from metricframe.sources.scratch import materialize, store
 
 # Words are hashed to this many features, which bounds the classifier that is broadcast.
@@ -107,6 +108,15 @@ def fit_rates(
     )
 
 
+def draw_mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """The mixed corpus: each document, with all its columns, `n_copies` times."""
+    drawn = rates.where("n_copies > 0").selectExpr("doc_id AS drawn_id", "int(n_copies) AS n_copies")
+    drawn = broadcast_if_small(drawn)
+    row = F.struct(*(documents[f"`{name}`"] for name in documents.columns))
+    joined = documents.join(drawn, documents["doc_id"] == drawn["drawn_id"])
+    return joined.select(F.inline(F.array_repeat(row, drawn["n_copies"])))
+
+
 def _features(texts: DataFrame, kept: str) -> DataFrame:
     """The `kept` column with each token's `feature`. A text without tokens gets rows whose feature is null."""
     words = texts.select(kept, F.explode_outer(F.split("text", r"\s")).alias("word"))

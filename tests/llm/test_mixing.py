@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from metricframe.llm.jobs import MIX_WEIGHTS, mixing_rates
-from metricframe.llm.mixing import Memberships, classify_domains, fit_rates
+from metricframe.llm.mixing import Memberships, classify_domains, draw_mix, fit_rates
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 
 pytestmark = pytest.mark.usefixtures("no_python")
@@ -67,6 +67,13 @@ def test_the_classifier_places_unlabelled_and_odd_texts(spark, table):
     assert found[61].posterior == pytest.approx([1 / 3] * 3)
 
 
+def test_the_mix_repeats_whole_rows(spark, documents):
+    given = documents(["a", "b", None]).selectExpr("*", "9 AS n_copies", "9 AS drawn_id")
+    mix = draw_mix(given, spark.range(3).selectExpr("id AS doc_id", "id AS n_copies"))
+    _, once, twice = given.collect()
+    assert (mix.columns, mix.orderBy("doc_id").collect()) == (given.columns, [once, twice, twice])
+
+
 def test_without_labels_every_document_is_drawn_once(spark, corpus_dir):
     assert mixing_rates(spark, corpus_dir()).count() == 0
     assert mixing_rates(spark, corpus_dir(documents=[(1, "a b")])).collect() == [(1, 2, None, [], 1.0, 1)]
