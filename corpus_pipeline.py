@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.jobs import MIX_WEIGHTS, domain_labels, load_piece_model
 from metricframe.llm.language import LanguageModel, has_letter
-from metricframe.llm.mixing import classify_domains, fit_rates
+from metricframe.llm.mixing import classify_domains, draw_mix, fit_rates
 from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.tables import one_row_per_id, read_corpus, with_ids
 from metricframe.sources.scratch import store
@@ -49,7 +49,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     memberships = classify_domains(docs, domain_labels(docs, read_corpus(spark, sf_dir, "labels")))
-    return with_ids(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1).where("n_copies > 0"))
+    return draw_mix(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
