@@ -4,6 +4,6 @@
 Started again on the same folder, they carry on where they stopped. `stream_*` functions replay
 stored tables through those jobs and return the final table.
 
-Windows and sessions use Spark's own watermarks and state. Jobs in which idle series keep reporting,
-or late rows revise stored ones, work batch by batch on tables instead; see `carried_state`.
+Sliding windows use Spark's own watermarks and state. Jobs in which idle series keep reporting, one
+key can be very large, or late rows revise stored ones work batch by batch on tables; see `carried_state`.
 """
