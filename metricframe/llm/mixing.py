@@ -110,11 +110,9 @@ def fit_rates(
 
 def draw_mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """The mixed corpus: each document, with all its columns, `n_copies` times."""
-    drawn = rates.where("n_copies > 0").selectExpr("doc_id AS drawn_id", "int(n_copies) AS n_copies")
-    drawn = broadcast_if_small(drawn)
-    row = F.struct(*(documents[f"`{name}`"] for name in documents.columns))
-    joined = documents.join(drawn, documents["doc_id"] == drawn["drawn_id"])
-    return joined.select(F.inline(F.array_repeat(row, drawn["n_copies"])))
+    drawn = broadcast_if_small(rates.where("n_copies > 0").select("doc_id", "n_copies"))
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    return packed.join(drawn, "doc_id").selectExpr("inline(array_repeat(row, int(n_copies)))")
 
 
 def _features(texts: DataFrame, kept: str) -> DataFrame:

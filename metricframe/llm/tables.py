@@ -42,15 +42,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if repeated.count() == 0:
         return rows
     repeated = broadcast_if_small(repeated)
-    row = F.struct(*(F.col(f"`{name}`") for name in rows.columns))
+    row = F.struct(*_columns(rows))
     chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(row, uniform(F.to_json(row))).alias("row"))
     return chosen.select("row.*").unionByName(rows.join(repeated, key, "left_anti"))
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` occurs in `ids`. Texts are shuffled only if the ids are too many to broadcast."""
-    wanted = broadcast_if_small(ids.select(F.col("doc_id").alias("wanted")))
-    return documents.join(wanted, documents["doc_id"] == wanted["wanted"], "left_semi")
+    wanted = documents.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")
+    return wanted.select(*_columns(documents))
 
 
 def sample_per_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
@@ -70,3 +70,7 @@ def sample_per_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     thinned = rows.where(draw * size < _OVERSAMPLING * per_label + 16).distinct()
     rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))
     return thinned.withColumn("_rank", rank).where(F.col("_rank") <= per_label).drop("_rank")
+
+
+def _columns(rows: DataFrame) -> list[Column]:
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
