@@ -77,19 +77,20 @@ def describe_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 def describe_arrays(rows: DataFrame, samples: str) -> DataFrame:
     """Replace an array column by `n_samples` and its `SNAPSHOT_STATISTICS`, null for an empty array."""
     least, greatest = "get(_sorted, 0)", "try_element_at(_sorted, -1)"
-    # Subtracting the least sample as an integer keeps a small spread between huge samples.
-    excess = f"coalesce(double(try_subtract(x, {least})), double(x) - {least})"
-    variance = f"aggregate(_sorted, 0D, (total, x) -> total + pow({excess} - _excess, 2)) / (n_samples - 1)"
+    # Distances from the median, taken as integers, keep a small spread between huge samples.
+    pivot = f"if(try_subtract({greatest}, {least}) IS NULL, 0, get(_sorted, int(n_samples div 2)))"
+    squares = "aggregate(_sorted, 0D, (total, x) -> total + double(x - _pivot) * (x - _pivot))"
+    variance = f"({squares} - _excess * _excess / n_samples) / (n_samples - 1)"
     neighbours = {name: [f"get(_sorted, int({rank}) - 1)" for rank in _neighbour_ranks(name)] for name in QUANTILES}
     ordered = rows.selectExpr(
         f"* EXCEPT ({samples})", f"sort_array({samples}) AS _sorted", f"bigint(size({samples})) AS n_samples"
     )
-    return ordered.selectExpr(
-        "*",
-        "try_divide(aggregate(_sorted, 0D, (total, x) -> total + x), n_samples) AS mean",
-        f"try_divide(aggregate(_sorted, 0D, (total, x) -> total + {excess}), n_samples) AS _excess",
-    ).selectExpr(
-        "* EXCEPT (_sorted, _excess)",
+    centred = ordered.selectExpr("*", f"{pivot} AS _pivot").selectExpr(
+        "*", "aggregate(_sorted, 0D, (total, x) -> total + (x - _pivot)) AS _excess"
+    )
+    return centred.selectExpr(
+        "* EXCEPT (_sorted, _pivot, _excess)",
+        "try_divide(double(_pivot) * n_samples + _excess, n_samples) AS mean",
         f"double({least}) AS min",
         f"double({greatest}) AS max",
         f"CASE WHEN {least} < {greatest} THEN sqrt({variance}) WHEN n_samples > 0 THEN 0 END AS stddev",
