@@ -84,7 +84,9 @@ class Periodic(Schedule):
             "opening_no": opening_no,
             "final_no": final_no,
         }
-        return cls(lambda rows: rows.withColumns({name: F.lit(value).cast("bigint") for name, value in timing.items()}))
+        # Unlike literals, a generated row is not compiled into the code, which all such schedules thus share.
+        row = F.array(F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in timing.items())))
+        return cls(lambda rows: rows.select("*", F.inline(row)))
 
     def between(self, after_us: int | None, until_us: int) -> Periodic:
         """Only the reports with `after_us < instant <= until_us`."""

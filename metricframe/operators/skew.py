@@ -72,7 +72,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None
     limit = min(max(sizes.fair_share, setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
     slice_rows = 1 + sizes.total // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     if sizes.largest <= limit:
-        return SizedGroups(rows.repartition(*keys).distinct(), None, slice_rows)
+        return SizedGroups(_by_keys(rows, keys), None, slice_rows)
 
     # No more than total / limit groups can be heavy. If even that list might be too long to
     # broadcast, every group takes the heavy route.
@@ -80,7 +80,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None
         return SizedGroups(rows.limit(0), materialize(rows.distinct()), slice_rows)
     heavy_keys = F.broadcast(materialize(sizes.counts.where(F.col("count") > limit).select("_key_hash")))
     is_listed = F.xxhash64(*keys) == F.col("_key_hash")
-    light = rows.join(heavy_keys, is_listed, "left_anti").repartition(*keys).distinct()
+    light = _by_keys(rows.join(heavy_keys, is_listed, "left_anti"), keys)
     heavy = rows.join(heavy_keys, is_listed, "left_semi").distinct()
     return SizedGroups(light, materialize(heavy), slice_rows)
 
@@ -156,3 +156,8 @@ def join_distinct(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
         return joined
     wanted = table.join(groups.heavy.select(*keys).distinct(), list(keys), "left_semi")
     return joined.unionByName(Lookup(wanted, keys).attach(groups.heavy, how=how))
+
+
+def _by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows. They compress so well that adaptive execution would leave their work to too few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).distinct()

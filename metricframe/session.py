@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One report generates more classes than the default cache holds, and a stream needs them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream gets its own class loader, and so compiles all of that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
