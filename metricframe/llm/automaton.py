@@ -3,6 +3,8 @@
 See Blumer et al., "The smallest automaton recognizing the subwords of a text" (1985).
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 # Fills up lanes; the byte never occurs in UTF-8.
@@ -27,12 +29,9 @@ class PhraseCounter:
         self._symbols[PADDING] = _PADDING_SYMBOL
         self._idle = width * width
 
-        edges = _suffix_automaton(self._symbols[np.frombuffer(text, np.uint8)].tolist())
+        n_states, (sources, symbols, targets) = _transitions(self._symbols[np.frombuffer(text, np.uint8)].tobytes())
         root = width + 1
-        sources = np.repeat(np.arange(len(edges)), [len(targets) for targets in edges])
-        symbols = np.fromiter((symbol for targets in edges for symbol in targets), np.int64)
-        targets = np.fromiter((target for targets in edges for target in targets.values()), np.int64)
-        table = np.tile(np.arange(width, dtype=np.uint32) * width, (root + len(edges), 1))
+        table = np.tile(np.arange(width, dtype=np.uint32) * width, (root + n_states, 1))
         table[:, _PADDING_SYMBOL] = self._idle
         table[root + sources, symbols] = (root + targets) * width
         table[2:width] = table[table[root, 2:] // width]
@@ -48,7 +47,15 @@ class PhraseCounter:
         return phrases
 
 
-def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+@lru_cache(maxsize=256)
+def _transitions(text: bytes) -> tuple[int, np.ndarray]:
+    """The number of states, and the rows of sources, symbols and targets. Slow to build but small, so they are kept."""
+    states = _suffix_automaton(text)
+    edges = ((source, *edge) for source, targets in enumerate(states) for edge in targets.items())
+    return len(states), np.fromiter(edges, (np.uint32, 3)).T
+
+
+def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """Each state's transitions, built online. State 0 is the start."""
     edges, links, longest = [{}], [-1], [0]
     last = 0

@@ -9,7 +9,7 @@ with application to universal classification" (1993).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +77,15 @@ class LanguageModel:
             undetermined
         )
 
+    @cached_property
+    def _counters(self) -> list[PhraseCounter]:
+        """The tables are some hundred times larger than their samples, so each task lays them out for itself."""
+        return [PhraseCounter(sample) for sample in self.samples]
+
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = _normalised(texts)
         lanes, lane_offsets = _lanes(data, offsets)
-        phrases = np.array([row_sums(counter.count(lanes), lane_offsets) for counter in _counters(self.samples)])
+        phrases = np.array([row_sums(counter.count(lanes), lane_offsets) for counter in self._counters])
         bits_per_phrase = np.log2([[len(sample) + 256] for sample in self.samples])
         bits = phrases * bits_per_phrase
         least = bits.min(axis=0)
@@ -97,12 +102,6 @@ def _excerpt(text: Column, n_chars: Column) -> Column:
     return F.when(F.octet_length(text) <= n_chars, text).otherwise(F.substring(text, start.cast("int"), n_chars))
 
 
-@lru_cache(maxsize=1)
-def _counters(samples: tuple[bytes, ...]) -> list[PhraseCounter]:
-    """The automata are some hundred times larger than their samples, so each worker builds them for itself."""
-    return [PhraseCounter(sample) for sample in samples]
-
-
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower case, with one space for each run of ASCII digits, punctuation and white space."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))

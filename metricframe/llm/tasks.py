@@ -1,5 +1,6 @@
 """Running array code on the executors, over pieces of input that are bounded in bytes."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,9 @@ from metricframe.sources.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over, outside the heap, by a task and its Python worker.
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * CHUNK_BYTES))
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -30,12 +34,13 @@ def apply_chunked(
     function: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = CHUNK_BYTES
 ) -> Column:
     """The column of `function`'s results, one per row. It is called with one of `chunks` at a time."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def over_chunks(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             for chunk in chunks(array, size):
                 yield function(array[chunk])
+        _release_memory()
 
     # The mark only keeps the optimizer from copying the costly call into filters.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()(values)
@@ -43,13 +48,18 @@ def apply_chunked(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
     """`applyInArrow` for any callable of this package. The groups must be of bounded size."""
-    ship_package(groups.session)
+    _prepare(groups.session)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
@@ -60,3 +70,17 @@ def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], sc
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """A struct array with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and make the session's Arrow batches small unless the user has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_ARROW_BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
