@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, also for long chains.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.operators.skew import join_distinct
+from metricframe.operators.skew import Lookup
 from metricframe.sources.scratch import materialize
 
 
@@ -25,13 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of the node and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return join_distinct(links, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
+    return Lookup(least, ["root"]).attach(links, how="left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    joined = join_distinct(links, least, ["node"])
+    joined = Lookup(least, ["node"]).attach(links)
     return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
