@@ -73,17 +73,19 @@ def remove_repeats(
     # In a fixed order, a task that is run again cuts the same runs.
     pieces = map_batches(texts.sortWithinPartitions("doc_id"), sort, from_arrow_schema(_PIECES))
     while width > 1:
-        width //= fan_out
-        pieces = map_groups(_by_target(pieces, n_tasks), partial(_merge_and_split, suffixes, width), pieces.schema)
-    findings = store(map_groups(_by_target(pieces, n_tasks), partial(_merge_and_find, suffixes), _FINDINGS))
+        merge = partial(_merge_and_split, suffixes, width // fan_out)
+        pieces, width = map_groups(_by_target(pieces, width, n_tasks), merge, pieces.schema), width // fan_out
+    findings = store(map_groups(_by_target(pieces, width, n_tasks), partial(_merge_and_find, suffixes), _FINDINGS))
 
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(n_ranges)).alias("lot")
     lots = texts.select("*", lot).groupBy("lot").cogroup(findings.select("*", lot).groupBy("lot"))
     return lots.applyInArrow(_cut_documents, _RESULT)
 
 
-def _by_target(pieces: DataFrame, n_tasks: int) -> GroupedData:
-    return pieces.repartition(n_tasks, "target", "bundle").groupBy("target", "bundle")
+def _by_target(pieces: DataFrame, width: int, n_tasks: int) -> GroupedData:
+    """The merges are dealt to the tasks in turn. They are so few that hashing would load the tasks unevenly."""
+    dealt = pieces.selectExpr("*", f"int((target * {width} + bundle) % {n_tasks}) AS task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "target", "bundle")
 
 
 def _splitters(texts: DataFrame, suffixes: Suffixes, stride: int) -> np.ndarray:
@@ -97,9 +99,10 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, stride: int) -> np.ndarray:
 
     def seeds(batches: Batches) -> Batches:
         for records in _anchored(suffixes, batches):
-            yield pa.record_batch({"seed": pa.array(suffixes.seeds(records).tolist(), pa.binary())})
+            found = pa.array(suffixes.seeds(records).tolist(), pa.binary())
+            yield pa.record_batch({"seed": found, "tie": (records["doc"] + records["start"]).view(np.int64)})
 
-    sample = store(map_batches(windows, seeds, "seed binary")).orderBy("seed")
+    sample = store(map_batches(windows, seeds, "seed binary, tie bigint")).orderBy("seed", "tie").select("seed")
     chosen = sample.withColumn("place", F.monotonically_increasing_id()).where(f"place % {_SAMPLES_PER_RANGE} = 0")
     return np.unique(np.array([row.seed for row in chosen.collect()], f"S{suffixes.seed}"))
 
