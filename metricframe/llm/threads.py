@@ -8,15 +8,15 @@ All of it is plain Spark SQL, and no step holds a whole conversation in one task
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.operators.ordered import OrderedGroups, last_before
-from metricframe.operators.skew import join_salted
+from metricframe.llm.tables import one_row_per_id
+from metricframe.operators.ordered import OrderedGroups, last_before, rows_before
+from metricframe.operators.skew import broadcast_if_small, join_salted
 from metricframe.sources.scratch import materialize, store
 
 _QUOTE_MARKS = r"^[ \t>]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Ada wrote:" right before a quote, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?md)^(?=.*+(?<=:)\n\s*+>).*\b(?:wrote|writes|schrieb|a écrit|escribió)(?!\p{L}).*+\n"
-_SENTENCE_END = r"(?<=[.!?])\s|\n\n"
 
 
 def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per_part: int = 64) -> DataFrame:
@@ -24,9 +24,9 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
 
     Within its `conv_id`, a message answers the earlier one from which it quotes most characters at its
     shallowest quote level that matches at all; a tie goes to the later one. Passages are lines and
-    sentences of at least `min_passage_chars`, whatever their case, punctuation and wrapping. A message
-    without such a quote answers the one before it. The first answer to a message continues its
-    thread, and each further answer opens a new one.
+    sentences of at least `min_passage_chars` letters and digits; case, wrapping and other characters
+    are ignored. A message without such a quote answers the one before it. The first answer to a
+    message continues its thread, and each further answer opens a new one.
 
     One row per thread and `part` of up to `messages_per_part` messages: `conv_id`, `thread_id`, `part`,
     `n_messages`, `messages` in reply order (`turn`, `role`, `text`, the `parent_turn` it answers and the
@@ -37,22 +37,23 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
     """
     if messages_per_part < 1:
         raise ValueError("a part must hold at least one message")
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    identity = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
-    messages = messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))
-
-    answers = materialize(_answers(messages, _quoted_messages(_passages(messages, min_passage_chars))))
-    spoken = messages.select("id", "role", without_quotes(F.col("text")).alias("text")).distinct()
-    message = F.struct("position", "id.turn", "role", "text", F.col("parent.turn").alias("parent_turn"), "quote_level")
+    numbered = _numbered(messages)
+    answers = numbered.drop("role", "text").join(_quoted(_passages(numbered, min_passage_chars)), "number", "left")
+    parent = F.coalesce("quoted", F.when(~F.col("is_opening"), F.col("number") - 1))
+    answers = store(answers.withColumn("parent", parent))
+    parents = answers.selectExpr("number AS parent", "turn AS parent_turn")
+    links = join_salted(answers.select("number", "parent", "quote_level").dropna(subset="parent"), parents, ["parent"])
+
+    message = F.struct("position", "turn", "role", "text", "parent_turn", "quote_level")
     parts = (
-        _place_in_threads(answers)
-        .join(spoken, "id")
-        .groupBy("head", F.expr(f"position div {messages_per_part}").alias("part"))
+        numbered.withColumn("text", without_quotes(F.col("text")))
+        .join(broadcast_if_small(_place_in_threads(answers).join(links, "number", "left")), "number")
+        .groupBy("conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
     return parts.select(
-        "head.conv_id",
-        F.xxhash64(F.to_json("head")).alias("thread_id"),
+        "conv_id",
+        "thread_id",
         "part",
         F.size("messages").alias("n_messages"),
         F.transform("messages", lambda message: message.dropFields("position")).alias("messages"),
@@ -62,12 +63,22 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
 
 def without_quotes(text: Column) -> Column:
     """The text without quoted lines, the lines that introduce them, and the empty lines left at its ends."""
-    own = F.regexp_replace(F.regexp_replace(_with_plain_breaks(text), _ATTRIBUTION, ""), _QUOTED_LINE, "")
-    return F.when(text.contains(">") & text.rlike(_QUOTED_LINE), F.btrim(own, F.lit("\n"))).otherwise(text)
-
-
-def _with_plain_breaks(text: Column) -> Column:
-    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    lines = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    own = F.btrim(F.regexp_replace(F.regexp_replace(lines, _ATTRIBUTION, ""), _QUOTED_LINE, ""), F.lit("\n"))
+    return F.when(text.contains(">") & text.rlike(_QUOTED_LINE), own).otherwise(text)
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The distinct messages with their `number` in the order of conversations and turns, and `is_opening`."""
+    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    # As fields of a struct, null ids and turns equal each other in joins.
+    messages = messages.select(F.struct("conv_id", "turn", F.xxhash64(role, text)).alias("id"), role, text)
+    ids = OrderedGroups.of_ranges(materialize(messages.select("id").distinct()), ["id"])
+    numbers = ids.fold(number=rows_before(), previous=last_before(F.col("id"))).rows.selectExpr(
+        "id", "number", "previous IS NULL OR previous.conv_id IS DISTINCT FROM id.conv_id AS is_opening"
+    )
+    joined = one_row_per_id(messages, "id").join(broadcast_if_small(numbers), "id")
+    return store(joined.select("number", "is_opening", "id.conv_id", "id.turn", "role", "text"))
 
 
 def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
@@ -76,68 +87,59 @@ def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
-
-    def normalise(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]++", " "))
+        with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
+        letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
+        return F.struct(level.alias("level"), F.nullif(letters, F.lit("")).alias("letters"))
 
-    bodies = F.transform("lines", lambda line: F.when(line.level == F.col("level"), line.body).otherwise(""))
-    passages = F.concat("bodies", F.split(F.array_join("bodies", "\n"), _SENTENCE_END))
+    # Empty lines and those of other levels end a sentence.
+    at_level = "transform(lines, line -> coalesce(if(line.level = level, line.letters, NULL), '.')) AS lines"
+    passages = "array_union(transform(lines, line -> replace(line, '.')), split(array_join(lines, ''), '[.]'))"
     return store(
-        messages.select("id", F.transform(F.split(_with_plain_breaks(F.col("text")), "\n"), parse).alias("lines"))
-        .select("id", "lines", F.explode_outer(F.array_distinct("lines.level")).alias("level"))
-        .select("id", "level", bodies.alias("bodies"))
-        .select("id", "level", F.explode(F.array_distinct(F.transform(F.array_distinct(passages), normalise))))
-        .where(F.length("col") >= max(min_chars, 1))
-        .select("id", "level", F.xxhash64("id.conv_id", "col").alias("key"), F.length("col").alias("n_chars"))
+        messages.withColumn("lines", F.transform(F.split("text", "\n"), parse))
+        .withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
+        .selectExpr("number", "conv_id", "level", at_level)
+        .selectExpr("number", "conv_id", "level", f"explode({passages}) AS passage")
+        .selectExpr("number", "level", "xxhash64(passage, conv_id) AS key", "length(passage) AS n_chars")
+        .where(F.col("n_chars") >= max(min_chars, 1))
     )
 
 
-def _quoted_messages(passages: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: that one as `quoted`, and the `quote_level`."""
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("id").alias("quoted"))
+def _quoted(passages: DataFrame) -> DataFrame:
+    """For each message that quotes an earlier one: that one's number as `quoted`, and the `quote_level`."""
+    originals = passages.where("level = 0").groupBy("key").agg(F.min("number").alias("quoted"))
     votes = (
         join_salted(passages.where("level > 0"), originals, ["key"])
-        .where("quoted < id AND quoted.conv_id <=> id.conv_id")
-        .groupBy("id", "level", "quoted")
+        .where("quoted < number")
+        .groupBy("number", "level", "quoted")
         .agg(F.sum("n_chars").alias("n_chars"))
     )
-    best = votes.groupBy("id").agg(F.expr("max(struct(-level AS nearness, n_chars, quoted)) AS best"))
-    return best.selectExpr("id", "best.quoted", "-best.nearness AS quote_level")
-
-
-def _answers(messages: DataFrame, quoted: DataFrame) -> DataFrame:
-    """Each message's `id`, the `parent` that it answers if any, and the `quote_level`."""
-    ids = materialize(messages.select("id").distinct())
-    in_order = OrderedGroups.of_ranges(ids, ["id"]).fold(previous=last_before(F.col("id"))).rows
-    return in_order.join(quoted, "id", "left").selectExpr(
-        "id", "coalesce(quoted, if(previous.conv_id <=> id.conv_id, previous, NULL)) AS parent", "quote_level"
-    )
+    best = votes.groupBy("number").agg(F.expr("max(struct(-level AS nearness, n_chars, quoted)) AS best"))
+    return best.selectExpr("number", "best.quoted", "-best.nearness AS quote_level")
 
 
 def _place_in_threads(answers: DataFrame) -> DataFrame:
-    """Add the `head` of each message's thread and its `position` there.
+    """For each `number`: its `thread_id`, which is the number of the thread's first message, and its `position`.
 
-    Every pass doubles how far back a message points. Threads do not branch, so no two unfinished
-    messages point at the same one, and the joins have no hot keys.
+    A message points `position` places back along its thread, and every pass doubles that distance.
+    Threads do not branch, so no two unfinished messages point at the same one, and no join has a hot key.
     """
-    first_answers = answers.where("parent IS NOT NULL").groupBy("parent").agg(F.min("id").alias("id"))
-    placed = materialize(
-        answers.join(first_answers.selectExpr("id", "parent AS head"), "id", "left").selectExpr(
-            *answers.columns,
-            "coalesce(head, id) AS head",
-            "bigint(head IS NOT NULL) AS position",
-            "head IS NULL AS is_final",
+    first_answers = answers.dropna(subset="parent").groupBy("parent").agg(F.min("number").alias("number"))
+    placed = store(
+        answers.select("number")
+        .join(first_answers, "number", "left")
+        .selectExpr(
+            "number",
+            "coalesce(parent, number) AS thread_id",
+            "bigint(parent IS NOT NULL) AS position",
+            "parent IS NULL AS is_final",
         )
     )
     while not placed.where("NOT is_final").isEmpty():
-        ahead = placed.selectExpr("id AS head", "struct(head, position, is_final) AS ahead")
-        advanced = placed.where("NOT is_final").join(ahead, "head")
-        advanced = advanced.selectExpr(
-            *answers.columns, "ahead.head", "position + ahead.position AS position", "ahead.is_final"
-        )
-        placed = store(placed.where("is_final").unionByName(advanced))
-    return placed
+        ahead = placed.selectExpr("number AS thread_id", "struct(thread_id, position, is_final) AS ahead")
+        advanced = placed.where("NOT is_final").join(ahead, "thread_id")
+        advanced = advanced.selectExpr("number", "ahead.thread_id", "position + ahead.position", "ahead.is_final")
+        placed = store(placed.where("is_final").union(advanced))
+    return placed.drop("is_final")
 
 
 def _in_chat_markup(message: Column) -> Column:
