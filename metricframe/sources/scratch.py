@@ -9,6 +9,8 @@ from metricframe.sources.files import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_TASK = 16 << 20
+
 # Once a table is written, the shuffles that led to it are of no further use.
 _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -31,12 +33,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    """Compute the rows once and cut their lineage with a reliable checkpoint.
+
+    As in a file scan, small files are read several to a task, though never by fewer tasks than there are cores.
+    """
     folder = shared_folder(rows.sparkSession)
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    files = rows._jdf.queryExecution().logical().rdd()
+    if files.getNumPartitions() <= context.defaultParallelism:
+        return rows
+    n_bytes = HadoopPath(rows.sparkSession, files.getCheckpointFile().get()).n_bytes()
+    return rows.coalesce(max(context.defaultParallelism, n_bytes // _BYTES_PER_TASK))
 
 
 def store(rows: DataFrame) -> DataFrame:
