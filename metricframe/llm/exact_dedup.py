@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm.fuse_filter import FuseFilter
-from metricframe.llm.tables import one_row_per_id
+from metricframe.llm.tables import one_row_per_id, with_group_sizes
 from metricframe.llm.tasks import apply_chunked, map_groups
 from metricframe.operators.rows import union_all
 from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions
@@ -78,11 +78,12 @@ def admit_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = (), seal_as: S
     return _admit(_texts(batch), snapshots, seal_as)
 
 
-def exact_duplicates(documents: DataFrame, n_batches: int = 2) -> DataFrame:
+def exact_duplicates(documents: DataFrame, n_batches: int = 2, with_sizes: bool = True) -> DataFrame:
     """Per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`. Of equal texts the largest id stays.
 
     The table is admitted in `n_batches` ranges of ids, the highest first, each against the snapshots
-    of those before it. The number of batches changes no result.
+    of those before it. The number of batches changes no result. `group_size` takes a further pass,
+    and is left out unless `with_sizes`.
     """
     spark, texts = documents.sparkSession, _texts(documents)
     shares = [1 - i / n_batches for i in range(1, n_batches)]
@@ -94,12 +95,11 @@ def exact_duplicates(documents: DataFrame, n_batches: int = 2) -> DataFrame:
         admitted.append(_admit(texts.where(F.col("doc_id") > cut), snapshots, snapshot))
         snapshots.append(snapshot)
         texts = texts.where(F.col("doc_id") <= cut)
-    members = store(union_all([*admitted, _admit(texts, snapshots, None)]))
-
-    dropped = Lookup(members.where("doc_id != keep_id").groupBy("keep_id").count(), ["keep_id"])
-    return dropped.attach(members, how="left").selectExpr(
-        "doc_id", "keep_id", "1 + coalesce(count, 0) AS group_size", "doc_id = keep_id AS kept", "text_sha256"
-    )
+    members = union_all([*admitted, _admit(texts, snapshots, None)]).selectExpr("*", "doc_id = keep_id AS kept")
+    if not with_sizes:
+        return members
+    sized = with_group_sizes(members, "keep_id", "group_size")
+    return sized.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def _admit(texts: DataFrame, snapshots: Sequence[Snapshot], seal_as: Snapshot | None) -> DataFrame:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from metricframe.llm.overlaps import link_classes, link_pairs
 from metricframe.llm.similarity import Similarity
-from metricframe.llm.tables import one_row_per_id, whole_text, with_ids
+from metricframe.llm.tables import one_row_per_id, whole_text, with_group_sizes, with_ids
 from metricframe.llm.tasks import apply_chunked
 from metricframe.operators.components import connected_components
 from metricframe.operators.skew import Lookup, broadcast_if_small
 from metricframe.sources.scratch import store
 
 
-def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per document: `doc_id`, `class_id`, `class_size` and `kept`.
+def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), with_sizes: bool = True) -> DataFrame:
+    """Per document: `doc_id`, `class_id`, `class_size` if `with_sizes`, and `kept`.
 
     A class holds the documents that are near copies directly or through others. Its id is its smallest
     `doc_id`, and that document is `kept`. Texts without a word, null included, form one class. Rows that
@@ -36,11 +36,11 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     signed = signed.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     roots = _link(texts, signed.where("doc_id = first_id"), similarity)
 
-    members = store(_with_class(signed.select("doc_id", "first_id"), roots, "first_id").drop("first_id"))
-    dropped = Lookup(members.where("doc_id != class_id").groupBy("class_id").count(), ["class_id"])
-    return dropped.attach(members, how="left").selectExpr(
-        "doc_id", "class_id", "1 + coalesce(count, 0) AS class_size", "doc_id = class_id AS kept"
-    )
+    members = _with_class(signed.select("doc_id", "first_id"), roots, "first_id")
+    members = members.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
+    if not with_sizes:
+        return members
+    return with_group_sizes(members, "class_id", "class_size").select("doc_id", "class_id", "class_size", "kept")
 
 
 def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricframe.operators.skew import broadcast_if_small
+from metricframe.operators.skew import Lookup, broadcast_if_small
+from metricframe.sources.scratch import store
 from metricframe.sources.tables import table_path
 
 SCHEMAS = {
@@ -53,6 +54,13 @@ def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return wanted.select(*_columns(documents))
 
 
+def with_group_sizes(members: DataFrame, group: str, size: str) -> DataFrame:
+    """Add the `size` of each row's `group`, in which exactly one row is `kept`. Groups of one are not looked up."""
+    members = store(members)
+    dropped = Lookup(members.where("NOT kept").groupBy(group).count(), [group])
+    return dropped.attach(members, how="left").selectExpr(*members.columns, f"1 + coalesce(count, 0) AS {size}")
+
+
 def sample_per_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """A training sample: up to `per_label` distinct rows of each label that is not null, chosen by their hash.
 
