@@ -33,13 +33,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null counts as empty. From here on, rows that share a `doc_id` count once and rows without one go.
     """
     docs = one_row_per_id(docs)
-    return with_ids(docs, exact_duplicates(docs).where("kept"))
+    return with_ids(docs, exact_duplicates(docs, with_sizes=False).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep one row: that with the smallest `doc_id`."""
     docs = one_row_per_id(docs)
-    return with_ids(docs, near_duplicates(docs).where("kept"))
+    return with_ids(docs, near_duplicates(docs, with_sizes=False).where("kept"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
