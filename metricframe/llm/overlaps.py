@@ -7,7 +7,7 @@ from metricframe.llm.similarity import Similarity
 from metricframe.llm.tasks import map_groups
 from metricframe.operators.components import connected_components
 from metricframe.operators.rows import explode_range
-from metricframe.operators.skew import Lookup, join_salted, shuffle_partitions
+from metricframe.operators.skew import Lookup, broadcast_if_small, join_salted, shuffle_partitions
 from metricframe.sources.scratch import store
 
 # Bags that meet under a token of higher frequency are compared block by block, not pair by pair.
@@ -17,12 +17,12 @@ BLOCK_TOKENS, BLOCK_BAGS = 1 << 20, 1 << 10
 
 
 def link_pairs(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of `doc_id` and `other_id` whose bags are near copies."""
-    pairs = store(pairs.select("doc_id", "other_id").distinct())
-    paired = join_salted(pairs, bags.selectExpr("doc_id AS other_id", "tokens AS other_tokens"), ["other_id"])
+    """Those pairs of `doc_id` and `other_id` whose bags are near copies. Only `other_id` may be a hot key."""
+    paired = bags.join(broadcast_if_small(pairs.select("doc_id", "other_id").distinct()), "doc_id")
+    others = bags.selectExpr("doc_id AS other_id", "tokens AS other_tokens")
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     return (
-        paired.join(bags, "doc_id")
+        join_salted(paired.select("doc_id", "other_id", "tokens"), others, ["other_id"])
         .where(similarity.is_reached(overlap, F.size("tokens"), F.size("other_tokens")))
         .selectExpr("doc_id AS a", "other_id AS b")
     )
