@@ -1,6 +1,6 @@
 """Exact comparison of bags, given as rows of `doc_id` and `tokens`. Links come back as edges `a`, `b`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricframe.llm.similarity import Similarity
@@ -80,17 +80,21 @@ def _best_cases(smaller: DataFrame) -> DataFrame:
     """Per token, two `cases`: the best partner that its largest class could offer, and the best of all others.
 
     So the members of one large class do not seek each other, and stray bags far from it seek nobody.
+    Where there are no others, their case is all nulls and promises nothing.
     """
     sizes = smaller.groupBy("token", "other_class").count()
     largest = sizes.groupBy("token").agg(F.expr("max(struct(count, other_class)).other_class AS largest"))
-    return (
-        Lookup(largest, ["token"])
-        .attach(smaller)
-        .groupBy("token", F.expr("if(other_class = largest, largest, NULL) AS other_class"))
-        .agg(F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining"))
-        .groupBy("token")
-        .agg(F.collect_list(F.struct("other_class", "other_size", "other_remaining")).alias("cases"))
-    )
+    in_largest = F.col("other_class") == F.col("largest")
+
+    def best_of(is_member: Column) -> Column:
+        return F.struct(
+            F.max(F.when(is_member & in_largest, F.col("largest"))).alias("other_class"),
+            F.min(F.when(is_member, F.col("other_size"))).alias("other_size"),
+            F.max(F.when(is_member, F.col("other_remaining"))).alias("other_remaining"),
+        )
+
+    cases = F.array(best_of(in_largest), best_of(~in_largest))
+    return Lookup(largest, ["token"]).attach(smaller).groupBy("token").agg(cases.alias("cases"))
 
 
 def _crowds(members: DataFrame) -> DataFrame:
