@@ -34,17 +34,17 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     firsts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_equal"))
     signed = Lookup(firsts.where("n_equal > 1").drop("n_equal"), ["fingerprint"]).attach(signed, how="left")
     signed = signed.withColumn("first_id", F.coalesce("first_id", "doc_id"))
-    roots = _link(texts, signed.where("doc_id = first_id"), similarity)
+    classes = _link(texts, signed.where("doc_id = first_id"), similarity)
 
-    members = _with_class(signed.select("doc_id", "first_id"), roots, "first_id")
+    members = _with_class(signed.select("doc_id", "first_id"), classes, "first_id")
     members = members.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
     if not with_sizes:
         return members
     return with_group_sizes(members, "class_id", "class_size").select("doc_id", "class_id", "class_size", "kept")
 
 
-def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The connected components, as `node` and `root`, of the near copies among the signed documents."""
+def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> Lookup:
+    """The classes of the near copies among the signed documents, as `_classes` gives them."""
     mates = _bucket_mates(signed)
     tokens = apply_chunked(similarity.tokenize, whole_text(), "array<bigint>")
     bags = store(with_ids(texts, mates).select("doc_id", tokens.alias("tokens")))
@@ -52,16 +52,14 @@ def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFr
     entries = mates.select("doc_id", "n_mates", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.max_by("doc_id", F.struct("n_mates", "doc_id")).alias("other_id"))
     spokes = Lookup(hubs, ["bucket"]).attach(entries).where("doc_id != other_id")
-    roots = connected_components(link_pairs(spokes, bags, similarity))
+    classes = _classes(link_pairs(spokes, bags, similarity))
 
-    classed = store(_with_class(spokes.select("doc_id", "bucket"), roots, "doc_id"))
+    classed = store(_with_class(spokes.select("doc_id", "bucket"), classes, "doc_id"))
     is_mixed = F.min("class_id") != F.max("class_id")
     mixed = classed.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("bucket")
     unsettled = Lookup(mixed, ["bucket"]).attach(classed).select("doc_id", "class_id").distinct()
     further = store(link_classes(bags.join(broadcast_if_small(unsettled), "doc_id"), similarity))
-    if further.isEmpty():
-        return roots
-    return connected_components(further.union(roots))
+    return classes if further.isEmpty() else _merged(classes, further)
 
 
 def _bucket_mates(signed: DataFrame) -> DataFrame:
@@ -72,6 +70,19 @@ def _bucket_mates(signed: DataFrame) -> DataFrame:
     return store(mates)
 
 
-def _with_class(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
-    classes = Lookup(roots.selectExpr(f"node AS {key}", "root AS class_id"), [key])
-    return classes.attach(rows, how="left").withColumn("class_id", F.coalesce("class_id", key))
+def _classes(links: DataFrame) -> Lookup:
+    """The `root` of each linked `node` but the roots themselves."""
+    return Lookup(connected_components(links), ["node"])
+
+
+def _merged(classes: Lookup, links: DataFrame) -> Lookup:
+    """The classes after further links. Only their roots are connected, and the members follow in one join."""
+    ends = _with_class(links, classes, "a").selectExpr("class_id AS a", "b")
+    mergers = _classes(_with_class(ends, classes, "b").selectExpr("a", "class_id AS b"))
+    members = _with_class(classes.rows.selectExpr("node AS member", "root AS former"), mergers, "former")
+    return Lookup(mergers.rows.union(members.select("member", "class_id")), ["node"])
+
+
+def _with_class(rows: DataFrame, classes: Lookup, key: str) -> DataFrame:
+    found = classes.attach(rows.withColumn("node", F.col(key)), how="left")
+    return found.select(*rows.columns, F.coalesce("root", key).alias("class_id"))
