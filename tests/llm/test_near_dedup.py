@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metricframe.llm import overlaps
+from metricframe.llm import near_dedup, overlaps
 from metricframe.llm.bag_minhash import Bags
 from metricframe.llm.jobs import near_copies
 from metricframe.llm.near_dedup import near_duplicates
@@ -111,6 +111,15 @@ def test_the_join_between_classes_loses_no_link(documents, monkeypatch, max_pair
     assert connect(rows, known + found) == brute_force(rows) != connect(rows, known)
 
 
+def test_further_links_move_whole_classes_to_their_least_root(spark):
+    def links(*edges):
+        return spark.createDataFrame(pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges]))
+
+    classes = near_dedup._classes(links((2, 3), (4, 5), (4, 6), (8, 9)))
+    merged = near_dedup._merged(classes, links((3, 6), (5, 1), (9, 8), (11, 10)))
+    assert sorted(merged.rows.collect()) == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (9, 8), (11, 10)]
+
+
 def test_shared_boilerplate_is_never_compared(documents):
     texts = [f"{prose('footer', 70)} only{n} {prose(n, 20)}" for n in range(300)]
     assert overlaps._offers(classed_bags(documents(texts), F.col("doc_id")), Similarity()).count() == 0
