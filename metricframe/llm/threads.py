@@ -2,7 +2,8 @@
 
 Quoted passages are normalised, hashed and joined to the message that first said them. That tells
 which message each one answers. Chains of answers become conversations, with all quotes removed.
-All of it is plain Spark SQL, and no step holds a whole conversation in one task.
+All of it is plain Spark SQL, and no step holds a whole conversation in one task. The messages are read
+once; from then on their quotes, which are most of a mail archive's bytes, exist only as hashes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from metricframe.llm.tables import one_row_per_id
 from metricframe.operators.ordered import OrderedGroups, last_before, rows_before
-from metricframe.operators.skew import broadcast_if_small, join_salted
-from metricframe.sources.scratch import materialize, store
+from metricframe.operators.skew import Lookup, broadcast_if_small, join_salted
+from metricframe.sources.scratch import store
 
 _QUOTE_MARKS = r"^[ \t>]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
@@ -37,18 +38,19 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
     """
     if messages_per_part < 1:
         raise ValueError("a part must hold at least one message")
-    numbered = _numbered(messages)
-    answers = numbered.drop("role", "text").join(_quoted(_passages(numbered, min_passage_chars)), "number", "left")
-    parent = F.coalesce("quoted", F.when(~F.col("is_opening"), F.col("number") - 1))
-    answers = store(answers.withColumn("parent", parent))
-    parents = answers.selectExpr("number AS parent", "turn AS parent_turn")
-    links = join_salted(answers.select("number", "parent", "quote_level").dropna(subset="parent"), parents, ["parent"])
-
-    message = F.struct("position", "turn", "role", "text", "parent_turn", "quote_level")
+    parsed = one_row_per_id(store(_parsed(messages, max(min_passage_chars, 1))), "id")
+    numbers = Lookup(_numbered(parsed), ["id"])
+    answers = store(
+        numbers.rows.join(_quoted(parsed, numbers), "number", "left")
+        .withColumn("link", F.coalesce("quoted", "preceding"))
+        .select("id", "number", "link.*")
+    )
+    places = broadcast_if_small(_place_in_threads(answers).join(answers, "number").drop("number", "parent"))
+
+    message = F.struct("position", "id.turn", "role", "text", "parent_turn", "quote_level")
     parts = (
-        numbered.withColumn("text", without_quotes(F.col("text")))
-        .join(broadcast_if_small(_place_in_threads(answers).join(links, "number", "left")), "number")
-        .groupBy("conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part"))
+        parsed.join(places, "id")
+        .groupBy("id.conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
     return parts.select(
@@ -68,53 +70,85 @@ def without_quotes(text: Column) -> Column:
     return F.when(text.contains(">") & text.rlike(_QUOTED_LINE), own).otherwise(text)
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages with their `number` in the order of conversations and turns, and `is_opening`."""
-    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    # As fields of a struct, null ids and turns equal each other in joins.
-    messages = messages.select(F.struct("conv_id", "turn", F.xxhash64(role, text)).alias("id"), role, text)
-    ids = OrderedGroups.of_ranges(materialize(messages.select("id").distinct()), ["id"])
-    numbers = ids.fold(number=rows_before(), previous=last_before(F.col("id"))).rows.selectExpr(
-        "id", "number", "previous IS NULL OR previous.conv_id IS DISTINCT FROM id.conv_id AS is_opening"
+def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Per row: its `id`, `role`, own `text`, the `own_keys` of that text's passages, and the passages it `quotes`."""
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+
+    def passages_at(level: Column) -> Column:
+        def describe(passage: Column) -> Column:
+            key = F.xxhash64(passage, "id.conv_id")
+            return F.struct(level.alias("level"), key.alias("key"), F.length(passage).alias("n_chars"))
+
+        return F.transform(_passages(F.col("lines"), level, min_chars), describe)
+
+    quote_levels = F.array_remove(F.array_distinct("lines.level"), 0)
+    return messages.select(
+        # As fields of a struct, null ids and turns equal each other in joins.
+        F.struct("conv_id", "turn", F.xxhash64(role, text)).alias("id"),
+        role.alias("role"),
+        without_quotes(text).alias("text"),
+        F.transform(F.split(text, "\n"), _parsed_line).alias("lines"),
+    ).select(
+        "id",
+        "role",
+        "text",
+        passages_at(F.lit(0))["key"].alias("own_keys"),
+        F.flatten(F.transform(quote_levels, passages_at)).alias("quotes"),
     )
-    joined = one_row_per_id(messages, "id").join(broadcast_if_small(numbers), "id")
-    return store(joined.select("number", "is_opening", "id.conv_id", "id.turn", "role", "text"))
-
-
-def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
-    """The `key` and `n_chars` of each message's lines and sentences, by quote `level`; its own words are level 0."""
-
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
-        letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
-        return F.struct(level.alias("level"), F.nullif(letters, F.lit("")).alias("letters"))
-
-    # Empty lines and those of other levels end a sentence.
-    at_level = "transform(lines, line -> coalesce(if(line.level = level, line.letters, NULL), '.')) AS lines"
-    passages = "array_union(transform(lines, line -> replace(line, '.')), split(array_join(lines, ''), '[.]'))"
-    return store(
-        messages.withColumn("lines", F.transform(F.split("text", "\n"), parse))
-        .withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
-        .selectExpr("number", "conv_id", "level", at_level)
-        .selectExpr("number", "conv_id", "level", f"explode({passages}) AS passage")
-        .selectExpr("number", "level", "xxhash64(passage, conv_id) AS key", "length(passage) AS n_chars")
-        .where(F.col("n_chars") >= max(min_chars, 1))
+
+
+def _parsed_line(line: Column) -> Column:
+    """A line's quote `level`, which is 0 for own words, and its `letters` and digits with a stop after each sentence."""
+    marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
+    with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
+    letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
+    return F.struct(F.length(marks).alias("level"), letters.alias("letters"))
+
+
+def _passages(lines: Column, level: Column, min_chars: int) -> Column:
+    """The distinct lines and sentences of one level. Empty lines and those of other levels end a sentence."""
+    letters = F.transform(
+        lines, lambda line: F.when((line.level == level) & (line.letters != ""), line.letters).otherwise(".")
     )
+    whole_lines = F.transform(letters, lambda line: F.replace(line, F.lit(".")))
+    sentences = F.split(F.array_join(letters, ""), r"\.")
+    return F.filter(F.array_union(whole_lines, sentences), lambda passage: F.length(passage) >= min_chars)
+
 
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each `id`, its `number` in the order of conversations and turns, and a link to the message `preceding` it."""
+    ids = OrderedGroups.of_ranges(parsed.select("id"), ["id"])
+    is_answer = F.col("previous").isNotNull() & F.col("previous.conv_id").eqNullSafe(F.col("id.conv_id"))
+    preceding = F.when(is_answer, _link(F.col("number") - 1, F.col("previous.turn"), F.lit(None).cast("int")))
+    numbered = ids.fold(number=rows_before(), previous=last_before(F.col("id"))).rows
+    return numbered.select("id", "number", preceding.alias("preceding"))
 
-def _quoted(passages: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: that one's number as `quoted`, and the `quote_level`."""
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("number").alias("quoted"))
+
+def _quoted(parsed: DataFrame, numbers: Lookup) -> DataFrame:
+    """The `number` of each message that quotes an earlier one, and a link to the one that it `quoted` most."""
+
+    def numbered(column: str) -> DataFrame:
+        return numbers.attach(parsed.select("id", column), ["number"])
+
+    originals = (
+        numbered("own_keys")
+        .select("number", "id.turn", F.explode("own_keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min("number").alias("original"), F.min_by("turn", "number").alias("turn"))
+    )
     votes = (
-        join_salted(passages.where("level > 0"), originals, ["key"])
-        .where("quoted < number")
-        .groupBy("number", "level", "quoted")
+        join_salted(numbered("quotes").select("number", F.inline("quotes")), originals, ["key"])
+        .where("original < number")
+        .groupBy("number", "level", "original", "turn")
         .agg(F.sum("n_chars").alias("n_chars"))
     )
-    best = votes.groupBy("number").agg(F.expr("max(struct(-level AS nearness, n_chars, quoted)) AS best"))
-    return best.selectExpr("number", "best.quoted", "-best.nearness AS quote_level")
+    best = votes.groupBy("number").agg(F.expr("max(struct(-level AS nearness, n_chars, original, turn)) AS best"))
+    quoted = _link(F.col("best.original"), F.col("best.turn"), -F.col("best.nearness"))
+    return best.select("number", quoted.alias("quoted"))
+
+
+def _link(parent: Column, parent_turn: Column, quote_level: Column) -> Column:
+    return F.struct(parent.alias("parent"), parent_turn.alias("parent_turn"), quote_level.alias("quote_level"))
 
 
 def _place_in_threads(answers: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def test_the_most_quoted_message_wins_and_a_tie_goes_to_the_later(threads):
     assert links(found)[1:] == [[(3, 1, 1)], [(4, 0, 1)]]
 
 
+def test_the_first_to_say_a_passage_is_its_original_even_without_a_turn(threads):
+    rows = [(1, None, "user", QUESTION), (1, 5, "user", QUESTION), (1, 6, "assistant", f"> {QUESTION}\n{ANSWER}")]
+    assert links(threads(rows)) == [[(None, None, None), (5, None, None)], [(6, None, 1)]]
+
+
 def test_a_long_chain_and_a_much_quoted_message(threads, tiny_groups):
     chain = conversation(*(f"> {prose(n - 1, 8)}\n{prose(n, 8)}" for n in range(70)))
     star = conversation(QUESTION, *(f"> {QUESTION}\nAnswer {n}" for n in range(60)), conv_id=2)
