@@ -98,7 +98,7 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _parsed_line(line: Column) -> Column:
-    """A line's quote `level`, which is 0 for own words, and its `letters` and digits with a stop after each sentence."""
+    """A line's quote `level`, 0 for own words, and its `letters` and digits with a stop after each sentence."""
     marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
     with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
     letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")

@@ -83,6 +83,11 @@ def test_a_long_chain_and_a_much_quoted_message(threads, tiny_groups):
     assert [message.text for message in found[-1]] == [prose(n, 8) for n in range(70)]
 
 
+def test_links_are_the_same_when_nothing_can_be_broadcast(threads, tiny_groups, no_broadcast):
+    found = threads(conversation(QUESTION, *(f"> {QUESTION}\nAnswer {n}" for n in range(20)), conv_id=None))
+    assert links(found) == [[(0, None, None), (1, 0, 1)], *([(turn, 0, 1)] for turn in range(2, 21))]
+
+
 def test_odd_rows_all_appear_once(threads):
     texts = [text for text in ODD_TEXTS if text != ""] + [prose("long", 100_000).replace(" th ", "\n")]
     rows = [(None, None if n < 2 else n // 2, None, text) for n, text in enumerate(texts)]
