@@ -1,5 +1,6 @@
 """Keeping stored tables current without recomputing them. Every step here can safely run twice."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,7 +161,8 @@ def merge_catalog_load(spark: SparkSession, input_dir: str, output_dir: str, day
     """Merge the observations received on one UTC date into the table `catalog`.
 
     A load stores one row for each series that it saw and rewrites no other load; `read_catalog` merges
-    them. So loads may come in any order, again, or again after growing.
+    them. So loads may come in any order, again, or again after growing. A load of a date that
+    `snapshot_catalog` has covered puts that snapshot out of use.
     """
     arrivals = scan_observations(_on_date(read_table(spark, input_dir, "observations"), "received_at", day))
     update = "struct(ts, seq, if(kind = 'gauge', NULL, amount) AS amount, if(kind = 'gauge', reading, NULL) AS reading)"
@@ -170,28 +172,65 @@ def merge_catalog_load(spark: SparkSession, input_dir: str, output_dir: str, day
         .groupBy(*SERIES)
         .agg(F.expr("min(ts) AS first_ts"), F.expr(f"max({update}) AS last"), F.expr("count(*) AS n_updates"))
     )
+    covered, _ = _current_snapshot(spark, output_dir)
+    if covered and day <= covered:
+        _snapshot_pointer(spark, output_dir).write_note("")
     write_part(load, f"{output_dir}/catalog", "load", day)
     return read_catalog(spark, output_dir)
 
 
 def read_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every series' entry after all loads so far."""
-    return (
-        read_or_empty(spark, f"{output_dir}/catalog", CATALOG_SCHEMA)
-        .groupBy(*SERIES)
-        .agg(F.expr("min(first_ts) AS first_ts"), F.expr("max(last) AS last"), F.expr("sum(n_updates) AS n_updates"))
-        .selectExpr(
-            *SERIES,
-            "first_ts",
-            "last.ts AS last_ts",
-            "n_updates",
-            "last.seq AS last_seq",
-            "last.amount AS last_amount",
-            "last.reading AS last_reading",
-        )
+    return _merged_loads(spark, output_dir).selectExpr(
+        *SERIES,
+        "first_ts",
+        "last.ts AS last_ts",
+        "n_updates",
+        "last.seq AS last_seq",
+        "last.amount AS last_amount",
+        "last.reading AS last_reading",
     )
 
 
+def snapshot_catalog(spark: SparkSession, output_dir: str, through: date) -> None:
+    """Fold the loads up to a date into one row per series, so that readers open only that and the later loads.
+
+    Each snapshot builds on the one before and takes effect once it is complete. Choose a date whose
+    arrivals are all in. A date that is covered already changes nothing.
+    """
+    covered, _ = _current_snapshot(spark, output_dir)
+    if covered and through <= covered:
+        return
+    name = f"{through}_{uuid.uuid4().hex}"
+    write_table(_merged_loads(spark, output_dir, through), f"{output_dir}/catalog_snapshots/{name}")
+    _snapshot_pointer(spark, output_dir).write_note(name)
+
+
+def _merged_loads(spark: SparkSession, output_dir: str, through: date | None = None) -> DataFrame:
+    """The current snapshot and the loads after it, as one row per series."""
+    loads = read_or_empty(spark, f"{output_dir}/catalog", f"{CATALOG_SCHEMA}, load date")
+    if through:
+        loads = loads.where(f"load <= DATE '{through}'")
+    covered, name = _current_snapshot(spark, output_dir)
+    if covered:
+        snapshot = spark.read.schema(CATALOG_SCHEMA).parquet(f"{output_dir}/catalog_snapshots/{name}")
+        loads = loads.where(f"load > DATE '{covered}'").drop("load").unionByName(snapshot)
+    return loads.groupBy(*SERIES).agg(
+        F.expr("min(first_ts) AS first_ts"), F.expr("max(last) AS last"), F.expr("sum(n_updates) AS n_updates")
+    )
+
+
+def _current_snapshot(spark: SparkSession, output_dir: str) -> tuple[date | None, str]:
+    """The last date that the snapshot in use covers, and its name. No date if there is none."""
+    pointer = _snapshot_pointer(spark, output_dir)
+    name = pointer.read_note() if pointer.exists() else ""
+    return date.fromisoformat(name.split("_")[0]) if name else None, name
+
+
+def _snapshot_pointer(spark: SparkSession, output_dir: str) -> HadoopPath:
+    return HadoopPath(spark, f"{output_dir}/catalog_snapshots/_CURRENT")
+
+
 def latest_point_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

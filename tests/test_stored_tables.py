@@ -90,6 +90,27 @@ def test_catalog_loads_may_repeat_and_come_in_any_order(spark, tables, output_di
     assert entries.collect() == [(MIDNIGHT - 500, 2, newest["seq"], "new")]
 
 
+def test_a_catalog_snapshot_stands_in_for_its_loads_until_one_is_loaded_again(spark, tables, output_dir):
+    input_dir = tables(observations=[update("gauge", -10, "new"), update("gauge", -500, "old", late_s=900)])
+
+    def entries_and_their_folders():
+        catalog = maintenance.read_catalog(spark, output_dir)
+        entries = catalog.selectExpr("unix_seconds(first_ts)", "n_updates", "last_reading").collect()
+        return entries, {Path(file).parents[1].name for file in catalog.inputFiles()}
+
+    expected = [(MIDNIGHT - 500, 2, "new")]
+    maintenance.series_catalog_merge(spark, input_dir, output_dir)
+    for through in (YESTERDAY, TODAY, YESTERDAY):
+        maintenance.snapshot_catalog(spark, output_dir, through)
+        # The covered load is corrupted on purpose, so that opening it fails.
+        for file in Path(f"{output_dir}/catalog/load={YESTERDAY}").glob("*.parquet"):
+            file.write_bytes(b"unreadable")
+        assert entries_and_their_folders() == (expected, {"catalog", "catalog_snapshots"})
+
+    maintenance.merge_catalog_load(spark, input_dir, output_dir, YESTERDAY)
+    assert entries_and_their_folders() == (expected, {"catalog"})
+
+
 def test_a_late_older_point_never_replaces_a_newer_one(frame, output_dir):
     newer, older = point(60, "2", tags="a=1,b=2"), point(0, "1", tags="b=2,a=1")
     for batch in (newer, older, older):
