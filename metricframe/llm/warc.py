@@ -106,7 +106,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields of every `Record` in the manifest's files, which are streamed. Damage fails the job."""
+    """The fields of every `Record` in the manifest's files, which are streamed.
+
+    A damaged record fails the job, and so does a file whose bytes are not those that the manifest committed.
+    """
     files = read_manifest(spark, folder).repartitionByRange(shuffle_partitions(spark), "file")
     return map_batches(files, partial(_read_files, HadoopPath(spark, folder).uri()), from_arrow_schema(_RECORDS))
 
@@ -190,12 +193,28 @@ def _read_files(folder_uri: str, batches: Batches) -> Batches:
     file_system, folder = _open_folder(folder_uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         path, n_records = f"{folder}/{entry['file']}", 0
-        with file_system.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
-            for records in _in_batches(parse_records(stream)):
+        with file_system.open_input_stream(path, compression=None) as raw:
+            hashed = _HashedStream(raw)
+            for records in _in_batches(parse_records(gzip.open(hashed))):
                 n_records += len(records)
                 yield pa.record_batch(list(map(list, zip(*records))), _RECORDS)
         if n_records != entry["n_records"]:
             raise ValueError(f"{path} has {n_records} records, not {entry['n_records']}")
+        if hashed.digest.hexdigest() != entry["sha256"]:
+            raise ValueError(f"{path} is not the file that the manifest lists")
+
+
+class _HashedStream:
+    """Keeps the SHA-256 `digest` of what has been read, so that checking a file needs no second pass."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream = stream
+        self.digest = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        content = self._stream.read(size)
+        self.digest.update(content)
+        return content
 
 
 def _in_batches(records: Iterable[Record]) -> Iterator[list[Record]]:

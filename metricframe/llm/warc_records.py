@@ -11,6 +11,15 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # The characters that a URI may hold besides letters and digits.
 _URI_PUNCTUATION = "-._~:/?#[]@!$&'()*+,;=%"
 _BLANK_LINE = b"\r\n\r\n"
+# The headers without which no record can be read back.
+_NEEDED_HEADERS = (
+    "WARC-Type",
+    "WARC-Record-ID",
+    "WARC-Target-URI",
+    "WARC-Payload-Digest",
+    "WARC-Block-Digest",
+    "Content-Length",
+)
 
 
 class Record(NamedTuple):
@@ -61,10 +70,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not begin with its version")
-        headers = {}
-        while line := stream.readline().rstrip():
-            name, _, value = line.decode().partition(": ")
-            headers[name] = value
+        headers = _read_headers(stream)
         block = stream.read(int(headers["Content-Length"]))
         http_head, _, payload = block.partition(_BLANK_LINE)
         is_response = headers["WARC-Type"] == "response"
@@ -82,6 +88,17 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         )
 
 
+def _read_headers(stream: BinaryIO) -> dict[str, str]:
+    headers = {}
+    while line := stream.readline().rstrip():
+        name, _, value = line.decode().partition(": ")
+        headers[name] = value
+    needed = _NEEDED_HEADERS if headers.get("WARC-Type") == "response" else (*_NEEDED_HEADERS, "WARC-Refers-To")
+    if missing := [name for name in needed if name not in headers]:
+        raise ValueError(f"a record lacks {', '.join(missing)}")
+    return headers
+
+
 def _digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 

@@ -113,6 +113,22 @@ def test_damage_is_noticed(spark, table, tmp_path):
         read_archive(spark, str(tmp_path)).count()
 
 
+@pytest.mark.parametrize("refers_to", [None, 2])
+def test_a_record_that_is_cut_off_anywhere_is_refused(refers_to):
+    record = format_record(1, "u", b"payload", refers_to, "v", "2025-03-10T12:00:00Z")
+    for length in range(1, len(record)):
+        with pytest.raises(ValueError):
+            list(parse_records(io.BytesIO(record[:length])))
+
+
+def test_a_sound_file_that_is_not_the_committed_one_is_refused(spark, table, tmp_path):
+    [entry] = write_archive(table("pages", PAGES[:1]), str(tmp_path)).collect()
+    other = format_record(1, "u", b"payload", None, None, "2025-03-10T12:00:00Z")
+    (tmp_path / entry.file).write_bytes(gzip.compress(other))
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path)).count()
+
+
 def test_the_job_lists_every_page(spark, sample_dir, corpus_dir):
     pages = read_corpus(spark, sample_dir, "pages").collect()
     assert sorted(archive_pages(spark, sample_dir).collect()) == expected_records(pages)
