@@ -16,18 +16,23 @@ from metricframe.sources.scratch import store
 
 _QUOTE_MARKS = r"^[ \t>]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
-# A line such as "On Monday, Ada wrote:" right before a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^(?=.*+(?<=:)\n\s*+>).*\b(?:wrote|writes|schrieb|a écrit|escribió)(?!\p{L}).*+\n"
+# A line such as "On Monday, Ada wrote:" right before a deeper quote, in English, German, French or Spanish.
+_ATTRIBUTION = (
+    r"(?md)^((?:[ \t>]*>)?+)(?=.*+(?<=:)\n(?:(?!\1[ \t]*+>)[ \t\r\f>]*+\n)*+\1[ \t]*+>)"
+    r".*\b(?:wrote|writes|schrieb|a écrit|escribió)(?!\p{L}).*+\n"
+)
 
 
 def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per_part: int = 64) -> DataFrame:
     """Conversations from rows of `conv_id`, `turn`, `role` and `text`. Every message is in exactly one.
 
-    Within its `conv_id`, a message answers the earlier one from which it quotes most characters at its
-    shallowest quote level that matches at all; a tie goes to the later one. Passages are lines and
-    sentences of at least `min_passage_chars` letters and digits; case, wrapping and other characters
-    are ignored. A message without such a quote answers the one before it. The first answer to a
-    message continues its thread, and each further answer opens a new one.
+    Within its `conv_id`, a message answers an earlier one that it quotes at its shallowest quote level
+    that matches: the one whose whole text the quote is, or else the one from which it has most characters;
+    a tie goes to the later one. Passages are lines and sentences of any length. Attribution lines, case and
+    wrapping are ignored, and so are characters other than letters and digits, unless a line has no others.
+    A match of fewer than `min_passage_chars` characters within a longer quote may be chance, so it decides
+    only if no level has a better one. A message without a matching quote answers the one before it. The
+    first answer to a message continues its thread, and each further answer opens a new one.
 
     One row per thread and `part` of up to `messages_per_part` messages: `conv_id`, `thread_id`, `part`,
     `n_messages`, `messages` in reply order (`turn`, `role`, `text`, the `parent_turn` it answers and the
@@ -73,46 +78,61 @@ def without_quotes(text: Column) -> Column:
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Per row: its `id`, `role`, own `text`, the `own_keys` of that text's passages, and the passages it `quotes`."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    said = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
 
-    def passages_at(level: Column) -> Column:
-        def describe(passage: Column) -> Column:
-            key = F.xxhash64(passage, "id.conv_id")
-            return F.struct(level.alias("level"), key.alias("key"), F.length(passage).alias("n_chars"))
+    def hashed(words: Column) -> Column:
+        def describe(passage: Column, is_whole: bool) -> Column:
+            return F.struct(
+                words.level.alias("level"),
+                F.xxhash64(passage, F.lit(is_whole), "id.conv_id").alias("key"),
+                F.length(passage).alias("n_chars"),
+                F.lit(is_whole).alias("is_whole"),
+                F.length(F.left(words.whole, F.lit(min_chars))).alias("sure_chars"),
+            )
 
-        return F.transform(_passages(F.col("lines"), level, min_chars), describe)
+        passages = F.transform(words.passages, lambda passage: describe(passage, False))
+        return F.filter(F.concat(passages, F.array(describe(words.whole, True))), lambda passage: passage.n_chars > 0)
 
     quote_levels = F.array_remove(F.array_distinct("lines.level"), 0)
+    own, quoted = (
+        F.flatten(F.transform(F.transform(levels, lambda level: _words_at(F.col("lines"), level)), hashed))
+        for levels in (F.array(F.lit(0)), quote_levels)
+    )
     return messages.select(
         # As fields of a struct, null ids and turns equal each other in joins.
         F.struct("conv_id", "turn", F.xxhash64(role, text)).alias("id"),
         role.alias("role"),
         without_quotes(text).alias("text"),
-        F.transform(F.split(text, "\n"), _parsed_line).alias("lines"),
-    ).select(
-        "id",
-        "role",
-        "text",
-        passages_at(F.lit(0))["key"].alias("own_keys"),
-        F.flatten(F.transform(quote_levels, passages_at)).alias("quotes"),
-    )
+        F.transform(F.split(said, "\n"), _parsed_line).alias("lines"),
+    ).select("id", "role", "text", own["key"].alias("own_keys"), quoted.alias("quotes"))
 
 
 def _parsed_line(line: Column) -> Column:
-    """A line's quote `level`, 0 for own words, and its `letters` and digits with a stop after each sentence."""
+    """A line's quote `level`, 0 for own words, and its `letters` and digits with a stop after each sentence.
+
+    A line without any, such as an emoji, has its `signs` instead.
+    """
     marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
     with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
     letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
-    return F.struct(F.length(marks).alias("level"), letters.alias("letters"))
+    signs = F.when(~line.rlike(r"[\p{L}\p{N}]"), F.regexp_replace(line, r"^[ \t>]++|\s++", ""))
+    return F.struct(F.length(marks).alias("level"), letters.alias("letters"), signs.alias("signs"))
 
 
-def _passages(lines: Column, level: Column, min_chars: int) -> Column:
-    """The distinct lines and sentences of one level. Empty lines and those of other levels end a sentence."""
+def _words_at(lines: Column, level: Column) -> Column:
+    """One `level`'s `whole` text and its distinct lines and sentences, the `passages`.
+
+    Empty lines and those of other levels end a sentence.
+    """
     letters = F.transform(
         lines, lambda line: F.when((line.level == level) & (line.letters != ""), line.letters).otherwise(".")
     )
-    whole_lines = F.transform(letters, lambda line: F.replace(line, F.lit(".")))
-    sentences = F.split(F.array_join(letters, ""), r"\.")
-    return F.filter(F.array_union(whole_lines, sentences), lambda passage: F.length(passage) >= min_chars)
+    whole_lines = F.transform(
+        F.filter(lines, lambda line: line.level == level),
+        lambda line: F.coalesce(line.signs, F.replace(line.letters, F.lit("."))),
+    )
+    passages = F.array_union(whole_lines, F.split(F.array_join(letters, ""), r"\."))
+    return F.struct(level.alias("level"), F.array_join(whole_lines, "").alias("whole"), passages.alias("passages"))
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
@@ -140,9 +160,14 @@ def _quoted(parsed: DataFrame, numbers: Lookup) -> DataFrame:
         join_salted(numbered("quotes").select("number", F.inline("quotes")), originals, ["key"])
         .where("original < number")
         .groupBy("number", "level", "original", "turn")
-        .agg(F.sum("n_chars").alias("n_chars"))
+        .agg(
+            F.expr("sum(n_chars) >= max(sure_chars) AS is_sure"),
+            F.max("is_whole").alias("is_whole"),
+            F.sum("n_chars").alias("n_chars"),
+        )
     )
-    best = votes.groupBy("number").agg(F.expr("max(struct(-level AS nearness, n_chars, original, turn)) AS best"))
+    rank = F.expr("struct(is_sure, -level AS nearness, is_whole, n_chars, original, turn)")
+    best = votes.groupBy("number").agg(F.max(rank).alias("best"))
     quoted = _link(F.col("best.original"), F.col("best.turn"), -F.col("best.nearness"))
     return best.select("number", quoted.alias("quoted"))
 

@@ -75,6 +75,41 @@ def test_the_first_to_say_a_passage_is_its_original_even_without_a_turn(threads)
     assert links(threads(rows)) == [[(None, None, None), (5, None, None)], [(6, None, 1)]]
 
 
+def test_short_quotes_find_their_originals(threads):
+    quotes = {
+        "Why not?": "Why not?",
+        "Yes. Do it now.": "yes. do\n> it now",
+        "好的。谢谢！": "好的。谢谢！",
+        "👍": "👍",
+        f"No way. {ANSWER}": "No way.",
+    }
+    rows = [
+        row
+        for n, (text, quote) in enumerate(quotes.items())
+        for row in conversation(QUESTION, text, "Something else.", f">> {QUESTION}\n> {quote}\nFine.", conv_id=n)
+    ]
+    assert links(threads(rows))[len(quotes) :] == [[(3, 1, 1)]] * len(quotes)
+
+
+def test_a_quoted_attribution_does_not_outvote_a_short_quote(threads):
+    def reply(quoted, text):
+        return "On Monday, Sam wrote:\n\n> " + quoted.replace("\n", "\n> ") + f"\n\n{text}"
+
+    short = reply(QUESTION, "Why not?")
+    found = threads(conversation(QUESTION, reply(QUESTION, ANSWER), short, reply(short, "Because.")))
+    assert links(found) == [[(0, None, None), (1, 0, 1)], [(2, 0, 1), (3, 2, 1)]]
+
+
+def test_a_message_quoted_whole_wins_over_one_that_contains_it(threads):
+    found = threads(conversation(f"Yes. Do it.\n{ANSWER}", "Yes. Do it.", "Something else.", "> Yes. Do it.\nDone."))
+    assert links(found)[1:] == [[(3, 1, 1)]]
+
+
+def test_a_chance_match_in_a_longer_quote_yields_to_a_deeper_quote(threads):
+    found = threads(conversation(QUESTION, "Thanks.", f"> > {QUESTION}\n> {ANSWER} Thanks.\nAgreed."))
+    assert links(found)[1:] == [[(2, 0, 2)]]
+
+
 def test_a_long_chain_and_a_much_quoted_message(threads, tiny_groups):
     chain = conversation(*(f"> {prose(n - 1, 8)}\n{prose(n, 8)}" for n in range(70)))
     star = conversation(QUESTION, *(f"> {QUESTION}\nAnswer {n}" for n in range(60)), conv_id=2)
