@@ -9,9 +9,11 @@ A token is a run of characters other than ASCII white space; a null text has non
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,10 @@ N_FEATURES = 1 << 16
 _SMOOTHING = 0.1
 # Soft memberships keep a domain from being raised alone, so the default total leaves some slack.
 _SLACK = 0.9
-_STEPS_PER_CHECKPOINT = 8
+# Besides the plain gradient step, one scaled by the curvature is tried with each of these dampings.
+_DAMPINGS = [10.0**-power for power in range(1, 9)]
+# A faint pull towards rates of 1 lets the descent come to rest when the targets are out of reach.
+_PULL = 1e-8
 
 
 @dataclass(frozen=True)
@@ -81,22 +86,23 @@ def fit_rates(
     If no learned domain has a weight, there is nothing to aim at and all rates are 1, or `max_rate` if less.
     `total_tokens` defaults to the corpus's size, or to less if the scarcest domain could not fill its share.
 
-    Each step is one aggregate over the documents, of which only one number per domain is collected.
-    The descent ends when no domain moves by more than `tolerance` of the total, or after `max_steps`.
+    Each step is one aggregate over the documents, of which only sums per pair of domains are collected.
+    The descent ends when every domain is within `tolerance` of the total from its target. Targets out of
+    reach give the closest rates and a warning with the distance left. If `max_steps` suffice for neither,
+    a RuntimeError tells that distance.
     """
     if max_rate <= 0 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("the weights must be finite and not negative, and max_rate positive")
     domains = memberships.domains
     rated = memberships.rows.withColumn("rate", F.lit(1.0))
     total_weight = sum(weights.get(domain, 0) for domain in domains)
-    if total_weight:
-        supply = _expected_tokens(rated, len(domains))
-        shares = [weights.get(domain, 0) / total_weight for domain in domains]
+    if total_weight and (supply := _supply(memberships)).any():
+        shares = np.array([weights.get(domain, 0) / total_weight for domain in domains])
         if total_tokens is None:
             fillable = min(max_rate * tokens / share for tokens, share in zip(supply, shares) if share)
             total_tokens = min(sum(supply), _SLACK * fillable)
-        targets = [share * total_tokens for share in shares]
-        rated = _descend(rated, supply, targets, max_rate, tolerance * total_tokens, max_steps)
+        cuts = _descend(memberships.rows, _Goal(supply, shares, total_tokens), max_rate, tolerance, max_steps)
+        rated = rated.withColumn("rate", _clamp(1 - _dot(F.col("posterior"), cuts.tolist()), max_rate))
 
     rate = F.least("rate", F.lit(float(max_rate)))
     return rated.select(
@@ -121,34 +127,110 @@ def _features(texts: DataFrame, kept: str) -> DataFrame:
     return words.select(kept, F.when(F.col("word") != "", F.hash("word").bitwiseAND(N_FEATURES - 1)).alias("feature"))
 
 
-def _expected_tokens(rated: DataFrame, n_domains: int) -> list[float]:
-    sums = rated.select(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[i]) for i in range(n_domains)))
-    return [tokens or 0.0 for tokens in sums.collect()[0]]
+def _supply(memberships: Memberships) -> np.ndarray:
+    sums = (F.sum(F.col("n_tokens") * F.col("posterior")[i]) for i in range(len(memberships.domains)))
+    return np.array([tokens or 0.0 for tokens in memberships.rows.select(*sums).collect()[0]])
 
 
-def _descend(
-    rated: DataFrame, supply: list[float], targets: list[float], max_rate: float, least_move: float, max_steps: int
-) -> DataFrame:
-    """Minimise the sum over domains of (expected - target)² / supply, starting from rates of 1.
+@dataclass(frozen=True)
+class _Trial:
+    """Sums over the documents when each one's rate is 1 - posterior · `cuts`, projected into its bounds.
+
+    `cost` is the sum of tokens × ((rate - 1)² / 2 + rate × posterior · `cuts`). Its gradient in the
+    cuts is `expected`, the tokens per domain, which fall with the cuts as `curvature` says.
+    """
+
+    cuts: np.ndarray
+    expected: np.ndarray
+    curvature: np.ndarray
+    cost: float
+
+
+@dataclass(frozen=True)
+class _Goal:
+    """Each domain has `supply` tokens at rates of 1, and is to get its share of the `total`."""
+
+    supply: np.ndarray
+    shares: np.ndarray
+    total: float
+
+    @property
+    def pull(self) -> float:
+        return _PULL * min(1.0, self.total / max(self.supply.sum(), 1.0))
 
-    With each document's step divided by its tokens, the curvature is at most 1 whatever the corpus,
-    so a full step never overshoots, and hard memberships are solved in one.
+    def excess(self, trial: _Trial, pull: float = 0.0) -> np.ndarray:
+        return trial.expected - self.shares * self.total - pull * self.supply * trial.cuts
+
+    def distance(self, trial: _Trial) -> float:
+        return np.abs(self.excess(trial)).max() / max(self.total, 1.0)
+
+    def slope(self, trial: _Trial) -> float:
+        return np.abs(self.excess(trial, self.pull) * (self.supply > 0)).max() / max(self.total, 1.0)
+
+    def merit(self, trial: _Trial) -> float:
+        """The dual objective, which is concave in the cuts and highest at the solution."""
+        return trial.cost - self.total * self.shares @ trial.cuts - self.pull / 2 * self.supply @ trial.cuts**2
+
+    def next_cuts(self, trial: _Trial) -> np.ndarray:
+        excess = self.excess(trial, self.pull)
+        moving = self.supply > 0
+        plain, curvature = np.diag(self.supply[moving]), trial.curvature[np.ix_(moving, moving)]
+        scales = [plain, *(curvature + (damping + self.pull) * plain for damping in _DAMPINGS)]
+        cuts = np.tile(trial.cuts, (len(scales), 1))
+        cuts[:, moving] += [np.linalg.solve(scale, excess[moving]) for scale in scales]
+        return cuts
+
+
+def _descend(rows: DataFrame, goal: _Goal, max_rate: float, tolerance: float, max_steps: int) -> np.ndarray:
+    """The cuts that minimise the sum over domains of (expected - target)² / supply, starting from rates of 1.
+
+    The steps add up to one cut per domain, and their sum is projected. A plain step never overshoots and
+    solves hard memberships at once, but crawls on soft ones, so longer ones are tried in the same pass.
     """
-    expected = supply
-    for step in range(1, max_steps + 1):
-        excess = [(now - target) / tokens if tokens else 0.0 for now, target, tokens in zip(expected, targets, supply)]
-        rated = rated.withColumn("rate", _clamp(F.col("rate") - _dot(F.col("posterior"), excess), max_rate))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            rated = store(rated)
-        before, expected = expected, _expected_tokens(rated, len(supply))
-        if all(abs(now - then) <= least_move for now, then in zip(expected, before)):
-            break
-    return rated
-
-
-def _dot(vector: Column, factors: Sequence[float]) -> Column:
-    """Factors are rounded, so that the order in which tasks added up their sums does not show in the rates."""
-    return sum(vector[i] * round(factor, 9) for i, factor in enumerate(factors))
+    cuts, best = np.zeros((1, len(goal.supply))), None
+    for _ in range(max_steps + 1):
+        trials = _try_cuts(rows, cuts, max_rate)
+        if met := [trial for trial in trials if goal.distance(trial) <= tolerance]:
+            return met[0].cuts
+        # Of steps that gain about the same the shortest is taken, so that rounding errors do not choose.
+        gains = np.array([goal.merit(trial) for trial in trials]) - goal.merit(best or trials[0])
+        best = trials[np.argmax(np.isclose(gains, gains.max(), rtol=1e-3, atol=0))]
+        if goal.slope(best) <= tolerance / 10:
+            warnings.warn(f"the targets are out of reach: a domain is off by {goal.distance(best):.3g} of the total")
+            return best.cuts
+        cuts = goal.next_cuts(best)
+    raise RuntimeError(f"after {max_steps} steps a domain is still off by {goal.distance(best):.3g} of the total")
+
+
+def _try_cuts(rows: DataFrame, cuts: np.ndarray, max_rate: float) -> list[_Trial]:
+    """Cuts are rounded, so that the order in which tasks added up their sums does not show in the rates."""
+    cuts, domains = cuts.round(9), range(cuts.shape[1])
+    arrays = ", ".join(f"array({', '.join(f'{cut!r}D' for cut in row)})" for row in cuts.tolist())
+    pairs = np.triu_indices(len(domains))
+    expected = ", ".join(f"sum(n_tokens * rate * posterior[{i}])" for i in domains)
+    products = ", ".join(f"sum(free_tokens * posterior[{i}] * posterior[{j}])" for i, j in zip(*pairs))
+    sums = (
+        rows.selectExpr("n_tokens", "posterior", f"posexplode(array({arrays})) AS (trial, cuts)")
+        .withColumn("cut", _dot(F.col("posterior"), [F.col("cuts")[i] for i in domains]))
+        .withColumn("rate", _clamp(1 - F.col("cut"), max_rate))
+        .withColumn("free_tokens", F.expr("if(rate = 1 - cut, n_tokens, 0)"))
+        .groupBy("trial")
+        .agg(
+            F.expr(f"array({expected}) AS expected"),
+            F.expr(f"array({products}) AS products"),
+            F.expr("sum(n_tokens * ((rate - 1) * (rate - 1) / 2 + rate * cut)) AS cost"),
+        )
+    )
+    trials = []
+    for row in sorted(sums.collect()):
+        curvature = np.zeros((len(domains), len(domains)))
+        curvature[pairs] = curvature.T[pairs] = row.products
+        trials.append(_Trial(cuts[row.trial], np.array(row.expected), curvature, row.cost))
+    return trials
+
+
+def _dot(vector: Column, factors: Sequence[float | Column]) -> Column:
+    return sum(vector[i] * factor for i, factor in enumerate(factors))
 
 
 def _clamp(rate: Column, max_rate: float) -> Column:

@@ -8,6 +8,8 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 
 pytestmark = pytest.mark.usefixtures("no_python")
 
+VERY_SOFT = [[0.55, 0.45], [0.45, 0.55]]
+
 
 @pytest.fixture
 def fitted(spark):
@@ -42,6 +44,22 @@ def test_an_unreachable_target_is_approached_within_the_bounds(fitted):
     assert rates == pytest.approx([0.5, 3])
 
 
+def test_very_soft_memberships_are_fitted_to_the_end(fitted):
+    rates, _ = fitted([1000, 1000], VERY_SOFT, {"a": 0.53, "b": 0.47}, total_tokens=2000)
+    assert rates == pytest.approx([1.6, 0.4], abs=0.002)
+
+
+def test_an_unfinished_fit_is_refused(fitted):
+    with pytest.raises(RuntimeError, match="still off by 0.47"):
+        fitted([1000, 10], np.eye(2), {"a": 1, "b": 1}, total_tokens=1000, max_rate=3, max_steps=1)
+
+
+def test_weights_out_of_reach_give_the_closest_mix_and_a_warning(fitted):
+    with pytest.warns(UserWarning, match="out of reach"):
+        rates, _ = fitted([1000, 1000], VERY_SOFT, {"a": 0.9, "b": 0.1}, max_rate=1)
+    assert rates == pytest.approx([1, 0])
+
+
 def test_the_default_total_is_what_the_scarcest_domain_can_fill(fitted):
     rates, _ = fitted([1000, 10], np.eye(2), {"a": 1, "b": 1}, max_rate=1)
     assert rates == pytest.approx([0.009, 0.9])
