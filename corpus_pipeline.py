@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm.exact_dedup import exact_duplicates
-from metricframe.llm.jobs import MIX_WEIGHTS, domain_labels, load_piece_model
+from metricframe.llm.jobs import LOW_QUALITY, MIX_WEIGHTS, domain_labels, load_piece_model
 from metricframe.llm.language import LanguageModel, has_letter
 from metricframe.llm.mixing import classify_domains, draw_mix, fit_rates
 from metricframe.llm.near_dedup import near_duplicates
@@ -45,11 +45,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that exceed their share in `MIX_WEIGHTS`. No document is repeated.
 
+    The mix is the largest that meets the weights. That of `LOW_QUALITY` is a ceiling, not a share to fill.
     The domains are learned from the folder's `labels`. If those cover none of the documents, all stay.
     """
     docs = one_row_per_id(docs)
     memberships = classify_domains(docs, domain_labels(docs, read_corpus(spark, sf_dir, "labels")))
-    return draw_mix(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1))
+    return draw_mix(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1, at_most=[LOW_QUALITY]))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

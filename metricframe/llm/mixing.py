@@ -10,8 +10,8 @@ A token is a run of characters other than ASCII white space; a null text has non
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,8 +26,6 @@ N_FEATURES = 1 << 16
 
 # The weight of the pooled word distribution in each domain's, so that no word rules a domain out.
 _SMOOTHING = 0.1
-# Soft memberships keep a domain from being raised alone, so the default total leaves some slack.
-_SLACK = 0.9
 # Besides the plain gradient step, one scaled by the curvature is tried with each of these dampings.
 _DAMPINGS = [10.0**-power for power in range(1, 9)]
 # A faint pull towards rates of 1 lets the descent come to rest when the targets are out of reach.
@@ -78,13 +76,16 @@ def fit_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 48,
+    at_most: Collection[str] = (),
 ) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `posterior` by domain, its `rate` in [0, `max_rate`], and `n_copies`.
 
     `n_copies` is the rate rounded up or down by the id's hash, so its expectation is the rate. The
     weights are scaled to sum to 1 over the learned domains; a domain without one has the target 0.
     If no learned domain has a weight, there is nothing to aim at and all rates are 1, or `max_rate` if less.
-    `total_tokens` defaults to the corpus's size, or to less if the scarcest domain could not fill its share.
+    For the domains in `at_most` the target is only a ceiling: they are thinned to it, but need not fill it.
+    `total_tokens` defaults to the largest total at which the weights can be met, with a mix no larger than
+    the corpus. If no total meets them, it is what the scarcest domain could fill on its own.
 
     Each step is one aggregate over the documents, of which only sums per pair of domains are collected.
     The descent ends when every domain is within `tolerance` of the total from its target. Targets out of
@@ -98,10 +99,11 @@ def fit_rates(
     total_weight = sum(weights.get(domain, 0) for domain in domains)
     if total_weight and (supply := _supply(memberships)).any():
         shares = np.array([weights.get(domain, 0) / total_weight for domain in domains])
-        if total_tokens is None:
-            fillable = min(max_rate * tokens / share for tokens, share in zip(supply, shares) if share)
-            total_tokens = min(sum(supply), _SLACK * fillable)
-        cuts = _descend(memberships.rows, _Goal(supply, shares, total_tokens), max_rate, tolerance, max_steps)
+        capped = np.array([domain in at_most for domain in domains])
+        may_shrink = total_tokens is None
+        total = _fillable(supply, shares, capped, max_rate) if may_shrink else total_tokens
+        goal = _Goal(supply, shares, capped, total, may_shrink)
+        cuts = _descend(memberships.rows, goal, max_rate, tolerance, max_steps)
         rated = rated.withColumn("rate", _clamp(1 - _dot(F.col("posterior"), cuts.tolist()), max_rate))
 
     rate = F.least("rate", F.lit(float(max_rate)))
@@ -132,34 +134,57 @@ def _supply(memberships: Memberships) -> np.ndarray:
     return np.array([tokens or 0.0 for tokens in memberships.rows.select(*sums).collect()[0]])
 
 
+def _fillable(supply: np.ndarray, shares: np.ndarray, capped: np.ndarray, max_rate: float) -> float:
+    """The largest total of which each domain on its own could fill its share, with a mix no larger than the corpus."""
+    total, filled = supply.sum(), (shares > 0) & ~capped
+    if not filled.any():
+        return total
+    # What a capped domain leaves of its share takes no room in the mix.
+    for _ in range(capped.sum()):
+        short = capped & (supply < shares * total)
+        total = supply[~short].sum() / shares[~short].sum()
+    return min(total, *(max_rate * supply[filled] / shares[filled]))
+
+
 @dataclass(frozen=True)
 class _Trial:
     """Sums over the documents when each one's rate is 1 - posterior · `cuts`, projected into its bounds.
 
     `cost` is the sum of tokens × ((rate - 1)² / 2 + rate × posterior · `cuts`). Its gradient in the
     cuts is `expected`, the tokens per domain, which fall with the cuts as `curvature` says.
+    `reach` is the most that any rates within the bounds could make of -`cuts` · `expected`.
     """
 
     cuts: np.ndarray
     expected: np.ndarray
     curvature: np.ndarray
     cost: float
+    reach: float
 
 
 @dataclass(frozen=True)
 class _Goal:
-    """Each domain has `supply` tokens at rates of 1, and is to get its share of the `total`."""
+    """Each domain has `supply` tokens at rates of 1, and is to get its share of the `total`, or less if `capped`."""
 
     supply: np.ndarray
     shares: np.ndarray
+    capped: np.ndarray
     total: float
+    may_shrink: bool
 
     @property
     def pull(self) -> float:
         return _PULL * min(1.0, self.total / max(self.supply.sum(), 1.0))
 
     def excess(self, trial: _Trial, pull: float = 0.0) -> np.ndarray:
-        return trial.expected - self.shares * self.total - pull * self.supply * trial.cuts
+        """A capped domain falls short only by what was cut from it."""
+        excess = trial.expected - self.shares * self.total - pull * self.supply * trial.cuts
+        return np.where(self.capped, np.maximum(excess, -self.supply * trial.cuts), excess)
+
+    def shrunk(self, trials: Sequence[_Trial]) -> "_Goal":
+        """Soft memberships keep a domain from being raised alone. Each trial's `reach` proves a limit to the total."""
+        limits = [trial.reach / need for trial in trials if (need := -self.shares @ trial.cuts) > 1e-9]
+        return replace(self, total=min([self.total, *limits]))
 
     def distance(self, trial: _Trial) -> float:
         return np.abs(self.excess(trial)).max() / max(self.total, 1.0)
@@ -173,12 +198,12 @@ class _Goal:
 
     def next_cuts(self, trial: _Trial) -> np.ndarray:
         excess = self.excess(trial, self.pull)
-        moving = self.supply > 0
+        moving = (self.supply > 0) & ~(self.capped & (trial.cuts == 0) & (excess <= 0))
         plain, curvature = np.diag(self.supply[moving]), trial.curvature[np.ix_(moving, moving)]
         scales = [plain, *(curvature + (damping + self.pull) * plain for damping in _DAMPINGS)]
         cuts = np.tile(trial.cuts, (len(scales), 1))
         cuts[:, moving] += [np.linalg.solve(scale, excess[moving]) for scale in scales]
-        return cuts
+        return np.where(self.capped, np.maximum(cuts, 0), cuts)
 
 
 def _descend(rows: DataFrame, goal: _Goal, max_rate: float, tolerance: float, max_steps: int) -> np.ndarray:
@@ -187,9 +212,13 @@ def _descend(rows: DataFrame, goal: _Goal, max_rate: float, tolerance: float, ma
     The steps add up to one cut per domain, and their sum is projected. A plain step never overshoots and
     solves hard memberships at once, but crawls on soft ones, so longer ones are tried in the same pass.
     """
-    cuts, best = np.zeros((1, len(goal.supply))), None
+    cuts, best, first_goal = np.zeros((1, len(goal.supply))), None, goal
     for _ in range(max_steps + 1):
         trials = _try_cuts(rows, cuts, max_rate)
+        if goal.may_shrink and min(map(goal.distance, trials)) > tolerance:
+            goal = goal.shrunk(trials)
+            if goal.total < tolerance * first_goal.total:
+                return _descend(rows, replace(first_goal, may_shrink=False), max_rate, tolerance, max_steps)
         if met := [trial for trial in trials if goal.distance(trial) <= tolerance]:
             return met[0].cuts
         # Of steps that gain about the same the shortest is taken, so that rounding errors do not choose.
@@ -219,13 +248,14 @@ def _try_cuts(rows: DataFrame, cuts: np.ndarray, max_rate: float) -> list[_Trial
             F.expr(f"array({expected}) AS expected"),
             F.expr(f"array({products}) AS products"),
             F.expr("sum(n_tokens * ((rate - 1) * (rate - 1) / 2 + rate * cut)) AS cost"),
+            F.expr("sum(n_tokens * greatest(-cut, 0)) AS raised"),
         )
     )
     trials = []
     for row in sorted(sums.collect()):
         curvature = np.zeros((len(domains), len(domains)))
         curvature[pairs] = curvature.T[pairs] = row.products
-        trials.append(_Trial(cuts[row.trial], np.array(row.expected), curvature, row.cost))
+        trials.append(_Trial(cuts[row.trial], np.array(row.expected), curvature, row.cost, max_rate * row.raised))
     return trials
 
 

@@ -57,12 +57,29 @@ def test_an_unfinished_fit_is_refused(fitted):
 def test_weights_out_of_reach_give_the_closest_mix_and_a_warning(fitted):
     with pytest.warns(UserWarning, match="out of reach"):
         rates, _ = fitted([1000, 1000], VERY_SOFT, {"a": 0.9, "b": 0.1}, max_rate=1)
-    assert rates == pytest.approx([1, 0])
+    # The second rate minimises (550 + 450 r - 1000)² + (450 + 550 r - 1000 / 9)².
+    assert rates == pytest.approx([1, 29 / 909], abs=1e-5)
 
 
 def test_the_default_total_is_what_the_scarcest_domain_can_fill(fitted):
     rates, _ = fitted([1000, 10], np.eye(2), {"a": 1, "b": 1}, max_rate=1)
-    assert rates == pytest.approx([0.009, 0.9])
+    assert rates == pytest.approx([0.01, 1])
+
+
+def test_a_corpus_that_meets_the_weights_stays_whole(fitted):
+    rates, _ = fitted([700, 300], np.eye(2), {"a": 0.7, "b": 0.3}, max_rate=1)
+    assert list(rates) == [1, 1]
+
+
+def test_the_default_total_is_the_largest_that_soft_memberships_can_meet(fitted):
+    rates, _ = fitted([1000, 1000], [[0.9, 0.1], [0.2, 0.8]], {"a": 0.7, "b": 0.3}, max_rate=1)
+    assert rates == pytest.approx([1, 0.4], abs=0.001)
+
+
+@pytest.mark.parametrize("n_tokens, rate", [(5, 1), (200, 0.25)])
+def test_a_ceiling_thins_only_its_own_domain(fitted, n_tokens, rate):
+    rates, _ = fitted([600, 350, n_tokens], np.eye(3), {"a": 0.6, "b": 0.35, "c": 0.05}, max_rate=1, at_most=["c"])
+    assert rates == pytest.approx([1, 1, rate])
 
 
 @pytest.mark.parametrize("weight", [-1, float("nan")])

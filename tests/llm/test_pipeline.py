@@ -31,6 +31,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, corpus_dir):
     assert kept["sentencepiece"] == kept["mixing"]
 
 
+def test_scarce_low_quality_text_does_not_shrink_the_mix(spark, table, corpus_dir):
+    # The last text is junk made up for the test.
+    docs = table("documents", [*((n, prose(n, 150), "en") for n in range(100)), (100, "$$$ ### " * 40, "en")])
+    input_dir = corpus_dir(labels=[(n, int(n < 100), 0) for n in range(101)])
+    assert corpus_pipeline.mix_domains(spark, docs, input_dir).count() == 101
+
+
 def test_no_documents(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir()).count() == 0
 
