@@ -16,7 +16,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,9 +35,8 @@ from metricframe.sources.scratch import store
 MANIFEST = "manifest.parquet"
 EPOCH = datetime.fromtimestamp(0, UTC)
 
-# These two bound the sample of addresses that is collected to find the shards' borders.
+# This bounds the number of addresses that are kept as the shards' borders.
 MAX_SHARDS = 1 << 15
-SORTED_URL_CHARS = 200
 
 _SAMPLES_PER_SHARD = 16
 _FILES_PER_SHARD = 4
@@ -66,6 +65,7 @@ def write_archive(
 ) -> DataFrame:
     """Write one record for each row of `page_id`, `url` and `html`, and return the manifest.
 
+    Records are sorted by their whole url, then by id, within and across the files.
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response
     and the others revisit it. Each record is a gzip member. A file exceeds `max_file_bytes` only if a
     single record does. A folder that has a manifest already is refused.
@@ -79,7 +79,7 @@ def write_archive(
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     )
-    pages = one_row_per_id(pages, "page_id").selectExpr("*", f"left(coalesce(url, ''), {SORTED_URL_CHARS}) AS address")
+    pages = one_row_per_id(pages, "page_id").selectExpr("*", "coalesce(url, '') AS address")
     index = store(pages.selectExpr("* EXCEPT (payload)", "length(payload) AS n_bytes", "sha2(payload, 256) AS content"))
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -133,8 +133,8 @@ def _shard_borders(index: DataFrame, max_file_bytes: int, min_shards: int) -> li
     total = index.select(F.sum(size)).collect()[0][0] or 0
     n_shards = min(max(min_shards, 1, math.ceil(total / (_FILES_PER_SHARD * max_file_bytes))), MAX_SHARDS)
     is_sampled = uniform("page_id") * total < size * (n_shards * _SAMPLES_PER_SHARD)
-    sample = sorted(map(tuple, index.where(is_sampled).select("address", "page_id").collect()))
-    return sample[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
+    sample = index.where(is_sampled).select("address", "page_id").orderBy("address", "page_id").toLocalIterator()
+    return list(map(tuple, islice(sample, _SAMPLES_PER_SHARD, None, _SAMPLES_PER_SHARD)))
 
 
 def _compress_records(borders: list[tuple[str, int]], date: str, batches: Batches) -> Batches:

@@ -78,6 +78,15 @@ def test_files_are_sorted_rolled_listed_and_the_same_for_any_partitioning(table,
     assert [(record.target_uri, record.page_id) for record in records] == sorted((url, n) for n, url, _ in PAGES)
 
 
+def test_urls_with_a_long_common_prefix_are_sorted_whole(table, tmp_path):
+    pages = [(n, f"https://a.example/{'x' * 3000}/{n * 37 % 200:03d}", str(n)) for n in range(200)]
+    write_archive(table("pages", pages), str(tmp_path), min_shards=4)
+    files = archive_files(tmp_path)
+    records = parse_records(io.BytesIO(gzip.decompress(b"".join(files.values()))))
+    assert len(files) > 1
+    assert [record.page_id for record in records] == sorted(range(200), key=lambda n: pages[n][1])
+
+
 def test_small_payloads_can_be_spared_from_revisits(spark, table, tmp_path):
     pages = [(n, None, html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     write_archive(table("pages", pages), str(tmp_path), min_revisit_bytes=3)
