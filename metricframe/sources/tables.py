@@ -32,6 +32,10 @@ SCHEMAS = {
 # A session setting with its default: how much Parquet a stream takes into one micro-batch.
 MAX_BATCH_BYTES = ("spark.metricframe.maxBatchBytes", 8 << 30)
 
+# By default a stream silently skips a file that is moved in with a date a week before the newest file's.
+_ANY_FILE_AGE = "36500d"
+_FOLLOWED = "metricframe.followed"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -48,14 +52,25 @@ def read_checked_table(spark: SparkSession, input_dir: str, name: str) -> DataFr
     return table
 
 
-def follow_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Stream an input table's Parquet files as they arrive: oldest first, and up to `maxBatchBytes` at a time.
+def follow_table(spark: SparkSession, input_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Stream an input table's Parquet files as they arrive, oldest first.
 
-    A row can only become late if it lags a file that arrived before its own.
+    A batch takes one file, or as many as fit `max_batch_bytes`, which defaults to the session's `maxBatchBytes`.
+    The stream remembers its table, so that a reporting job can look at the files that still wait.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", setting(spark, MAX_BATCH_BYTES))
+    limit = setting(spark, MAX_BATCH_BYTES) if max_batch_bytes is None else max_batch_bytes
+    if limit < 1:
+        raise ValueError("the limit on a batch's bytes must be positive")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=limit, maxFileAge=_ANY_FILE_AGE)
     # As a pattern, the path may also name a table that is a single file.
-    return reader.parquet(table_path(input_dir, f"{{{name}}}"))
+    path = table_path(input_dir, f"{{{name}}}")
+    stream = reader.parquet(path)
+    return stream.withMetadata(stream.columns[0], {_FOLLOWED: [name, path]})
+
+
+def followed_table(stream: DataFrame) -> tuple[str, str] | None:
+    """The name and path of the table behind a stream from `follow_table`; None for any other stream."""
+    return next((tuple(field.metadata[_FOLLOWED]) for field in stream.schema if _FOLLOWED in field.metadata), None)
 
 
 def table_path(input_dir: str, name: str) -> str:

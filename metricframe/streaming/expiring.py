@@ -12,6 +12,7 @@ from metricframe.operators.rows import explode_range
 from metricframe.sources.outputs import read_or_empty, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import materialize, scratch_dir
+from metricframe.streaming.backlog import Feed
 from metricframe.streaming.event_time import Advance, Watermark, start_reporting
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay
 
@@ -56,11 +57,11 @@ def start_expiring_counters(
         summaries = living.selectExpr("source", "name", "born_us AS since_us", "ts_us", "total AS amount")
         return advance.log.where(F.col("ts_us") >= advance.until_us).unionByName(summaries, allowMissingColumns=True)
 
-    span = ["unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us"]
-    updates = amounts(observations, ["counter"]).selectExpr(
-        "source", "name", "seq", *span, f"{wide('amount')} AS amount"
-    )
-    return start_reporting(updates, output_dir, Watermark(delay_s), trigger, on_advance)
+    def as_spans(rows: DataFrame) -> DataFrame:
+        span = ["unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us"]
+        return amounts(rows, ["counter"]).selectExpr("source", "name", "seq", *span, f"{wide('amount')} AS amount")
+
+    return start_reporting([Feed(observations, as_spans)], output_dir, Watermark(delay_s), trigger, on_advance)
 
 
 def stream_expiring_counters(

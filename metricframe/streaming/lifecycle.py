@@ -1,5 +1,6 @@
 """Starting, stopping and replaying streaming queries."""
 
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
@@ -56,9 +57,31 @@ def start_batches(
 
 def start_appending(rows: DataFrame, output_dir: str, table: str, trigger: Trigger) -> StreamingQuery:
     """Append the rows to a Parquet table, exactly once. Any keyed state is held in RocksDB."""
+    return start_writing(rows, output_dir, trigger, format="parquet", path=f"{output_dir}/{table}")
+
+
+def start_writing(rows: DataFrame, output_dir: str, trigger: Trigger, **sink: str) -> StreamingQuery:
+    """Write the rows to the `sink` with this format and options. Any keyed state is held in RocksDB."""
     # A query copies the session's settings when it starts.
     with session_settings(rows.sparkSession, _ROCKSDB):
-        return _writer(rows, output_dir, trigger).format("parquet").start(f"{output_dir}/{table}")
+        return _writer(rows, output_dir, trigger).start(**sink)
+
+
+def checkpoint_dir(output_dir: str) -> str:
+    """Where Spark keeps the progress of the job that writes to `output_dir`."""
+    return f"{output_dir}/checkpoint"
+
+
+def once_per_batch(spark: SparkSession, path: str, batch_id: int, read: Callable[[], int | None]) -> int | None:
+    """A reading of the outside world, noted at `path` so that a batch which is redone makes the same reports."""
+    note = HadoopPath(spark, path)
+    # A stop while the note is being written leaves it empty, before anything has relied on it.
+    text = note.read_note() if note.exists() else ""
+    noted_id, reading = json.loads(text) if text else (None, None)
+    if noted_id != batch_id:
+        reading = read()
+        note.write_note(json.dumps([batch_id, reading]))
+    return reading
 
 
 def await_caught_up(query: StreamingQuery) -> None:
@@ -111,7 +134,7 @@ def one_partition_per_core(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
+    return rows.writeStream.option("checkpointLocation", checkpoint_dir(output_dir)).trigger(**trigger)
 
 
 def _stop_request(spark: SparkSession, output_dir: str) -> HadoopPath:

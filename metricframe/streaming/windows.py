@@ -15,6 +15,7 @@ from metricframe.operators.skew import join_salted
 from metricframe.sources.outputs import read_or_empty, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_within
 from metricframe.sources.scratch import materialize, scratch_dir
+from metricframe.streaming.backlog import Feed
 from metricframe.streaming.event_time import Advance, Watermark, start_reporting
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
 
@@ -65,10 +66,12 @@ def start_source_sessions(
         write_part(sessions, f"{output_dir}/sessions", "batch", advance.batch_id)
         return advance.log.where(~is_past).unionByName(names.where(~is_closed), allowMissingColumns=True)
 
-    rows = observations.where("ts IS NOT NULL").selectExpr(
-        "source", "name", "seq", "unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us", "1L AS n_updates"
-    )
-    return start_reporting(rows, output_dir, Watermark(delay_s), trigger, on_advance)
+    def as_spans(rows: DataFrame) -> DataFrame:
+        return rows.where("ts IS NOT NULL").selectExpr(
+            "source", "name", "seq", "unix_micros(ts) AS since_us", "unix_micros(ts) AS ts_us", "1L AS n_updates"
+        )
+
+    return start_reporting([Feed(observations, as_spans)], output_dir, Watermark(delay_s), trigger, on_advance)
 
 
 def stream_snapshot_stats(
