@@ -33,6 +33,12 @@ def addressed_to(rows: DataFrame, host: str, port: int) -> DataFrame:
     return rows.withColumns({"host": F.lit(host), "url": push_url(F.lit(host), port)})
 
 
+def request_template(options: DeliveryOptions) -> Request:
+    """What all requests share; each gets its own address, body and row."""
+    headers = dict(options.headers)
+    return Request(options.method, "", "", headers, options.connect_timeout_ms, options.read_timeout_ms, {})
+
+
 class Courier:
     """Delivers requests through a transport. `agents` is needed only by a transport that reads probes."""
 
@@ -55,9 +61,7 @@ class Courier:
             requests = self._probes.attach(requests, how="left")
         if options.senders is not None:
             requests = requests.repartition(options.senders, F.xxhash64(*kept))
-        template = Request(
-            options.method, "", "", dict(options.headers), options.connect_timeout_ms, options.read_timeout_ms, {}
-        )
+        template = request_template(options)
         schema = StructType([*requests.select(*kept).schema, *from_arrow_schema(OUTCOME)])
         receipts = requests.mapInArrow(partial(send_batches, self._transport, template, list(kept)), schema)
         return receipts.selectExpr("*", f"{FAILED} AS failed")

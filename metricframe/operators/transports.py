@@ -96,6 +96,26 @@ class ProbeTransport(Transport):
         return Answer(request.row["probe_status"], request.row["probe_response"])
 
 
+class Interruption(BaseException):
+    """Ends the sending task, whereas an `Exception` only fails its request."""
+
+
+class InterruptedTransport(Transport):
+    """For rehearsing a crash: another transport, until it comes to a request whose row has the `fatal` values."""
+
+    def __init__(self, transport: Callable[[], Transport], fatal: Mapping[str, Any]):
+        self._transport, self._fatal = transport(), fatal
+        self.in_flight = self._transport.in_flight
+
+    def send(self, request: Request) -> Answer:
+        if all(request.row[column] == value for column, value in self._fatal.items()):
+            raise Interruption(f"stopped at {dict(self._fatal)}")
+        return self._transport.send(request)
+
+    def close(self) -> None:
+        self._transport.close()
+
+
 def send_batches(
     transport: Callable[[], Transport], template: Request, kept: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -5,29 +5,32 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from metricframe.operators.ordered import OrderedGroups, sum_before
 from metricframe.sources.files import HadoopPath
 
-_FILES_PER_CORE = 4
+# A file is read by as many tasks as it has row groups, so that a wave of few files still has many senders.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class Outbox:
     """Stores the requests under `path`, unless an earlier run has done so, for waves of at most `wave_size`.
 
-    A wave is a set of files. So it costs no shuffle, reads nothing but its own requests, and is the
-    same in every run.
+    The requests are one plain table, whose files are as large as the job's partitions. Counting on from
+    file to file numbers its rows, and a wave is a range of these numbers. So it costs no shuffle, is the
+    same in every run, and the driver learns only the names of its own files.
     """
 
     def __init__(self, requests: DataFrame, path: str, wave_size: int):
         self._spark, self._schema = requests.sparkSession, requests.schema
         layout = HadoopPath(self._spark, f"{path}/_LAYOUT")
         if not layout.exists():
-            folder = f"run={uuid.uuid4().hex}"
-            n_files = min(wave_size, _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism)
-            requests.write.option("maxRecordsPerFile", wave_size // n_files).parquet(f"{path}/{folder}")
-            layout.write_note(json.dumps([folder, n_files]))
-        folder, self._files_per_wave = json.loads(layout.read_note())
-        self._folder = f"{path}/{folder}"
+            run = f"run={uuid.uuid4().hex}"
+            self._folder = f"{path}/{run}"
+            layout.write_note(json.dumps([run, self._store(requests, wave_size), wave_size]))
+        run, self._n_requests, self._wave_size = json.loads(layout.read_note())
+        self._folder = f"{path}/{run}"
 
     def rows(self) -> DataFrame:
         """All requests."""
@@ -35,10 +38,27 @@ class Outbox:
 
     def waves(self) -> Iterator[DataFrame]:
         """The requests wave by wave. There is always at least one wave, even if it is empty."""
-        names = HadoopPath(self._spark, self._folder).names()
-        files = [f"{self._folder}/{name}" for name in names if name.endswith(".parquet")]
-        for first in range(0, len(files), self._files_per_wave):
-            yield self._read(files[first : first + self._files_per_wave])
+        if self._n_requests <= self._wave_size:
+            yield self.rows()
+            return
+        files = self._spark.read.parquet(f"{self._folder}.files")
+        for first in range(0, self._n_requests, self._wave_size):
+            last = first + self._wave_size - 1
+            starts = dict(files.where(f"start <= {last} AND start + count > {first}").select("file", "start").collect())
+            start = F.create_map(*(F.lit(part) for entry in starts.items() for part in entry))
+            number = start[F.col("_metadata.file_name")] + F.col("_metadata.row_index")
+            yield self._read([f"{self._folder}/{file}" for file in starts]).where(number.between(first, last))
+
+    def _store(self, requests: DataFrame, wave_size: int) -> int:
+        """Write the requests and, if they fill several waves, the number at which each file starts. Returns their count."""
+        sizes = {"maxRecordsPerFile": wave_size, "parquet.block.size": _ROW_GROUP_BYTES}
+        requests.write.options(**sizes).parquet(self._folder)
+        n_requests = self.rows().count()
+        if n_requests > wave_size:
+            files = self.rows().groupBy(F.col("_metadata.file_name").alias("file")).count()
+            numbered = OrderedGroups.of_ranges(files, ["file"]).fold(start=sum_before(F.col("count"))).rows
+            numbered.select("file", "start", "count").write.parquet(f"{self._folder}.files")
+        return n_requests
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
