@@ -34,6 +34,12 @@ _GRAMMAR = {
 }
 
 
+def as_json(value: Column) -> Column:
+    """A value of any type as compact JSON. Null becomes `null`, also as a member, and NaN and the infinities strings."""
+    wrapped = F.to_json(F.array(value), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    return F.substr(wrapped, F.lit(2), F.length(wrapped) - 2)
+
+
 def is_json_number(text: Column) -> Column:
     """Whether the text is a JSON number. `NaN`, `007` and `"17"` are not."""
     return text.rlike(_NUMBER)

@@ -1,32 +1,27 @@
 """Reporting on a running Spark job: its own row counts, rates and durations, delivered like any others."""
 
-from collections.abc import Iterator
+import json
+import math
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from decimal import Decimal
 
-import pyarrow as pa
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StructType
 
 from metricframe.functions.clock import MICROS
-from metricframe.operators.delivery import Courier, TransportFactory, addressed_to
-from metricframe.operators.payloads import encode_reports
-from metricframe.operators.reporter import report_series
-from metricframe.operators.schedules import Periodic
+from metricframe.operators.delivery import Courier, TransportFactory
 from metricframe.operators.transports import ProbeTransport
-from metricframe.operators.update_log import LOG_SCHEMA, compact_after_report
 from metricframe.options import DEFAULT_HOST, DEFAULT_PORT, DeliveryOptions, ReportOptions
-from metricframe.plans.delivery import EXPORT_SCHEMA, SENT_COLUMNS, deliver_batch, open_courier
-from metricframe.sources.outputs import read_or_empty
+from metricframe.plans.delivery import open_courier
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
-from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.clock import real_time
+from metricframe.streaming.job_reporter import JobReporter
 from metricframe.streaming.lifecycle import (
     CONTINUOUSLY,
     Trigger,
@@ -36,19 +31,19 @@ from metricframe.streaming.lifecycle import (
     stop,
 )
 
-RECEIPTS_SCHEMA = f"report_no bigint, cause string, {EXPORT_SCHEMA}"
-
 # A query remembers only its last hundred batches, so its progress is fetched this often.
 _POLL_S = 0.25
+_LOAD_COUNTERS = ("events.loaded", "events.rejected")
 
 
 class JobMonitor:
     """Follows a streaming query's progress and delivers its metrics to one agent.
 
     The metrics are `batches` and `rows.input` (counters), `rows.rate` (a meter), `rows.per_batch` (a
-    histogram), `rows.per_second` and `state.rows` (gauges), a timer `duration.<phase>` for each phase
-    of a batch, and a counter `<name>.<column>` for each whole number that the job observes with
-    `DataFrame.observe`. The source is the query's name, or else its id. Counts carry on across restarts.
+    histogram), `rows.per_second` and `state.rows` (gauges), and a timer `duration.<phase>` for each phase
+    of a batch. Whatever the job observes with `DataFrame.observe` is a metric `<name>.<column>`: a counter
+    that sums the batches if it is listed in `counters`, else a gauge with the latest batch's value, of any
+    type. The source is the query's name, or else its id. Counts carry on across restarts.
     """
 
     def __init__(
@@ -59,45 +54,35 @@ class JobMonitor:
         options: ReportOptions = ReportOptions(),
         host: str = DEFAULT_HOST,
         port: int = DEFAULT_PORT,
+        counters: Collection[str] = (),
     ):
-        self._spark, self._output_dir, self._courier = spark, output_dir, courier
-        self._options, self._host, self._port = options, host, port
-        self._schema = StructType.fromDDL(LOG_SCHEMA)
+        self._reporter = JobReporter(spark, output_dir, courier, options, host, port)
+        self._period_us, self._counters = options.period_s * MICROS, counters
 
     def follow(self, query: StreamingQuery) -> DataFrame:
         """Block until the query ends, well or not, reporting each period and once more at its end.
 
-        Returns the table `receipts`, in which `cause` is `period` or `end`.
+        Every report describes the instant at which it was due. Those that come due while another is being
+        sent go out together after it. Returns the table `receipts`, in which `cause` is `period` or `end`.
         """
-        period_us = self._options.period_s * MICROS
-        due_us, last_batch, updates = real_time() + period_us, -1, []
-        with ThreadPoolExecutor(1) as reporter:
-            under_way = reporter.submit(lambda: None)
-            while True:
+        due_us, last_batch, updates = self._reporter.next_free_instant(real_time() + self._period_us), -1, []
+        with ThreadPoolExecutor(1) as sender:
+            under_way, has_ended = sender.submit(lambda: None), False
+            while not has_ended:
                 has_ended = _await_end(query)
+                now_us = real_time()
                 for progress in query.recentProgress:
                     if progress.batchId > last_batch and "addBatch" in progress.durationMs:
                         last_batch = progress.batchId
-                        updates += _updates(query.name or str(query.id), progress)
-                now_us = real_time()
-                if has_ended or (now_us >= due_us and under_way.done()):
+                        updates += _updates(query.name or str(query.id), progress, self._counters)
+                n_due = (now_us - due_us) // self._period_us + 1
+                if n_due > 0 and (has_ended or under_way.done()):
                     under_way.result()
-                    under_way = reporter.submit(self._report, updates, now_us, "end" if has_ended else "period")
-                    due_us, updates = now_us + (due_us - now_us - 1) % period_us + 1, []
-                if has_ended:
-                    under_way.result()
-                    return read_or_empty(self._spark, f"{self._output_dir}/receipts", RECEIPTS_SCHEMA)
-
-    def _report(self, updates: list[dict], at_us: int, cause: str) -> None:
-        options = self._options
-        state = CarriedState.after_last_batch(self._spark, self._output_dir, LOG_SCHEMA)
-        updates = [update | {"ts_us": min(update["ts_us"], at_us - 1)} for update in updates]
-        log = state.with_rows(self._spark.createDataFrame(pa.Table.from_pylist(updates, to_arrow_schema(self._schema))))
-        reported = report_series(log, Periodic.once(at_us, options.period_s), options)
-        requests = encode_reports(reported.transform(lambda rows: addressed_to(rows, self._host, self._port)))
-        numbered = requests.selectExpr("*", f"{state.batch_id + 1}L AS report_no", f"'{cause}' AS cause")
-        deliver_batch(self._courier, numbered, ["report_no", "cause", *SENT_COLUMNS], self._output_dir, state.batch_id)
-        state.save(compact_after_report(log, at_us, options.period_s), {})
+                    under_way = sender.submit(self._reporter.report, updates, due_us, "period", n_due)
+                    due_us, updates = due_us + n_due * self._period_us, []
+            under_way.result()
+        self._reporter.report(updates, self._reporter.next_free_instant(now_us), "end")
+        return self._reporter.receipts()
 
 
 def start_event_load(events: DataFrame, output_dir: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -125,7 +110,7 @@ def monitor_spark_job(
     output_dir = output_dir or scratch_dir(spark, "monitor_spark_job")
     replay = Replay(spark, input_dir, output_dir, {"events": F.col("event_id")}, n_batches)
     courier = open_courier(spark, input_dir, transport, delivery)
-    monitor = JobMonitor(spark, f"{output_dir}/monitor", courier, options, host, port)
+    monitor = JobMonitor(spark, f"{output_dir}/monitor", courier, options, host, port, _LOAD_COUNTERS)
     with one_partition_per_core(spark), ThreadPoolExecutor(1) as background:
         load = start_event_load(replay.stream("events"), f"{output_dir}/load")
         receipts = background.submit(monitor.follow, load)
@@ -145,7 +130,7 @@ def _await_end(query: StreamingQuery) -> bool:
         return True
 
 
-def _updates(source: str, progress: StreamingQueryProgress) -> Iterator[dict]:
+def _updates(source: str, progress: StreamingQueryProgress, counters: Collection[str]) -> Iterator[dict]:
     """One batch's progress as rows of an update log, timed at the batch's end."""
     n_rows = progress.numInputRows
     measured = [
@@ -158,9 +143,22 @@ def _updates(source: str, progress: StreamingQueryProgress) -> Iterator[dict]:
         *((f"duration.{phase}", "timer", ms * 1_000_000) for phase, ms in progress.durationMs.items()),
     ]
     for name, row in progress.observedMetrics.items():
-        measured += [(f"{name}.{column}", "counter", n) for column, n in row.asDict().items() if type(n) is int]
+        for metric, value in ((f"{name}.{column}", value) for column, value in row.asDict().items()):
+            measured.append((metric, "counter", int(value or 0)) if metric in counters else (metric, "gauge", value))
     started_us = round(datetime.fromisoformat(progress.timestamp).timestamp() * MICROS)
     ended_us = started_us + progress.durationMs["triggerExecution"] * 1000
     for name, kind, value in measured:
-        content = {"reading": str(value)} if kind == "gauge" else {"amount": value}
-        yield {"source": source, "name": name, "kind": kind, "ts_us": ended_us, "seq": progress.batchId, **content}
+        content = {"reading": _as_json(value)} if kind == "gauge" else {"amount": value}
+        yield {"source": source, "name": name, "kind": kind, "ts_us": ended_us, **content}
+
+
+def _as_json(value: object) -> str:
+    """An observed value as strict JSON. What JSON has no type for, such as a date or NaN, becomes a string."""
+    if isinstance(value, Row | dict):
+        members = value.asDict() if isinstance(value, Row) else value
+        return "{" + ",".join(f"{_as_json(str(key))}:{_as_json(member)}" for key, member in members.items()) + "}"
+    if isinstance(value, list | tuple):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    if isinstance(value, float | Decimal) and math.isfinite(value):
+        return str(value)
+    return json.dumps(value if isinstance(value, int | None) else str(value), ensure_ascii=False)

@@ -99,7 +99,23 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
     for rows in logs.values():
         rows += dice.choices(rows, k=len(rows) // 20) + [dice.choice(rows)] * 30
         dice.shuffle(rows)
-    return logs | {"sink_configs": _sink_configs(), "agents": _agents(), "filter_rules": _filter_rules()}
+    settings = {"sink_configs": _sink_configs(), "agents": _agents(), "filter_rules": _filter_rules()}
+    return logs | settings | {"events": _events(dice)}
+
+
+def _events(dice: random.Random) -> list[dict]:
+    """Two days of events with nulls, values that are not finite, copies, and different rows that share an id."""
+    rows = [
+        {
+            "event_id": dice.randrange(-5, 150),
+            "ts": None if n % 17 == 0 else at(_moment(dice, -90_000, 90_000)),
+            "user_id": n,
+            "event_type": dice.choice(["click", "Click", "error", "", 'é "😀"', None]),
+            "value": dice.choice([None, float("nan"), float("inf"), -float("inf"), dice.random(), -n]),
+        }
+        for n in range(200)
+    ]
+    return rows + rows[::9]
 
 
 def _moment(dice: random.Random, low: int = -1200, high: int = 1500) -> float:

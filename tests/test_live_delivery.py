@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from metricframe import ReportOptions
 from metricframe.operators.delivery import Courier
@@ -113,6 +114,8 @@ def test_a_monitored_load_reports_its_own_rows_and_durations(spark, tables, outp
     *periodic, last = receipts.collect()
     assert {row.cause for row in periodic} <= {"period"} and last.cause == "end"
     assert len(recorder.requests()) == len(periodic) + 1
+    stamps = [row.timestamp for row in (*periodic, last)]
+    assert stamps == list(range(stamps[0], stamps[-1] + 1))
     final = {name.removeprefix("event_load."): value for name, value in values(last.body).items()}
     counts = ["batches", "rows.input", "rows.rate", "events.loaded", "events.rejected", "duration.addBatch"]
     assert [final[f"{name}.count"] for name in counts] == [3, 50, 50, 45, 5, 3]
@@ -130,7 +133,12 @@ def test_a_job_is_reported_each_period_and_when_it_fails(spark, tmp_path, output
             crash()
 
     rows = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 4).load()
+    seen = F.struct(F.sort_array(F.collect_set("value")).alias("all"), F.max(F.lit("é")).alias("text"))
+    rows = rows.observe("seen", F.max("value").alias("max"), seen.alias("struct"), F.every(F.lit(True)).alias("flag"))
     query = start_batches(rows, str(tmp_path / "job"), on_batch, CONTINUOUSLY)
-    receipts = JobMonitor(spark, output_dir, Courier(recorder), ReportOptions(1, ("counter",))).follow(query)
-    reports = {(row.cause, values(row.body)["rows.input.count"]) for row in receipts.collect()}
-    assert reports == {("period", 4), ("end", 4)}
+    receipts = JobMonitor(spark, output_dir, Courier(recorder), ReportOptions(1, ("counter", "gauge"))).follow(query)
+    receipts = receipts.orderBy("report_no").collect()
+    assert {(row.cause, values(row.body)["rows.input.count"]) for row in receipts} == {("period", 4), ("end", 4)}
+    assert [row.timestamp - receipts[0].timestamp for row in receipts] == list(range(len(receipts)))
+    observed = [values(receipts[-1].body)[f"seen.{name}.value"] for name in ("max", "struct", "flag")]
+    assert observed == [3, {"all": [0, 1, 2, 3], "text": "é"}, True]
