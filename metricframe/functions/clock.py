@@ -30,6 +30,11 @@ def next_tick(ts: Column | str, period_s: int = MINUTE) -> Column:
     return bucket_start(ts, period_s) + period_s
 
 
+def utc_micros(local_time: Column) -> Column:
+    """The epoch microsecond of a timestamp without a zone, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), local_time)
+
+
 def utc_date(epoch_seconds: Column) -> Column:
     """The UTC calendar date of a time given in epoch seconds."""
     return F.date_from_unix_date(floor_div(epoch_seconds, DAY).cast("int"))

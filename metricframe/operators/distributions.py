@@ -51,10 +51,10 @@ def quantiles(
     """One row per group: `n_samples`, the named `QUANTILES`, and any further SQL aggregates."""
     ranks = {}
     for name in names:
-        ranks[f"_below_{name}"], ranks[f"_above_{name}"] = _neighbour_ranks(name)
+        ranks[f"_below_{name}"], ranks[f"_above_{name}"] = neighbour_ranks(name)
     return (
         order_statistics(rows, keys, value, ranks, aggregates)
-        .selectExpr("*", *(_interpolate(name, f"_below_{name}", f"_above_{name}") for name in names))
+        .selectExpr("*", *(interpolate(name, f"_below_{name}", f"_above_{name}") for name in names))
         .drop(*ranks)
     )
 
@@ -81,7 +81,7 @@ def describe_arrays(rows: DataFrame, samples: str) -> DataFrame:
     pivot = f"if(try_subtract({greatest}, {least}) IS NULL, 0, get(_sorted, int(n_samples div 2)))"
     squares = "aggregate(_sorted, 0D, (total, x) -> total + double(x - _pivot) * (x - _pivot))"
     variance = f"({squares} - _excess * _excess / n_samples) / (n_samples - 1)"
-    neighbours = {name: [f"get(_sorted, int({rank}) - 1)" for rank in _neighbour_ranks(name)] for name in QUANTILES}
+    neighbours = {name: [f"get(_sorted, int({rank}) - 1)" for rank in neighbour_ranks(name)] for name in QUANTILES}
     ordered = rows.selectExpr(
         f"* EXCEPT ({samples})", f"sort_array({samples}) AS _sorted", f"bigint(size({samples})) AS n_samples"
     )
@@ -94,7 +94,7 @@ def describe_arrays(rows: DataFrame, samples: str) -> DataFrame:
         f"double({least}) AS min",
         f"double({greatest}) AS max",
         f"CASE WHEN {least} < {greatest} THEN sqrt({variance}) WHEN n_samples > 0 THEN 0 END AS stddev",
-        *(_interpolate(name, below, above) for name, (below, above) in neighbours.items()),
+        *(interpolate(name, below, above) for name, (below, above) in neighbours.items()),
     )
 
 
@@ -135,9 +135,11 @@ def _position(name: str) -> str:
     return f"least(greatest({QUANTILES[name]} * (n_samples + 1), 1000), 1000 * n_samples)"
 
 
-def _neighbour_ranks(name: str) -> tuple[str, str]:
+def neighbour_ranks(name: str) -> tuple[str, str]:
+    """SQL over `n_samples` for the two ranks, from 1, between which the named quantile lies."""
     return f"{_position(name)} div 1000", f"({_position(name)} + 999) div 1000"
 
 
-def _interpolate(name: str, below: str, above: str) -> str:
+def interpolate(name: str, below: str, above: str) -> str:
+    """SQL for the named quantile, from `n_samples` and the values at its `neighbour_ranks`."""
     return f"{below} + (double({above}) - {below}) * ({_position(name)} % 1000) / 1000 AS {name}"

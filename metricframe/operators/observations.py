@@ -53,10 +53,14 @@ class Census:
         counts = self.series.where(F.col("kind").isin(*kinds)).select(F.xxhash64(*SERIES).alias("_key_hash"), "count")
         return GroupSizes(counts, sum(row.total for row in found), max((row.largest for row in found), default=0))
 
+    @property
+    def latest_us(self) -> int:
+        """As the function `latest_micros`."""
+        return max((row.last_us for row in self.by_kind.values() if row.last_us is not None), default=0)
+
     def last_tick(self, period_s: int) -> int:
         """As the function `last_tick`."""
-        latest_us = max((row.last_us for row in self.by_kind.values() if row.last_us is not None), default=0)
-        return _tick_after(latest_us, period_s)
+        return tick_after(self.latest_us, period_s)
 
 
 def wide(amount: str) -> str:
@@ -102,8 +106,9 @@ def latest_micros(observations: DataFrame) -> int:
 
 def last_tick(observations: DataFrame, period_s: int = MINUTE) -> int:
     """The first multiple of the period after the latest row, in epoch seconds: where reporting ends."""
-    return _tick_after(latest_micros(observations), period_s)
+    return tick_after(latest_micros(observations), period_s)
 
 
-def _tick_after(time_us: int, period_s: int) -> int:
+def tick_after(time_us: int, period_s: int) -> int:
+    """The first multiple of the period strictly after an epoch microsecond, in epoch seconds."""
     return (time_us // (period_s * MICROS) + 1) * period_s

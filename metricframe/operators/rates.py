@@ -41,6 +41,11 @@ def decay(rate: str, since: str, until: str) -> str:
     return f"exp((({since}) - ({until})) / {MOVING_RATES[rate] * MICROS}D)"
 
 
+def reported(rate: str) -> str:
+    """A moving rate as reports show it: 0 once it is negligible."""
+    return f"if(abs({rate}) < {NEGLIGIBLE_RATE}D, 0, {rate})"
+
+
 def smoothing(rate: str) -> float:
     """Alpha: the weight of every bucket but a series' first."""
     return -math.expm1(-BUCKET_SECONDS / MOVING_RATES[rate])

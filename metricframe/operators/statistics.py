@@ -114,6 +114,6 @@ def _fill_reports(changes: DataFrame, schedule: Schedule) -> DataFrame:
         "report_us",
         "count",
         f"double(count) / ((report_us - born_us) / {MICROS}D) AS mean_rate",
-        *(f"if(abs({value}) < {rates.NEGLIGIBLE_RATE}D, 0, {value}) AS {rate}" for rate, value in decayed.items()),
+        *(f"{rates.reported(value)} AS {rate}" for rate, value in decayed.items()),
         *(f"coalesce(if(report_no = changed_no, {name}, NULL), 0) AS {name}" for name in SNAPSHOT_STATISTICS),
     )

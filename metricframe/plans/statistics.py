@@ -1,16 +1,28 @@
-"""The per-minute statistics behind the reports, as tables to analyse rather than points to send."""
+"""The statistics behind the reports, as tables to analyse rather than points to send."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricframe.functions.clock import next_tick
+from metricframe.functions.clock import next_tick, utc_micros
 from metricframe.operators import reporter, statistics
 from metricframe.operators.distributions import MOMENTS, QUANTILES, SNAPSHOT_STATISTICS
-from metricframe.operators.observations import RATED_KINDS, SAMPLED_KINDS, SERIES, Census, scan_observations
+from metricframe.operators.observations import (
+    RATED_KINDS,
+    SAMPLED_KINDS,
+    SERIES,
+    Census,
+    amounts,
+    last_tick,
+    scan_observations,
+    tick_after,
+)
 from metricframe.operators.rates import MOVING_RATES, RATES
 from metricframe.operators.rows import latest_per_key
 from metricframe.operators.schedules import Periodic
+from metricframe.operators.sliding_quantiles import snapshot_changes
+from metricframe.operators.timelines import DEFAULT_SLICE_S, rate_timelines
 from metricframe.operators.update_log import update_log
 from metricframe.options import DEFAULT_PERIOD
 from metricframe.sources.tables import read_table
@@ -26,6 +38,31 @@ def snapshot_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return _per_minute(spark, input_dir, SAMPLED_KINDS, QUANTILES)
 
 
+def per_second_quantiles(spark: SparkSession, input_dir: str, period_s: int = 1) -> DataFrame:
+    """Follow the exact five-minute quantiles of every histogram and timer second by second, timers in seconds.
+
+    A series has a row wherever a sample entered or left its snapshot, and that row holds until its next one.
+    """
+    observations = read_table(spark, input_dir, "observations")
+    changes = snapshot_changes(amounts(observations, SAMPLED_KINDS), period_s, last_tick(observations, period_s))
+    return reporter.convert_units(changes)
+
+
+def long_timeline_rates(
+    spark: SparkSession, input_dir: str, period_s: int = DEFAULT_PERIOD, slice_s: int = DEFAULT_SLICE_S
+) -> DataFrame:
+    """Treat each type of event as one long-lived meter, and rebuild its count and rates for every minute.
+
+    Each distinct row with a time and a type is one mark. Times are read as UTC. A meter's history is worked out
+    in slices of `slice_s` seconds in parallel, and yet is unbroken: nothing starts afresh after a silence.
+    """
+    events = read_table(spark, input_dir, "events")
+    latest_us = events.select(utc_micros(F.max("ts"))).first()[0] or 0
+    marks = events.dropna(subset=["ts", "event_type"]).distinct()
+    marks = marks.select("event_type", utc_micros(F.col("ts")).alias("ts_us"), F.lit(1).alias("marks"))
+    return rate_timelines(marks, ["event_type"], period_s, tick_after(latest_us, period_s), slice_s)
+
+
 def mean_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each meter's and timer's events per second since its first update."""
     return _per_minute(spark, input_dir, RATED_KINDS, ["mean_rate"])

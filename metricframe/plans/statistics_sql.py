@@ -1,4 +1,4 @@
-"""The per-minute statistics in DuckDB SQL."""
+"""The statistics behind the reports in DuckDB SQL."""
 
 from collections.abc import Iterable
 
@@ -30,3 +30,45 @@ DROP_EMPTY_GAUGES = sql.query(
           QUALIFY row_number() OVER (PARTITION BY source, name, {sql.bucket("us", 60)} ORDER BY us DESC, seq DESC) = 1)
     WHERE NOT {sql.is_empty_array("reading")}""",
 )
+
+_QUANTILES = ", ".join(
+    f'coalesce({sql.quantile("ordered", name)}, 0) / {sql.NANOS_PER_UNIT} AS "{name}"' for name in sql.QUANTILE_LEVELS
+)
+PER_SECOND_QUANTILES = sql.query(
+    sql.USABLE,
+    f"samples AS (SELECT *, {sql.bucket('us', 1)} AS pane FROM usable WHERE kind IN ('histogram', 'timer'))",
+    "changes AS (SELECT DISTINCT source, name, kind, unnest([pane + 1, pane + 301]) AS tick FROM samples)",
+    f"""snapshots AS (
+        SELECT c.source, c.name, c.kind, tick, count(amount) AS n_samples, list_sort(list(amount)) AS ordered
+        FROM changes c LEFT JOIN samples s
+            ON s.source = c.source AND s.name = c.name AND s.kind = c.kind AND pane BETWEEN tick - 300 AND tick - 1
+        WHERE tick <= (SELECT {sql.bucket("epoch_us(max(ts))", 1)} + 1 FROM observations) GROUP BY ALL)""",
+    f"SELECT source, name, kind, tick AS timestamp, n_samples, {_QUANTILES} FROM snapshots",
+)
+
+# After half a day, what a bucket adds to the slowest rate has shrunk by a factor of 10^20.
+_RECENT_RATES = ", ".join(
+    f"""sum(n / 5 * CASE WHEN b.ended = first_ended THEN 1 ELSE 1 - exp(-5 / {tau}) END * exp((b.ended - tick) / {tau}))
+        AS {name}"""
+    for name, tau in {"m1": 60, "m5": 300, "m15": 900}.items()
+)
+LONG_TIMELINE_RATES = sql.query(
+    f"""buckets AS (
+        SELECT event_type, {sql.bucket("epoch_us(ts)", 5)} + 5 AS ended, count(*) AS n, min(epoch_us(ts)) AS us
+        FROM (SELECT DISTINCT * FROM events) WHERE ts IS NOT NULL AND event_type IS NOT NULL GROUP BY ALL)""",
+    f"""ticks AS (
+        SELECT event_type, min(us) AS born_us, min(ended) AS first_ended, unnest(generate_series(
+                   {sql.bucket("min(us)", 60)} + 60, (SELECT {sql.bucket("epoch_us(max(ts))", 60)} + 60 FROM events), 60
+               )) AS tick
+        FROM buckets GROUP BY event_type)""",
+    "totals AS (SELECT event_type, ended, sum(n) OVER (PARTITION BY event_type ORDER BY ended) AS total FROM buckets)",
+    f"""moving AS (
+        SELECT t.event_type, tick, born_us, {_RECENT_RATES}
+        FROM ticks t LEFT JOIN (SELECT *, ended // 43200 + unnest([-1, 0, 1]) AS half_day FROM buckets) b
+            ON b.event_type = t.event_type AND half_day = tick // 43200 AND b.ended BETWEEN tick - 43200 AND tick
+        GROUP BY ALL)""",
+    f"""
+    SELECT m.event_type, tick AS timestamp, total::BIGINT AS count, total / ((tick * 1000000 - born_us) / 1e6) AS mean_rate,
+           {", ".join(f"CASE WHEN {name} >= 1e-9 THEN {name} ELSE 0 END AS {name}" for name in RATES[1:])}
+    FROM moving m ASOF JOIN totals t ON m.event_type = t.event_type AND tick >= ended""",
+)
