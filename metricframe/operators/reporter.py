@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,10 +117,7 @@ def report_series(
     if options.metric_filter is not None:
         log = log.where(options.metric_filter)
     placed = schedule.place(log)
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return attach_tags(stamp_points(with_wire_names(labeler(rows))), options.tag_all)
-
+    labelled = partial(_labelled, labeler=labeler, tag_all=options.tag_all)
     gauges = labelled(gauge_values(placed, schedule)) if "gauge" in options.kinds else None
     tallied = [kind for kind in options.kinds if kind != "gauge"]
     if not tallied:
@@ -129,6 +127,12 @@ def report_series(
     return Reported(options.kinds, gauges, labelled(statistics))
 
 
+def report_counts(totals: DataFrame, options: ReportOptions = ReportOptions()) -> Reported:
+    """What counters show whose `count` at each `report_us` is known already."""
+    unused = {name: F.lit(None).cast("double") for name in STATISTICS["timer"] if name != "count"}
+    return Reported(["counter"], None, _labelled(totals.withColumns(unused), _common_labels(options), options.tag_all))
+
+
 def convert_units(statistics: DataFrame, rate_unit: str = DEFAULT_UNIT, duration_unit: str = DEFAULT_UNIT) -> DataFrame:
     """Convert the rate columns, and the snapshot columns of timers, as far as the rows have them."""
     is_timer = F.expr("kind = 'timer'")
@@ -174,6 +178,10 @@ def unpivot_stats(statistics: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
+def _labelled(rows: DataFrame, labeler: Labeler, tag_all: bool) -> DataFrame:
+    return attach_tags(stamp_points(with_wire_names(labeler(rows))), tag_all)
+
+
 def _entries(kind: str) -> str:
     entries = ", ".join(f"struct('{name}' AS statistic, double({name}) AS value)" for name in STATISTICS[kind])
     return f"array({entries})"

@@ -15,6 +15,10 @@ class HadoopPath:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, but unlike `uri` without escapes."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
