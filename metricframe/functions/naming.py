@@ -33,5 +33,23 @@ def matches_glob(name: Column, pattern: str) -> Column:
     return plausible & name.rlike(rf"(?s)\A{_quote(head)}{pieces}.*{_quote(tail)}\z")
 
 
+def matches_pieces(name: Column, pieces: Column) -> Column:
+    """`matches_glob` for a pattern that differs from row to row, given as the array of the pieces between its stars."""
+    head, tail, n_pieces = F.element_at(pieces, 1), F.element_at(pieces, -1), F.size(pieces)
+    n_between = F.length(name) - F.length(head) - F.length(tail)
+
+    def after_leftmost(rest: Column, piece: Column) -> Column:
+        return F.when(rest.contains(piece), F.substr(rest, F.instr(rest, piece) + F.length(piece)))
+
+    inner = F.slice(pieces, 2, F.greatest(n_pieces - 2, F.lit(0)))
+    between = F.substr(name, F.length(head) + 1, n_between)
+    return (
+        F.when(n_pieces == 1, name == head)
+        .when((n_between < 0) | ~name.startswith(head) | ~name.endswith(tail), False)
+        .when(n_pieces == 2, True)
+        .otherwise(F.aggregate(inner, between, after_leftmost).isNotNull())
+    )
+
+
 def _quote(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"

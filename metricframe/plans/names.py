@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions import naming
-from metricframe.operators.filters import apply_rules
+from metricframe.operators.filters import apply_rules, audit_rules
 from metricframe.operators.identity import (
     IDENTITY_PATTERN,
     WIDE_IDENTITY_PATTERN,
@@ -17,7 +17,7 @@ from metricframe.operators.observations import KINDS, SERIES, scan_observations,
 from metricframe.operators.reporter import STATISTICS, attach_tags, with_wire_names
 from metricframe.operators.sinks import parse_settings
 from metricframe.operators.skew import Lookup
-from metricframe.sources.tables import read_table
+from metricframe.sources.tables import SCHEMAS, read_table
 
 
 def source_identity(spark: SparkSession, input_dir: str, pattern: str = IDENTITY_PATTERN) -> DataFrame:
@@ -99,11 +99,29 @@ def wire_name_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def filter_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every series, the first filter rule that matches its raw name and kind, and whether it is kept."""
-    series = series_sizes(read_table(spark, input_dir, "observations").where(F.col("kind").isin(*KINDS)))
+    series = filterable_series(read_table(spark, input_dir, "observations"))
     judged = apply_rules(series, read_table(spark, input_dir, "filter_rules"))
     return judged.select(*SERIES, "rule_id", "kept", "n_updates")
 
 
+def audit_rule_book(spark: SparkSession, input_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Find the filter rules that match no series, or only series that earlier rules have decided.
+
+    The rules are the folder's `filter_rules`, or a Parquet table like it, of any size, at `rules_path`.
+    Each comes with the counts and the verdict of `audit_rules`.
+    """
+    if rules_path is None:
+        rules = read_table(spark, input_dir, "filter_rules")
+    else:
+        rules = spark.read.schema(SCHEMAS["filter_rules"]).parquet(rules_path)
+    return audit_rules(filterable_series(read_table(spark, input_dir, "observations")), rules)
+
+
+def filterable_series(observations: DataFrame) -> DataFrame:
+    """Every series of a known kind with its `n_updates`, usable or not."""
+    return series_sizes(observations.where(F.col("kind").isin(*KINDS)))
+
+
 def metric_tree_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The series, updates and points per tick under every branch of the name tree, as a guide for filtering."""
     observations = read_table(spark, input_dir, "observations")

@@ -20,6 +20,33 @@ verdicts AS (
         AND regexp_full_match(name, '(?s)' || replace(regexp_escape(pattern), '\*', '.*'))
     GROUP BY source, name, s.kind, n_updates)"""
 
+FILTERABLE_SERIES = """
+series AS (
+    SELECT source, name, kind, count(DISTINCT seq) AS n_updates FROM observations
+    WHERE kind IN ('gauge', 'counter', 'histogram', 'meter', 'timer') GROUP BY ALL)"""
+
+
+def audit_of(*tables: str, columns: str) -> str:
+    """The audit of the table `book`, whose rules have a `rank`, with every rule tried on every row of `series`."""
+    return sql.query(
+        *tables,
+        """tried AS MATERIALIZED (
+            SELECT rank, kind, replace(regexp_replace(pattern, '[%_!]', '!\\0', 'g'), '*', '%') AS wildcards FROM book)""",
+        """matches AS (
+            SELECT rank, n_updates, rank = min(rank) OVER (PARTITION BY source, name, s.kind) AS decides
+            FROM series s JOIN tried r ON coalesce(r.kind, s.kind) = s.kind AND name LIKE wildcards ESCAPE '!')""",
+        f"""
+        SELECT {columns}, count(decides) AS n_matched, count(*) FILTER (decides) AS n_decided,
+               coalesce(sum(n_updates) FILTER (decides), 0)::BIGINT AS n_updates,
+               CASE WHEN n_matched = 0 THEN 'dead' WHEN n_decided = 0 THEN 'shadowed' ELSE 'active' END AS verdict
+        FROM book LEFT JOIN matches USING (rank) GROUP BY {columns}""",
+    )
+
+
+AUDIT_RULE_BOOK = audit_of(
+    FILTERABLE_SERIES, "book AS (SELECT *, rule_id AS rank FROM filter_rules)", columns="rule_id, kind, pattern, keep"
+)
+
 SOURCE_IDENTITY = sql.query(sql.NAMES, "SELECT * FROM identities")
 METRIC_NAMES = sql.query(sql.NAMES, "SELECT source, name, short_name, base, endpoint FROM names")
 STRIP_PREFIX = sql.query(sql.NAMES, "SELECT source, name, application, executor, short_name FROM names")
