@@ -60,28 +60,39 @@ class SizedGroups:
     slice_rows: int
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None = None) -> SizedGroups:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], sizes: GroupSizes | None = None, copies: str | None = None
+) -> SizedGroups:
     """Count every group, drop copies of rows, and separate the groups that would overload a task.
 
     A group is heavy if it exceeds a quarter of an average shuffle partition or `maxGroupRows`, but
     never below `smallGroupRows`. Groups are told apart by hash: a collision can only send a light
     group along the heavy route, which gives the same results. `sizes` that are known already spare the count.
+    Where copies matter, `copies` names a new column that tells how often each row occurred.
     """
     spark = rows.sparkSession
+
+    def distinct(part: DataFrame) -> DataFrame:
+        return part.distinct() if copies is None else part.groupBy(*part.columns).agg(F.count("*").alias(copies))
+
+    def by_keys(part: DataFrame) -> DataFrame:
+        # The rows compress so well that adaptive execution would leave their work to too few tasks.
+        return distinct(part.repartition(shuffle_partitions(spark), *keys))
+
     sizes = sizes or GroupSizes.of(rows, keys)
     limit = min(max(sizes.fair_share, setting(spark, SMALL_GROUP_ROWS)), setting(spark, MAX_GROUP_ROWS))
     slice_rows = 1 + sizes.total // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     if sizes.largest <= limit:
-        return SizedGroups(_by_keys(rows, keys), None, slice_rows)
+        return SizedGroups(by_keys(rows), None, slice_rows)
 
     # No more than total / limit groups can be heavy. If even that list might be too long to
     # broadcast, every group takes the heavy route.
     if sizes.total // limit * _BYTES_PER_KEY_HASH > setting(spark, MAX_BROADCAST_BYTES):
-        return SizedGroups(rows.limit(0), materialize(rows.distinct()), slice_rows)
+        return SizedGroups(distinct(rows).limit(0), materialize(distinct(rows)), slice_rows)
     heavy_keys = F.broadcast(materialize(sizes.counts.where(F.col("count") > limit).select("_key_hash")))
     is_listed = F.xxhash64(*keys) == F.col("_key_hash")
-    light = _by_keys(rows.join(heavy_keys, is_listed, "left_anti"), keys)
-    heavy = rows.join(heavy_keys, is_listed, "left_semi").distinct()
+    light = by_keys(rows.join(heavy_keys, is_listed, "left_anti"))
+    heavy = distinct(rows.join(heavy_keys, is_listed, "left_semi"))
     return SizedGroups(light, materialize(heavy), slice_rows)
 
 
@@ -98,7 +109,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A table with one row per key, to be joined to a much larger table with hot keys.
+    """A table with one row or a few per key, to be joined to a much larger table with hot keys.
 
     It is computed once and measured. Within `maxBroadcastBytes` it is broadcast. Beyond that it is
     joined with `join_salted`.
@@ -156,8 +167,3 @@ def join_distinct(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
         return joined
     wanted = table.join(groups.heavy.select(*keys).distinct(), list(keys), "left_semi")
     return joined.unionByName(Lookup(wanted, keys).attach(groups.heavy, how=how))
-
-
-def _by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows. They compress so well that adaptive execution would leave their work to too few tasks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).distinct()
