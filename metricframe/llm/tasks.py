@@ -31,9 +31,16 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def apply_chunked(
-    function: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = CHUNK_BYTES
+    function: Callable[[pa.Array], pa.Array],
+    values: Column,
+    result_type: str,
+    size: int = CHUNK_BYTES,
+    is_costly: bool = True,
 ) -> Column:
-    """The column of `function`'s results, one per row. It is called with one of `chunks` at a time."""
+    """The column of `function`'s results, one per row. It is called with one of `chunks` at a time.
+
+    The optimizer does not copy a costly call into filters, but neither does it move filters ahead of one.
+    """
     _prepare(SparkSession.active())
 
     def over_chunks(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,8 +49,8 @@ def apply_chunked(
                 yield function(array[chunk])
         _release_memory()
 
-    # The mark only keeps the optimizer from copying the costly call into filters.
-    return F.arrow_udf(over_chunks, result_type).asNondeterministic()(values)
+    udf = F.arrow_udf(over_chunks, result_type)
+    return (udf.asNondeterministic() if is_costly else udf)(values)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
