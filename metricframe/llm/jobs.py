@@ -3,15 +3,19 @@
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.language import LanguageModel
+from metricframe.llm.merkle import build_manifest
 from metricframe.llm.mixing import classify_domains, fit_rates
 from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.pieces import PieceModel
+from metricframe.llm.pii import LABELLED_SCHEMA, PiiModel
+from metricframe.llm.pii_patterns import PATTERN_KINDS
 from metricframe.llm.quality import QualityModel
+from metricframe.llm.repair import repair_conversations
 from metricframe.llm.repeats import remove_repeats
 from metricframe.llm.similarity import Similarity
 from metricframe.llm.tables import read_corpus, with_ids
@@ -114,6 +118,39 @@ def url_verdicts(spark: SparkSession, input_dir: str, rules_path: str | None = N
     return judge_urls(read_corpus(spark, input_dir, "pages"), rules)
 
 
+def conversation_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the structural faults of every conversation, and say what its cheapest repair does and costs."""
+    return repair_conversations(read_corpus(spark, input_dir, "conversations")).report()
+
+
+def personal_data(spark: SparkSession, input_dir: str, labelled_path: str) -> DataFrame:
+    """Find the personal data in every document, with a tagger learned from a Parquet table of `text` and `spans`."""
+    model = PiiModel.fit(spark.read.schema(LABELLED_SCHEMA).parquet(labelled_path))
+    return personal_data_report(read_corpus(spark, input_dir, "documents"), model)
+
+
+def document_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its leaf in the corpus's Merkle tree, and the proof that leads from there to the `root`."""
+    manifest = build_manifest(read_corpus(spark, input_dir, "documents"))
+    return manifest.entries.withColumn("root", F.lit(manifest.root))
+
+
+def personal_data_report(documents: DataFrame, model: PiiModel) -> DataFrame:
+    """Per row: `doc_id`, how many spans each pattern found, a digest of those, and all `spans` as `kind:start:end`.
+
+    Repeated rows are reported each time, and other columns are ignored, whatever their names.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found, fixed = F.col("found"), F.filter("found", lambda span: span.by_pattern)
+    counts = (f"bigint(size(filter(found, s -> s.by_pattern AND s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
+    return documents.select("doc_id", model.find(F.col("text")).alias("found")).select(
+        "doc_id", *map(F.expr, counts), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(found).alias("spans")
+    )
+
+
 def domain_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The `domain` of each labelled document: its language if its quality is good, else `low_quality`."""
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
