@@ -96,7 +96,7 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
         return
     if parameter.name == "transport":
         style = {"choices": TRANSPORTS, "help": "default: dry-run"}
-    elif parameter.name == "headers":
+    elif typing.get_origin(annotation) is Mapping:
         style = {"nargs": 2, "action": "append", "metavar": ("NAME", "VALUE")}
     elif annotation is bool:
         style = {"action": "store_true"}
@@ -112,12 +112,14 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def _arguments(target: Callable, flags: dict[str, object]) -> dict[str, object]:
-    conversions = {"transport": TRANSPORTS.get, "headers": dict, "kinds": tuple}
+    conversions = {"transport": TRANSPORTS.get, "kinds": tuple}
     arguments = {}
     for parameter in _parameters(target):
         name = parameter.name
         if dataclasses.is_dataclass(parameter.annotation):
             arguments[name] = dataclasses.replace(parameter.default, **_arguments(parameter.annotation, flags))
+        elif name in flags and typing.get_origin(parameter.annotation) is Mapping:
+            arguments[name] = {key: typing.get_args(parameter.annotation)[1](value) for key, value in flags[name]}
         elif name in flags:
             arguments[name] = conversions[name](flags[name]) if name in conversions else flags[name]
     return arguments

@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(oversized_bodies)
 
 REPORT = ("source", "timestamp")
 
+# JSON allows an object to repeat a key. Spark reads this setting when it resolves the expression.
+_WITH_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Each field of a point but its value: the key on the wire and the column's type.
 WIRE_FIELDS = {
     "endpoint": ("endpoint", "string"),
@@ -118,7 +121,10 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     if oversized is None:
         return decoded
     rescued = oversized.selectExpr(*kept, "posexplode(_points) AS (position, _point)")
-    return decoded.unionByName(rescued.select(*kept, "position", "_point.*"))
+    # An element is spelled as in any other body, unless it is itself too much for the parser.
+    with session_settings(payloads.sparkSession, _WITH_REPEATED_KEYS):
+        respelled = F.coalesce(F.to_json(F.try_parse_json("undecoded")), "undecoded")
+        return decoded.unionByName(rescued.select(*kept, "position", "_point.*").withColumn("undecoded", respelled))
 
 
 def payload_metrics(payloads: DataFrame) -> DataFrame:
@@ -153,8 +159,7 @@ def _with_elements(payloads: DataFrame) -> DataFrame:
     """Add `_elements`, the body's elements as variants; null unless the body is a strict JSON array."""
     body = F.col("body")
     is_whole = "try_variant_get(_parsed, '$[1]', 'string') = _seal"
-    # JSON allows an object to repeat a key. Spark reads this setting when it resolves the expression.
-    with session_settings(payloads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with session_settings(payloads.sparkSession, _WITH_REPEATED_KEYS):
         return payloads.withColumns({"_parsed": F.try_parse_json(sealed(body)), "_seal": seal(body)}).selectExpr(
             *payloads.columns, f"if({is_whole}, try_variant_get(_parsed, '$[0]', 'array<variant>'), NULL) AS _elements"
         )

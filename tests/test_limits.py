@@ -48,7 +48,7 @@ def test_readings_beyond_a_parsers_limits_are_still_json(frame):
 def test_bodies_beyond_a_parsers_limits_keep_all_their_points(spark, tables, output_dir):
     ordinary = '{"metric":"a\\u0062", "timestamp":5, "step":3000000000, "value":-2.5, "tags":null, "x":{"step":1}}'
     extremes = [LONG_NUMBER, DEEP_ARRAY, json.dumps("s" * 21_000_000)]
-    bodies = [f'[{ordinary}, [7] , {{"metric": "big", "value": {value}}}]' for value in ["1", *extremes]]
+    bodies = [f'[{ordinary}, [ 7 ] , {{"metric": "big", "value": {value}}}]' for value in ["1", *extremes]]
     input_dir = tables(payloads=[{"payload_id": n, "body": body} for n, body in enumerate([*bodies, bodies[1][:-1]])])
 
     found = ingest.ingest_payloads(spark, input_dir, output_dir).orderBy("position", "payload_id").collect()
