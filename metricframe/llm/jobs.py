@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.language import LanguageModel
 from metricframe.llm.merkle import build_manifest
-from metricframe.llm.mixing import classify_domains, fit_rates
+from metricframe.llm.mixing import classify_domains, fit_rates, with_own_shares
 from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.pieces import PieceModel
 from metricframe.llm.pii import LABELLED_SCHEMA, PiiModel
@@ -63,12 +63,17 @@ def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus(spark, input_dir, "documents"))
 
 
-def mixing_rates(spark: SparkSession, input_dir: str, max_rate: float = 4.0) -> DataFrame:
-    """Fit how often each document is to be drawn, so that the domains' tokens meet `MIX_WEIGHTS`."""
+def mixing_rates(
+    spark: SparkSession, input_dir: str, max_rate: float = 4.0, weights: Mapping[str, float] = MIX_WEIGHTS
+) -> DataFrame:
+    """Fit how often each document is to be drawn, so that the domains' tokens meet the weights.
+
+    A learned domain without a weight keeps the share that it has in the corpus.
+    """
     documents = read_corpus(spark, input_dir, "documents")
     memberships = classify_domains(documents, domain_labels(documents, read_corpus(spark, input_dir, "labels")))
     likeliest = "array_max(transform(map_entries(posterior), entry -> struct(entry.value, entry.key)))"
-    return fit_rates(memberships, MIX_WEIGHTS, max_rate=max_rate).selectExpr(
+    return fit_rates(memberships, with_own_shares(memberships, weights), max_rate=max_rate).selectExpr(
         "doc_id", "n_tokens", f"{likeliest}.key AS domain", "map_entries(posterior) AS posterior", "rate", "n_copies"
     )
 

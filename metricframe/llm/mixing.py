@@ -5,20 +5,21 @@ domains. Projected gradient descent then fits a rate to each document, so that t
 each domain come as close to its target as they can in least squares. All of it is plain Spark SQL.
 
 A token is a run of characters other than ASCII white space; a null text has none. Rows that share a
-`doc_id` count once, and rows without one are left out.
+`doc_id` count once, and rows without one are left out. Other columns play no part, whatever their names.
 """
 
 import math
 import warnings
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.llm.tables import one_row_per_id, sample_per_label, uniform
-from metricframe.operators.skew import broadcast_if_small
+from metricframe.llm.descent import Goal, Step, Sums, descend
+from metricframe.llm.tables import MAX_LABELS, one_row_per_id, sample_per_label, uniform
+from metricframe.operators.skew import Lookup, broadcast_if_small
 from metricframe.sources.scratch import materialize, store
 
 # Words are hashed to this many features, which bounds the classifier that is broadcast.
@@ -26,10 +27,10 @@ N_FEATURES = 1 << 16
 
 # The weight of the pooled word distribution in each domain's, so that no word rules a domain out.
 _SMOOTHING = 0.1
-# Besides the plain gradient step, one scaled by the curvature is tried with each of these dampings.
-_DAMPINGS = [10.0**-power for power in range(1, 9)]
-# A faint pull towards rates of 1 lets the descent come to rest when the targets are out of reach.
-_PULL = 1e-8
+# Documents whose posteriors agree to three decimals would take the same steps, so they share a rate.
+_PROFILE = "transform(posterior, p -> int(1000 * p + 0.5))"
+# The rates are stored after this many steps. In between, each pass takes the steps since then again.
+_STEPS_PER_CHECKPOINT = 16
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,18 @@ class Memberships:
     rows: DataFrame
 
 
-def classify_domains(documents: DataFrame, labels: DataFrame, examples_per_domain: int = 1000) -> Memberships:
+def classify_domains(
+    documents: DataFrame, labels: DataFrame, examples_per_domain: int = 1000, max_domains: int = MAX_LABELS
+) -> Memberships:
     """Learn from up to `examples_per_domain` documents of each `domain` in `labels`, then score every whole text.
 
     Log likelihoods are divided by the square root of the token count, since words are not independent.
     A text without tokens belongs to all domains equally. Null labels and unknown ids teach nothing.
+    The classifier is broadcast, with up to half a megabyte per domain; more than `max_domains` raise ValueError.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     known = labels.select("doc_id", F.col("domain").cast("string")).join(texts.select("doc_id"), "doc_id", "left_semi")
-    examples = F.broadcast(materialize(sample_per_label(materialize(known), "domain", examples_per_domain)))
+    examples = F.broadcast(materialize(sample_per_label(materialize(known), "domain", examples_per_domain, max_domains)))
     counts = _features(texts.join(examples, "doc_id"), "domain").dropna().groupBy("domain", "feature").count()
     counts = materialize(counts)
     totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
@@ -75,49 +79,75 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
-    max_steps: int = 48,
     at_most: Collection[str] = (),
 ) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `posterior` by domain, its `rate` in [0, `max_rate`], and `n_copies`.
 
-    `n_copies` is the rate rounded up or down by the id's hash, so its expectation is the rate. The
-    weights are scaled to sum to 1 over the learned domains; a domain without one has the target 0.
-    If no learned domain has a weight, there is nothing to aim at and all rates are 1, or `max_rate` if less.
+    `n_copies` is the rate rounded up or down by the id's hash, so its expectation is the rate. The weights
+    are scaled to sum to 1 over the learned domains. A learned domain without a weight raises ValueError: give
+    it 0 to drop it, or see `with_own_shares`. If all weights are 0, all rates are 1, or `max_rate` if less.
     For the domains in `at_most` the target is only a ceiling: they are thinned to it, but need not fill it.
     `total_tokens` defaults to the largest total at which the weights can be met, with a mix no larger than
-    the corpus. If no total meets them, it is what the scarcest domain could fill on its own.
+    the corpus, or to 1 % less where that takes over a hundred steps. If no total meets them, it is what
+    the scarcest domain could fill on its own.
 
-    Each step is one aggregate over the documents, of which only sums per pair of domains are collected.
-    The descent ends when every domain is within `tolerance` of the total from its target. Targets out of
-    reach give the closest rates and a warning with the distance left. If `max_steps` suffice for neither,
-    a RuntimeError tells that distance.
+    Each step is one aggregate, of which only a sum per domain is collected. The column `residual` tells how far
+    the worst domain ends up from its target, as a share of the total. It exceeds `tolerance` only if the targets
+    are out of reach; the rates are then the closest there are, and a warning says so.
     """
-    if max_rate <= 0 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("the weights must be finite and not negative, and max_rate positive")
+    if max_rate <= 0 or tolerance <= 0 or not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("the weights must be finite and not negative, and max_rate and tolerance positive")
     domains = memberships.domains
-    rated = memberships.rows.withColumn("rate", F.lit(1.0))
-    total_weight = sum(weights.get(domain, 0) for domain in domains)
-    if total_weight and (supply := _supply(memberships)).any():
-        shares = np.array([weights.get(domain, 0) / total_weight for domain in domains])
+    if unweighted := [domain for domain in domains if domain not in weights]:
+        raise ValueError(f"the domains {', '.join(unweighted)} have no weight")
+    rated, residual = memberships.rows.withColumn("rate", F.lit(min(float(max_rate), 1.0))), 0.0
+    if any(weights[domain] for domain in domains) and (supply := _supply(memberships)).any():
+        shares = np.array([weights[domain] for domain in domains]) / sum(weights[domain] for domain in domains)
         capped = np.array([domain in at_most for domain in domains])
-        may_shrink = total_tokens is None
-        total = _fillable(supply, shares, capped, max_rate) if may_shrink else total_tokens
-        goal = _Goal(supply, shares, capped, total, may_shrink)
-        cuts = _descend(memberships.rows, goal, max_rate, tolerance, max_steps)
-        rated = rated.withColumn("rate", _clamp(1 - _dot(F.col("posterior"), cuts.tolist()), max_rate))
+        total = largest_total(supply, shares, capped, max_rate) if total_tokens is None else total_tokens
+        rates = _DistributedRates(memberships, max_rate)
+        residual = float(descend(rates, Goal(supply, shares, capped, total), max_rate, tolerance, total_tokens is None))
+        rated = rates.by_document()
+    if residual > tolerance:
+        warnings.warn(f"the targets are out of reach: a domain is off by {residual:.3g} of the total")
 
-    rate = F.least("rate", F.lit(float(max_rate)))
     return rated.select(
         "doc_id",
         "n_tokens",
         F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), "posterior").alias("posterior"),
-        rate.alias("rate"),
-        F.floor(rate + uniform("doc_id", F.lit("mixing"))).alias("n_copies"),
+        "rate",
+        F.floor(F.col("rate") + uniform("doc_id", F.lit("mixing"))).alias("n_copies"),
+        F.lit(residual).alias("residual"),
     )
 
 
+def with_own_shares(memberships: Memberships, weights: Mapping[str, float]) -> Mapping[str, float]:
+    """A weight for every learned domain: one without any keeps its share of the corpus, and the others split the rest."""
+    if weights.keys() >= set(memberships.domains):
+        return weights
+    supply = dict(zip(memberships.domains, _supply(memberships).tolist()))
+    named = supply.keys() & weights.keys()
+    scale = sum(supply[domain] for domain in named) / (sum(weights[domain] for domain in named) or 1)
+    return supply | {domain: scale * weights[domain] for domain in named}
+
+
+def largest_total(supply: np.ndarray, shares: np.ndarray, capped: np.ndarray, max_rate: float) -> float:
+    """The largest total of which each domain on its own could fill its share, with a mix no larger than the corpus."""
+    total, filled = supply.sum(), (shares > 0) & (supply > 0) & ~capped
+    if not filled.any():
+        return total
+    # What a capped domain leaves of its share takes no room in the mix.
+    for _ in range(capped.sum()):
+        short = capped & (supply < shares * total)
+        total = supply[~short].sum() / shares[~short].sum()
+    return min(total, *(max_rate * supply[filled] / shares[filled]))
+
+
 def draw_mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
-    """The mixed corpus: each document, with all its columns, `n_copies` times."""
+    """The mixed corpus: each row `n_copies` times, with all its columns, whatever their names.
+
+    Every row of a repeated id is drawn that often. A row whose id is null or has no rate is left out.
+    """
     drawn = broadcast_if_small(rates.where("n_copies > 0").select("doc_id", "n_copies"))
     packed = documents.select("doc_id", F.struct("*").alias("row"))
     return packed.join(drawn, "doc_id").selectExpr("inline(array_repeat(row, int(n_copies)))")
@@ -134,134 +164,59 @@ def _supply(memberships: Memberships) -> np.ndarray:
     return np.array([tokens or 0.0 for tokens in memberships.rows.select(*sums).collect()[0]])
 
 
-def _fillable(supply: np.ndarray, shares: np.ndarray, capped: np.ndarray, max_rate: float) -> float:
-    """The largest total of which each domain on its own could fill its share, with a mix no larger than the corpus."""
-    total, filled = supply.sum(), (shares > 0) & ~capped
-    if not filled.any():
-        return total
-    # What a capped domain leaves of its share takes no room in the mix.
-    for _ in range(capped.sum()):
-        short = capped & (supply < shares * total)
-        total = supply[~short].sum() / shares[~short].sum()
-    return min(total, *(max_rate * supply[filled] / shares[filled]))
-
+class _DistributedRates:
+    """The `Rates` of the descent as a table, with one row for all documents of a profile."""
 
-@dataclass(frozen=True)
-class _Trial:
-    """Sums over the documents when each one's rate is 1 - posterior · `cuts`, projected into its bounds.
+    def __init__(self, memberships: Memberships, max_rate: float):
+        self._documents = memberships.rows.withColumn("profile", F.expr(_PROFILE))
+        self._domains, self._max_rate = range(len(memberships.domains)), f"{float(max_rate)!r}D"
+        mean = "coalesce(try_divide(sum(n_tokens * posterior[{0}]), sum(n_tokens)), avg(posterior[{0}]))"
+        start = f"least({self._max_rate}, 1)"
+        profiles = self._documents.groupBy("profile").agg(
+            F.expr("sum(n_tokens) AS tokens"),
+            F.expr(f"array({', '.join(map(mean.format, self._domains))}) AS posterior"),
+            F.expr(f"struct({start} AS rate, {start} AS previous) AS state"),
+        )
+        self._stored, self._steps = materialize(profiles), []
+
+    def try_step(self, step: Step) -> Sums:
+        moved = (
+            self._current()
+            .selectExpr("*", f"explode(array({_literal(step)})) AS step")
+            .selectExpr("tokens", "posterior", f"{self._ahead('state')} AS ahead", f"{self._cut()} AS cut")
+            .selectExpr("*", f"{self._projected('ahead - cut')} AS rate")
+        )
+        expected = ", ".join(f"sum(tokens * rate * posterior[{i}])" for i in self._domains)
+        sums = f"array({expected})", "sum(tokens * pow(rate - ahead, 2))", "sum(tokens * greatest(-cut, 0))"
+        expected, *rest = moved.selectExpr(*sums).collect()[0]
+        return Sums(np.array(expected), *rest)
 
-    `cost` is the sum of tokens × ((rate - 1)² / 2 + rate × posterior · `cuts`). Its gradient in the
-    cuts is `expected`, the tokens per domain, which fall with the cuts as `curvature` says.
-    `reach` is the most that any rates within the bounds could make of -`cuts` · `expected`.
-    """
+    def take_step(self, step: Step) -> None:
+        self._steps.append(step)
+        if len(self._steps) == _STEPS_PER_CHECKPOINT:
+            self._stored, self._steps = materialize(self._current()), []
 
-    cuts: np.ndarray
-    expected: np.ndarray
-    curvature: np.ndarray
-    cost: float
-    reach: float
+    def by_document(self) -> DataFrame:
+        return Lookup(self._current().select("profile", "state.rate"), ["profile"]).attach(self._documents)
 
+    def _current(self) -> DataFrame:
+        if not self._steps:
+            return self._stored
+        rate = self._projected(f"{self._ahead('s')} - {self._cut()}")
+        steps, take = ", ".join(map(_literal, self._steps)), f"(s, step) -> struct({rate} AS rate, s.rate AS previous)"
+        start = "CAST(state AS struct<rate: double, previous: double>)"
+        return self._stored.withColumn("state", F.expr(f"aggregate(array({steps}), {start}, {take})"))
 
-@dataclass(frozen=True)
-class _Goal:
-    """Each domain has `supply` tokens at rates of 1, and is to get its share of the `total`, or less if `capped`."""
-
-    supply: np.ndarray
-    shares: np.ndarray
-    capped: np.ndarray
-    total: float
-    may_shrink: bool
-
-    @property
-    def pull(self) -> float:
-        return _PULL * min(1.0, self.total / max(self.supply.sum(), 1.0))
-
-    def excess(self, trial: _Trial, pull: float = 0.0) -> np.ndarray:
-        """A capped domain falls short only by what was cut from it."""
-        excess = trial.expected - self.shares * self.total - pull * self.supply * trial.cuts
-        return np.where(self.capped, np.maximum(excess, -self.supply * trial.cuts), excess)
-
-    def shrunk(self, trials: Sequence[_Trial]) -> "_Goal":
-        """Soft memberships keep a domain from being raised alone. Each trial's `reach` proves a limit to the total."""
-        limits = [trial.reach / need for trial in trials if (need := -self.shares @ trial.cuts) > 1e-9]
-        return replace(self, total=min([self.total, *limits]))
-
-    def distance(self, trial: _Trial) -> float:
-        return np.abs(self.excess(trial)).max() / max(self.total, 1.0)
-
-    def slope(self, trial: _Trial) -> float:
-        return np.abs(self.excess(trial, self.pull) * (self.supply > 0)).max() / max(self.total, 1.0)
-
-    def merit(self, trial: _Trial) -> float:
-        """The dual objective, which is concave in the cuts and highest at the solution."""
-        return trial.cost - self.total * self.shares @ trial.cuts - self.pull / 2 * self.supply @ trial.cuts**2
-
-    def next_cuts(self, trial: _Trial) -> np.ndarray:
-        excess = self.excess(trial, self.pull)
-        moving = (self.supply > 0) & ~(self.capped & (trial.cuts == 0) & (excess <= 0))
-        plain, curvature = np.diag(self.supply[moving]), trial.curvature[np.ix_(moving, moving)]
-        scales = [plain, *(curvature + (damping + self.pull) * plain for damping in _DAMPINGS)]
-        cuts = np.tile(trial.cuts, (len(scales), 1))
-        cuts[:, moving] += [np.linalg.solve(scale, excess[moving]) for scale in scales]
-        return np.where(self.capped, np.maximum(cuts, 0), cuts)
-
-
-def _descend(rows: DataFrame, goal: _Goal, max_rate: float, tolerance: float, max_steps: int) -> np.ndarray:
-    """The cuts that minimise the sum over domains of (expected - target)² / supply, starting from rates of 1.
-
-    The steps add up to one cut per domain, and their sum is projected. A plain step never overshoots and
-    solves hard memberships at once, but crawls on soft ones, so longer ones are tried in the same pass.
-    """
-    cuts, best, first_goal = np.zeros((1, len(goal.supply))), None, goal
-    for _ in range(max_steps + 1):
-        trials = _try_cuts(rows, cuts, max_rate)
-        if goal.may_shrink and min(map(goal.distance, trials)) > tolerance:
-            goal = goal.shrunk(trials)
-            if goal.total < tolerance * first_goal.total:
-                return _descend(rows, replace(first_goal, may_shrink=False), max_rate, tolerance, max_steps)
-        if met := [trial for trial in trials if goal.distance(trial) <= tolerance]:
-            return met[0].cuts
-        # Of steps that gain about the same the shortest is taken, so that rounding errors do not choose.
-        gains = np.array([goal.merit(trial) for trial in trials]) - goal.merit(best or trials[0])
-        best = trials[np.argmax(np.isclose(gains, gains.max(), rtol=1e-3, atol=0))]
-        if goal.slope(best) <= tolerance / 10:
-            warnings.warn(f"the targets are out of reach: a domain is off by {goal.distance(best):.3g} of the total")
-            return best.cuts
-        cuts = goal.next_cuts(best)
-    raise RuntimeError(f"after {max_steps} steps a domain is still off by {goal.distance(best):.3g} of the total")
-
-
-def _try_cuts(rows: DataFrame, cuts: np.ndarray, max_rate: float) -> list[_Trial]:
-    """Cuts are rounded, so that the order in which tasks added up their sums does not show in the rates."""
-    cuts, domains = cuts.round(9), range(cuts.shape[1])
-    arrays = ", ".join(f"array({', '.join(f'{cut!r}D' for cut in row)})" for row in cuts.tolist())
-    pairs = np.triu_indices(len(domains))
-    expected = ", ".join(f"sum(n_tokens * rate * posterior[{i}])" for i in domains)
-    products = ", ".join(f"sum(free_tokens * posterior[{i}] * posterior[{j}])" for i, j in zip(*pairs))
-    sums = (
-        rows.selectExpr("n_tokens", "posterior", f"posexplode(array({arrays})) AS (trial, cuts)")
-        .withColumn("cut", _dot(F.col("posterior"), [F.col("cuts")[i] for i in domains]))
-        .withColumn("rate", _clamp(1 - F.col("cut"), max_rate))
-        .withColumn("free_tokens", F.expr("if(rate = 1 - cut, n_tokens, 0)"))
-        .groupBy("trial")
-        .agg(
-            F.expr(f"array({expected}) AS expected"),
-            F.expr(f"array({products}) AS products"),
-            F.expr("sum(n_tokens * ((rate - 1) * (rate - 1) / 2 + rate * cut)) AS cost"),
-            F.expr("sum(n_tokens * greatest(-cut, 0)) AS raised"),
-        )
-    )
-    trials = []
-    for row in sorted(sums.collect()):
-        curvature = np.zeros((len(domains), len(domains)))
-        curvature[pairs] = curvature.T[pairs] = row.products
-        trials.append(_Trial(cuts[row.trial], np.array(row.expected), curvature, row.cost, max_rate * row.raised))
-    return trials
+    def _ahead(self, state: str) -> str:
+        return f"({state}.rate + step.momentum * ({state}.rate - {state}.previous))"
 
+    def _cut(self) -> str:
+        return f"({' + '.join(f'posterior[{i}] * step.cuts[{i}]' for i in self._domains)})"
 
-def _dot(vector: Column, factors: Sequence[float | Column]) -> Column:
-    return sum(vector[i] * factor for i, factor in enumerate(factors))
+    def _projected(self, rate: str) -> str:
+        return f"least(greatest({rate}, 0D), {self._max_rate})"
 
 
-def _clamp(rate: Column, max_rate: float) -> Column:
-    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
+def _literal(step: Step) -> str:
+    """Cuts are rounded, so that the order in which tasks added up their sums does not show in the rates."""
+    return f"struct({step.momentum!r}D AS momentum, array({', '.join(f'{cut:.9e}D' for cut in step.cuts)}) AS cuts)"

@@ -61,17 +61,17 @@ def with_group_sizes(members: DataFrame, group: str, size: str) -> DataFrame:
     return dropped.attach(members, how="left").selectExpr(*members.columns, f"1 + coalesce(count, 0) AS {size}")
 
 
-def sample_per_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+def sample_per_label(rows: DataFrame, label: str, per_label: int, max_labels: int = MAX_LABELS) -> DataFrame:
     """A training sample: up to `per_label` distinct rows of each label that is not null, chosen by their hash.
 
     The rows are thinned before they are ranked, so no task sees much more than the sample itself.
-    More than `MAX_LABELS` labels raise ValueError.
+    More than `max_labels` labels raise ValueError, which keeps the sample bounded.
     """
     draw = uniform(*rows.columns)
     rows = rows.where(F.col(label).isNotNull())
-    sizes = dict(rows.groupBy(label).agg(F.approx_count_distinct(draw)).orderBy(label).take(MAX_LABELS + 1))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values")
+    sizes = dict(rows.groupBy(label).agg(F.approx_count_distinct(draw)).orderBy(label).take(max_labels + 1))
+    if len(sizes) > max_labels:
+        raise ValueError(f"{label} has more than {max_labels} values")
     if not sizes:
         return rows.limit(0)
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col(label)]

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from metricframe.llm.jobs import MIX_WEIGHTS, mixing_rates
-from metricframe.llm.mixing import Memberships, classify_domains, draw_mix, fit_rates
+from metricframe.llm.mixing import Memberships, classify_domains, draw_mix, fit_rates, with_own_shares
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 
 pytestmark = pytest.mark.usefixtures("no_python")
@@ -25,7 +25,7 @@ def fitted(spark):
 
 
 def test_hard_memberships_get_target_over_supply(fitted):
-    rates, _ = fitted([600, 200, 100, 100], np.eye(3)[[0, 0, 1, 2]], {"a": 2, "b": 1, "unknown": 9}, total_tokens=600)
+    rates, _ = fitted([600, 200, 100, 100], np.eye(3)[[0, 0, 1, 2]], {"a": 2, "b": 1, "c": 0, "x": 9}, total_tokens=600)
     assert rates == pytest.approx([0.5, 0.5, 2, 0])
 
 
@@ -49,9 +49,12 @@ def test_very_soft_memberships_are_fitted_to_the_end(fitted):
     assert rates == pytest.approx([1.6, 0.4], abs=0.002)
 
 
-def test_an_unfinished_fit_is_refused(fitted):
-    with pytest.raises(RuntimeError, match="still off by 0.47"):
-        fitted([1000, 10], np.eye(2), {"a": 1, "b": 1}, total_tokens=1000, max_rate=3, max_steps=1)
+def test_no_domain_disappears_unasked(spark, fitted):
+    with pytest.raises(ValueError, match="c have no weight"):
+        fitted([1, 1, 1], np.eye(3), {"a": 1, "b": 1})
+    rows = pa.table({"doc_id": [0, 1, 2], "n_tokens": [500, 300, 200], "posterior": np.eye(3).tolist()})
+    weights = with_own_shares(Memberships("abc", spark.createDataFrame(rows)), {"a": 1, "b": 3, "x": 9})
+    assert weights == {"a": 200, "b": 600, "c": 200}
 
 
 def test_weights_out_of_reach_give_the_closest_mix_and_a_warning(fitted):
