@@ -4,14 +4,38 @@ See Blumer et al., "The smallest automaton recognizing the subwords of a text" (
 """
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from metricframe.llm.arrays import offsets_of, ranges, row_sums
 
 # Fills up lanes; the byte never occurs in UTF-8.
 PADDING = 0xFF
 
 _UNSEEN_SYMBOL, _PADDING_SYMBOL = 0, 1
 
+# Texts are parsed in stretches of this length, all at once. Neither number changes any result.
+_LANE_BYTES = 256
+_RUN_UP_BYTES = 64
+
+
+class Lanes(NamedTuple):
+    """Texts cut into the columns of a byte `matrix`, and the `offsets` that group those columns by text."""
+
+    matrix: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> "Lanes":
+        n_lanes = -(-np.diff(offsets) // _LANE_BYTES)
+        starts = np.repeat(offsets[:-1], n_lanes) + _LANE_BYTES * ranges(0, n_lanes)
+        lanes = sliding_window_view(np.pad(data, (0, _LANE_BYTES)), _LANE_BYTES)[starts]
+        lengths = np.minimum(np.repeat(offsets[1:], n_lanes) - starts, _LANE_BYTES).astype(np.int16)
+        lanes[np.arange(_LANE_BYTES, dtype=np.int16) >= lengths[:, None]] = PADDING
+        return cls(np.ascontiguousarray(lanes.T), offsets_of(n_lanes))
+
 
 class PhraseCounter:
     """The automaton of a text as one table, in which a missing transition starts a new phrase.
@@ -37,14 +61,39 @@ class PhraseCounter:
         table[2:width] = table[table[root, 2:] // width]
         self._table = table.ravel()
 
-    def count(self, lanes: np.ndarray) -> np.ndarray:
-        """The phrases in the greedy parse of each column of a byte matrix. An unseen byte is a phrase by itself."""
-        states = np.full(lanes.shape[1], self._idle, np.uint32)
-        phrases = np.zeros(lanes.shape[1], np.int32)
-        for row in lanes:
+    def count(self, lanes: Lanes) -> np.ndarray:
+        """The phrases in the greedy parse of each whole text. An unseen byte is a phrase by itself.
+
+        A lane must start in the state in which the lane before it ends. Parses that start in different places soon
+        fall into step, so a short run-up nearly always finds that state. Where it has not, the lane is parsed again.
+        """
+        matrix, offsets = lanes
+        is_first = np.zeros(matrix.shape[1] + 1, bool)
+        is_first[offsets] = True
+        guesses, _ = self._run(matrix[-_RUN_UP_BYTES:], np.full(matrix.shape[1], self._idle, np.uint32))
+        starts = np.where(is_first[:-1], self._idle, np.roll(guesses, 1))
+        ends, phrases = self._run(matrix, starts)
+        for lane in np.flatnonzero(~is_first[:-1] & (starts != np.roll(ends, 1))).tolist():
+            while not is_first[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._run_one(matrix[:, lane], int(starts[lane]))
+                lane += 1
+        return row_sums(phrases, offsets)
+
+    def _run(self, matrix: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each column's last state, and how many phrases begin in it."""
+        phrases = np.zeros(len(states), np.int32)
+        for row in matrix:
             states = self._table.take(states + self._symbols.take(row))
             phrases += states < self._idle
-        return phrases
+        return states, phrases
+
+    def _run_one(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, idle, phrases = memoryview(self._table), self._idle, 0
+        for symbol in self._symbols.take(lane).tobytes():
+            state = table[state + symbol]
+            phrases += state < idle
+        return state, phrases
 
 
 @lru_cache(maxsize=256)

@@ -14,19 +14,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricframe.llm.arrays import flat_bytes, offsets_of, ranges, row_sums
-from metricframe.llm.automaton import PADDING, PhraseCounter
-from metricframe.llm.tables import sample_per_label, whole_text
+from metricframe.llm.arrays import flat_bytes
+from metricframe.llm.automaton import Lanes, PhraseCounter
+from metricframe.llm.tables import MAX_LABELS, sample_per_label, whole_text
 from metricframe.llm.tasks import apply_chunked, struct_of
 
 UNDETERMINED = "und"
 
-# A text is parsed in stretches of this length, all at once. No phrase spans two of them.
-LANE_BYTES = 256
+# One part in this many of a sample is held out, to see how many phrases unseen text of its language needs.
+_HELD_OUT_PARTS = 8
+_MIN_HELD_OUT_CHARS = 200
+# The log odds that a text is in a language are this for typical text, and as far below 0 for scrambled text.
+_TYPICAL_LOG_ODDS = 6
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
@@ -40,33 +42,48 @@ def has_letter(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in alphabetical order, each with its normalised sample text."""
+    """The learned languages in alphabetical order, each with its normalised sample text.
+
+    `yardsticks` has the phrases per byte that a language's held-out text needs, and that it needs when spelled
+    backwards; None where the sample is too small to tell the two apart.
+    """
 
     languages: tuple[str, ...]
     samples: tuple[bytes, ...]
+    yardsticks: tuple[tuple[float, float] | None, ...]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, chars_per_language: int = 65_536, texts_per_language: int = 256) -> LanguageModel:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        chars_per_language: int = 65_536,
+        texts_per_language: int = 256,
+        max_languages: int = MAX_LABELS,
+    ) -> LanguageModel:
         """Learn from `text` and `lang`; rows without a language or a letter teach nothing, and copies count once.
 
         A language's sample has at most `chars_per_language` characters, taken in equal excerpts from up
-        to `texts_per_language` texts that are chosen by their hash. Only that sample is collected.
+        to `texts_per_language` texts that are chosen by their hash. Only that sample is collected. Every
+        task holds all automata, so more than `max_languages` raise ValueError. Other columns play no part.
         """
         usable = labelled.where(has_letter(F.col("text")))
         candidates = usable.select("lang", _excerpt(F.col("text"), F.lit(chars_per_language)).alias("text"))
         share = F.floor(chars_per_language / F.count("*").over(Window.partitionBy("lang")))
-        excerpts = sample_per_label(candidates, "lang", texts_per_language).select(
+        excerpts = sample_per_label(candidates, "lang", texts_per_language, max_languages).select(
             "lang", _excerpt(whole_text(), share).alias("text")
         )
         texts = dict(excerpts.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " ")).collect())
         languages = tuple(sorted(texts))
-        return cls(languages, tuple(_normalised(pa.array([texts[language]]))[0].tobytes() for language in languages))
+        samples = tuple(_normalised(pa.array([texts[language]]))[0].tobytes() for language in languages)
+        return cls(languages, samples, tuple(map(_yardstick, samples)))
 
     def identify(self, text: Column) -> Column:
         """A struct of `lang_pred`, `score` and `bits_per_byte` for the whole text.
 
-        `score` is the winner's share when each normalised phrase that another language needs more costs
-        it a factor of e; a tie goes to the first language. `bits_per_byte` is the winner's cross entropy.
+        `score` is the product of two chances. One is the winner's share when each normalised phrase that another
+        language needs more costs it a factor of e; a tie goes to the first language. The other is that the text is
+        in that language at all, from its phrases per byte: one half midway between the language's `yardsticks`.
+        `bits_per_byte` is the winner's cross entropy.
         A text that is null or has no letter gets `und`, 0 and null, as does any text if nothing was learned.
         """
         result_type = "struct<lang_pred: string, score: double, bits_per_byte: double>"
@@ -84,16 +101,34 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = _normalised(texts)
-        lanes, lane_offsets = _lanes(data, offsets)
-        phrases = np.array([row_sums(counter.count(lanes), lane_offsets) for counter in self._counters])
+        lanes, n_bytes = Lanes.of(data, offsets), np.maximum(np.diff(offsets), 1)
+        phrases = np.array([counter.count(lanes) for counter in self._counters])
         bits_per_phrase = np.log2([[len(sample) + 256] for sample in self.samples])
         bits = phrases * bits_per_phrase
-        least = bits.min(axis=0)
-        return struct_of(
-            lang_pred=pa.array(self.languages).take(bits.argmin(axis=0)),
-            score=1 / np.exp((least - bits) / bits_per_phrase.max()).sum(axis=0),
-            bits_per_byte=least / np.maximum(np.diff(offsets), 1),
-        )
+        least, winners = bits.min(axis=0), bits.argmin(axis=0)
+        score = 1 / np.exp((least - bits) / bits_per_phrase.max()).sum(axis=0)
+        for number, yardstick in enumerate(self.yardsticks):
+            if yardstick is not None:
+                won = winners == number
+                score[won] *= _familiarity(phrases[number, won], n_bytes[won], *yardstick)
+        return struct_of(lang_pred=pa.array(self.languages).take(winners), score=score, bits_per_byte=least / n_bytes)
+
+
+def _yardstick(sample: bytes) -> tuple[float, float] | None:
+    text = sample.decode()
+    n_held_out = len(text) // _HELD_OUT_PARTS
+    if n_held_out < _MIN_HELD_OUT_CHARS:
+        return None
+    data, offsets = flat_bytes(pa.array([text[-n_held_out:], text[-n_held_out:][::-1]]))
+    typical, scrambled = PhraseCounter(text[:-n_held_out].encode()).count(Lanes.of(data, offsets)) / np.diff(offsets)
+    return (float(typical), float(scrambled)) if scrambled > 1.1 * typical else None
+
+
+def _familiarity(phrases: np.ndarray, n_bytes: np.ndarray, typical: float, scrambled: float) -> np.ndarray:
+    """A text's end cuts its last phrase short, and a small count is uncertain; the text gets the benefit of both."""
+    per_byte = (phrases - 1 - np.sqrt(phrases) / 2) / n_bytes
+    log_odds = _TYPICAL_LOG_ODDS * (typical + scrambled - 2 * per_byte) / (scrambled - typical)
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _excerpt(text: Column, n_chars: Column) -> Column:
@@ -110,13 +145,3 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_surplus[1:-1] = (data[1:] == _SPACE) & (data[:-1] == _SPACE)
     is_surplus[offsets] = False
     return data[~is_surplus[:-1]], offsets - np.searchsorted(np.flatnonzero(is_surplus), offsets)
-
-
-def _lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts cut into the columns of a matrix, and the offsets that group those columns by text."""
-    n_lanes = -(-np.diff(offsets) // LANE_BYTES)
-    starts = np.repeat(offsets[:-1], n_lanes) + LANE_BYTES * ranges(0, n_lanes)
-    lanes = sliding_window_view(np.pad(data, (0, LANE_BYTES)), LANE_BYTES)[starts]
-    lengths = np.minimum(np.repeat(offsets[1:], n_lanes) - starts, LANE_BYTES).astype(np.int16)
-    lanes[np.arange(LANE_BYTES, dtype=np.int16) >= lengths[:, None]] = PADDING
-    return np.ascontiguousarray(lanes.T), offsets_of(n_lanes)

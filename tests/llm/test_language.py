@@ -1,12 +1,15 @@
+import random
+import string
 import zlib
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metricframe.llm.automaton import PADDING, PhraseCounter
+from metricframe.llm.arrays import flat_bytes
+from metricframe.llm.automaton import Lanes, PhraseCounter
 from metricframe.llm.jobs import document_languages
 from metricframe.llm.language import LanguageModel
 from metricframe.llm.tables import MAX_LABELS, read_corpus
@@ -25,8 +28,15 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
 
 @given(st.text("abc", max_size=60).map(str.encode), st.text("abcd", max_size=60).map(str.encode))
 def test_the_automaton_counts_the_phrases_of_a_plain_greedy_parse(sample, text):
-    lane = np.frombuffer(text + bytes([PADDING] * 3), np.uint8)[:, None]
-    assert PhraseCounter(sample).count(lane).tolist() == [greedy_phrases(text, sample)]
+    assert PhraseCounter(sample).count(Lanes.of(*flat_bytes(pa.array([text])))).tolist() == [greedy_phrases(text, sample)]
+
+
+def test_phrases_are_the_longest_matches_in_texts_of_many_kilobytes():
+    sample = (prose("sample", 2000) + "ab" * 150 + "c" * 700).encode()
+    texts = [prose(n, 50 * n, language).encode() for n in range(20) for language in SYLLABLES]
+    texts += [sample[100:6000], sample * 3, b"ab" * 3000, b"c" * 5000, b"", sample[:256], sample[:257], b"x" * 512]
+    found = PhraseCounter(sample).count(Lanes.of(*flat_bytes(pa.array(texts))))
+    assert found.tolist() == [greedy_phrases(text, sample) for text in texts]
 
 
 @pytest.fixture
@@ -48,6 +58,16 @@ def test_unseen_texts_get_their_language_whatever_their_case_and_punctuation(mod
     assert [guess.lang_pred for guess in guesses(model, documents(texts))] == list(texts.values())
 
 
+def test_gibberish_and_an_unlearned_language_score_low_and_unseen_prose_high(model, documents):
+    dice = random.Random(0)
+    syllables = ["kä", "ssa", "inen", "ll", "uu", "ta", "ko", "yy", "mi", "an"]
+    unlearned = [" ".join("".join(dice.choices(syllables, k=3)) for _ in range(n)) for n in range(10, 500, 10)]
+    gibberish = ["".join(dice.choices(string.ascii_lowercase + "    ", k=n)) for n in range(50, 2500, 50)]
+    unseen = [prose(f"unseen {n}", n, language) for language in SYLLABLES for n in range(10, 500, 10)]
+    scores = [guess.score for guess in guesses(model, documents([*unseen, *unlearned, *gibberish]))]
+    assert min(scores[: len(unseen)]) > 0.9 and max(scores[len(unseen) :]) < 0.3
+
+
 def test_the_whole_of_a_long_text_counts(model, documents):
     [guess] = guesses(model, documents([prose(1, 150_000, "fr") + " " + prose(2, 300_000, "de")]))
     assert guess.lang_pred == "de"
