@@ -2,8 +2,9 @@
 
 Quoted passages are normalised, hashed and joined to the message that first said them. That tells
 which message each one answers. Chains of answers become conversations, with all quotes removed.
-All of it is plain Spark SQL, and no step holds a whole conversation in one task. The messages are read
-once; from then on their quotes, which are most of a mail archive's bytes, exist only as hashes.
+All of it is plain Spark SQL, and no step holds a whole conversation in one task. After the first pass
+the quotes, which are most of a mail archive's bytes, exist only as hashes. Only those that lines and
+sentences do not account for are read again, and looked for by their word shingles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,10 @@ _ATTRIBUTION = (
     r"(?md)^((?:[ \t>]*>)?+)(?=.*+(?<=:)\n(?:(?!\1[ \t]*+>)[ \t\r\f>]*+\n)*+\1[ \t]*+>)"
     r".*\b(?:wrote|writes|schrieb|a écrit|escribió)(?!\p{L}).*+\n"
 )
+_FENCE = r"(?md)^(?= {0,3}(?:```[^`\n]*+$|````|~~~))"
+# A character that Unicode reserves for internal use. It hides the quote marks inside a code fence.
+_SHIELD = "\ufdd0"
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{N}]++"
 
 
 def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per_part: int = 64) -> DataFrame:
@@ -31,54 +36,78 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
     a tie goes to the later one. Passages are lines and sentences of any length. Attribution lines, case and
     wrapping are ignored, and so are characters other than letters and digits, unless a line has no others.
     A match of fewer than `min_passage_chars` characters within a longer quote may be chance, so it decides
-    only if no level has a better one. A message without a matching quote answers the one before it. The
-    first answer to a message continues its thread, and each further answer opens a new one.
+    only if no level has a better one. A level without a better one may quote parts of sentences: it matches
+    if earlier messages have half of its three-word shingles, and the one that first had most of them wins.
+    A message without a matching quote answers the one before it. The first answer to a message continues
+    its thread, and each further answer opens a new one.
 
     One row per thread and `part` of up to `messages_per_part` messages: `conv_id`, `thread_id`, `part`,
-    `n_messages`, `messages` in reply order (`turn`, `role`, `text`, the `parent_turn` it answers and the
-    `quote_level` that told so), and `chat`, the same in ChatML.
+    `n_messages`, the `prompt` that the part's first message answers, if any, `messages` in reply order (`turn`,
+    `role`, `text`, the `parent_turn` it answers, the `quote_level` that told so, and `unmatched_quotes`), and
+    `chat`, the prompt and the messages in ChatML.
+
+    No words are lost. Lines inside a code fence are never quotes. A level that earlier messages do not wholly
+    account for stays in `unmatched_quotes`, and it is the text of a message that has nothing else and no match.
 
     Repeated rows count once. A null `conv_id` is one more conversation, null turns come first, and
     messages with equal turns are ordered by their hash. A null text is empty and a null role `unknown`.
+    Other columns play no part, whatever their names.
     """
     if messages_per_part < 1:
         raise ValueError("a part must hold at least one message")
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    # As fields of a struct, null ids and turns equal each other in joins.
+    identity = F.struct("conv_id", "turn", F.xxhash64(role, text))
+    messages = messages.select(identity.alias("id"), role.alias("role"), _with_shielded_code(text).alias("text"))
     parsed = one_row_per_id(store(_parsed(messages, max(min_passage_chars, 1))), "id")
     numbers = Lookup(_numbered(parsed), ["id"])
+    levels = _with_second_look(store(_matched_levels(parsed, numbers)), messages, parsed, numbers)
     answers = store(
-        numbers.rows.join(_quoted(parsed, numbers), "number", "left")
+        numbers.rows.join(_quoted(levels), "number", "left")
         .withColumn("link", F.coalesce("quoted", "preceding"))
-        .select("id", "number", "link.*")
+        .select("id", "number", "link.*", "unmatched_quotes")
     )
-    places = broadcast_if_small(_place_in_threads(answers).join(answers, "number").drop("number", "parent"))
-
-    message = F.struct("position", "id.turn", "role", "text", "parent_turn", "quote_level")
-    parts = (
-        parsed.join(places, "id")
-        .groupBy("id.conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part"))
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    places = broadcast_if_small(_place_in_threads(answers).join(answers, "number"))
+    is_all_unmatched = (F.col("text") == "") & F.col("quote_level").isNull()
+    placed = parsed.join(places, "id").withColumn("text", F.coalesce(F.when(is_all_unmatched, F.col("unmatched_quotes")), "text"))
+
+    opens_part = F.col("position") % messages_per_part == 0
+    answered = broadcast_if_small(places.where(opens_part).select(F.col("parent").alias("number")).dropna().distinct())
+    prompts = placed.join(answered, "number", "left_semi").selectExpr("number AS parent", "struct(id.turn, role, text) AS prompt")
+    message = F.struct("position", "id.turn", "role", "text", "parent_turn", "quote_level", "unmatched_quotes")
+    parts = placed.groupBy("id.conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part")).agg(
+        F.sort_array(F.collect_list(message)).alias("messages"), F.max(F.when(opens_part, F.col("parent"))).alias("parent")
     )
-    return parts.select(
+    opening = F.when(F.col("prompt").isNotNull(), _in_chat_markup(F.col("prompt")))
+    return Lookup(prompts, ["parent"]).attach(parts, how="left").select(
         "conv_id",
         "thread_id",
         "part",
         F.size("messages").alias("n_messages"),
+        "prompt",
         F.transform("messages", lambda message: message.dropFields("position")).alias("messages"),
-        F.array_join(F.transform("messages", _in_chat_markup), "").alias("chat"),
+        F.concat_ws("", opening, F.transform("messages", _in_chat_markup)).alias("chat"),
     )
 
 
-def without_quotes(text: Column) -> Column:
+def _with_shielded_code(text: Column) -> Column:
+    def shield(piece: Column, number: Column) -> Column:
+        return F.when(number % 2 == 1, F.regexp_replace(piece, r"(?md)^(?=[ \t]*+>)", _SHIELD)).otherwise(piece)
+
+    shielded = F.substr(F.array_join(F.transform(F.split(F.concat(F.lit("\n"), text), _FENCE), shield), ""), F.lit(2))
+    return F.when(text.contains("```") | text.contains("~~~"), shielded).otherwise(text)
+
+
+def _own_text(shielded: Column) -> Column:
     """The text without quoted lines, the lines that introduce them, and the empty lines left at its ends."""
-    lines = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    lines = F.replace(shielded, F.lit("\r\n"), F.lit("\n"))
     own = F.btrim(F.regexp_replace(F.regexp_replace(lines, _ATTRIBUTION, ""), _QUOTED_LINE, ""), F.lit("\n"))
-    return F.when(text.contains(">") & text.rlike(_QUOTED_LINE), own).otherwise(text)
+    return F.replace(F.when(shielded.contains(">") & shielded.rlike(_QUOTED_LINE), own).otherwise(shielded), F.lit(_SHIELD))
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Per row: its `id`, `role`, own `text`, the `own_keys` of that text's passages, and the passages it `quotes`."""
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    said = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+    said = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
 
     def hashed(words: Column) -> Column:
         def describe(passage: Column, is_whole: bool) -> Column:
@@ -99,10 +128,9 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         for levels in (F.array(F.lit(0)), quote_levels)
     )
     return messages.select(
-        # As fields of a struct, null ids and turns equal each other in joins.
-        F.struct("conv_id", "turn", F.xxhash64(role, text)).alias("id"),
-        role.alias("role"),
-        without_quotes(text).alias("text"),
+        "id",
+        "role",
+        _own_text(F.col("text")).alias("text"),
         F.transform(F.split(said, "\n"), _parsed_line).alias("lines"),
     ).select("id", "role", "text", own["key"].alias("own_keys"), quoted.alias("quotes"))
 
@@ -112,11 +140,14 @@ def _parsed_line(line: Column) -> Column:
 
     A line without any, such as an emoji, has its `signs` instead.
     """
-    marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
     with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
     letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
     signs = F.when(~line.rlike(r"[\p{L}\p{N}]"), F.regexp_replace(line, r"^[ \t>]++|\s++", ""))
-    return F.struct(F.length(marks).alias("level"), letters.alias("letters"), signs.alias("signs"))
+    return F.struct(_level(line).alias("level"), letters.alias("letters"), signs.alias("signs"))
+
+
+def _level(line: Column) -> Column:
+    return F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
 
 
 def _words_at(lines: Column, level: Column) -> Column:
@@ -144,32 +175,80 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     return numbered.select("id", "number", preceding.alias("preceding"))
 
 
-def _quoted(parsed: DataFrame, numbers: Lookup) -> DataFrame:
-    """The `number` of each message that quotes an earlier one, and a link to the one that it `quoted` most."""
+def _matched_levels(parsed: DataFrame, numbers: Lookup) -> DataFrame:
+    """Per `number` and quote `level`: the best `vote` of its passages, and whether all of it `is_found` in earlier ones."""
+    passages = numbers.attach(parsed.select("id", "quotes"), ["number"]).select("number", F.inline("quotes"))
+    votes = (
+        _with_originals(passages, parsed.select("id", F.col("own_keys").alias("keys")), numbers)
+        .groupBy("number", "level", "original")
+        .agg(
+            F.expr("struct(sum(n_chars) >= max(sure_chars) AS is_sure, max(is_whole) AS is_whole, sum(n_chars) AS size, original) AS vote"),
+            F.expr("NOT min(is_whole) AS has_parts"),
+        )
+    )
+    return votes.groupBy("number", "level").agg(
+        F.expr("max(if(original IS NULL, NULL, vote)) AS vote"),
+        F.expr("max(original IS NOT NULL AND vote.is_whole) OR NOT max(original IS NULL AND has_parts) AS is_found"),
+    )
 
-    def numbered(column: str) -> DataFrame:
-        return numbers.attach(parsed.select("id", column), ["number"])
 
-    originals = (
-        numbered("own_keys")
-        .select("number", "id.turn", F.explode("own_keys").alias("key"))
-        .groupBy("key")
-        .agg(F.min("number").alias("original"), F.min_by("turn", "number").alias("turn"))
-    )
-    votes = (
-        join_salted(numbered("quotes").select("number", F.inline("quotes")), originals, ["key"])
-        .where("original < number")
-        .groupBy("number", "level", "original", "turn")
+def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame, numbers: Lookup) -> DataFrame:
+    """Look for the levels that were not found by their shingles, and keep the text of those that stay `unmatched`."""
+    found = levels.where("is_found").selectExpr("number", "level", "vote", "string(NULL) AS unmatched")
+    if levels.where("NOT is_found").isEmpty():
+        return found
+    doubtful = broadcast_if_small(levels.where("NOT is_found").join(numbers.rows.select("id", "number"), "number"))
+    lines = F.filter(F.split("text", r"\r?\n"), lambda line: _level(line) == F.col("level"))
+    quotes = messages.join(doubtful, "id").select("id", "number", "level", "vote", F.array_join(lines, "\n").alias("text"))
+    quotes = store(quotes.distinct())
+
+    conversation = F.struct("id.conv_id").alias("conversation")
+    concerned = parsed.select("id", "text", conversation)
+    concerned = Lookup(quotes.select(conversation).distinct(), ["conversation"]).attach(concerned, how="left_semi")
+    shingles = _with_shingles(quotes).select("number", "level", F.explode_outer("keys").alias("key"))
+    shares = (
+        _with_originals(shingles, _with_shingles(concerned).select("id", "keys"), numbers)
+        .groupBy("number", "level", "original")
+        .count()
+        .groupBy("number", "level")
         .agg(
-            F.expr("sum(n_chars) >= max(sure_chars) AS is_sure"),
-            F.max("is_whole").alias("is_whole"),
-            F.sum("n_chars").alias("n_chars"),
+            F.expr("max(if(original IS NULL, NULL, struct(true AS is_sure, false AS is_whole, count AS size, original))) AS partial"),
+            F.expr("sum(if(original IS NULL, 0, count)) / sum(count) AS share"),
         )
     )
-    rank = F.expr("struct(is_sure, -level AS nearness, is_whole, n_chars, original, turn)")
-    best = votes.groupBy("number").agg(F.max(rank).alias("best"))
-    quoted = _link(F.col("best.original"), F.col("best.turn"), -F.col("best.nearness"))
-    return best.select("number", quoted.alias("quoted"))
+    looked_for = quotes.join(shares, ["number", "level"]).selectExpr(
+        "number", "level", "if(share >= 0.5 AND vote.is_sure IS NOT TRUE, partial, vote)", "if(share < 1, text, NULL)"
+    )
+    return found.union(looked_for)
+
+
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    """Add `keys`, the distinct hashes of each three words in a row."""
+    shingle = "(word, i) -> xxhash64(words[i], words[i + 1], word, id.conv_id)"
+    worded = texts.withColumn("words", F.explode(F.array(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))))
+    return worded.withColumn("keys", F.expr(f"array_distinct(transform(slice(words, 3, size(words)), {shingle}))"))
+
+
+def _with_originals(quoted: DataFrame, said: DataFrame, numbers: Lookup) -> DataFrame:
+    """Add to each quoted `key` its `original`: the number and turn of the first message with it, if that is earlier."""
+    firsts = (
+        numbers.attach(said, ["number"])
+        .select("number", "id.turn", F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min("number").alias("first"), F.min_by("turn", "number").alias("turn"))
+    )
+    original = F.when(F.col("first") < F.col("number"), F.struct(F.col("first").alias("number"), "turn"))
+    return join_salted(quoted, firsts, ["key"], "left").withColumn("original", original)
+
+
+def _quoted(levels: DataFrame) -> DataFrame:
+    """Per `number` with quotes: a link to the earlier message that it `quoted` most, and its `unmatched_quotes`."""
+    rank = F.expr("if(vote IS NULL, NULL, struct(vote.is_sure, -level AS nearness, vote.original))")
+    unmatched = F.sort_array(F.collect_list(F.when(F.col("unmatched").isNotNull(), F.struct("level", "unmatched"))))
+    best = levels.groupBy("number").agg(F.max(rank).alias("best"), F.array_join(unmatched["unmatched"], "\n").alias("left"))
+    link = _link(F.col("best.original.number"), F.col("best.original.turn"), -F.col("best.nearness"))
+    quoted = F.when(F.col("best").isNotNull(), link)
+    return best.select("number", quoted.alias("quoted"), F.nullif("left", F.lit("")).alias("unmatched_quotes"))
 
 
 def _link(parent: Column, parent_turn: Column, quote_level: Column) -> Column:

@@ -1,5 +1,7 @@
 """All messages here are made up for the tests."""
 
+import random
+
 import pytest
 
 from metricframe.llm.jobs import reply_threads
@@ -127,7 +129,7 @@ def test_odd_rows_all_appear_once(threads):
     texts = [text for text in ODD_TEXTS if text != ""] + [prose("long", 100_000).replace(" th ", "\n")]
     rows = [(None, None if n < 2 else n // 2, None, text) for n, text in enumerate(texts)]
     [thread] = threads(rows + rows + [(None, 99, None, "> only a quote")])
-    assert sorted(message.text for message in thread) == sorted(text or "" for text in [*texts, ""])
+    assert sorted(message.text for message in thread) == sorted(text or "" for text in [*texts, "> only a quote"])
     assert [message.turn for message in thread] == [*(row[1] for row in rows), 99]
     assert {message.role for message in thread} == {"unknown"}
     assert threads([]) == []
@@ -143,3 +145,60 @@ def test_conversations_without_quotes_keep_their_turns_and_texts(spark, sample_d
     assert sorted(found.select("conv_id", "pos", "col.role", "col.text").collect()) == sorted(
         read_corpus(spark, sample_dir, "conversations").collect()
     )
+
+
+def test_own_words_that_look_like_quotes_are_never_lost(table):
+    code = "Try this:\n```python\n>>> 1 + 2\n3\n```\nIt adds."
+    rows = conversation(
+        "> 5 people came, is that a lot?",
+        "I think we should move the launch to Friday, if nobody minds.",
+        code,
+        "> we should move the launch to Friday\nAgreed.",
+        f"> Agreed.\n> To be or not to be, that is the question.\n{code}",
+    )
+    trunk, branch = build_threads(table("conversations", rows)).orderBy("thread_id").collect()
+    assert [message.text for message in trunk.messages] == [row[3] for row in rows[:3]]
+    assert [(message.text, message.parent_turn, message.unmatched_quotes) for message in branch.messages] == [
+        ("Agreed.", 1, None),
+        (code, 3, "> Agreed.\n> To be or not to be, that is the question."),
+    ]
+    assert (trunk.prompt, branch.prompt) == (None, rows[1][1:])
+    assert branch.chat.startswith(f"<|im_start|>assistant\n{rows[1][3]}<|im_end|>\n<|im_start|>assistant\nAgreed.")
+
+
+def random_replies(dice, n_messages):
+    """Messages that quote all of an earlier one, a sentence, a few words, a stranger or nothing, rewrapped at random."""
+    own = [[" ".join(f"w{dice.getrandbits(40)}" for _ in range(6)) + "." for _ in range(3)] for _ in range(n_messages + 1)]
+    texts = [" ".join(own[0])]
+    for n in range(1, n_messages):
+        parent = dice.randrange(n)
+        sentence = dice.choice(own[parent])
+        rewrapped = "".join(word + dice.choice("  \n") for word in sentence.upper().split()).strip()
+        quote = dice.choice([texts[parent], rewrapped, " ".join(sentence.split()[1:5]), own[-1][0], ""])
+        texts.append("".join(f"> {line}\n" for line in quote.splitlines()) + " ".join(own[n]))
+    return texts
+
+
+def plain_threads(texts):
+    """Threads of turns, parents and own texts, found by searching the earlier messages for each first-level quote."""
+    threads, said = [], []
+    for turn, text in enumerate(texts):
+        *quoted, own = text.split("\n")
+        quote = " ".join(line[2:].lower() for line in quoted if not line.startswith("> >"))
+        parent = next((n for n, earlier in enumerate(said) if quote and quote in earlier), turn - 1 if turn else None)
+        said.append(own)
+        thread = next((thread for thread in threads if thread[-1][0] == parent), None)
+        if thread is None:
+            threads.append(thread := [])
+        thread.append((turn, parent, own))
+    return threads
+
+
+def test_random_threads_equal_a_plain_search_and_every_branch_has_its_prompt(table):
+    dice = random.Random(0)
+    given = {conv_id: random_replies(dice, dice.randint(1, 12)) for conv_id in range(40)}
+    rows = [row for conv_id, texts in given.items() for row in conversation(*texts, conv_id=conv_id)]
+    parts = build_threads(table("conversations", rows)).collect()
+    found = [(part.conv_id, [(m.turn, m.parent_turn, m.text) for m in part.messages]) for part in parts]
+    assert sorted(found) == [(conv_id, thread) for conv_id, texts in given.items() for thread in plain_threads(texts)]
+    assert all((part.prompt and part.prompt.turn) == part.messages[0].parent_turn for part in parts)
