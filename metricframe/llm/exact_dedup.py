@@ -5,7 +5,7 @@ grouped first, by SHA-256. The filters then screen one digest per group, so that
 almost surely there already are joined to the snapshot's bucket of that digest and compared byte by byte.
 
 Texts are equal if they are identical after lower-casing A to Z; null counts as empty. Rows that share
-a `doc_id` count once, and rows without one are left out.
+a `doc_id` count once, and rows without one are left out. Other columns play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,11 +25,15 @@ from metricframe.llm.tables import one_row_per_id, with_group_sizes
 from metricframe.llm.tasks import apply_chunked, map_groups
 from metricframe.operators.rows import union_all
 from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions
+from metricframe.sources.files import HadoopPath
 from metricframe.sources.scratch import scratch_dir, store
 
 KEYS_PER_FILTER = 2_000_000
 # How many hexadecimal digits of a text's SHA-256 make the digest that names its bucket.
 DIGEST_DIGITS = 15
+# A snapshot's texts are stored in folders by their digests. Beyond the most folders, each one grows.
+TEXTS_PER_FOLDER = 50_000
+MIN_FOLDERS, MAX_FOLDERS = 32, 1 << 18
 
 _ENTRIES = "digest bigint, doc_id bigint, content binary"
 _FILTERS = "shard bigint, n_shards bigint, seed bigint, segment_length bigint, slots binary"
@@ -37,7 +41,10 @@ _FILTERS = "shard bigint, n_shards bigint, seed bigint, segment_length bigint, s
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder with the tables `entries`, one row per distinct text, and `filters`, one row per shard of digests."""
+    """A folder with the tables `entries`, one row per distinct text, and `filters`, one row per shard of digests.
+
+    The entries are split into folders by digest and sorted by it, so a batch reads only where its positives are.
+    """
 
     spark: SparkSession
     path: str
@@ -52,14 +59,25 @@ class Snapshot:
     def find(self, texts: DataFrame, groups: DataFrame) -> DataFrame:
         """The `doc_id` of each group whose text is here, and the `stored_id` under which it is."""
         positives = broadcast_if_small(self.screen(groups))
-        entries = self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/entries")
-        buckets = entries.withColumnRenamed("doc_id", "stored_id").join(positives, "digest", "left_semi")
+        stored = self.entries_near(positives).withColumnRenamed("doc_id", "stored_id")
+        buckets = stored.join(positives, "digest", "left_semi")
         return _entries(texts, positives).join(buckets, ["digest", "content"]).select("doc_id", "stored_id")
 
-    def _seal(self, entries: DataFrame) -> None:
-        entries.write.parquet(f"{self.path}/entries")
-        digests = self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/entries").select("digest")
-        n_shards = max(shuffle_partitions(self.spark), digests.count() // KEYS_PER_FILTER)
+    def entries_near(self, digests: DataFrame) -> DataFrame:
+        """The entries of just the folders that could hold these digests. No other folder is even listed."""
+        n_folders = int(HadoopPath(self.spark, f"{self.path}/entries/_FOLDERS").read_note())
+        wanted = {f"folder={row.shard}" for row in digests.select(_shard(n_folders)).distinct().collect()}
+        names = sorted(wanted.intersection(HadoopPath(self.spark, f"{self.path}/entries").names()))
+        return self.spark.read.schema(_ENTRIES).parquet(*(f"{self.path}/entries/{name}" for name in names))
+
+    def _seal(self, texts: DataFrame, new: DataFrame) -> None:
+        digests, n_texts = new.select("digest"), new.count()
+        n_folders = min(max(n_texts // TEXTS_PER_FOLDER, MIN_FOLDERS), MAX_FOLDERS)
+        entries = _entries(texts, broadcast_if_small(new)).withColumn("folder", _shard(n_folders).cast("int"))
+        in_order = entries.repartitionById(n_folders, "folder").sortWithinPartitions("folder", "digest")
+        in_order.write.partitionBy("folder").parquet(f"{self.path}/entries")
+        HadoopPath(self.spark, f"{self.path}/entries/_FOLDERS").write_note(str(n_folders))
+        n_shards = max(shuffle_partitions(self.spark), n_texts // KEYS_PER_FILTER)
 
         def build_filter(shard: pa.Table) -> pa.Table:
             built = FuseFilter.build(shard["digest"].to_numpy())
@@ -116,7 +134,7 @@ def _admit(texts: DataFrame, snapshots: Sequence[Snapshot], seal_as: Snapshot |
     else:
         groups = groups.withColumn("stored_id", F.lit(None).cast("bigint"))
     if seal_as is not None:
-        seal_as._seal(_entries(texts, broadcast_if_small(groups.where("stored_id IS NULL").select("doc_id", "digest"))))
+        seal_as._seal(texts, groups.where("stored_id IS NULL").select("doc_id", "digest"))
 
     keepers = groups.where("n_members > 1 OR stored_id IS NOT NULL").selectExpr(
         "text_sha256", "coalesce(stored_id, doc_id) AS keep_id"

@@ -71,7 +71,11 @@ def write_archive(
     single record does. A folder that has a manifest already is refused.
 
     Null html is an empty payload, and a page without an address is named by its id. Rows that share a
-    `page_id` count once, and rows without one are left out. No pages give an empty manifest.
+    `page_id` count once, and rows without one are left out. No pages give an empty manifest. Other columns
+    play no part, whatever their names.
+
+    Every shard has its own task. Tasks reach the folder through Arrow and not through Spark's Hadoop settings, so
+    its scheme must be `file`, `hdfs`, `s3`, `s3a` or `gs`, with credentials in the executors' environment.
     """
     spark = pages.sparkSession
     if HadoopPath(spark, f"{folder}/{MANIFEST}").exists():
@@ -83,10 +87,12 @@ def write_archive(
     index = store(pages.selectExpr("* EXCEPT (payload)", "length(payload) AS n_bytes", "sha2(payload, 256) AS content"))
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    compress = partial(_compress_records, _shard_borders(index, max_file_bytes, min_shards), date)
+    borders = _shard_borders(index, max_file_bytes, min_shards)
+    compress = partial(_compress_records, borders, date)
     typed = pages.join(broadcast_if_small(_revisits(index, min_revisit_bytes)), "page_id", "left")
     members = map_batches(typed, compress, "shard bigint, address string, page_id bigint, member binary")
-    shards = members.repartition(shuffle_partitions(spark), "shard").sortWithinPartitions("shard", "address", "page_id")
+    shards = members.repartitionById(len(borders) + 1, F.col("shard").cast("int"))
+    shards = shards.sortWithinPartitions("shard", "address", "page_id")
 
     target = HadoopPath(spark, folder)
     target.make_folder()

@@ -63,3 +63,17 @@ def test_no_documents(documents):
 
 def test_the_job_matches_sql(spark, sample_dir):
     assert_same_rows(exact_copies(spark, sample_dir).toArrow(), run_sql(sample_dir, EXACT_COPIES))
+
+
+def test_a_small_batch_reads_only_the_folder_of_its_positive(spark, documents, tmp_path, monkeypatch):
+    snapshot, files_read, entries_near = Snapshot(spark, str(tmp_path / "large")), [], Snapshot.entries_near
+    admit_batch(documents([f"text {n}" for n in range(500)]), seal_as=snapshot)
+
+    def recording(self, digests):
+        entries = entries_near(self, digests)
+        files_read.extend(entries.inputFiles())
+        return entries
+
+    monkeypatch.setattr(Snapshot, "entries_near", recording)
+    assert keepers(admit_batch(documents(["TEXT 77"]), [snapshot])) == {0: 77}
+    assert (len(files_read), len(list(tmp_path.glob("large/entries/*/*.parquet")))) == (1, exact_dedup.MIN_FOLDERS)
