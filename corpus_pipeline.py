@@ -4,13 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns they were given, extra ones included. No documents in give none out.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.jobs import LOW_QUALITY, MIX_WEIGHTS, domain_labels, load_piece_model
 from metricframe.llm.language import LanguageModel, has_letter
-from metricframe.llm.mixing import classify_domains, draw_mix, fit_rates
+from metricframe.llm.mixing import classify_domains, draw_mix, fit_rates, with_own_shares
 from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.tables import one_row_per_id, read_corpus, with_ids
 from metricframe.sources.scratch import store
@@ -21,7 +23,8 @@ MIN_LANGUAGE_SCORE = 0.65
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or score below `MIN_LANGUAGE_SCORE` in every language.
 
-    The languages are learned from the documents' own `lang`. If none has one, every text with a letter stays.
+    That takes out gibberish and languages that were not learned. The languages are learned from the documents'
+    own `lang`; if none has one, every text with a letter stays. Each row is judged alone, whatever its id.
     """
     model, text = LanguageModel.fit(docs), F.col("text")
     return docs.where(model.identify(text)["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter(text))
@@ -37,20 +40,28 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep one row: that with the smallest `doc_id`."""
+    """Of each class of near copies, keep one row: that with the smallest `doc_id`.
+
+    Null counts as empty. Rows that share a `doc_id` count once, and rows without one go.
+    """
     docs = one_row_per_id(docs)
     return with_ids(docs, near_duplicates(docs, with_sizes=False).where("kept"))
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their share in `MIX_WEIGHTS`. No document is repeated.
+def mix_domains(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Mapping[str, float] = MIX_WEIGHTS
+) -> DataFrame:
+    """Thin out the domains that exceed their share in the weights. No document is repeated.
 
-    The mix is the largest that meets the weights. That of `LOW_QUALITY` is a ceiling, not a share to fill.
-    The domains are learned from the folder's `labels`. If those cover none of the documents, all stay.
+    The mix is the largest that meets the weights. That of `LOW_QUALITY` is a ceiling, not a share to fill, and
+    a domain without one keeps the share it has. The domains are learned from the folder's `labels`. If those
+    cover none of the documents, all stay. A null or empty text belongs to all domains equally. Rows that
+    share a `doc_id` count once, and rows without one go.
     """
     docs = one_row_per_id(docs)
     memberships = classify_domains(docs, domain_labels(docs, read_corpus(spark, sf_dir, "labels")))
-    return draw_mix(docs, fit_rates(memberships, MIX_WEIGHTS, max_rate=1, at_most=[LOW_QUALITY]))
+    rates = fit_rates(memberships, with_own_shares(memberships, weights), max_rate=1, at_most=[LOW_QUALITY])
+    return draw_mix(docs, rates)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
