@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from metricframe.llm.tables import read_corpus
 from metricframe.sources.scratch import store
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import ODD_TEXTS, edited, prose
 
 pytestmark = pytest.mark.usefixtures("piece_model")
 
@@ -31,6 +33,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, corpus_dir):
     assert kept["sentencepiece"] == kept["mixing"]
 
 
+@pytest.mark.parametrize(
+    "name, odd_ids",
+    [
+        ("exact_dedup", [*range(101, 110)]),
+        ("near_dedup", [100, *range(104, 110)]),
+        ("mixing", [*range(100, 110)]),
+        ("sentencepiece", [None, *sorted([*range(100, 110)] * 2)]),
+    ],
+)
+def test_each_later_stage_alone_copes_with_odd_rows(spark, table, corpus_dir, name, odd_ids):
+    odd = [(100 + n, text) for n, text in enumerate(ODD_TEXTS)]
+    docs = table("documents", [(0, prose(0, 60), "en"), *odd, *odd, (None, prose("no id", 60), "en")])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir(labels=[(0, 1, 0)]))
+    assert name == "sentencepiece" or kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([0, *odd_ids])
+
+
+def test_a_language_without_a_weight_keeps_its_share(spark, table, corpus_dir):
+    docs = table("documents", [(n, prose(n, 150, "en" if n % 3 else "fr"), "en" if n % 3 else "it") for n in range(60)])
+    assert corpus_pipeline.mix_domains(spark, docs, corpus_dir(labels=[(n, 1, 0) for n in range(60)])).count() == 60
+
+
 def test_scarce_low_quality_text_does_not_shrink_the_mix(spark, table, corpus_dir):
     # The last text is junk made up for the test.
     docs = table("documents", [*((n, prose(n, 150), "en") for n in range(100)), (100, "$$$ ### " * 40, "en")])
