@@ -87,7 +87,9 @@ def summarise(steps: tuple[str, ...]) -> str:
         if item.n_steps == len(steps)
     ]
     audits = sorted({option.weight.audit for option in found})
-    return json.dumps([[entry, exit, cost, chr(ord("a") + audits.index(audit))] for entry, exit, (cost, audit) in found])
+    return json.dumps(
+        [[entry, exit, cost, chr(ord("a") + audits.index(audit))] for entry, exit, (cost, audit) in found]
+    )
 
 
 def _lightest(steps: Sequence[str], entry: int, goal: Reached | None = None) -> dict[Reached, tuple[Weight, Option]]:

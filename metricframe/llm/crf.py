@@ -32,7 +32,13 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, allowed: np.ndarray, n_epochs: int, l2: float
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        offsets: np.ndarray,
+        allowed: np.ndarray,
+        n_epochs: int,
+        l2: float,
     ) -> ChainModel:
         """Maximise the penalised likelihood of the labels with AdaGrad. `features` has one column per token.
 
@@ -47,7 +53,9 @@ class ChainModel:
             for first in range(0, len(order), _SEQUENCES_PER_UPDATE):
                 chosen = order[first : first + _SEQUENCES_PER_UPDATE]
                 tokens = ranges(offsets[chosen], lengths[chosen])
-                _, of_weights, of_transitions = model.loss(features[:, tokens], labels[tokens], offsets_of(lengths[chosen]))
+                _, of_weights, of_transitions = model.loss(
+                    features[:, tokens], labels[tokens], offsets_of(lengths[chosen])
+                )
                 seen = np.setdiff1d(features[:, tokens], [0])
                 penalty = l2 * len(chosen) / len(lengths)
                 for values, square, gradient, part in zip(
@@ -85,7 +93,9 @@ class ChainModel:
             path[packed[now]] = following = best[:, now].argmax(axis=0)
         return path
 
-    def loss(self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def loss(
+        self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
         """The negative log likelihood, and its gradients in the weights and the transitions, by forward-backward."""
         packed, steps = _packed(offsets)
         features, labels = features[:, packed], labels[packed]
@@ -110,7 +120,8 @@ class ChainModel:
         surplus, tokens = forward * backward, np.arange(len(labels))
         surplus[tokens, labels] -= 1
         of_weights = np.stack(
-            [np.bincount(features.ravel(), np.tile(column, len(features)), len(self.weights)) for column in surplus.T], axis=1
+            [np.bincount(features.ravel(), np.tile(column, len(features)), len(self.weights)) for column in surplus.T],
+            axis=1,
         )
         of_transitions = moves * (entering.T @ (factors * backward / scales))
         np.subtract.at(of_transitions, (previous, labels), 1)
@@ -124,7 +135,8 @@ def _packed(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
     n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     borders = offsets_of(n_running)
-    return starts[ranges(0, n_running)] + rows_of(borders), list(map(slice, borders[:-1].tolist(), borders[1:].tolist()))
+    steps = list(map(slice, borders[:-1].tolist(), borders[1:].tolist()))
+    return starts[ranges(0, n_running)] + rows_of(borders), steps
 
 
 def _length(stretch: slice) -> int:

@@ -150,7 +150,9 @@ def personal_data_report(documents: DataFrame, model: PiiModel) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     found, fixed = F.col("found"), F.filter("found", lambda span: span.by_pattern)
-    counts = (f"bigint(size(filter(found, s -> s.by_pattern AND s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
+    counts = (
+        f"bigint(size(filter(found, s -> s.by_pattern AND s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS
+    )
     return documents.select("doc_id", model.find(F.col("text")).alias("found")).select(
         "doc_id", *map(F.expr, counts), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(found).alias("spans")
     )

@@ -35,7 +35,9 @@ _MAX_SHARING_NODES = 1 << 8
 def leaf_digest(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
     """A row's leaf. Lengths keep the fields apart, and a null differs from every value."""
     values = (F.col(field).cast("string") for field in fields)
-    written = (F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-")) for value in values)
+    written = (
+        F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-")) for value in values
+    )
     return _digest(*written)
 
 
@@ -64,17 +66,21 @@ class Manifest:
     fields: Sequence[str]
 
     def verify(self, rows: DataFrame) -> DataFrame:
-        """Check rows against the manifest: the entry of each, its `folded_root` and whether that is the root (`verified`).
+        """Check rows against the manifest: the entry of each, its `folded_root`, and `verified` if that is the root.
 
         A row is folded with the proof of its id: that of an equal row if several have the id, else the first's.
         A row whose id is unknown has no entry and is not verified. Every row is returned, repeated ones too.
         """
         place = F.struct("shard", "index").alias("place")
         # As fields of structs, null ids and shards equal themselves in joins.
-        listed = self.entries.groupBy(F.struct("id").alias("key"), F.col("leaf").alias("own_leaf")).agg(F.min(place).alias("equal"))
+        listed = self.entries.groupBy(F.struct("id").alias("key"), F.col("leaf").alias("own_leaf")).agg(
+            F.min(place).alias("equal")
+        )
         first = listed.groupBy("key").agg(F.min("equal").alias("first"))
         placed = (
-            rows.groupBy(F.struct(F.col(self.id_field).alias("id")).alias("key"), leaf_digest(self.fields).alias("own_leaf"))
+            rows.groupBy(
+                F.struct(F.col(self.id_field).alias("id")).alias("key"), leaf_digest(self.fields).alias("own_leaf")
+            )
             .count()
             .join(listed, ["key", "own_leaf"], "left")
             .join(first, "key", "left")
@@ -109,7 +115,9 @@ def build_manifest(
     tree = F.struct(F.col(shard_field).alias("shard")).alias("tree")
     leaves = store(rows.select(tree, F.col(id_field).alias("id"), F.unhex(leaf_digest(fields)).alias("digest")))
     proven, subroots = _prove(leaves, levels_per_pass)
-    shards, roots = _prove(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("id"), "digest"), levels_per_pass)
+    shards, roots = _prove(
+        subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("id"), "digest"), levels_per_pass
+    )
 
     rest_of_way = Lookup(shards.selectExpr("id AS tree", "digest AS subroot", "segment AS rest"), ["tree"])
     entries = rest_of_way.attach(proven).select(
@@ -125,7 +133,7 @@ def build_manifest(
 
 
 def _prove(leaves: DataFrame, levels_per_pass: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of `tree`, `id` and `digest` with their `index` and their `segment` up to the top; and each tree's top."""
+    """The rows of `tree`, `id` and `digest` with their `index` and `segment` up to the top; and each tree's top."""
     copies = F.col("copies")
     groups = OrderedGroups.of_sized(split_by_size(leaves, ["tree"], copies="copies"), ["tree"], ["id", "digest"])
     total = Fold(copies, F.sum, lambda own, carried: F.coalesce(carried, own), whole_group=True)
@@ -165,7 +173,9 @@ def _levels_above(nodes: DataFrame, level: int, n_levels: int) -> DataFrame:
     lowest = F.array("nodes.digest").cast("array<array<binary>>")
     levels = F.aggregate(F.sequence(F.lit(1), F.lit(n_levels)), lowest, with_parents)
     return (
-        blocks.select("tree", "width", "block", F.col("nodes.id").alias("ids"), F.posexplode(levels).alias("up", "digests"))
+        blocks.select(
+            "tree", "width", "block", F.col("nodes.id").alias("ids"), F.posexplode(levels).alias("up", "digests")
+        )
         .where("up = 0 OR shiftright(width - 1, up - 1) > 0")
         .selectExpr("*", "shiftright(width - 1, up) + 1 AS own_width")
         .selectExpr(

@@ -52,7 +52,9 @@ def classify_domains(
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     known = labels.select("doc_id", F.col("domain").cast("string")).join(texts.select("doc_id"), "doc_id", "left_semi")
-    examples = F.broadcast(materialize(sample_per_label(materialize(known), "domain", examples_per_domain, max_domains)))
+    examples = F.broadcast(
+        materialize(sample_per_label(materialize(known), "domain", examples_per_domain, max_domains))
+    )
     counts = _features(texts.join(examples, "doc_id"), "domain").dropna().groupBy("domain", "feature").count()
     counts = materialize(counts)
     totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
@@ -122,7 +124,7 @@ def fit_rates(
 
 
 def with_own_shares(memberships: Memberships, weights: Mapping[str, float]) -> Mapping[str, float]:
-    """A weight for every learned domain: one without any keeps its share of the corpus, and the others split the rest."""
+    """Weights for all learned domains: one without any keeps its share of the corpus; the others split the rest."""
     if weights.keys() >= set(memberships.domains):
         return weights
     supply = dict(zip(memberships.domains, _supply(memberships).tolist()))

@@ -25,7 +25,9 @@ from metricframe.llm.word_shapes import Tokens
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 FOUND_SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
-_FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]))
+_FOUND = pa.list_(
+    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
+)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,8 @@ class PiiModel:
 
         def merged(text: str, tagged: list[Span]) -> list[tuple]:
             fixed = pattern_spans(text)
-            found = [(*span, True) for span in fixed] + [(*span, False) for span in _additions(tagged, fixed, len(text))]
+            found = [(*span, True) for span in fixed]
+            found += [(*span, False) for span in _additions(tagged, fixed, len(text))]
             return sorted(found, key=lambda span: (ranks[span[0]], span))
 
         return pa.array(list(map(merged, texts, self.tag(texts))), _FOUND)
@@ -105,7 +108,9 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[EMAIL]`. Overlapping spans go as one; null stays null."""
 
     def replace_spans(rows: pa.Array) -> pa.Array:
-        return pa.array(["".join(_redacted(row["text"], row["spans"] or ())) for row in rows.flatten().to_pylist()], pa.string())
+        return pa.array(
+            ["".join(_redacted(row["text"], row["spans"] or ())) for row in rows.flatten().to_pylist()], pa.string()
+        )
 
     row = F.array(F.struct(whole_text(text).alias("text"), spans.alias("spans")))
     return F.when(text.isNotNull(), apply_chunked(replace_spans, row, "string"))

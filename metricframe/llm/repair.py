@@ -32,7 +32,9 @@ from metricframe.sources.scratch import store
 
 _STEPS_PER_CALL = 1 << 16
 _ROWS_PER_BATCH = 1024
-_CHOICES = pa.list_(pa.struct([("entry", pa.int32()), ("exit", pa.int32()), ("cost", pa.int64()), ("audit", pa.string())]))
+_CHOICES = pa.list_(
+    pa.struct([("entry", pa.int32()), ("exit", pa.int32()), ("cost", pa.int64()), ("audit", pa.string())])
+)
 _WHITE_SPACE = " \t\n\v\f\r"
 
 # What each entry of a segment adds to its conversation's counts. It stands for `copies` equal rows in a row.
@@ -70,7 +72,10 @@ class Repair:
         other, and `gaps` the missing turn numbers. `repaired_sha256` is that of the repaired turns as lines of
         `role:text`; a long conversation streams through it segment by segment.
         """
-        counts = [F.expr(f"aggregate(entries, 0L, (n, e) -> try_add(n, {count})) AS {name}") for name, count in _COUNTS.items()]
+        counts = [
+            F.expr(f"aggregate(entries, 0L, (n, e) -> try_add(n, {count})) AS {name}")
+            for name, count in _COUNTS.items()
+        ]
         lines = F.transform(_repaired(), lambda turn: F.concat(turn.role, F.lit(":"), turn.text))
         parts = self.segments.select(
             "conv_id",
@@ -80,11 +85,15 @@ class Repair:
             F.array_join("entries.audit", "").alias("audit"),
             F.array_join(lines, "\n").alias("lines"),
         )
-        whole = parts.where("is_whole").select("conv_id", *_COUNTS, "audit", F.sha2("lines", 256).alias("repaired_sha256"))
+        whole = parts.where("is_whole").select(
+            "conv_id", *_COUNTS, "audit", F.sha2("lines", 256).alias("repaired_sha256")
+        )
         cut = parts.where("NOT is_whole")
         if cut.isEmpty():
             return whole
-        in_order = cut.repartition(shuffle_partitions(cut.sparkSession), "conv_id").sortWithinPartitions("conv_id", "segment")
+        in_order = cut.repartition(
+            shuffle_partitions(cut.sparkSession), "conv_id"
+        ).sortWithinPartitions("conv_id", "segment")
         return whole.unionByName(map_batches(in_order, _joined_reports, whole.schema.toNullable()))
 
 
@@ -108,10 +117,14 @@ def repair_conversations(conversations: DataFrame, segment_turns: int = 256) ->
     def with_choice(entry: Column, choice: Column) -> Column:
         surplus = entry.copies - 1
         entry = entry.withField("exit", choice.exit).withField("cost", choice.cost + agenda.COSTS["D"] * surplus)
-        return entry.withField("edits", choice.audit).withField("audit", F.concat(choice.audit, F.repeat(F.lit("D"), surplus.cast("int"))))
+        return entry.withField("edits", choice.audit).withField(
+            "audit", F.concat(choice.audit, F.repeat(F.lit("D"), surplus.cast("int")))
+        )
 
     solved = _with_choices(_with_ends(segments), segment_turns)
-    return Repair(solved.select("conv_id", "segment", "is_whole", F.zip_with("entries", "choices", with_choice).alias("entries")))
+    return Repair(
+        solved.select("conv_id", "segment", "is_whole", F.zip_with("entries", "choices", with_choice).alias("entries"))
+    )
 
 
 def _numbered(rows: DataFrame) -> OrderedGroups:
@@ -130,7 +143,9 @@ def _numbered(rows: DataFrame) -> OrderedGroups:
         .transform(lambda part: part.withColumn("fault", fault).drop("said_before"))
     )
     heavy = None if judged.sliced is None else store(judged.sliced.drop("_slice"))
-    in_order = OrderedGroups.of_sized(SizedGroups(judged.light, heavy, groups.slice_rows), ["conv_id"], ["turn", "role", "text"])
+    in_order = OrderedGroups.of_sized(
+        SizedGroups(judged.light, heavy, groups.slice_rows), ["conv_id"], ["turn", "role", "text"]
+    )
     previous = last_before(F.expr("struct(turn, left(role, 1) AS initial)"))
     return in_order.fold(position=rows_before(), n_positions=group_size(), previous=previous)
 
@@ -144,9 +159,13 @@ def _symbol() -> Column:
 def _in_segments(steps: DataFrame, entry: Column, size: int) -> DataFrame:
     """Gather rows with a `position` among `n_positions` as the `entries` of numbered segments."""
     segments = steps.groupBy(
-        "conv_id", F.expr(f"position div {size} AS segment"), F.expr(f"(n_positions + {size - 1}) div {size} AS n_segments")
+        "conv_id",
+        F.expr(f"position div {size} AS segment"),
+        F.expr(f"(n_positions + {size - 1}) div {size} AS n_segments"),
+    )
+    return segments.agg(F.sort_array(F.collect_list(entry)).alias("entries")).withColumn(
+        "is_whole", F.expr("n_segments = 1")
     )
-    return segments.agg(F.sort_array(F.collect_list(entry)).alias("entries")).withColumn("is_whole", F.expr("n_segments = 1"))
 
 
 def _with_ends(segments: DataFrame) -> DataFrame:
@@ -155,7 +174,9 @@ def _with_ends(segments: DataFrame) -> DataFrame:
     fields = segments.schema["entries"].dataType.elementType
     end = F.struct(*(known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields))
     is_last = F.col("segment") == F.col("n_segments") - 1
-    return segments.withColumn("entries", F.when(is_last, F.concat("entries", F.array(end))).otherwise(F.col("entries")))
+    return segments.withColumn(
+        "entries", F.when(is_last, F.concat("entries", F.array(end))).otherwise(F.col("entries"))
+    )
 
 
 def _with_choices(segments: DataFrame, size: int) -> DataFrame:
@@ -165,7 +186,12 @@ def _with_choices(segments: DataFrame, size: int) -> DataFrame:
     cut = segments.where("NOT is_whole")
     if not cut.isEmpty():
         summary = _per_row(agenda.summarise, steps, pa.string(), "string")
-        summaries = cut.select("conv_id", F.col("segment").alias("position"), F.col("n_segments").alias("n_positions"), summary.alias("step"))
+        summaries = cut.select(
+            "conv_id",
+            F.col("segment").alias("position"),
+            F.col("n_segments").alias("n_positions"),
+            summary.alias("step"),
+        )
         above = _with_choices(store(_in_segments(summaries, F.struct("position", "step"), size)), size)
         bounds = above.selectExpr("conv_id AS of", "inline(arrays_zip(entries, choices))").select(
             "of", "entries.position", "choices.entry", "choices.exit"
@@ -182,7 +208,9 @@ def _derive(question: tuple[str, ...]) -> list[tuple]:
     return [(entry, exit, *weight) for entry, exit, weight in chosen]
 
 
-def _per_row(function: Callable[[tuple[str, ...]], object], texts: Column, arrow_type: pa.DataType, sql_type: str) -> Column:
+def _per_row(
+    function: Callable[[tuple[str, ...]], object], texts: Column, arrow_type: pa.DataType, sql_type: str
+) -> Column:
     def apply(rows: pa.ListArray) -> pa.Array:
         return pa.array([function(tuple(row)) for row in rows.to_pylist()], arrow_type)
 
@@ -200,12 +228,20 @@ def _repaired() -> Column:
             return F.when(is_user, "user").otherwise("assistant")
 
         def turn(offset: int, role: Column, text: Column, edit: Column, original: Column) -> Column:
-            fields = {"place": 2 * entry.position + offset, "role": role, "text": text, "edit": edit, "original_turn": original}
+            fields = {
+                "place": 2 * entry.position + offset,
+                "role": role,
+                "text": text,
+                "edit": edit,
+                "original_turn": original,
+            }
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         ends_with_user = entry.exit == agenda.USER
         inserted = turn(0, role(ends_with_user != stays), F.lit(""), F.lit("I"), F.lit(None).cast("bigint"))
-        own = turn(1, F.when(own_edit == "R", role(ends_with_user)).otherwise(entry.role), entry.text, own_edit, entry.turn)
+        own = turn(
+            1, F.when(own_edit == "R", role(ends_with_user)).otherwise(entry.role), entry.text, own_edit, entry.turn
+        )
         return F.array_compact(F.array(F.when(is_inserted, inserted), F.when(stays, own)))
 
     return F.flatten(F.transform("entries", turns))

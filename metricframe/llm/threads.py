@@ -69,14 +69,19 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
     )
     places = broadcast_if_small(_place_in_threads(answers).join(answers, "number"))
     is_all_unmatched = (F.col("text") == "") & F.col("quote_level").isNull()
-    placed = parsed.join(places, "id").withColumn("text", F.coalesce(F.when(is_all_unmatched, F.col("unmatched_quotes")), "text"))
+    placed = parsed.join(places, "id").withColumn(
+        "text", F.coalesce(F.when(is_all_unmatched, F.col("unmatched_quotes")), "text")
+    )
 
     opens_part = F.col("position") % messages_per_part == 0
     answered = broadcast_if_small(places.where(opens_part).select(F.col("parent").alias("number")).dropna().distinct())
-    prompts = placed.join(answered, "number", "left_semi").selectExpr("number AS parent", "struct(id.turn, role, text) AS prompt")
+    prompts = placed.join(answered, "number", "left_semi").selectExpr(
+        "number AS parent", "struct(id.turn, role, text) AS prompt"
+    )
     message = F.struct("position", "id.turn", "role", "text", "parent_turn", "quote_level", "unmatched_quotes")
     parts = placed.groupBy("id.conv_id", "thread_id", F.expr(f"position div {messages_per_part}").alias("part")).agg(
-        F.sort_array(F.collect_list(message)).alias("messages"), F.max(F.when(opens_part, F.col("parent"))).alias("parent")
+        F.sort_array(F.collect_list(message)).alias("messages"),
+        F.max(F.when(opens_part, F.col("parent"))).alias("parent"),
     )
     opening = F.when(F.col("prompt").isNotNull(), _in_chat_markup(F.col("prompt")))
     return Lookup(prompts, ["parent"]).attach(parts, how="left").select(
@@ -102,7 +107,9 @@ def _own_text(shielded: Column) -> Column:
     """The text without quoted lines, the lines that introduce them, and the empty lines left at its ends."""
     lines = F.replace(shielded, F.lit("\r\n"), F.lit("\n"))
     own = F.btrim(F.regexp_replace(F.regexp_replace(lines, _ATTRIBUTION, ""), _QUOTED_LINE, ""), F.lit("\n"))
-    return F.replace(F.when(shielded.contains(">") & shielded.rlike(_QUOTED_LINE), own).otherwise(shielded), F.lit(_SHIELD))
+    return F.replace(
+        F.when(shielded.contains(">") & shielded.rlike(_QUOTED_LINE), own).otherwise(shielded), F.lit(_SHIELD)
+    )
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
@@ -176,18 +183,18 @@ def _numbered(parsed: DataFrame) -> DataFrame:
 
 
 def _matched_levels(parsed: DataFrame, numbers: Lookup) -> DataFrame:
-    """Per `number` and quote `level`: the best `vote` of its passages, and whether all of it `is_found` in earlier ones."""
+    """Per `number` and quote `level`: the best `vote` of its passages, and whether all of it `is_found` earlier."""
     passages = numbers.attach(parsed.select("id", "quotes"), ["number"]).select("number", F.inline("quotes"))
     votes = (
         _with_originals(passages, parsed.select("id", F.col("own_keys").alias("keys")), numbers)
         .groupBy("number", "level", "original")
         .agg(
-            F.expr("struct(sum(n_chars) >= max(sure_chars) AS is_sure, max(is_whole) AS is_whole, sum(n_chars) AS size, original) AS vote"),
+            _vote(F.sum("n_chars") >= F.max("sure_chars"), F.max("is_whole"), F.sum("n_chars")).alias("vote"),
             F.expr("NOT min(is_whole) AS has_parts"),
         )
     )
     return votes.groupBy("number", "level").agg(
-        F.expr("max(if(original IS NULL, NULL, vote)) AS vote"),
+        F.max("vote").alias("vote"),
         F.expr("max(original IS NOT NULL AND vote.is_whole) OR NOT max(original IS NULL AND has_parts) AS is_found"),
     )
 
@@ -199,7 +206,9 @@ def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame,
         return found
     doubtful = broadcast_if_small(levels.where("NOT is_found").join(numbers.rows.select("id", "number"), "number"))
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: _level(line) == F.col("level"))
-    quotes = messages.join(doubtful, "id").select("id", "number", "level", "vote", F.array_join(lines, "\n").alias("text"))
+    quotes = messages.join(doubtful, "id").select(
+        "id", "number", "level", "vote", F.array_join(lines, "\n").alias("text")
+    )
     quotes = store(quotes.distinct())
 
     conversation = F.struct("id.conv_id").alias("conversation")
@@ -212,7 +221,7 @@ def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame,
         .count()
         .groupBy("number", "level")
         .agg(
-            F.expr("max(if(original IS NULL, NULL, struct(true AS is_sure, false AS is_whole, count AS size, original))) AS partial"),
+            F.max(_vote(F.lit(True), F.lit(False), F.col("count"))).alias("partial"),
             F.expr("sum(if(original IS NULL, 0, count)) / sum(count) AS share"),
         )
     )
@@ -222,6 +231,12 @@ def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame,
     return found.union(looked_for)
 
 
+def _vote(is_sure: Column, is_whole: Column, size: Column) -> Column:
+    """The case for a row's `original`, if it has one, as a struct of which the greatest wins."""
+    vote = F.struct(is_sure.alias("is_sure"), is_whole.alias("is_whole"), size.alias("size"), "original")
+    return F.when(F.col("original").isNotNull(), vote)
+
+
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """Add `keys`, the distinct hashes of each three words in a row."""
     shingle = "(word, i) -> xxhash64(words[i], words[i + 1], word, id.conv_id)"
@@ -245,7 +260,9 @@ def _quoted(levels: DataFrame) -> DataFrame:
     """Per `number` with quotes: a link to the earlier message that it `quoted` most, and its `unmatched_quotes`."""
     rank = F.expr("if(vote IS NULL, NULL, struct(vote.is_sure, -level AS nearness, vote.original))")
     unmatched = F.sort_array(F.collect_list(F.when(F.col("unmatched").isNotNull(), F.struct("level", "unmatched"))))
-    best = levels.groupBy("number").agg(F.max(rank).alias("best"), F.array_join(unmatched["unmatched"], "\n").alias("left"))
+    best = levels.groupBy("number").agg(
+        F.max(rank).alias("best"), F.array_join(unmatched["unmatched"], "\n").alias("left")
+    )
     link = _link(F.col("best.original.number"), F.col("best.original.turn"), -F.col("best.nearness"))
     quoted = F.when(F.col("best").isNotNull(), link)
     return best.select("number", quoted.alias("quoted"), F.nullif("left", F.lit("")).alias("unmatched_quotes"))

@@ -50,7 +50,9 @@ class Tokens:
         starts = np.flatnonzero((flags[1:] != 0) & ~is_joined) + 1
         ends = np.flatnonzero((flags[:-1] != 0) & ~is_joined) + 1
         lines = np.unique(np.searchsorted(starts, np.flatnonzero(codes == ord("\n"))))
-        return cls(codes, flags, starts, ends, lines, 1 + offsets_of(np.array([len(text) + 1 for text in texts], np.int64)))
+        return cls(
+            codes, flags, starts, ends, lines, 1 + offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+        )
 
     def features(self) -> Iterator[np.ndarray]:
         """For each template, the 64-bit key of every token's feature. No feature looks beyond its token's line."""
@@ -101,7 +103,8 @@ class Tokens:
         """A hash of each token's length and outer characters, in which ASCII case and digits make no difference."""
         words = (self.ends - self.starts).astype(np.uint64)
         for inward in range(3):
-            for places in (np.minimum(self.starts + inward, self.ends - 1), np.maximum(self.ends - 1 - inward, self.starts)):
+            depth = np.minimum(inward, self.ends - 1 - self.starts)
+            for places in (self.starts + depth, self.ends - 1 - depth):
                 words = words * GOLDEN + np.where(self.flags[places] == _DIGIT, 0, self.codes[places] | 0x20)
         return words
 

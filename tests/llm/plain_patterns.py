@@ -22,5 +22,7 @@ PATTERNS = {
 
 
 def spans(text):
-    found = ((kind, match, check) for kind, (form, check) in PATTERNS.items() for match in re.finditer(form, text or ""))
+    found = (
+        (kind, match, check) for kind, (form, check) in PATTERNS.items() for match in re.finditer(form, text or "")
+    )
     return [(kind, *match.span()) for kind, match, check in found if check(match[0])]

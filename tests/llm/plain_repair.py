@@ -40,7 +40,9 @@ def by_every_script(rows):
     places = [insertions, *(choice for edits in map(edits_of, rows, faults(rows)) for choice in (edits, insertions))]
     scripts = (tuple(zip(*script)) for script in product(*places))
     repairs = ((sum(costs), "".join(audits), sum(turns, ())) for costs, audits, turns in scripts)
-    return min(found for found in repairs if re.fullmatch("(s?(ua)+)?", "".join(role[:1] or "?" for role, _ in found[2])))
+    return min(
+        found for found in repairs if re.fullmatch("(s?(ua)+)?", "".join(role[:1] or "?" for role, _ in found[2]))
+    )
 
 
 def by_table(rows):

@@ -29,7 +29,9 @@ class ArrayRates:
 def problem(seed, n_documents):
     dice = np.random.default_rng(seed)
     softness = dice.choice([0.02, 0.1, 0.5, 2])
-    posteriors = dice.dirichlet(dice.dirichlet(np.ones(5) * dice.choice([0.5, 2, 10])) * softness * 5 + 1e-3, n_documents)
+    posteriors = dice.dirichlet(
+        dice.dirichlet(np.ones(5) * dice.choice([0.5, 2, 10])) * softness * 5 + 1e-3, n_documents
+    )
     return dice.integers(10, 2000, n_documents).astype(float), posteriors
 
 
@@ -55,7 +57,9 @@ def test_hundreds_of_soft_problems_end_as_close_as_an_exact_solver():
     for seed in range(300):
         (tokens, posteriors), max_rate, capped = problem(seed, 40), (1, 4)[seed % 2], LAST_IS_CAPPED & (seed % 3 == 0)
         supply = tokens @ posteriors
-        goal, rates = Goal(supply, SHARES, capped, supply.sum() / (1 + seed % 5)), ArrayRates(tokens, posteriors, max_rate)
+        goal, rates = Goal(supply, SHARES, capped, supply.sum() / (1 + seed % 5)), ArrayRates(
+            tokens, posteriors, max_rate
+        )
         descend(rates, goal, max_rate, 1e-5, may_shrink=False)
         assert 0 <= rates.rates.min() and rates.rates.max() <= max_rate
 

@@ -28,7 +28,9 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
 
 @given(st.text("abc", max_size=60).map(str.encode), st.text("abcd", max_size=60).map(str.encode))
 def test_the_automaton_counts_the_phrases_of_a_plain_greedy_parse(sample, text):
-    assert PhraseCounter(sample).count(Lanes.of(*flat_bytes(pa.array([text])))).tolist() == [greedy_phrases(text, sample)]
+    assert PhraseCounter(sample).count(Lanes.of(*flat_bytes(pa.array([text])))).tolist() == [
+        greedy_phrases(text, sample)
+    ]
 
 
 def test_phrases_are_the_longest_matches_in_texts_of_many_kilobytes():

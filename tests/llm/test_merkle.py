@@ -9,7 +9,10 @@ from tests.llm.corpus import ODD_TEXTS
 
 def corpus(sizes):
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
-    return [(n * 37 % 1009 - 50, ODD_TEXTS[n % 10], lang, [None, "-", "web"][n % 3], n or None) for n, lang in enumerate(langs)]
+    return [
+        (n * 37 % 1009 - 50, ODD_TEXTS[n % 10], lang, [None, "-", "web"][n % 3], n or None)
+        for n, lang in enumerate(langs)
+    ]
 
 
 def sides(proof):
@@ -27,7 +30,9 @@ def check(table, documents, **options):
 
 def test_odd_rows_get_the_proofs_of_a_plain_tree_and_changes_are_caught(table):
     documents = corpus({None: 3, "": 1, "en": 33, "de": 2, "Z": 4, "￿": 5, "😀": 7})
-    repeats = [documents[5]] * 2 + [(documents[5][0], "Same id.", "de", None, 1), (None, "é" * 1_000_000, "en", None, 0)]
+    repeats = [documents[5]] * 2 + [
+        (documents[5][0], "Same id.", "de", None, 1), (None, "é" * 1_000_000, "en", None, 0)
+    ]
     manifest = check(table, documents + repeats)
 
     changed = (*documents[9][:4], 1000)

@@ -30,7 +30,9 @@ def chain():
 def path_scores(model, features):
     emissions = model.weights[features].sum(axis=0)
     paths = product(range(3), repeat=len(emissions))
-    return {path: emissions[range(len(path)), path].sum() + model.transitions[(0, *path[:-1]), path].sum() for path in paths}
+    return {
+        path: emissions[range(len(path)), path].sum() + model.transitions[(0, *path[:-1]), path].sum() for path in paths
+    }
 
 
 def test_viterbi_and_the_likelihood_equal_sums_over_all_paths(chain):
@@ -56,7 +58,9 @@ def test_the_gradients_equal_finite_differences(chain):
 
 def test_the_patterns_equal_their_plain_expressions():
     dice = random.Random(0)
-    pieces = [*"a_@@..--+ (é0", "1", "12", "255", "256", "007", "b.c", "@d.e", "1.2", "4111 1111 1111 1111", "+49 30 12345"]
+    pieces = [
+        *"a_@@..--+ (é0", "1", "12", "255", "256", "007", "b.c", "@d.e", "1.2", "4111 1111 1111 1111", "+49 30 12345"
+    ]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(30_000)]
     expected = list(map(plain_patterns.spans, texts))
     assert list(map(pattern_spans, texts)) == expected
@@ -83,7 +87,9 @@ def example(seed):
         ]
     )
     before = f"😀 {prose((seed, 1), dice.randrange(8), 'fr')} {cue}"
-    return f"{before}{value} {prose((seed, 2), dice.randrange(8))}", [(kind, len(before), len(before + value))] * bool(kind)
+    return f"{before}{value} {prose((seed, 2), dice.randrange(8))}", [
+        (kind, len(before), len(before + value))
+    ] * bool(kind)
 
 
 def labelled(spark, rows):

@@ -56,7 +56,9 @@ def check(table, conversations, **options):
     repair = repair_conversations(table("conversations", rows), **options)
     reports = repair.report().collect()
     assert len(reports) == len(conversations)
-    assert {row[0]: row[1:] for row in reports} == {key: plain_repair.report(turns) for key, turns in conversations.items()}
+    assert {row[0]: row[1:] for row in reports} == {
+        key: plain_repair.report(turns) for key, turns in conversations.items()
+    }
     return repair
 
 
@@ -79,7 +81,9 @@ def test_long_conversations_are_cut_up_and_still_repaired_at_least_cost(table, t
 
 
 def test_a_worked_example(table):
-    turns = [(0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi."), (4, "user", "Hello!"), (5, "user", "And")]
+    turns = [
+        (0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi."), (4, "user", "Hello!"), (5, "user", "And")
+    ]
     repair = check(table, {7: turns})
     assert repair.report().first()[1:8] == (2, 0, 1, 1, 3, 11, "KKDRD")
     assert [turn[2:] for turn in sorted(repair.turns().collect())] == [

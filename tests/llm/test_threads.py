@@ -167,8 +167,10 @@ def test_own_words_that_look_like_quotes_are_never_lost(table):
 
 
 def random_replies(dice, n_messages):
-    """Messages that quote all of an earlier one, a sentence, a few words, a stranger or nothing, rewrapped at random."""
-    own = [[" ".join(f"w{dice.getrandbits(40)}" for _ in range(6)) + "." for _ in range(3)] for _ in range(n_messages + 1)]
+    """Messages that quote all of an earlier one, a rewrapped sentence, a few words, a stranger or nothing."""
+    own = [
+        [" ".join(f"w{dice.getrandbits(40)}" for _ in range(6)) + "." for _ in range(3)] for _ in range(n_messages + 1)
+    ]
     texts = [" ".join(own[0])]
     for n in range(1, n_messages):
         parent = dice.randrange(n)
