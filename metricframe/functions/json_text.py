@@ -35,7 +35,7 @@ _GRAMMAR = {
 
 
 def as_json(value: Column) -> Column:
-    """A value of any type as compact JSON. Null becomes `null`, also as a member, and NaN and the infinities strings."""
+    """A value of any type as compact JSON. Null members stay, and NaN and the infinities become strings."""
     wrapped = F.to_json(F.array(value), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return F.substr(wrapped, F.lit(2), F.length(wrapped) - 2)
 

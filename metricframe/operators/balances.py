@@ -37,7 +37,9 @@ def hourly_balances(updates: DataFrame, until_s: int) -> DataFrame:
             F.expr("max(if(kind = 'gauge', struct(ts_us, seq, reading), NULL)) AS latest"),
         ],
     )
-    totals = [F.sum("n_updates").alias("n_updates"), F.sum("n_samples").alias("n_samples"), F.max("latest").alias("latest")]
+    totals = [
+        F.sum("n_updates").alias("n_updates"), F.sum("n_samples").alias("n_samples"), F.max("latest").alias("latest")
+    ]
     so_far = F.expr(f"sum(n_updates) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY end_us)")
     active_hours = scan_spans(merge_spans(buckets, SERIES, HOUR, totals), SERIES, HOUR).withColumn("n_updates", so_far)
     held_until = f"least(next_us - 1, {until_s * MICROS}L)"

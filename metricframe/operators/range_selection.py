@@ -68,7 +68,7 @@ class Windows:
 
 
 def window_quantiles(levels: Sequence[int], reach: int, span: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Per row of samples, its changes: `tick`, `n_samples` and the `quantiles` at these thousandths, 0 without samples."""
+    """Each row's changes: `tick`, `n_samples` and the `quantiles` at these thousandths, which are 0 without samples."""
     for batch in batches:
         for chunk in _chunks(batch):
             windows = Windows(batch[chunk], reach, span)
@@ -77,22 +77,28 @@ def window_quantiles(levels: Sequence[int], reach: int, span: int, batches: Iter
             filled = np.flatnonzero(ends > starts)
             quantiles = np.zeros((len(ticks), len(levels)))
             quantiles[filled] = _quantiles(windows, rows[filled], starts[filled], ends[filled], np.array(levels))
-            listed = pa.ListArray.from_arrays(np.arange(len(ticks) + 1, dtype=np.int32) * len(levels), quantiles.ravel())
+            listed = pa.ListArray.from_arrays(
+                np.arange(len(ticks) + 1, dtype=np.int32) * len(levels), quantiles.ravel()
+            )
             changes = pa.StructArray.from_arrays([ticks, ends - starts, listed], ["tick", "n_samples", "quantiles"])
             yield _by_row(changes, rows, chunk)
 
 
 def ranked_amounts(reach: int, span: int, batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
-    """Per row of `samples` and `questions`, the amount at each question's `rank`, from 1, in the window of its `tick`."""
+    """Per row of `samples` and `questions`, the amount at each question's `rank`, from 1, at its `tick`."""
     for batch in batches:
         samples, questions = batch.flatten()
         for chunk in _chunks(samples):
-            windows, rows, asked = Windows(samples[chunk], reach, span), _rows_of(questions[chunk]), questions[chunk].flatten()
+            windows = Windows(samples[chunk], reach, span)
+            rows, asked = _rows_of(questions[chunk]), questions[chunk].flatten()
             starts, ends = windows.bounds(rows, asked.field("tick").to_numpy())
-            yield _by_row(pa.array(windows.amounts(rows, starts, ends, asked.field("rank").to_numpy() - 1)), rows, chunk)
+            amounts = windows.amounts(rows, starts, ends, asked.field("rank").to_numpy() - 1)
+            yield _by_row(pa.array(amounts), rows, chunk)
 
 
-def _quantiles(windows: Windows, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def _quantiles(
+    windows: Windows, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, levels: np.ndarray
+) -> np.ndarray:
     sizes = (ends - starts)[:, None]
     positions = np.clip(levels * (sizes + 1), 1000, 1000 * sizes)
     ks = np.stack([positions // 1000, (positions + 999) // 1000], axis=2).reshape(len(rows), 2 * len(levels)) - 1

@@ -100,7 +100,9 @@ class StreamWriter(DataSourceStreamArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Tally:
         task = TaskContext.get()
-        return self.sender.send_partition(int(task.getLocalProperty("streaming.sql.batchId")), task.partitionId(), iterator)
+        return self.sender.send_partition(
+            int(task.getLocalProperty("streaming.sql.batchId")), task.partitionId(), iterator
+        )
 
     def commit(self, messages: list[Tally | None], batchId: int) -> None:
         self.sender.note_outcome(batchId, "committed", messages)

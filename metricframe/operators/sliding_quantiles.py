@@ -49,7 +49,9 @@ def snapshot_changes(samples: DataFrame, period_s: int, until_s: int) -> DataFra
     groups = split_by_size(samples_in_blocks(samples, period_s), _BLOCK)
 
     select = partial(range_selection.window_quantiles, list(QUANTILES.values()), reach, span)
-    found = _in_tasks(select, F.col("samples"), "array<struct<tick: bigint, n_samples: bigint, quantiles: array<double>>>")
+    found = _in_tasks(
+        select, F.col("samples"), "array<struct<tick: bigint, n_samples: bigint, quantiles: array<double>>>"
+    )
     changes = (
         groups.light.groupBy(*_BLOCK)
         .agg(F.expr(_SAMPLES))
@@ -69,7 +71,9 @@ def samples_in_blocks(samples: DataFrame, period_s: int) -> DataFrame:
     """Each sample for every `block` in which it enters or leaves, with its `pane` counted from that block's start."""
     reach = snapshot_reach_s(period_s) // period_s
     span, pane = SNAPSHOTS_PER_BLOCK * reach, floor_div(F.unix_micros("ts"), period_s * MICROS)
-    placed = samples.withColumn("block", F.explode(F.sequence(floor_div(pane + 1, span), floor_div(pane + 1 + reach, span))))
+    placed = samples.withColumn(
+        "block", F.explode(F.sequence(floor_div(pane + 1, span), floor_div(pane + 1 + reach, span)))
+    )
     return placed.select(*_BLOCK, (pane - F.col("block") * span).alias("pane"), "seq", "amount")
 
 
@@ -85,13 +89,17 @@ def _heavy_changes(slices: DataFrame, reach: int, span: int) -> DataFrame:
     )
     # One series' rows compress so well that adaptive execution would merge the slices again.
     contents = slices.repartition(shuffle_partitions(slices.sparkSession), *piece).groupBy(*piece).agg(F.expr(_SAMPLES))
-    answers = _in_tasks(partial(range_selection.ranked_amounts, reach, span), F.struct("samples", "questions"), "array<bigint>")
+    answers = _in_tasks(
+        partial(range_selection.ranked_amounts, reach, span), F.struct("samples", "questions"), "array<bigint>"
+    )
     filled = (
         contents.join(questions.hint("merge"), piece)
         .select(*_BLOCK, "questions", answers.alias("amount"))
         .selectExpr(*_BLOCK, "inline(arrays_zip(questions, amount))")
         .groupBy(*_BLOCK, "questions.tick", "questions.n_samples")
-        .agg(*(F.expr(f"max(if(questions.place = {place}, amount, NULL)) AS _at_{place}") for place in range(len(ranks))))
+        .agg(
+            *(F.expr(f"max(if(questions.place = {place}, amount, NULL)) AS _at_{place}") for place in range(len(ranks)))
+        )
         .selectExpr(
             *_BLOCK,
             "tick",

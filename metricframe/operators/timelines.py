@@ -71,7 +71,7 @@ def scan_spans(spans: DataFrame, keys: Sequence[str], width_s: int) -> DataFrame
 
 
 def moving_rate(rate: str, at_us: str) -> str:
-    """SQL for a moving rate at a bucket boundary, from a span that reaches back to the birth and is the last by then."""
+    """SQL for a moving rate at a bucket boundary, from the last of `scan_spans` that has ended by then."""
     surplus = f"{1 - rates.smoothing(rate)!r}D * double(birth.count) / {rates.BUCKET_SECONDS}"
     since_birth = rates.decay(rate, rates.bucket_end_us("birth.ts_us"), at_us)
     return f"({rate} * {rates.decay(rate, 'end_us', at_us)} + {surplus} * {since_birth})"

@@ -26,7 +26,9 @@ from metricframe.sources.outputs import read_or_empty, replace_table
 from metricframe.sources.scratch import scratch_dir
 from metricframe.sources.tables import read_table
 
-UPDATE_SCHEMA = "source string, name string, kind string, ts_us bigint, seq bigint, amount bigint, reading string, hour bigint"
+UPDATE_SCHEMA = (
+    "source string, name string, kind string, ts_us bigint, seq bigint, amount bigint, reading string, hour bigint"
+)
 
 
 class SeriesStore:
@@ -46,7 +48,12 @@ class SeriesStore:
         self._latest.write_note("")
         census = Census.of(observations)
         updates = scan_observations(observations).select(
-            *SERIES, F.unix_micros("ts").alias("ts_us"), "seq", "amount", "reading", bucket_start("ts", HOUR).alias("hour")
+            *SERIES,
+            F.unix_micros("ts").alias("ts_us"),
+            "seq",
+            "amount",
+            "reading",
+            bucket_start("ts", HOUR).alias("hour"),
         )
         groups = split_by_size(updates, SERIES, census.sizes(KINDS))
         n_tasks = shuffle_partitions(self._spark)
@@ -91,7 +98,9 @@ class SeriesStore:
         beyond_samples_s = snapshot_reach_s(options.period_s) - SNAPSHOT_SECONDS
         last_hour = tick_after(self.latest_us, HOUR)
         opening = min((at_us // MICROS - beyond_samples_s) // HOUR * HOUR, last_hour)
-        log = opening_log(self._hour("balances", BALANCE_SCHEMA, opening), self._hour("samples", UPDATE_SCHEMA, opening))
+        log = opening_log(
+            self._hour("balances", BALANCE_SCHEMA, opening), self._hour("samples", UPDATE_SCHEMA, opening)
+        )
         for hour in range(opening, min(tick_after(at_us - 1, HOUR), last_hour), HOUR):
             for table in ("light", "heavy"):
                 since = self._hour(table, UPDATE_SCHEMA, hour).where(F.col("ts_us") < at_us).drop("hour")

@@ -20,7 +20,8 @@ SERIES_HISTORY_STORE = sql.query(
     SELECT source, name, kind, report_id AS timestamp, first_ts, n_updates, wide.total::BIGINT AS count, {_RATES},
            CASE WHEN kind = 'gauge' THEN reading END AS reading,
            CASE WHEN kind IN ('histogram', 'timer') THEN coalesce(len(samples), 0) END AS n_samples
-    FROM earlier JOIN seen USING (source, name, kind, report_id) LEFT JOIN wide USING (source, name, kind, report_id)""",
+    FROM earlier JOIN seen USING (source, name, kind, report_id)
+    LEFT JOIN wide USING (source, name, kind, report_id)""",
 )
 
 STORED_REPORT_AT = REPORT_AT

@@ -119,7 +119,9 @@ def monitor_batch_job(
             gauges=_event_profile(events),
         )
     other_json = "if(value IS NULL, value_json, NULL) AS other_json"
-    return monitor.reporter.points().selectExpr("metric", "endpoint", "counter_type", "value", other_json, "status", "failed")
+    return monitor.reporter.points().selectExpr(
+        "metric", "endpoint", "counter_type", "value", other_json, "status", "failed"
+    )
 
 
 def _event_profile(events: DataFrame) -> dict[str, Column]:
@@ -127,7 +129,9 @@ def _event_profile(events: DataFrame) -> dict[str, Column]:
     with_nulls = (F.when(F.bool_or(F.col(name).isNull()), name) for name in sorted(events.columns))
     return {
         "load.max": F.max(finite),
-        "load.mean": F.when(F.abs(F.avg(finite)) < float("inf"), F.avg(finite)).otherwise(F.avg(finite / _SCALE) * _SCALE),
+        "load.mean": F.when(F.abs(F.avg(finite)) < float("inf"), F.avg(finite)).otherwise(
+            F.avg(finite / _SCALE) * _SCALE
+        ),
         "load.last_day": F.max("ts").cast("date").cast("string"),
         "load.has_errors": F.count_if(F.col("event_type") == "error") > 0,
         "load.types": F.sort_array(F.collect_set("event_type")),

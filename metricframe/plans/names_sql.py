@@ -31,7 +31,8 @@ def audit_of(*tables: str, columns: str) -> str:
     return sql.query(
         *tables,
         """tried AS MATERIALIZED (
-            SELECT rank, kind, replace(regexp_replace(pattern, '[%_!]', '!\\0', 'g'), '*', '%') AS wildcards FROM book)""",
+            SELECT rank, kind, replace(regexp_replace(pattern, '[%_!]', '!\\0', 'g'), '*', '%') AS wildcards
+            FROM book)""",
         """matches AS (
             SELECT rank, n_updates, rank = min(rank) OVER (PARTITION BY source, name, s.kind) AS decides
             FROM series s JOIN tried r ON coalesce(r.kind, s.kind) = s.kind AND name LIKE wildcards ESCAPE '!')""",

@@ -68,7 +68,8 @@ LONG_TIMELINE_RATES = sql.query(
             ON b.event_type = t.event_type AND half_day = tick // 43200 AND b.ended BETWEEN tick - 43200 AND tick
         GROUP BY ALL)""",
     f"""
-    SELECT m.event_type, tick AS timestamp, total::BIGINT AS count, total / ((tick * 1000000 - born_us) / 1e6) AS mean_rate,
+    SELECT m.event_type, tick AS timestamp, total::BIGINT AS count,
+           total / ((tick * 1000000 - born_us) / 1e6) AS mean_rate,
            {", ".join(f"CASE WHEN {name} >= 1e-9 THEN {name} ELSE 0 END AS {name}" for name in RATES[1:])}
     FROM moving m ASOF JOIN totals t ON m.event_type = t.event_type AND tick >= ended""",
 )

@@ -18,7 +18,9 @@ from metricframe.sources.files import HadoopPath
 class BucketedTable:
     """A table with a folder for each value of `split_by`, bucketed by `key` and sorted by key and `order`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str, key: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, split_by: str, key: Sequence[str], order: Sequence[str]
+    ):
         self._spark, self._path, self._schema = spark, path, schema
         self._split_by, self._key, self._sorted_by = split_by, list(key), [*key, *order]
         self._n_buckets = HadoopPath(spark, f"{path}/_BUCKETS")

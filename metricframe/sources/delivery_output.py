@@ -60,7 +60,9 @@ class DeliveryOutput:
         self._spark, self._path, self._key, self._options = spark, path, list(key), options
         self.format = f"metricframe_delivery_{uuid.uuid4().hex}"
         folder = HadoopPath(spark, path).uri()
-        spark.dataSource.register(_source(self.format, folder, self._key, part_size, request_template(options), transport))
+        spark.dataSource.register(
+            _source(self.format, folder, self._key, part_size, request_template(options), transport)
+        )
 
     def write(self, requests: DataFrame, batch_id: int = 0) -> None:
         """Deliver a batch job's requests. Writing to the same `batch_id` again sends only those without a receipt."""

@@ -50,7 +50,7 @@ class Outbox:
             yield self._read([f"{self._folder}/{file}" for file in starts]).where(number.between(first, last))
 
     def _store(self, requests: DataFrame, wave_size: int) -> int:
-        """Write the requests and, if they fill several waves, the number at which each file starts. Returns their count."""
+        """Write and count the requests. If they fill several waves, note the number at which each file starts."""
         sizes = {"maxRecordsPerFile": wave_size, "parquet.block.size": _ROW_GROUP_BYTES}
         requests.write.options(**sizes).parquet(self._folder)
         n_requests = self.rows().count()

@@ -84,7 +84,9 @@ def stream_delivery_sink(
         part_size = min(1 + n_payloads // (4 * n_batches * spark.sparkContext.defaultParallelism), DEFAULT_PART_SIZE)
     anywhere = F.hash("payload_id", "_metadata.row_index")
     replay = Replay(spark, input_dir, output_dir, {"payloads": anywhere}, n_batches)
-    start = partial(start_draining, replay.stream("payloads"), output_dir, agents=probed_agents(spark, input_dir, transport))
+    start = partial(
+        start_draining, replay.stream("payloads"), output_dir, agents=probed_agents(spark, input_dir, transport)
+    )
 
     def open_output(sender: TransportFactory) -> DeliveryOutput:
         return DeliveryOutput(spark, f"{output_dir}/receipts", _KEY, sender, delivery, part_size)

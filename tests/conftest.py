@@ -12,7 +12,9 @@ from tests.streams import Inbox
 pytest.register_assert_rewrite("tests.compare")
 
 # The tests' tables are tiny, so the optimizing compiler would cost more than it gains.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+)
 
 
 @pytest.fixture(scope="session")

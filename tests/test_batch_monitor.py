@@ -53,7 +53,9 @@ def test_one_pass_measures_gauges_of_any_type(spark, tmp_path, output_dir, recor
 
 def test_steps_add_up_and_a_job_that_fails_is_still_reported(spark, output_dir, recorder, stored):
     def step(n_rows):
-        return monitor.measure(spark.range(n_rows), lambda rows: rows.count(), {"rows": F.count("*")}, {"last": F.max("id")}, "step")
+        return monitor.measure(
+            spark.range(n_rows), lambda rows: rows.count(), {"rows": F.count("*")}, {"last": F.max("id")}, "step"
+        )
 
     monitor = BatchMonitor(spark, output_dir, Courier(recorder), host="down", clock=SetClock(MIDNIGHT * 1_000_000))
     with pytest.raises(OSError, match="lost the cluster"), monitor:

@@ -34,7 +34,9 @@ def test_an_interrupted_batch_write_resends_only_its_open_part(spark, requests,
     assert [request.row["id"] for request in recorder.requests()] == list(range(10))
     assert outcome(folder)["outcome"] == "aborted"
 
-    output = DeliveryOutput(spark, folder, ["id"], recorder, DeliveryOptions(senders=3, read_timeout_ms=70), part_size=5)
+    output = DeliveryOutput(
+        spark, folder, ["id"], recorder, DeliveryOptions(senders=3, read_timeout_ms=70), part_size=5
+    )
     assert sorted(row.id for row in output.attempts("id bigint").collect()) == list(range(8))
     output.write(requests.orderBy("host"))
     assert Counter(request.row["id"] for request in recorder.requests()) == Counter([*range(20), 8, 9])
@@ -58,7 +60,9 @@ def test_rows_that_are_no_requests_are_refused_before_anything_is_sent(spark, re
 
 
 def test_a_drained_spool_sends_copies_once_and_finished_parts_never_again(spark, tables, output_dir, recorder, stored):
-    payloads = [{"payload_id": n, "source": "p", "host": "up", "timestamp": 1, "chunk": 0, "body": "[]"} for n in range(40)]
+    payloads = [
+        {"payload_id": n, "source": "p", "host": "up", "timestamp": 1, "chunk": 0, "body": "[]"} for n in range(40)
+    ]
     input_dir = tables(payloads=[*payloads, *payloads, payloads[0] | {"payload_id": 99, "body": None}])
     receipts = stream_delivery_sink(spark, input_dir, output_dir, n_batches=2, transport=recorder, part_size=1)
     assert sorted(receipts.select("payload_id", "failed").collect()) == [(n, False) for n in range(40)]

@@ -26,9 +26,12 @@ def test_every_rank_of_every_range_is_found(ranks):
 def samples():
     """By name, seconds and amounts: a burst with ties, samples on the borders of blocks, and extreme amounts."""
     dice = random.Random(3)
+    burst = [(round(dice.uniform(1100, 1260), 3), dice.randrange(40)) for _ in range(150)]
     return {
-        "burst": [(round(dice.uniform(1100, 1260), 3), dice.randrange(40)) for _ in range(150)] + [(2000, 1), (2900, 2)],
-        "borders": [(second + nudge, dice.randrange(1000)) for second in (-301, -300, -1, 0, 899) for nudge in (0, 0.5)],
+        "burst": [*burst, (2000, 1), (2900, 2)],
+        "borders": [
+            (second + nudge, dice.randrange(1000)) for second in (-301, -300, -1, 0, 899) for nudge in (0, 0.5)
+        ],
         "extreme": [(5, -(2**63)), (6, 2**63 - 1), (305, 0)],
     }
 
