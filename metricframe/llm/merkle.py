@@ -82,11 +82,12 @@ class Manifest:
                 F.struct(F.col(self.id_field).alias("id")).alias("key"), leaf_digest(self.fields).alias("own_leaf")
             )
             .count()
-            .join(listed, ["key", "own_leaf"], "left")
-            .join(first, "key", "left")
+            .join(listed.hint("merge"), ["key", "own_leaf"], "left")
+            .join(first.hint("merge"), "key", "left")
             .select("key.id", "own_leaf", "count", F.coalesce("equal", "first").alias("place"))
         )
-        folded = placed.join(self.entries.select(place, "*").drop("id"), "place", "left").select(
+        entries = self.entries.select(place, "*").drop("id")
+        folded = placed.join(entries.hint("merge"), "place", "left").select(
             *self.entries.columns, "count", fold_proof(F.col("own_leaf"), F.col("proof")).alias("folded_root")
         )
         each = explode_range(folded, "copy", "1", "count").drop("copy", "count")
@@ -205,8 +206,8 @@ def _jump_to_top(nodes: DataFrame, height: int) -> DataFrame:
     while distance < height:
         inner = store(inner)
         ancestors = inner.selectExpr("struct(tree, level, index) AS ancestor", "segment AS further")
-        if 1 << distance > _MAX_SHARING_NODES:
-            ancestors = broadcast_if_small(ancestors)
+        # Executors hold on to every broadcast, so the rounds that need none are kept from getting one.
+        ancestors = broadcast_if_small(ancestors) if 1 << distance > _MAX_SHARING_NODES else ancestors.hint("merge")
         leaves = _jump(leaves, ancestors, distance)
         inner = _jump(inner.where(f"level % {2 * distance} = 0"), ancestors, distance)
         distance *= 2
