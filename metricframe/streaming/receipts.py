@@ -2,13 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricframe.functions.clock import MINUTE, bucket_start
 from metricframe.operators.delivery import FAILED
 from metricframe.operators.rows import explode_range
+from metricframe.operators.skew import Lookup
+from metricframe.operators.time_ranges import covering_ranges, for_any
 from metricframe.sources.outputs import AppendedTable, MergedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
@@ -96,7 +98,7 @@ def start_failure_alerts(
     """Keep the table `alerts`: the sliding windows in which an agent failed `min_rate` of its attempts.
 
     No receipt is too late, and late successes withdraw an alert. Nothing is held in memory: each batch
-    is appended to the table `attempts`, and only the windows within its time span are counted again.
+    is appended to the table `attempts`, and only its own agents' windows near its own times are counted again.
     """
     overlap_s = ALERT_WINDOW_S - ALERT_SLIDE_S
     key = ["host", "window_start"]
@@ -105,19 +107,26 @@ def start_failure_alerts(
         return stored.join(updated, key, "left_anti").unionByName(updated.where(F.col("failure_rate") >= min_rate))
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        first_s, last_s = batch.selectExpr("min(slide_start)", "max(slide_start)").collect()[0]
-        if first_s is None:
+        touched = covering_ranges(batch, "slide_start", 2 * ALERT_WINDOW_S)
+        if not touched:
             return
+
+        def is_near(column: str, after_s: int) -> Column:
+            return for_any(
+                touched, lambda first_s, last_s: F.col(column).between(first_s - overlap_s, last_s + after_s)
+            )
+
         attempts = _attempts(batch.sparkSession, output_dir)
         attempts.append(batch)
         slides = (
-            attempts.read(F.col("slide_start").between(first_s - overlap_s, last_s + overlap_s))
+            Lookup(batch.select("host").distinct(), ["host"])
+            .attach(attempts.read(is_near("slide_start", overlap_s)), how="left_semi")
             .groupBy("host", "slide_start")
             .agg(F.expr("count(*) AS n_attempts"), F.expr("count_if(failed) AS n_failed"))
         )
         windows = (
             explode_range(slides, "window_start", f"slide_start - {overlap_s}", "slide_start", ALERT_SLIDE_S)
-            .where(F.col("window_start").between(first_s - overlap_s, last_s))
+            .where(is_near("window_start", 0))
             .groupBy(*key)
             .agg(F.expr("sum(n_attempts) AS n_attempts"), F.expr("sum(n_failed) AS n_failed"))
             .where(F.col("n_failed") >= min_failed)

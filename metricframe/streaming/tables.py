@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframe.functions.clock import MICROS
+from metricframe.functions.clock import HOUR, MICROS
 from metricframe.operators.observations import is_usable, micros_span, scan_observations
 from metricframe.operators.ordered import last_before
 from metricframe.operators.points import POINT_SERIES, addressed_points, numeric_points, series_in_time, with_speed
 from metricframe.operators.rows import union_all
 from metricframe.operators.skew import Lookup
 from metricframe.operators.statistics import drop_empty_gauges, with_gauge_value
+from metricframe.operators.time_ranges import covering_ranges, for_any
 from metricframe.sources.files import HadoopPath
 from metricframe.sources.outputs import AppendedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival
@@ -83,25 +84,33 @@ def current_gauges(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_counter_speed(points: DataFrame, output_dir: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Keep every COUNTER point's speed in the table `speeds`; read it with `current_speeds`.
 
-    A late point also corrects its successor. A batch reads only the speeds from its earliest point on.
-    Each of those names the point before it, and the table `newest` has the last point of every series.
+    A late point also corrects its successor. Each speed names the point before it, so a batch reads only the
+    speeds whose stretch of time touches its own times. The tables `oldest` and `newest` have every series' ends.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         speeds = _speeds(spark, output_dir)
         newest = AppendedTable(spark, f"{output_dir}/newest", COUNTER_POINT_SCHEMA, POINT_SERIES, _POINT_ORDER)
-        recent = speeds.read(F.col("timestamp") >= F.lit(batch.selectExpr("min(timestamp)").collect()[0][0]))
-        both_points = "inline(array_compact(array(struct(timestamp, value, point_id), previous)))"
-        nearby = recent.selectExpr(*POINT_SERIES, both_points).unionByName(newest.read())
-        known = Lookup(batch.select(*POINT_SERIES).distinct(), POINT_SERIES).attach(nearby)
+        by_age = f"{COUNTER_POINT_SCHEMA}, age bigint", POINT_SERIES, ["age", "point_id"]
+        oldest = AppendedTable(spark, f"{output_dir}/oldest", *by_age)
+        touched = covering_ranges(batch, "timestamp", HOUR)
+        overlaps = for_any(
+            touched, lambda first, last: F.expr(f"timestamp >= {first} AND previous.timestamp <= {last}")
+        )
+        both_points = "inline(array(struct(timestamp, value, point_id), previous))"
+        ends = newest.read().unionByName(oldest.read().drop("age"))
+        nearby = speeds.read(overlaps).selectExpr(*POINT_SERIES, both_points).unionByName(ends)
+        known = Lookup(batch.select(*POINT_SERIES).distinct(), POINT_SERIES).attach(nearby, how="left_semi")
 
         merged = known.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
         ordered = series_in_time(materialize(merged), ties=["is_new"]).fold(
             follows_new=last_before(F.col("is_new")), previous=last_before(F.struct("timestamp", "value", "point_id"))
         )
-        speeds.append(with_speed(ordered).where("is_new OR follows_new").selectExpr("*", f"{batch_id}L AS batch_id"))
+        changed = materialize(with_speed(ordered).where("is_new OR follows_new"))
+        speeds.append(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
         newest.append(batch)
+        oldest.append(changed.where("previous IS NULL").withColumn("age", -F.col("timestamp")))
 
     return start_batches(numeric_points(addressed_points(points), "COUNTER"), output_dir, on_batch, trigger)
 
