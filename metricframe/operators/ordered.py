@@ -94,10 +94,13 @@ class OrderedGroups:
         return cls(groups.light, sliced, keys, order)
 
     @classmethod
-    def of_ranges(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
-        """All rows as one group, range-sorted across the cluster. They gain a constant column `_all`."""
-        rows = rows.withColumn("_all", F.lit(0))
-        return cls(rows.limit(0), _slice_by_range(rows, order), ["_all"], order)
+    def of_ranges(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> OrderedGroups:
+        """Groups that are known to be few and large, range-sorted across the cluster without counting them first.
+
+        Without `keys` all rows are one group, and gain a constant column `_all`. Equal rows all stay.
+        """
+        rows = rows if keys else rows.withColumn("_all", F.lit(0))
+        return cls(rows.limit(0), _slice_by_range(rows, [*keys, *order]), keys or ["_all"], order)
 
     @property
     def rows(self) -> DataFrame:
