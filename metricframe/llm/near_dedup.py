@@ -6,6 +6,8 @@
 
 Every comparison is the exact multiset overlap. No link within a bucket is lost, yet a large group of
 near copies costs about one comparison per member.
+
+Other columns of the input play no part, whatever their names.
 """
 
 from pyspark.sql import DataFrame

@@ -2,6 +2,8 @@
 
 The sentencepiece library only reads the model file. Texts are cut into words that no piece spans,
 each distinct word of a batch goes through the merge rounds once, and the ids are gathered back.
+
+Each result is a single column, which the caller names, so no other column can clash with it.
 """
 
 from __future__ import annotations

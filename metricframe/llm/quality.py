@@ -3,6 +3,8 @@
 Trusted text and the raw corpus are each described by a multinomial over hashed unigrams and bigrams.
 A document's score is the mean log ratio of the two over its n-grams. See Xie et al., "Data Selection
 for Language Models via Importance Resampling" (2023); here a fixed threshold replaces the resampling.
+
+Other columns of the input play no part, whatever their names.
 """
 
 from __future__ import annotations

@@ -10,6 +10,8 @@ than `fan_out`, step 2 takes several levels, so that pieces stay large and merge
 
 Hot text cannot overload a range. Equal suffixes shrink to one in every run. A seed frequent enough to
 become a splitter has its windows spread over all ranges by their hash, which keeps equal ones together.
+
+Other columns of the input play no part, whatever their names.
 """
 
 from collections.abc import Iterator

@@ -4,6 +4,8 @@ With its labels reversed, a host is a prefix of all its subdomains, and the keys
 an interval. Rules and URLs are range-sorted together and swept: once over hosts, which gives each URL
 the stack of ruled hosts above it, and once over the paths under those hosts. Neither side is
 broadcast or grouped by host, so both may be huge, and a hot host is spread like any other range.
+
+Other columns of the input play no part, whatever their names.
 """
 
 from collections.abc import Iterable

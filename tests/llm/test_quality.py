@@ -1,9 +1,11 @@
+import math
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from metricframe.llm.arrays import GOLDEN, hash_spans, mix
 from metricframe.llm.jobs import document_quality
 from metricframe.llm.quality import N_BUCKETS, QualityModel
 from metricframe.llm.tables import read_corpus
@@ -73,3 +75,30 @@ def test_the_job_agrees_with_plain_python_and_the_labels(spark, sample_dir):
     assert {row.doc_id: row[1:7] for row in found} == {doc_id: plain_measures(text) for doc_id, text in texts.items()}
     judged = [row for row in found if row.doc_id in labels and not row.base_failed]
     assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.97
+
+
+def plain_buckets(text):
+    """The buckets of a text's tokens and pairs of tokens, hashed one by one."""
+    tokens = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\x20\x09-\x0d]+", (text or "").encode())
+    words = [hash_spans(np.frombuffer(token, np.uint8), np.array([0]), np.array([len(token)])) for token in tokens]
+    pairs = [mix(first * GOLDEN + second) for first, second in zip(words, words[1:])]
+    return [int(hashed[0]) % N_BUCKETS for hashed in words + pairs]
+
+
+def test_the_ratio_and_the_verdict_equal_a_plain_count(documents):
+    trusted = [prose(n, 1500) + "." for n in range(12)]
+    texts = [*trusted, *(prose(n, 60, language) for n in (20, 21) for language in ("en", "de")), "a,b..c é", *ODD_TEXTS]
+    buckets = list(map(plain_buckets, texts))
+    in_trusted, in_raw = Counter(sum(buckets[: len(trusted)], [])), Counter(sum(buckets + buckets[13:16:2] * 200, []))
+    n_trusted, n_raw = in_trusted.total() + N_BUCKETS, in_raw.total() + N_BUCKETS
+
+    def log_ratio(bucket):
+        raw = (in_raw[bucket] + 1) / n_raw
+        return math.log((in_trusted[bucket] + N_BUCKETS * raw) / n_trusted / raw)
+
+    expected = [sum(map(log_ratio, of_text)) / max(len(of_text), 1) for of_text in buckets]
+    model = QualityModel.fit(documents(trusted), documents(texts + texts[13:16:2] * 200))
+    found = sorted(model.judge(documents(texts)).collect())
+    assert [row.log_ratio for row in found] == pytest.approx(expected)
+    assert [row.kept for row in found] == [not row.base_failed and ratio >= -0.3 for row, ratio in zip(found, expected)]
+    assert [row.kept for row in found[12:16]] == [True, False, True, False]

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from metricframe.llm import agenda
 from metricframe.llm.repair import repair_conversations
 from tests.llm import plain_repair

@@ -142,3 +142,10 @@ def test_the_job_lists_every_page(spark, sample_dir, corpus_dir):
     pages = read_corpus(spark, sample_dir, "pages").collect()
     assert sorted(archive_pages(spark, sample_dir).collect()) == expected_records(pages)
     assert archive_pages(spark, corpus_dir()).count() == 0
+
+
+def test_every_shard_is_written_by_a_task_of_its_own(table, output_dir):
+    manifest = write_archive(table("pages", PAGES), output_dir, min_shards=12)
+    # Each task writes its own file of the manifest.
+    shards, tasks = zip(*manifest.select("shard", "_metadata.file_name").distinct().collect())
+    assert len(shards) == len(set(shards)) == len(set(tasks)) > 8
