@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from metricframe.functions.json_text import could_exceed_parser, follows_json_grammar, seal, sealed
 from metricframe.operators import oversized_bodies
@@ -176,10 +179,14 @@ def _second_look(rows: DataFrame, rejected_body: Column) -> tuple[DataFrame, Dat
 
     fields, defaults = WIRE_FIELDS, POINT_DEFAULTS
     point = ", ".join(f"{column}: {sql_type}" for column, (_, sql_type) in fields.items())
+    result_type = DataType.fromDDL(
+        f"array<struct<{point}, value: double, value_type: string, problem: string, undecoded: string>>"
+    )
 
-    @F.udf(f"array<struct<{point}, value: double, value_type: string, problem: string, undecoded: string>>")
-    def decode(body: str) -> list[dict]:
-        return oversized_bodies.decode_body(fields, defaults, body)
+    @F.arrow_udf(result_type)
+    def decode(bodies: pa.Array) -> pa.Array:
+        points = [oversized_bodies.decode_body(fields, defaults, body) for body in bodies.to_pylist()]
+        return pa.array(points, to_arrow_type(result_type))
 
     return rows.where(~is_oversized), materialize(oversized.withColumn("_points", decode(rejected_body)))
 

@@ -57,7 +57,8 @@ class SeriesStore:
         )
         groups = split_by_size(updates, SERIES, census.sizes(KINDS))
         n_tasks = shuffle_partitions(self._spark)
-        self._light.replace(groups.light, n_buckets or n_tasks)
+        light = groups.light if n_buckets in (None, n_tasks) else groups.light.repartition(n_buckets, *SERIES)
+        self._light.replace(light, n_buckets or n_tasks)
         in_order = ["hour", *SERIES, "ts_us", "seq"]
         heavy = updates.limit(0) if groups.heavy is None else groups.heavy.repartitionByRange(n_tasks, *in_order)
         replace_table(heavy.sortWithinPartitions(*in_order), f"{self._folder}/heavy", ["hour"])

@@ -9,6 +9,7 @@ from metricframe.functions.clock import next_tick, utc_micros
 from metricframe.operators import reporter, statistics
 from metricframe.operators.distributions import MOMENTS, QUANTILES, SNAPSHOT_STATISTICS
 from metricframe.operators.observations import (
+    MARKS,
     RATED_KINDS,
     SAMPLED_KINDS,
     SERIES,
@@ -63,6 +64,20 @@ def long_timeline_rates(
     return rate_timelines(marks, ["event_type"], period_s, tick_after(latest_us, period_s), slice_s)
 
 
+def series_timeline_rates(
+    spark: SparkSession, input_dir: str, period_s: int = DEFAULT_PERIOD, slice_s: int = DEFAULT_SLICE_S
+) -> DataFrame:
+    """Each meter's and timer's count and four rates, for logs whose series live for weeks.
+
+    The figures are those of `mean_rate` and `ewma_rates`. It takes more shuffles than they do, but no task gets
+    more than `slice_s` seconds of a series.
+    """
+    observations = read_table(spark, input_dir, "observations")
+    updates = amounts(observations, RATED_KINDS).distinct()
+    marks = updates.selectExpr(*SERIES, "unix_micros(ts) AS ts_us", f"{MARKS} AS marks")
+    return rate_timelines(marks, SERIES, period_s, last_tick(observations, period_s), slice_s)
+
+
 def mean_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each meter's and timer's events per second since its first update."""
     return _per_minute(spark, input_dir, RATED_KINDS, ["mean_rate"])

@@ -30,6 +30,12 @@ DROP_EMPTY_GAUGES = sql.query(
           QUALIFY row_number() OVER (PARTITION BY source, name, {sql.bucket("us", 60)} ORDER BY us DESC, seq DESC) = 1)
     WHERE NOT {sql.is_empty_array("reading")}""",
 )
+SERIES_TIMELINE_RATES = sql.query(
+    EVERY_MINUTE,
+    f"""
+    SELECT source, name, kind, timestamp, total::BIGINT AS count, {", ".join(RATES)}
+    FROM wide WHERE kind IN ('meter', 'timer')""",
+)
 
 _QUANTILES = ", ".join(
     f'coalesce({sql.quantile("ordered", name)}, 0) / {sql.NANOS_PER_UNIT} AS "{name}"' for name in sql.QUANTILE_LEVELS

@@ -8,10 +8,8 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricframe.operators.skew import shuffle_partitions
 from metricframe.sources.files import HadoopPath
 
 
@@ -28,11 +26,9 @@ class BucketedTable:
         self._name = f"metricframe_{hashlib.sha256(self._location.encode()).hexdigest()[:24]}"
 
     def replace(self, rows: DataFrame, n_buckets: int) -> None:
-        """Write the table anew, with one file per folder and bucket. No key may be too heavy for one task."""
-        bucket = F.pmod(F.hash(*self._key), F.lit(n_buckets))
+        """Write the table anew. Rows partitioned into `n_buckets` by key give one file per folder and bucket."""
         rows = rows.to(StructType.fromDDL(self._schema))
-        dealt = rows.repartition(shuffle_partitions(self._spark), self._split_by, bucket)
-        writer = dealt.write.partitionBy(self._split_by).bucketBy(n_buckets, *self._key).sortBy(*self._sorted_by)
+        writer = rows.write.partitionBy(self._split_by).bucketBy(n_buckets, *self._key).sortBy(*self._sorted_by)
         writer.saveAsTable(self._name, "parquet", "overwrite", path=self._location, partitionOverwriteMode="static")
         self._n_buckets.write_note(str(n_buckets))
 

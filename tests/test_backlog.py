@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from metricframe import ReportOptions
 from metricframe.operators.delivery import Courier
 from metricframe.operators.sinks import parse_settings
+from metricframe.operators.update_log import update_log
 from metricframe.sources.tables import follow_table
+from metricframe.streaming.backlog import Backlog, Feed
 from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.clock import SetClock, start_clock_export
 from metricframe.streaming.recovery import stream_downtime_recovery
@@ -84,6 +86,11 @@ def test_sinks_wait_for_updates_and_for_calls(frame, backlog, output_dir, record
     assert sent_counts(recorder) == [("p", 60, 1), ("q", 20, 1), ("q", 60, 1), ("q", 120, 2)]
 
 
+def test_a_table_that_does_not_exist_yet_has_no_backlog(spark, tmp_path, output_dir):
+    feed = Feed(follow_table(spark, str(tmp_path), "observations"), update_log)
+    assert Backlog([feed], output_dir).frontier_us(spark, 0) is None
+
+
 def test_a_backlog_in_time_order_is_reported_as_it_is_read(backlog, output_dir, stored):
     junk = update("Counter", 0, 1)
     log = backlog("observations", ONE_FILE, counts("p", 10, 250), [junk, *counts("p", 70, 310)], counts("p", 370))
