@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.operators.ordered import Fold, OrderedGroups, sum_before
+from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.rows import explode_range, union_all
-from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions, split_by_size
+from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions
 from metricframe.sources.scratch import store
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -135,11 +135,8 @@ def build_manifest(
 
 def _prove(leaves: DataFrame, levels_per_pass: int) -> tuple[DataFrame, DataFrame]:
     """The rows of `tree`, `id` and `digest` with their `index` and `segment` up to the top; and each tree's top."""
-    copies = F.col("copies")
-    groups = OrderedGroups.of_sized(split_by_size(leaves, ["tree"], copies="copies"), ["tree"], ["id", "digest"])
-    total = Fold(copies, F.sum, lambda own, carried: F.coalesce(carried, own), whole_group=True)
-    ranked = groups.fold(before=sum_before(copies), width=total).rows
-    numbered = store(explode_range(ranked, "index", "before", "before + copies - 1").drop("before", "copies"))
+    in_order = OrderedGroups.of_ranges(leaves, ["id", "digest"], keys=["tree"])
+    numbered = store(in_order.fold(index=rows_before(), width=group_size()).rows)
     height = ((numbered.selectExpr("max(width)").first()[0] or 1) - 1).bit_length()
 
     passes, nodes = [], numbered
