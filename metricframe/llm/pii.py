@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metricframe.llm.crf import ChainModel
 from metricframe.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from metricframe.llm.tables import whole_text
+from metricframe.llm.tables import collect_sample, whole_text
 from metricframe.llm.tasks import apply_chunked
 from metricframe.llm.word_shapes import Tokens
 
@@ -58,7 +58,7 @@ class PiiModel:
         and of spans that overlap the first holds. A model that has seen no span adds nothing to the patterns.
         """
         usable = labelled.where(F.length("text") <= max_example_chars).select(whole_text().alias("text"), "spans")
-        examples = usable.distinct().orderBy(F.xxhash64("text", "spans")).take(max_examples)
+        examples = collect_sample(usable, max_examples)
         given = ((Span(span.kind, span.start, span.end) for span in row.spans or () if span) for row in examples)
         spans = [[span for span in of_text if None not in span] for of_text in given]
         kinds = tuple(sorted({span.kind for of_text in spans for span in of_text}))

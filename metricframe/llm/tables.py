@@ -1,6 +1,6 @@
 """The corpus tables, and the ways in which the operators pick rows from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricframe.operators.skew import Lookup, broadcast_if_small
@@ -80,5 +80,15 @@ def sample_per_label(rows: DataFrame, label: str, per_label: int, max_labels: in
     return thinned.withColumn("_rank", rank).where(F.col("_rank") <= per_label).drop("_rank")
 
 
+def collect_sample(rows: DataFrame, n_rows: int) -> list[Row]:
+    """Up to `n_rows` distinct rows, chosen and ordered by their hash.
+
+    Unlike with a sort and a limit, what reaches the driver does not grow with the number of partitions.
+    """
+    sample = sample_per_label(rows.withColumn("_label", F.lit("all")), "_label", n_rows).drop("_label")
+    hashed = sample.select(F.xxhash64(*rows.columns), F.struct(*rows.columns)).collect()
+    return [row for _, row in sorted(hashed, key=lambda pair: pair[0])]
+
+
 def _columns(rows: DataFrame) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
