@@ -16,6 +16,9 @@ from metricframe.llm.arrays import offsets_of, ranges, rows_of
 # The score of a transition that is not allowed. It is finite, so that sums never become NaN.
 _FORBIDDEN = -1e4
 
+# The scores of this many tokens stay in the processor's cache while they are added up.
+_TOKENS_PER_BLOCK = 2048
+
 _SEQUENCES_PER_UPDATE = 64
 _LEARNING_RATE = 0.3
 
@@ -69,15 +72,33 @@ class ChainModel:
     def emissions(self, features: np.ndarray) -> np.ndarray:
         """Each token's score for each label."""
         scores = np.zeros((features.shape[1], len(self.transitions)), self.weights.dtype)
-        for row in features:
-            scores += self.weights.take(row, axis=0)
+        for first in range(0, len(scores), _TOKENS_PER_BLOCK):
+            block = scores[first : first + _TOKENS_PER_BLOCK]
+            for row in features[:, first : first + _TOKENS_PER_BLOCK]:
+                block += self.weights.take(row, axis=0)
         return scores
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The labels of each sequence's best path, by the Viterbi algorithm. Ties go to the lower label."""
+        """The labels of each sequence's best path, by the Viterbi algorithm. Ties go to the lower label.
+
+        Each other label can gain only so much over label 0 from its transitions. If that does not make up for
+        its lower score at any token of a sequence, the best path is all zeros and need not be searched for.
+        """
+        scores, staying = self.emissions(features), self.transitions[0, 0]
+        gains = self.transitions.max(axis=0) - staying + np.maximum(self.transitions[:, 0] - staying, 0)
+        could_gain = scores[:, 1:] + gains[1:] > scores[:, :1]
+        searched = np.unique(
+            np.searchsorted(offsets, np.flatnonzero(could_gain) // max(len(gains) - 1, 1), "right") - 1
+        )
+        lengths = np.diff(offsets)[searched]
+        labels, tokens = np.zeros(len(scores), np.int64), ranges(offsets[searched], lengths)
+        labels[tokens] = self._best_paths(scores[tokens], offsets_of(lengths))
+        return labels
+
+    def _best_paths(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         packed, steps = _packed(offsets)
         # With labels as rows, every operation runs along all sequences that are still going.
-        best = np.ascontiguousarray(self.emissions(features[:, packed]).T)
+        best = np.ascontiguousarray(scores[packed].T)
         for now, before in zip(steps, [None, *steps]):
             if before is None:
                 best[:, now] += self.transitions[0][:, None]

@@ -61,14 +61,15 @@ class Tokens:
         places = np.arange(len(self.starts)) + reach * np.repeat(np.arange(1, len(self.lines)), np.diff(self.lines))
         number = 0
         for values, templates in ((self._shapes(), SHAPE_TEMPLATES), (self._words(), WORD_TEMPLATES)):
-            spaced = np.zeros(len(places) + reach * len(self.lines), np.uint64)
+            spaced, keys = np.zeros((2, len(places) + reach * (len(self.lines) + 1)), np.uint64)
             spaced[places] = mix(values + 1)
             for template in templates:
                 number += 1
-                keys = np.full(len(places), number, np.uint64)
+                keys.fill(number)
                 for distance in template:
-                    keys = keys * GOLDEN + spaced.take(places + distance)
-                yield keys
+                    keys *= GOLDEN
+                    keys[reach:-reach] += spaced[reach + distance :][: len(spaced) - 2 * reach]
+                yield keys.take(places)
 
     def _shapes(self) -> np.ndarray:
         """The flags of the first character and of all, the length, whether a space comes before, and a sign itself."""

@@ -46,6 +46,15 @@ def test_viterbi_and_the_likelihood_equal_sums_over_all_paths(chain):
     assert model.loss(features, labels, offsets)[0] == pytest.approx(loss)
 
 
+def test_skipping_hopeless_sequences_changes_no_path():
+    dice, offsets = np.random.default_rng(1), np.arange(0, 124, 4)
+    for lead in np.linspace(0, 3, 30):
+        model = ChainModel(dice.normal(size=(40, 3)) + [lead, 0, 0], 2 * dice.normal(size=(3, 3)))
+        features = dice.integers(40, size=(2, offsets[-1]))
+        scores = (path_scores(model, features[:, start : start + 4]) for start in offsets[:-1])
+        assert model.decode(features, offsets).tolist() == [label for s in scores for label in max(s, key=s.get)]
+
+
 def test_the_gradients_equal_finite_differences(chain):
     model, *sequences = chain
     loss, *gradients = model.loss(*sequences)
