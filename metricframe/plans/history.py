@@ -30,6 +30,8 @@ UPDATE_SCHEMA = (
     "source string, name string, kind string, ts_us bigint, seq bigint, amount bigint, reading string, hour bigint"
 )
 
+_UPDATES_PER_BUCKET = 1_000_000
+
 
 class SeriesStore:
     """The store in a folder. It has one writer, and cannot be read while it is being built."""
@@ -42,8 +44,8 @@ class SeriesStore:
     def build(self, observations: DataFrame, n_buckets: int | None = None) -> None:
         """Replace the store's content by the usable observations, each once.
 
-        By default there is one bucket per shuffle partition. Balances go on to the first whole hour after the
-        latest observation, usable or not.
+        By default there is one bucket per shuffle partition, or per core for a log too small to fill them. Balances
+        go on to the first whole hour after the latest observation, usable or not.
         """
         self._latest.write_note("")
         census = Census.of(observations)
@@ -55,10 +57,12 @@ class SeriesStore:
             "reading",
             bucket_start("ts", HOUR).alias("hour"),
         )
-        groups = split_by_size(updates, SERIES, census.sizes(KINDS))
-        n_tasks = shuffle_partitions(self._spark)
-        light = groups.light if n_buckets in (None, n_tasks) else groups.light.repartition(n_buckets, *SERIES)
-        self._light.replace(light, n_buckets or n_tasks)
+        sizes, n_tasks = census.sizes(KINDS), shuffle_partitions(self._spark)
+        groups = split_by_size(updates, SERIES, sizes)
+        n_filled = max(sizes.total // _UPDATES_PER_BUCKET, self._spark.sparkContext.defaultParallelism)
+        n_buckets = n_buckets or min(n_tasks, n_filled)
+        light = groups.light if n_buckets == n_tasks else groups.light.repartition(n_buckets, *SERIES)
+        self._light.replace(light, n_buckets)
         in_order = ["hour", *SERIES, "ts_us", "seq"]
         heavy = updates.limit(0) if groups.heavy is None else groups.heavy.repartitionByRange(n_tasks, *in_order)
         replace_table(heavy.sortWithinPartitions(*in_order), f"{self._folder}/heavy", ["hour"])
