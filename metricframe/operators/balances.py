@@ -1,19 +1,24 @@
-"""Hourly opening balances: all that a report needs to know about a series' updates before a whole hour."""
+"""Hourly opening balances: all that a report needs to know about a series' updates before a whole hour.
+
+The balances of disjoint sets of updates merge into that of their union, in any order. So late updates
+correct a balance without the earlier ones being read again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricframe.functions.clock import HOUR, MICROS
 from metricframe.operators.observations import MARKS, RATED_KINDS, SAMPLED_KINDS, SERIES
-from metricframe.operators.rates import MOVING_RATES
+from metricframe.operators.rates import MOVING_RATES, bucket_end_us, decay
 from metricframe.operators.rows import explode_range
 from metricframe.operators.schedules import SNAPSHOT_SECONDS
-from metricframe.operators.timelines import bucket_spans, merge_spans, moving_rate, scan_spans
+from metricframe.operators.timelines import birth_surplus, bucket_spans, merge_spans, moving_rate, scan_spans
 from metricframe.operators.update_log import FOLDED
 
 BALANCE_SCHEMA = (
-    "source string, name string, kind string, first_us bigint, n_updates bigint, count decimal(38, 0), "
-    "m1 double, m5 double, m15 double, reading string, n_samples bigint, hour bigint"
+    "source string, name string, kind string, birth struct<ts_us: bigint, count: decimal(38, 0)>, n_updates bigint, "
+    "count decimal(38, 0), m1 double, m5 double, m15 double, "
+    "latest struct<ts_us: bigint, seq: bigint, reading: string>, n_samples bigint, hour bigint"
 )
 
 _HOUR_US = HOUR * MICROS
@@ -45,16 +50,43 @@ def hourly_balances(updates: DataFrame, until_s: int) -> DataFrame:
     held_until = f"least(next_us - 1, {until_s * MICROS}L)"
     return explode_range(active_hours, "at_us", "end_us", held_until, _HOUR_US).selectExpr(
         *SERIES,
-        "birth.ts_us AS first_us",
+        "birth",
         "n_updates",
         "count",
         *(f"if(kind IN {RATED_KINDS}, {moving_rate(rate, 'at_us')}, NULL) AS {rate}" for rate in MOVING_RATES),
-        "latest.reading",
+        "latest",
         f"if(kind IN {SAMPLED_KINDS}, if(at_us = end_us, n_samples, 0), NULL) AS n_samples",
         f"at_us div {MICROS} AS hour",
     )
 
 
+def merge_balances(parts: DataFrame) -> DataFrame:
+    """One balance per series and hour, from balances that share no update.
+
+    Every part gave its own first bucket the greater weight. Those that began in a later bucket give it back.
+    """
+    born_us = f"min(birth.ts_us) OVER (PARTITION BY {', '.join(SERIES)}, hour)"
+    rated = (f"sum({rate} - if(is_first, 0, {birth_surplus(rate, f'hour * {MICROS}')}))" for rate in MOVING_RATES)
+    merged = (
+        parts.selectExpr("*", f"birth.ts_us < {bucket_end_us(born_us)} AS is_first")
+        .groupBy(*SERIES, "hour")
+        .agg(
+            F.expr("struct(min(birth.ts_us) AS ts_us, sum(if(is_first, birth.count, NULL)) AS count) AS birth"),
+            F.max("latest").alias("latest"),
+            *(F.sum(total).alias(total) for total in ("n_updates", "count", "n_samples")),
+            *(F.expr(value).alias(rate) for rate, value in zip(MOVING_RATES, rated, strict=True)),
+        )
+    )
+    return merged.select(*parts.columns)
+
+
+def idle_balances(balances: DataFrame, until_s: int) -> DataFrame:
+    """What the balances become at each later whole hour up to `until_s`, if no update follows them."""
+    later = explode_range(balances.withColumnRenamed("hour", "since"), "hour", f"since + {HOUR}", f"{until_s}L", HOUR)
+    decayed = {rate: F.expr(f"{rate} * {decay(rate, f'since * {MICROS}', f'hour * {MICROS}')}") for rate in MOVING_RATES}
+    return later.withColumns({**decayed, "n_samples": F.col("n_samples") * 0}).select(*balances.columns)
+
+
 def opening_log(balances: DataFrame, samples: DataFrame) -> DataFrame:
     """One hour's balances and their samples as a compacted update log, to which later updates can be added.
 
@@ -66,10 +98,10 @@ def opening_log(balances: DataFrame, samples: DataFrame) -> DataFrame:
 
     summaries = balances.selectExpr(
         *SERIES,
-        "first_us AS ts_us",
+        "birth.ts_us",
         "0L AS seq",
         "bigint(NULL) AS amount",
-        "reading",
+        "latest.reading",
         folded("count", [f"coalesce({rate}, 0)" for rate in MOVING_RATES]),
     )
     nothing = folded("0", ["0"] * len(MOVING_RATES))

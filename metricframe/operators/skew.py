@@ -35,7 +35,10 @@ class GroupSizes:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
-        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        return cls.of_counts(rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame) -> "GroupSizes":
         total, largest = counts.selectExpr("sum(count)", "max(count)").collect()[0]
         return cls(counts, total or 0, largest or 0)
 

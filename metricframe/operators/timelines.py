@@ -72,9 +72,13 @@ def scan_spans(spans: DataFrame, keys: Sequence[str], width_s: int) -> DataFrame
 
 def moving_rate(rate: str, at_us: str) -> str:
     """SQL for a moving rate at a bucket boundary, from the last of `scan_spans` that has ended by then."""
+    return f"({rate} * {rates.decay(rate, 'end_us', at_us)} + {birth_surplus(rate, at_us)})"
+
+
+def birth_surplus(rate: str, at_us: str) -> str:
+    """SQL for what is left, at a bucket boundary, of the greater weight that the bucket of a `birth` has."""
     surplus = f"{1 - rates.smoothing(rate)!r}D * double(birth.count) / {rates.BUCKET_SECONDS}"
-    since_birth = rates.decay(rate, rates.bucket_end_us("birth.ts_us"), at_us)
-    return f"({rate} * {rates.decay(rate, 'end_us', at_us)} + {surplus} * {since_birth})"
+    return f"{surplus} * {rates.decay(rate, rates.bucket_end_us('birth.ts_us'), at_us)}"
 
 
 def rate_timelines(

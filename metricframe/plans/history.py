@@ -6,40 +6,74 @@ The store has four tables, each with a folder per `hour` in epoch seconds:
 - `heavy` has those of series too large for one task, cut into ranges of series and time instead.
 - `balances` has every series' state at the start of the hour.
 - `samples` has the samples that are in the snapshots at that instant.
+
+Later loads only add files, and each row names its `load_no`. Late updates add balances of their own to the
+hours after them, which are merged with the earlier ones when read. A new build gathers all loads into one.
 """
 
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions.clock import HOUR, MICROS, bucket_start
 from metricframe.operators import rates
-from metricframe.operators.balances import BALANCE_SCHEMA, IS_OPENING_SAMPLE, hourly_balances, opening_log
+from metricframe.operators.balances import (
+    BALANCE_SCHEMA,
+    IS_OPENING_SAMPLE,
+    hourly_balances,
+    idle_balances,
+    merge_balances,
+    opening_log,
+)
 from metricframe.operators.observations import KINDS, SERIES, Census, scan_observations, tick_after, wide
 from metricframe.operators.reporter import POINT_COLUMNS, report_counts, report_series
 from metricframe.operators.rows import running_totals, union_all
 from metricframe.operators.schedules import SNAPSHOT_SECONDS, Periodic, snapshot_reach_s
-from metricframe.operators.skew import shuffle_partitions, split_by_size
+from metricframe.operators.skew import GroupSizes, broadcast_if_small, shuffle_partitions, split_by_size
 from metricframe.options import ReportOptions
 from metricframe.sources.bucketed import BucketedTable
 from metricframe.sources.files import HadoopPath
-from metricframe.sources.outputs import read_or_empty, replace_table
-from metricframe.sources.scratch import scratch_dir
+from metricframe.sources.outputs import append_rows, read_or_empty, replace_table
+from metricframe.sources.scratch import materialize, scratch_dir
 from metricframe.sources.tables import read_table
 
 UPDATE_SCHEMA = (
     "source string, name string, kind string, ts_us bigint, seq bigint, amount bigint, reading string, hour bigint"
 )
 
+DEFAULT_LOADS = 3
+
 _UPDATES_PER_BUCKET = 1_000_000
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The time of the log's latest row, if it has one, the last load that was begun, and those that never finished."""
+
+    latest_us: int | None = None
+    last_load: int = 0
+    unfinished: Sequence[int] = ()
+
+    def after(self, times_us: Iterable[int | None]) -> "_Progress":
+        return replace(self, latest_us=max((us for us in (self.latest_us, *times_us) if us is not None), default=None))
+
+
 class SeriesStore:
-    """The store in a folder. It has one writer, and cannot be read while it is being built."""
+    """The store in a folder. It has one writer, and can be read during an append but not during a build."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._light = BucketedTable(spark, f"{folder}/light", UPDATE_SCHEMA, "hour", SERIES, ["ts_us", "seq"])
-        self._latest = HadoopPath(spark, f"{folder}/_LATEST")
+        self._light = BucketedTable(
+            spark, f"{folder}/light", f"load_no int, {UPDATE_SCHEMA}", "hour", SERIES, ["ts_us", "seq"]
+        )
+        self._note = HadoopPath(spark, f"{folder}/_PROGRESS")
+
+    def exists(self) -> bool:
+        """Whether a build was ever begun in the folder."""
+        return self._note.exists() or HadoopPath(self._spark, f"{self._folder}/light").exists()
 
     def build(self, observations: DataFrame, n_buckets: int | None = None) -> None:
         """Replace the store's content by the usable observations, each once.
@@ -47,50 +81,70 @@ class SeriesStore:
         By default there is one bucket per shuffle partition, or per core for a log too small to fill them. Balances
         go on to the first whole hour after the latest observation, usable or not.
         """
-        self._latest.write_note("")
+        self._note.write_note("")
         census = Census.of(observations)
-        updates = scan_observations(observations).select(
-            *SERIES,
-            F.unix_micros("ts").alias("ts_us"),
-            "seq",
-            "amount",
-            "reading",
-            bucket_start("ts", HOUR).alias("hour"),
-        )
         sizes, n_tasks = census.sizes(KINDS), shuffle_partitions(self._spark)
-        groups = split_by_size(updates, SERIES, sizes)
+        groups = split_by_size(_updates(observations), SERIES, sizes)
         n_filled = max(sizes.total // _UPDATES_PER_BUCKET, self._spark.sparkContext.defaultParallelism)
         n_buckets = n_buckets or min(n_tasks, n_filled)
         light = groups.light if n_buckets == n_tasks else groups.light.repartition(n_buckets, *SERIES)
-        self._light.replace(light, n_buckets)
-        in_order = ["hour", *SERIES, "ts_us", "seq"]
-        heavy = updates.limit(0) if groups.heavy is None else groups.heavy.repartitionByRange(n_tasks, *in_order)
-        replace_table(heavy.sortWithinPartitions(*in_order), f"{self._folder}/heavy", ["hour"])
+        self._light.replace(_of_load(light, 0), n_buckets)
+        heavy = light.limit(0) if groups.heavy is None else _in_ranges(groups.heavy)
+        replace_table(_of_load(heavy, 0), f"{self._folder}/heavy", ["hour"])
 
-        stored = self._all_updates()
+        stored = self._all_updates(_Progress())
         balances = union_all(hourly_balances(part, census.last_tick(HOUR)) for part in stored)
-        replace_table(balances, f"{self._folder}/balances", ["hour"])
-        samples = union_all(stored).where(IS_OPENING_SAMPLE).withColumn("hour", F.col("hour") + HOUR)
-        replace_table(samples, f"{self._folder}/samples", ["hour"])
-        self._latest.write_note(str(census.latest_us))
+        replace_table(_of_load(balances, 0), f"{self._folder}/balances", ["hour"])
+        replace_table(_of_load(_opening_samples(union_all(stored)), 0), f"{self._folder}/samples", ["hour"])
+        self._record(_Progress().after(kind.last_us for kind in census.by_kind.values()))
+
+    def append(self, observations: DataFrame) -> None:
+        """Add the usable observations that the store lacks, however late. It then reports as if built from them all.
+
+        Of the stored rows, only the last balances and the `seq` of the hours that the observations fall into are
+        read, and none is rewritten. A load counts once it has finished; after a failure, append it again.
+        """
+        before = self._progress()
+        last_hour, load_no = tick_after(before.latest_us or 0, HOUR), before.last_load + 1
+        timed = observations.where("ts IS NOT NULL").groupBy(bucket_start("ts", HOUR))
+        latest_by_hour = dict(timed.agg(F.unix_micros(F.max("ts"))).collect())
+        if not latest_by_hour:
+            return
+        after = replace(before.after(latest_by_hour.values()), last_load=load_no)
+        until_s = tick_after(after.latest_us, HOUR)
+
+        known = union_all(self._all_updates(before)).where(F.col("hour").isin(list(latest_by_hour))).select("seq")
+        fresh = materialize(_updates(observations).dropDuplicates(["seq"]).join(known, "seq", "left_anti"))
+        closing = materialize(self._balances(before, last_hour))
+        balances = merge_balances(hourly_balances(fresh, until_s).unionByName(idle_balances(closing, until_s)))
+        # Series are weighed by their whole history, so one that grows slowly also stops filling its bucket.
+        lifetimes = closing.select(*SERIES, "n_updates").union(fresh.select(*SERIES, F.lit(1)))
+        counts = lifetimes.groupBy(F.xxhash64(*SERIES).alias("_key_hash")).agg(F.sum("n_updates").alias("count"))
+        groups = split_by_size(fresh, SERIES, GroupSizes.of_counts(counts))
+
+        self._record(replace(before, last_load=load_no, unfinished=[*before.unfinished, load_no]))
+        self._light.append(_of_load(groups.light, load_no))
+        if groups.heavy is not None:
+            append_rows(_of_load(_in_ranges(groups.heavy), load_no), f"{self._folder}/heavy", ["hour"])
+        append_rows(_of_load(balances, load_no), f"{self._folder}/balances", ["hour"])
+        append_rows(_of_load(_opening_samples(fresh), load_no), f"{self._folder}/samples", ["hour"])
+        self._record(after)
 
     @property
     def latest_us(self) -> int:
         """The time of the log's latest row. Raises FileNotFoundError unless a build has finished."""
-        if not (self._latest.exists() and (noted := self._latest.read_note())):
-            raise FileNotFoundError(f"{self._folder} holds no finished store")
-        return int(noted)
+        return self._progress().latest_us or 0
 
     def balances(self) -> DataFrame:
         """Per series and whole hour: what a report would show of its count and rates, and the rest of its state."""
-        return self._table("balances", BALANCE_SCHEMA).selectExpr(
+        return self._balances(self._progress()).selectExpr(
             *SERIES,
             "hour AS timestamp",
-            "timestamp_micros(first_us) AS first_ts",
+            "timestamp_micros(birth.ts_us) AS first_ts",
             "n_updates",
             "bigint(count) AS count",
             *(f"{rates.reported(rate)} AS {rate}" for rate in rates.MOVING_RATES),
-            "reading",
+            "latest.reading",
             "n_samples",
         )
 
@@ -101,42 +155,60 @@ class SeriesStore:
         than five minutes, the report starts from balances that are as much older.
         """
         beyond_samples_s = snapshot_reach_s(options.period_s) - SNAPSHOT_SECONDS
-        last_hour = tick_after(self.latest_us, HOUR)
+        progress = self._progress()
+        last_hour = tick_after(progress.latest_us or 0, HOUR)
         opening = min((at_us // MICROS - beyond_samples_s) // HOUR * HOUR, last_hour)
-        log = opening_log(
-            self._hour("balances", BALANCE_SCHEMA, opening), self._hour("samples", UPDATE_SCHEMA, opening)
-        )
+        log = opening_log(self._balances(progress, opening), self._read("samples", UPDATE_SCHEMA, progress, opening))
         for hour in range(opening, min(tick_after(at_us - 1, HOUR), last_hour), HOUR):
             for table in ("light", "heavy"):
-                since = self._hour(table, UPDATE_SCHEMA, hour).where(F.col("ts_us") < at_us).drop("hour")
+                since = self._read(table, UPDATE_SCHEMA, progress, hour).where(F.col("ts_us") < at_us).drop("hour")
                 log = log.unionByName(since, allowMissingColumns=True)
         return report_series(log, Periodic.once(at_us, options.period_s), options).points()
 
     def counter_report(self, options: ReportOptions = ReportOptions()) -> DataFrame:
         """Each counter's total at every tick. Light series are not shuffled at all, and heavy ones as sums per tick."""
-        period_s, until_s = options.period_s, tick_after(self.latest_us, options.period_s)
+        progress = self._progress()
+        period_s, until_s = options.period_s, tick_after(progress.latest_us or 0, options.period_s)
         tick = F.expr(f"(ts_us - pmod(ts_us, {period_s * MICROS}L)) div {MICROS} + {period_s} AS tick")
 
-        def totals(updates: DataFrame) -> DataFrame:
+        def steps(updates: DataFrame) -> DataFrame:
             counters = updates.where("kind = 'counter'")
             if options.metric_filter is not None:
                 counters = counters.where(options.metric_filter)
-            steps = counters.groupBy(*SERIES, tick).agg(F.expr(f"sum({wide('amount')}) AS count"))
-            return running_totals(steps, SERIES, ["count"], until_s, period_s)
-
-        counts = union_all(map(totals, self._all_updates()))
+            return counters.groupBy(*SERIES, tick).agg(F.expr(f"sum({wide('amount')}) AS count"))
+
+        light, heavy = map(steps, self._all_updates(progress))
+        if progress.last_load and not heavy.isEmpty():
+            # A series that became heavy has its earlier loads among the light ones.
+            spread = broadcast_if_small(heavy.select(*SERIES).distinct())
+            heavy = heavy.union(light.join(spread, list(SERIES), "left_semi"))
+            heavy = heavy.groupBy(*SERIES, "tick").agg(F.sum("count").alias("count"))
+            light = light.join(spread, list(SERIES), "left_anti")
+        counts = union_all(running_totals(part, SERIES, ["count"], until_s, period_s) for part in (light, heavy))
         reports = counts.selectExpr(*SERIES, f"timestamp * {MICROS} AS report_us", "count")
         return report_counts(reports, options).points(POINT_COLUMNS)
 
-    def _all_updates(self) -> list[DataFrame]:
+    def _progress(self) -> _Progress:
+        if not (self._note.exists() and (noted := self._note.read_note())):
+            raise FileNotFoundError(f"{self._folder} holds no finished store")
+        return _Progress(**json.loads(noted))
+
+    def _record(self, progress: _Progress) -> None:
+        self._note.write_note(json.dumps(asdict(progress)))
+
+    def _all_updates(self, progress: _Progress) -> list[DataFrame]:
         """The light and the heavy series apart, since a union would hide the buckets from the planner."""
-        return [self._light.read(), self._table("heavy", UPDATE_SCHEMA)]
+        return [_finished(self._light.read(), progress), self._read("heavy", UPDATE_SCHEMA, progress)]
 
-    def _hour(self, table: str, schema: str, hour: int) -> DataFrame:
-        return self._table(f"{table}/hour={hour}", schema).withColumn("hour", F.lit(hour).cast("bigint"))
+    def _balances(self, progress: _Progress, hour: int | None = None) -> DataFrame:
+        parts = self._read("balances", BALANCE_SCHEMA, progress, hour)
+        return merge_balances(parts) if progress.last_load else parts
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/{name}", schema)
+    def _read(self, table: str, schema: str, progress: _Progress, hour: int | None = None) -> DataFrame:
+        """The rows of finished loads. With an `hour`, no other hour's folder is even listed."""
+        path = f"{self._folder}/{table}" + ("" if hour is None else f"/hour={hour}")
+        rows = _finished(read_or_empty(self._spark, path, f"load_no int, {schema}"), progress)
+        return rows if hour is None else rows.withColumn("hour", F.lit(hour).cast("bigint"))
 
 
 def series_history_store(
@@ -148,6 +220,27 @@ def series_history_store(
     return store.balances()
 
 
+def series_history_append(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_loads: int = DEFAULT_LOADS
+) -> DataFrame:
+    """Add the folder's observations to the store in `output_dir`, or start one there: all its hourly balances.
+
+    They are added in order of arrival, as `n_loads` loads of about equal size. The result does not depend on that
+    number, and rows that the store has already change nothing, so a failed run can simply be repeated.
+    """
+    if n_loads < 1:
+        raise ValueError("there must be at least one load")
+    store = SeriesStore(spark, output_dir or scratch_dir(spark, "series_history_append"))
+    observations = read_table(spark, input_dir, "observations")
+    arrival = F.coalesce(F.unix_seconds("received_at"), F.lit(0)).alias("arrival")
+    cuts = observations.select(arrival).approxQuantile("arrival", [n / n_loads for n in range(1, n_loads)], 0.01)
+    number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    for n in range(len(cuts) + 1):
+        add = store.append if store.exists() else store.build
+        add(observations.where(number == n))
+    return store.balances()
+
+
 def stored_report_at(
     spark: SparkSession,
     input_dir: str,
@@ -178,3 +271,26 @@ def _open_store(spark: SparkSession, input_dir: str, store_dir: str | None) -> S
     if store_dir is None:
         store.build(read_table(spark, input_dir, "observations"))
     return store
+
+
+def _updates(observations: DataFrame) -> DataFrame:
+    timed = [F.unix_micros("ts").alias("ts_us"), "seq", "amount", "reading", bucket_start("ts", HOUR).alias("hour")]
+    return scan_observations(observations).select(*SERIES, *timed)
+
+
+def _opening_samples(updates: DataFrame) -> DataFrame:
+    return updates.where(IS_OPENING_SAMPLE).withColumn("hour", F.col("hour") + HOUR)
+
+
+def _in_ranges(updates: DataFrame) -> DataFrame:
+    order = ["hour", *SERIES, "ts_us", "seq"]
+    return updates.repartitionByRange(shuffle_partitions(updates.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def _of_load(rows: DataFrame, load_no: int) -> DataFrame:
+    return rows.withColumn("load_no", F.lit(load_no))
+
+
+def _finished(rows: DataFrame, progress: _Progress) -> DataFrame:
+    load_no = F.col("load_no")
+    return rows.where((load_no <= progress.last_load) & ~load_no.isin(list(progress.unfinished))).drop("load_no")

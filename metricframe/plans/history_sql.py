@@ -24,5 +24,6 @@ SERIES_HISTORY_STORE = sql.query(
     LEFT JOIN wide USING (source, name, kind, report_id)""",
 )
 
+SERIES_HISTORY_APPEND = SERIES_HISTORY_STORE
 STORED_REPORT_AT = REPORT_AT
 STORED_COUNTER_REPORT = COUNTER_REPORT

@@ -32,6 +32,11 @@ class BucketedTable:
         writer.saveAsTable(self._name, "parquet", "overwrite", path=self._location, partitionOverwriteMode="static")
         self._n_buckets.write_note(str(n_buckets))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as one more file per folder and bucket that they fall into. No stored file changes."""
+        bucketed = rows.repartition(int(self._n_buckets.read_note()), *self._key)
+        bucketed.select(*self.read().columns).write.insertInto(self._name)
+
     def read(self) -> DataFrame:
         """The rows, with one partition per bucket wherever a plan gains from that."""
         self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")

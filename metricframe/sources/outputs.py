@@ -32,6 +32,11 @@ def replace_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> D
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
 
+def append_rows(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
+    """Add the rows to a table in new files. A repeat adds them again."""
+    _write(rows, path, split_by, "append")
+
+
 def write_part(
     rows: DataFrame, path: str, column: str, value: object, split_by: Sequence[str] = (), keep_finished: bool = False
 ) -> None:
