@@ -20,6 +20,9 @@ QUANTILES = {"median": 500, "p75": 750, "p95": 950, "p98": 980, "p99": 990, "p99
 MOMENTS = ("min", "max", "mean", "stddev")
 SNAPSHOT_STATISTICS = (*MOMENTS, *QUANTILES)
 
+# The products of an integer's high and low half whose sums give the mean and the deviation.
+_FACTORS = ("h", "l", "hh", "hl", "ll")
+
 
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], aggregates: Sequence[str] = ()
@@ -65,7 +68,25 @@ def moment_aggregates(value: str) -> list[str]:
         f"double(min({value})) AS min",
         f"double(max({value})) AS max",
         f"avg({value}) AS mean",
-        f"sqrt({_squared_deviations(value)} / greatest(count({value}) - 1, 1)) AS stddev",
+        f"{_deviation(f'count({value})', _power_sums(value))} AS stddev",
+    ]
+
+
+def moment_parts(value: str) -> list[str]:
+    """SQL aggregates that sum up 64-bit integers exactly, in a form that `merged_moments` can put together."""
+    sums = (f"{total} AS _sum_{factors}" for factors, total in _power_sums(value).items())
+    return [f"count({value}) AS _count", f"min({value}) AS _least", f"max({value}) AS _greatest", *sums]
+
+
+def merged_moments() -> list[str]:
+    """SQL aggregates over rows of `moment_parts`, for `n_samples` and the `MOMENTS` of all their values."""
+    n, sums = "sum(_count)", {factors: f"sum(_sum_{factors})" for factors in _FACTORS}
+    return [
+        f"{n} AS n_samples",
+        "double(min(_least)) AS min",
+        "double(max(_greatest)) AS max",
+        f"double({_whole_sum(n, sums)}) / {n} AS mean",
+        f"{_deviation(n, sums)} AS stddev",
     ]
 
 
@@ -103,32 +124,38 @@ def nearest_rank(percent: int) -> str:
     return f"({percent} * n_samples + 99) div 100"
 
 
-def _squared_deviations(value: str) -> str:
-    """An SQL aggregate for the sum of squared deviations from the mean, in a single pass and without cancellation.
+def _halves(number: str) -> dict[str, str]:
+    return {"h": f"shiftright({number}, 32)", "l": f"(({number} & {2**32 - 1}L) - {2**31}L)"}
+
+
+def _power_sums(value: str) -> dict[str, str]:
+    products = {factors: " * ".join(_halves(value)[half] for half in factors) for factors in _FACTORS}
+    return {factors: f"sum(CAST({product} AS decimal(28, 0)))" for factors, product in products.items()}
 
-    Each integer is split into two signed halves of 32 bits, whose products are summed exactly. The
-    sums are moved to the integer part of the mean, still exactly, before anything is rounded.
-    """
 
-    def halves(number: str) -> list[str]:
-        return [f"shiftright({number}, 32)", f"(({number} & {2**32 - 1}L) - {2**31}L)"]
+def _whole_sum(n: str, sums: Mapping[str, str]) -> str:
+    return f"({sums['h']} * {2**32} + {sums['l']} + CAST({n} AS decimal(19, 0)) * {2**31})"
 
-    def total(number: str) -> str:
-        return f"sum(CAST({number} AS decimal(28, 0)))"
 
-    n, parts = f"count({value})", halves(value)
-    whole = f"({total(parts[0])} * {2**32} + {total(parts[1])} + CAST({n} AS decimal(19, 0)) * {2**31})"
-    centre = halves(f"({whole} div {n})")
+def _deviation(n: str, sums: Mapping[str, str]) -> str:
+    """SQL for the sample deviation of `n` integers with these `_power_sums`, without cancellation.
+
+    Each integer is split into two signed halves of 32 bits, whose products are summed exactly. The
+    sums are moved to the integer part of the mean, still exactly, before anything is rounded.
+    """
+    whole = _whole_sum(n, sums)
+    centre = _halves(f"({whole} div {n})")
 
-    def centred(i: int, j: int) -> str:
-        moved = f"({total(parts[j])} - CAST({n} AS decimal(19, 0)) * {centre[j]})"
-        return f"({total(f'{parts[i]} * {parts[j]}')} - {total(parts[i])} * {centre[j]} - {moved} * {centre[i]})"
+    def centred(i: str, j: str) -> str:
+        moved = f"({sums[j]} - CAST({n} AS decimal(19, 0)) * {centre[j]})"
+        return f"({sums[i + j]} - {sums[i]} * {centre[j]} - {moved} * {centre[i]})"
 
-    high, mixed, low = centred(0, 0), centred(0, 1), centred(1, 1)
+    high, mixed, low = centred("h", "h"), centred("h", "l"), centred("l", "l")
     exact = f"try_add(try_multiply(try_add(try_multiply({high}, {2**31}), {mixed}), {2**33}), {low})"
     # Beyond 38 digits the spread is so wide that doubles lose nothing that matters.
     rounded = f"double({high}) * {2.0**64}D + double({mixed}) * {2.0**33}D + double({low})"
-    return f"(coalesce(double({exact}), {rounded}) - pow({whole} % {n}, 2) / {n})"
+    squares = f"(coalesce(double({exact}), {rounded}) - pow({whole} % {n}, 2) / {n})"
+    return f"sqrt({squares} / greatest({n} - 1, 1))"
 
 
 def _position(name: str) -> str:

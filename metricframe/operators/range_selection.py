@@ -5,7 +5,8 @@ the splits, so its cost does not depend on the length of that range. See Gagie,
 "Range quantile queries: another virtue of wavelet trees" (2009).
 
 This module runs inside tasks and imports nothing from the package. A row's `samples` are structs of
-`pane` and `amount`, in any order; the window of tick T holds the panes from T - reach to T - 1.
+`enters`, `leaves` and `amount`, in any order; the window of tick T holds those with enters <= T < leaves.
+No sample may leave before one that entered earlier.
 """
 
 from collections.abc import Iterator, Sequence
@@ -36,42 +37,41 @@ def kth_smallest(ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, ks: np
 
 
 class Windows:
-    """The samples of several rows, arranged so that any window of any row is one range. Panes lie in [-reach, span)."""
+    """The samples of several rows, arranged so that any window of any row is one range. Ticks lie in [-1, span]."""
 
-    def __init__(self, samples: pa.ListArray, reach: int, span: int):
-        self._reach, self._width = reach, span + reach
-        self._rows = _rows_of(samples)
-        self._panes, amounts = (field.to_numpy() for field in samples.flatten().flatten())
-        by_amount = np.lexsort((amounts, self._rows))
+    def __init__(self, samples: pa.ListArray, span: int):
+        self._span, self._width = span, span + 2
+        rows = _rows_of(samples)
+        enters, leaves, amounts = (field.to_numpy() for field in samples.flatten().flatten())
+        by_amount = np.lexsort((amounts, rows))
         self._sorted = amounts[by_amount]
-        self._firsts = np.searchsorted(self._rows, np.arange(len(samples)))
+        self._firsts = np.searchsorted(rows, np.arange(len(samples)))
         ranks = np.empty(len(amounts), np.int64)
-        ranks[by_amount] = np.arange(len(amounts)) - self._firsts[self._rows]
-        times = self._rows * self._width + self._panes
-        by_time = np.argsort(times)
-        self._times, self._ranks = times[by_time], ranks[by_time]
+        ranks[by_amount] = np.arange(len(amounts)) - self._firsts[rows]
+        entries, exits = rows * self._width + enters, rows * self._width + leaves
+        by_time = np.argsort(entries + exits)
+        self._entries, self._exits, self._ranks = entries[by_time], exits[by_time], ranks[by_time]
 
     def changes(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows and ticks in [0, span) at which a sample enters or leaves the window, in order."""
-        ticks = np.concatenate([self._panes + 1, self._panes + 1 + self._reach])
-        times = np.tile(self._rows, 2) * self._width + ticks
-        return np.divmod(np.unique(times[(ticks >= 0) & (ticks < self._width - self._reach)]), self._width)
+        times = np.union1d(self._entries, self._exits)
+        return np.divmod(times[times % self._width < self._span], self._width)
 
     def bounds(self, rows: np.ndarray, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these windows start and end."""
         times = rows * self._width + ticks
-        return np.searchsorted(self._times, times - self._reach), np.searchsorted(self._times, times)
+        return np.searchsorted(self._exits, times, "right"), np.searchsorted(self._entries, times, "right")
 
     def amounts(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, ks: np.ndarray) -> np.ndarray:
         """The k-th smallest amount of each window, counting from 0."""
         return self._sorted[self._firsts[rows] + kth_smallest(self._ranks, starts, ends, ks)]
 
 
-def window_quantiles(levels: Sequence[int], reach: int, span: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def window_quantiles(levels: Sequence[int], span: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each row's changes: `tick`, `n_samples` and the `quantiles` at these thousandths, which are 0 without samples."""
     for batch in batches:
         for chunk in _chunks(batch):
-            windows = Windows(batch[chunk], reach, span)
+            windows = Windows(batch[chunk], span)
             rows, ticks = windows.changes()
             starts, ends = windows.bounds(rows, ticks)
             filled = np.flatnonzero(ends > starts)
@@ -84,12 +84,12 @@ def window_quantiles(levels: Sequence[int], reach: int, span: int, batches: Iter
             yield _by_row(changes, rows, chunk)
 
 
-def ranked_amounts(reach: int, span: int, batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+def ranked_amounts(span: int, batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
     """Per row of `samples` and `questions`, the amount at each question's `rank`, from 1, at its `tick`."""
     for batch in batches:
         samples, questions = batch.flatten()
         for chunk in _chunks(samples):
-            windows = Windows(samples[chunk], reach, span)
+            windows = Windows(samples[chunk], span)
             rows, asked = _rows_of(questions[chunk]), questions[chunk].flatten()
             starts, ends = windows.bounds(rows, asked.field("tick").to_numpy())
             amounts = windows.amounts(rows, starts, ends, asked.field("rank").to_numpy() - 1)

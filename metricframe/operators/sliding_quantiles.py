@@ -1,10 +1,11 @@
-"""Exact quantiles of sliding snapshots, at a cost that does not depend on how many snapshots hold a sample.
+"""Exact statistics of sliding snapshots, at a cost that does not depend on how many snapshots hold a sample.
 
 At a period of one second each sample is in 300 snapshots. Instead of copying it into each, time is cut into
 blocks of several snapshots' length. A sample goes to its own block, and to the next if it reaches into it.
 
 A light block is one row, from which all its snapshots are selected at once. A heavy block is cut by amount
 into slices. Their counts per tick tell which slice holds each wanted rank, and that slice alone is asked.
+Moments are merged from exact sums over panes, the samples that enter and leave together.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from metricframe.functions.clock import MICROS, floor_div
 from metricframe.operators import range_selection
-from metricframe.operators.distributions import QUANTILES, interpolate, neighbour_ranks
+from metricframe.operators.distributions import (
+    MOMENTS,
+    QUANTILES,
+    describe_groups,
+    interpolate,
+    merged_moments,
+    moment_parts,
+    neighbour_ranks,
+)
 from metricframe.operators.observations import SERIES
 from metricframe.operators.ordered import OrderedGroups
 from metricframe.operators.rows import explode_range
@@ -31,9 +40,11 @@ cloudpickle.register_pickle_by_value(range_selection)
 
 # A block is this many snapshots long, so one sample in as many is shuffled twice.
 SNAPSHOTS_PER_BLOCK = 4
+# Samples that are in no more snapshots than this are simply copied into each, which takes fewer stages.
+MAX_COPIES = 5
 
 _BLOCK = [*SERIES, "block"]
-_SAMPLES = "collect_list(struct(pane, amount)) AS samples"
+_SAMPLES = "collect_list(struct(enters, leaves, amount)) AS samples"
 
 
 def snapshot_changes(samples: DataFrame, period_s: int, until_s: int) -> DataFrame:
@@ -44,11 +55,61 @@ def snapshot_changes(samples: DataFrame, period_s: int, until_s: int) -> DataFra
     """
     if period_s < 1:
         raise ValueError("the period must be at least one second")
-    reach = snapshot_reach_s(period_s) // period_s
+    span = SNAPSHOTS_PER_BLOCK * snapshot_reach_s(period_s) // period_s
+    changes = _block_changes(samples_in_blocks(samples, period_s), span)
+    timed = changes.withColumn("timestamp", (F.col("block") * span + F.col("tick")) * period_s)
+    return timed.where(F.col("timestamp") <= until_s).select(*SERIES, "timestamp", "n_samples", *QUANTILES)
+
+
+def describe_snapshots(samples: DataFrame) -> DataFrame:
+    """Per series and `report_no` whose snapshot is not empty: `n_samples` and all `SNAPSHOT_STATISTICS`.
+
+    The samples are distinct rows of series, `seq`, `amount`, and the `first_no` and `last_no` of the reports that
+    hold them. Any schedule will do, also one that differs by series, if samples leave in the order they came.
+    They are read several times, so they should be materialized.
+    """
+    reach = samples.selectExpr("max(last_no - first_no) + 1").first()[0] or 0
+    if reach <= MAX_COPIES:
+        copies = explode_range(samples, "report_no", "first_no", "last_no")
+        return describe_groups(copies.select(*SERIES, "report_no", "seq", "amount"), [*SERIES, "report_no"], "amount")
+
     span = SNAPSHOTS_PER_BLOCK * reach
-    groups = split_by_size(samples_in_blocks(samples, period_s), _BLOCK)
+    # What a block takes over enters at its first tick, so that no block needs the quantiles of the one before.
+    blocks = _in_blocks(samples, F.col("first_no"), F.col("last_no") + 1, span).where("leaves > 0")
+    blocks = blocks.withColumn("enters", F.greatest("enters", F.lit(0)))
+    panes = blocks.groupBy(*_BLOCK, "enters", "leaves").agg(*map(F.expr, moment_parts("amount")))
+    panes = panes.repartition(shuffle_partitions(samples.sparkSession), *_BLOCK)
+    ticks = explode_range(panes, "tick", "enters", "leaves - 1").groupBy(*_BLOCK, "tick")
+    changes = _block_changes(blocks, span).drop("n_samples")
+    described = ticks.agg(*map(F.expr, merged_moments())).join(changes.hint("merge"), [*_BLOCK, "tick"], "left")
+    held = (f"last({name}, true) OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY tick) AS {name}" for name in QUANTILES)
+    return described.selectExpr(*SERIES, f"block * {span} + tick AS report_no", "n_samples", *MOMENTS, *held)
+
 
-    select = partial(range_selection.window_quantiles, list(QUANTILES.values()), reach, span)
+def samples_in_blocks(samples: DataFrame, period_s: int) -> DataFrame:
+    """Each sample for every `block` in which it `enters` or `leaves`, with those ticks counted from the block's start."""
+    reach = snapshot_reach_s(period_s) // period_s
+    enters = floor_div(F.unix_micros("ts"), period_s * MICROS) + 1
+    return _in_blocks(samples, enters, enters + reach, SNAPSHOTS_PER_BLOCK * reach)
+
+
+def _in_blocks(samples: DataFrame, enters: Column, leaves: Column, span: int) -> DataFrame:
+    """A tick before the block becomes -1, and one after it `span`."""
+    placed = samples.withColumn("block", F.explode(F.sequence(floor_div(enters, span), floor_div(leaves, span))))
+    start = F.col("block") * span
+    return placed.select(
+        *_BLOCK,
+        F.greatest(enters - start, F.lit(-1)).alias("enters"),
+        F.least(leaves - start, F.lit(span)).alias("leaves"),
+        "seq",
+        "amount",
+    )
+
+
+def _block_changes(blocks: DataFrame, span: int) -> DataFrame:
+    """Per block and `tick` at which a sample enters or leaves: `n_samples` and the `QUANTILES`."""
+    groups = split_by_size(blocks, _BLOCK)
+    select = partial(range_selection.window_quantiles, list(QUANTILES.values()), span)
     found = _in_tasks(
         select, F.col("samples"), "array<struct<tick: bigint, n_samples: bigint, quantiles: array<double>>>"
     )
@@ -59,28 +120,17 @@ def snapshot_changes(samples: DataFrame, period_s: int, until_s: int) -> DataFra
         .select(*_BLOCK, F.inline("changes"))
         .select(*_BLOCK, "tick", "n_samples", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
-    if groups.heavy is not None:
-        slice_rows = min(max(groups.slice_rows, 8 * span), setting(samples.sparkSession, MAX_GROUP_ROWS))
-        slices = OrderedGroups.of_sized(replace(groups, slice_rows=slice_rows), _BLOCK, ["amount", "seq"]).sliced
-        changes = changes.unionByName(_heavy_changes(slices.fillna({"_slice": 0}), reach, span))
-    timed = changes.withColumn("timestamp", (F.col("block") * span + F.col("tick")) * period_s)
-    return timed.where(F.col("timestamp") <= until_s).select(*SERIES, "timestamp", "n_samples", *QUANTILES)
-
-
-def samples_in_blocks(samples: DataFrame, period_s: int) -> DataFrame:
-    """Each sample for every `block` in which it enters or leaves, with its `pane` counted from that block's start."""
-    reach = snapshot_reach_s(period_s) // period_s
-    span, pane = SNAPSHOTS_PER_BLOCK * reach, floor_div(F.unix_micros("ts"), period_s * MICROS)
-    placed = samples.withColumn(
-        "block", F.explode(F.sequence(floor_div(pane + 1, span), floor_div(pane + 1 + reach, span)))
-    )
-    return placed.select(*_BLOCK, (pane - F.col("block") * span).alias("pane"), "seq", "amount")
+    if groups.heavy is None:
+        return changes
+    slice_rows = min(max(groups.slice_rows, 8 * span), setting(blocks.sparkSession, MAX_GROUP_ROWS))
+    slices = OrderedGroups.of_sized(replace(groups, slice_rows=slice_rows), _BLOCK, ["amount", "seq"]).sliced
+    return changes.unionByName(_heavy_changes(slices.fillna({"_slice": 0}), span))
 
 
-def _heavy_changes(slices: DataFrame, reach: int, span: int) -> DataFrame:
+def _heavy_changes(slices: DataFrame, span: int) -> DataFrame:
     piece = [*_BLOCK, "_slice"]
     ranks = [rank for name in QUANTILES for rank in neighbour_ranks(name)]
-    counts = _slice_counts(slices, reach, span)
+    counts = _slice_counts(slices, span)
     questions = (
         counts.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (place, rank)")
         .where("n_before < rank AND rank <= n_before + n_here")
@@ -90,7 +140,7 @@ def _heavy_changes(slices: DataFrame, reach: int, span: int) -> DataFrame:
     # One series' rows compress so well that adaptive execution would merge the slices again.
     contents = slices.repartition(shuffle_partitions(slices.sparkSession), *piece).groupBy(*piece).agg(F.expr(_SAMPLES))
     answers = _in_tasks(
-        partial(range_selection.ranked_amounts, reach, span), F.struct("samples", "questions"), "array<bigint>"
+        partial(range_selection.ranked_amounts, span), F.struct("samples", "questions"), "array<bigint>"
     )
     filled = (
         contents.join(questions.hint("merge"), piece)
@@ -111,13 +161,13 @@ def _heavy_changes(slices: DataFrame, reach: int, span: int) -> DataFrame:
     return filled.unionByName(emptied.withColumns({name: F.lit(0.0) for name in QUANTILES}))
 
 
-def _slice_counts(slices: DataFrame, reach: int, span: int) -> DataFrame:
+def _slice_counts(slices: DataFrame, span: int) -> DataFrame:
     """Per slice and changing tick: the snapshot's samples in it (`n_here`), in lower slices (`n_before`) and in all."""
     block = ", ".join(_BLOCK)
     steps = (
-        slices.groupBy(*_BLOCK, "_slice", "pane")
+        slices.groupBy(*_BLOCK, "_slice", "enters", "leaves")
         .count()
-        .selectExpr(*_BLOCK, "_slice", f"stack(2, pane + 1, count, pane + 1 + {reach}, -count) AS (step, change)")
+        .selectExpr(*_BLOCK, "_slice", "stack(2, enters, count, leaves, -count) AS (step, change)")
         .groupBy(*_BLOCK, "_slice", "step")
         .agg(F.sum("change").alias("change"))
     )

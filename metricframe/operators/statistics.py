@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from metricframe.functions.clock import MICROS
 from metricframe.functions.json_text import is_empty_array, json_number, json_or_null
 from metricframe.operators import rates
-from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_arrays, describe_groups
+from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_arrays
 from metricframe.operators.observations import SERIES
 from metricframe.operators.rows import explode_range, latest_per_key
 from metricframe.operators.schedules import Schedule
 from metricframe.operators.skew import GroupSizes, shuffle_partitions, split_by_size
+from metricframe.operators.sliding_quantiles import describe_snapshots
 from metricframe.operators.update_log import LOG_MARKS
 
 _NUMBERS = ("first_no", "rated_no", "last_no")
@@ -51,8 +52,8 @@ def series_statistics(placed: DataFrame, schedule: Schedule, sizes: GroupSizes)
 
     Rates are per second and snapshots in the amounts' own unit. Statistics that the caller does not
     select are never computed. A light series is handled within a single shuffle. A heavy one is
-    reduced to 5-second buckets for its counts and rates, and each of its snapshots is described as
-    a group of its own. `sizes` are those of the series before placing, which may be a join.
+    reduced to 5-second buckets for its counts and rates, and its snapshots are spread over tasks
+    by `describe_snapshots`. `sizes` are those of the series before placing, which may be a join.
     """
     groups = split_by_size(placed.where("kind != 'gauge'").drop("reading"), SERIES, sizes)
     light = groups.light.selectExpr("*", LOG_MARKS, _SAMPLE)
@@ -66,10 +67,11 @@ def series_statistics(placed: DataFrame, schedule: Schedule, sizes: GroupSizes)
     buckets = heavy.groupBy(*SERIES, *_NUMBERS, *schedule.columns, "folded", bucket).agg(
         F.min("ts_us").alias("ts_us"), F.sum("marks").alias("marks"), F.max("sample").alias("sample")
     )
-    samples = explode_range(heavy.where("sample IS NOT NULL"), "report_no", "first_no", "least(last_no, final_no)")
-    report = [*SERIES, "report_no"]
-    snapshots = describe_groups(samples.select(*report, "seq", "sample"), report, "sample")
-    changes = _changes(buckets, schedule).drop("samples").join(snapshots, report, "left")
+    samples = heavy.where("sample IS NOT NULL").selectExpr(
+        *SERIES, "seq", "sample AS amount", "first_no", "least(last_no, final_no) AS last_no"
+    )
+    snapshots = describe_snapshots(samples)
+    changes = _changes(buckets, schedule).drop("samples").join(snapshots, [*SERIES, "report_no"], "left")
     return statistics.unionByName(_fill_reports(changes, schedule))
 
 

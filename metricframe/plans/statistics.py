@@ -29,14 +29,14 @@ from metricframe.options import DEFAULT_PERIOD
 from metricframe.sources.tables import read_table
 
 
-def snapshot_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def snapshot_stats(spark: SparkSession, input_dir: str, period_s: int = DEFAULT_PERIOD) -> DataFrame:
     """Minimum, maximum, mean and deviation of each histogram's and timer's last five minutes, unconverted."""
-    return _per_minute(spark, input_dir, SAMPLED_KINDS, MOMENTS)
+    return _per_period(spark, input_dir, SAMPLED_KINDS, MOMENTS, period_s)
 
 
-def snapshot_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def snapshot_quantiles(spark: SparkSession, input_dir: str, period_s: int = DEFAULT_PERIOD) -> DataFrame:
     """The six exact quantiles of each histogram's and timer's last five minutes, unconverted."""
-    return _per_minute(spark, input_dir, SAMPLED_KINDS, QUANTILES)
+    return _per_period(spark, input_dir, SAMPLED_KINDS, QUANTILES, period_s)
 
 
 def per_second_quantiles(spark: SparkSession, input_dir: str, period_s: int = 1) -> DataFrame:
@@ -80,28 +80,28 @@ def series_timeline_rates(
 
 def mean_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each meter's and timer's events per second since its first update."""
-    return _per_minute(spark, input_dir, RATED_KINDS, ["mean_rate"])
+    return _per_period(spark, input_dir, RATED_KINDS, ["mean_rate"])
 
 
 def ewma_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each meter's and timer's 1-, 5- and 15-minute exponentially weighted events per second."""
-    return _per_minute(spark, input_dir, RATED_KINDS, MOVING_RATES)
+    return _per_period(spark, input_dir, RATED_KINDS, MOVING_RATES)
 
 
 def convert_rate(spark: SparkSession, input_dir: str, unit: str = "minutes") -> DataFrame:
     """All four rates of each meter and timer as events per `unit`."""
-    return reporter.convert_units(_per_minute(spark, input_dir, RATED_KINDS, RATES), rate_unit=unit)
+    return reporter.convert_units(_per_period(spark, input_dir, RATED_KINDS, RATES), rate_unit=unit)
 
 
 def convert_duration(spark: SparkSession, input_dir: str, unit: str = "milliseconds") -> DataFrame:
     """All ten duration statistics of each timer in `unit`."""
-    return reporter.convert_units(_per_minute(spark, input_dir, ["timer"], SNAPSHOT_STATISTICS), duration_unit=unit)
+    return reporter.convert_units(_per_period(spark, input_dir, ["timer"], SNAPSHOT_STATISTICS), duration_unit=unit)
 
 
 def unpivot_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The statistics of counters, histograms, meters and timers in long form, still under their raw names."""
     kinds = [kind for kind in reporter.STATISTICS if kind != "gauge"]
-    wide = reporter.convert_units(_per_minute(spark, input_dir, kinds, reporter.STATISTICS["timer"]))
+    wide = reporter.convert_units(_per_period(spark, input_dir, kinds, reporter.STATISTICS["timer"]))
     return reporter.unpivot_stats(wide, kinds).drop("value_json")
 
 
@@ -113,10 +113,14 @@ def drop_empty_gauges(spark: SparkSession, input_dir: str) -> DataFrame:
     return statistics.with_gauge_value(statistics.drop_empty_gauges(current))
 
 
-def _per_minute(spark: SparkSession, input_dir: str, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _per_period(
+    spark: SparkSession, input_dir: str, kinds: Sequence[str], columns: Sequence[str], period_s: int = DEFAULT_PERIOD
+) -> DataFrame:
+    if period_s < 1:
+        raise ValueError("the period must be at least one second")
     observations = read_table(spark, input_dir, "observations")
     census = Census.of(observations)
-    schedule = Periodic.grid(DEFAULT_PERIOD, census.last_tick(DEFAULT_PERIOD))
+    schedule = Periodic.grid(period_s, census.last_tick(period_s))
     placed = schedule.place(update_log(observations, kinds))
     described = statistics.series_statistics(placed, schedule, census.sizes(kinds))
     return reporter.stamp_points(described).select(*SERIES, "timestamp", *columns)

@@ -3,15 +3,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from metricframe.operators.distributions import QUANTILES
+from metricframe import ReportOptions, report
+from metricframe.operators import distributions, sliding_quantiles
+from metricframe.operators.distributions import QUANTILES, SNAPSHOT_STATISTICS
 from metricframe.operators.range_selection import kth_smallest
-from metricframe.operators.sliding_quantiles import samples_in_blocks, snapshot_changes
+from metricframe.operators.skew import split_by_size
+from metricframe.operators.sliding_quantiles import describe_snapshots, samples_in_blocks, snapshot_changes
 from tests.fleet import MIDNIGHT, update
-from tests.registry import describe
+from tests.registry import describe, expected_statistics
 
 UNTIL = 2940
 
@@ -73,3 +77,52 @@ def test_the_shuffle_does_not_grow_as_the_period_shrinks(frame, capsys):
 
 def test_no_samples_give_no_rows(frame):
     assert snapshot_changes(frame("observations", []), 1, 0).count() == 0
+
+
+def test_snapshots_of_irregular_schedules_equal_brute_force(spark):
+    dice = random.Random(5)
+    firsts = sorted(dice.choice([dice.randrange(-90, 60), dice.randrange(200, 260)]) for _ in range(80))
+    lasts = sorted(first + dice.randrange(12) for first in firsts)
+    stays = {
+        "irregular": [(first, last, dice.randrange(9)) for first, last in zip(firsts, lasts)],
+        "close together": [(3, 3 + n // 2, 2**60 + 73 * n) for n in range(20)],
+        "extreme": [(0, 9, -(2**63)), (1, 9, 2**63 - 1), (9, 9, 0)],
+    }
+    rows = [
+        dict(source="p", name=name, kind="histogram", seq=seq, amount=amount, first_no=first, last_no=last)
+        for name, held in stays.items()
+        for seq, (first, last, amount) in enumerate(held)
+    ]
+    expected = {
+        (name, number, statistic): value
+        for name, held in stays.items()
+        for number in range(-90, 280)
+        if (amounts := sorted(amount for first, last, amount in held if first <= number <= last))
+        for statistic, value in describe(amounts).items()
+    }
+    described = describe_snapshots(spark.createDataFrame(pa.Table.from_pylist(rows))).collect()
+    found = {(row.name, row.report_no, name): row[name] for row in described for name in SNAPSHOT_STATISTICS}
+    assert len(found) == len(described) * len(SNAPSHOT_STATISTICS)
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_heavy_series_is_reported_every_second_without_a_copy_for_each_report(frame, tiny_groups, monkeypatch):
+    n_shuffled, timed = [], samples()["burst"]
+
+    def counted(rows, keys):
+        n_shuffled.append(rows.count())
+        return split_by_size(rows, keys)
+
+    for module in (distributions, sliding_quantiles):
+        monkeypatch.setattr(module, "split_by_size", counted)
+    observations = frame("observations", [update("histogram", *sample) for sample in timed])
+    points = report(observations, ReportOptions(period_s=1), until_s=MIDNIGHT + UNTIL).collect()
+
+    in_micros = [(round(second * 1e6), amount) for second, amount in timed]
+    expected = {
+        (f"m.{name}", MIDNIGHT + second): value
+        for second in range(UNTIL + 1)
+        for name, value in expected_statistics("histogram", in_micros, second * 1_000_000).items()
+    }
+    assert {(point.metric, point.timestamp): point.value for point in points} == pytest.approx(expected)
+    assert len(timed) <= sum(n_shuffled) <= 2 * len(timed)
