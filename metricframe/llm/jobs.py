@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricframe.llm.exact_dedup import exact_duplicates
 from metricframe.llm.language import LanguageModel
-from metricframe.llm.merkle import build_manifest
+from metricframe.llm.merkle import Manifest, build_manifest
 from metricframe.llm.mixing import classify_domains, fit_rates, with_own_shares
 from metricframe.llm.near_dedup import near_duplicates
 from metricframe.llm.pieces import PieceModel
@@ -134,12 +134,33 @@ def personal_data(spark: SparkSession, input_dir: str, labelled_path: str) -> Da
     return personal_data_report(read_corpus(spark, input_dir, "documents"), model)
 
 
-def document_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every document its leaf in the corpus's Merkle tree, and the proof that leads from there to the `root`."""
+def document_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every document its leaf in the corpus's Merkle tree, and the proof that leads from there to the `root`.
+
+    With an `output_dir`, the manifest is saved there for `audit_documents`.
+    """
     manifest = build_manifest(read_corpus(spark, input_dir, "documents"))
+    if output_dir:
+        manifest.save(output_dir)
     return manifest.entries.withColumn("root", F.lit(manifest.root))
 
 
+def audit_documents(
+    spark: SparkSession, input_dir: str, manifest_dir: str, trusted_root: str | None = None
+) -> DataFrame:
+    """Compare the documents with a saved manifest: a `doc_id` and a `problem` for each that differs from it.
+
+    A row is `added` if the manifest lacks its id, and `changed` if its proof fails. An id is `missing` if one
+    of its entries has no equal row, and no changed row stands in its place. An intact corpus gives no rows.
+    """
+    manifest, documents = Manifest.load(spark, manifest_dir, trusted_root), read_corpus(spark, input_dir, "documents")
+    failed = manifest.verify(documents).where("NOT verified")
+    problems = failed.selectExpr("id AS doc_id", "if(leaf IS NULL, 'added', 'changed') AS problem").union(
+        manifest.missing(documents).selectExpr("id", "'missing'")
+    )
+    return problems.groupBy("doc_id").agg(F.min("problem").alias("problem"))
+
+
 def personal_data_report(documents: DataFrame, model: PiiModel) -> DataFrame:
     """Per row: `doc_id`, how many spans each pattern found, a digest of those, and all `spans` as `kind:start:end`.
 

@@ -11,19 +11,22 @@ of a billion leaves takes five joins. See Wyllie, "The complexity of parallel co
 """
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.operators.ordered import OrderedGroups, group_size, rows_before
 from metricframe.operators.rows import explode_range, union_all
 from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions
+from metricframe.sources.files import HadoopPath
 from metricframe.sources.scratch import store
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 EMPTY_ROOT = hashlib.sha256().hexdigest()
+LEVELS_PER_PASS = 10
 
 # A step has no sibling where a level's last node is hashed alone.
 PROOF = "array<struct<sibling: binary, is_left: boolean>>"
@@ -65,6 +68,32 @@ class Manifest:
     id_field: str
     fields: Sequence[str]
 
+    def save(self, folder: str) -> None:
+        """Write the entries into a folder that holds no manifest yet, and then the root, which marks it as finished."""
+        self.entries.write.parquet(f"{folder}/entries")
+        header = {"root": self.root, "id_field": self.id_field, "fields": list(self.fields)}
+        HadoopPath(self.entries.sparkSession, f"{folder}/manifest.json").write_note(json.dumps(header))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, trusted_root: str | None = None) -> "Manifest":
+        """Read a saved manifest, and hash its leaves up to the root again.
+
+        That root must be the saved one, and `trusted_root` if given, or ValueError is raised. So with a trusted
+        root, nobody can hide a lost row by taking its entry out too.
+        """
+        note = HadoopPath(spark, f"{folder}/manifest.json")
+        if not note.exists():
+            raise FileNotFoundError(f"{folder} holds no finished manifest")
+        manifest = cls(entries=spark.read.parquet(f"{folder}/entries"), **json.loads(note.read_note()))
+        if trusted_root not in (None, manifest.root):
+            raise ValueError(f"the manifest in {folder} has the root {manifest.root}, not {trusted_root}")
+        leaves = manifest.entries.selectExpr("struct(shard) AS tree", "id", "unhex(leaf) AS digest")
+        in_shards, _ = _grow(leaves, LEVELS_PER_PASS)
+        above_shards, _ = _grow(_subroots(in_shards), LEVELS_PER_PASS)
+        if _root(above_shards) != manifest.root:
+            raise ValueError(f"the entries in {folder} do not lead to its root")
+        return manifest
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """Check rows against the manifest: the entry of each, its `folded_root`, and `verified` if that is the root.
 
@@ -84,10 +113,11 @@ class Manifest:
             .count()
             .join(listed.hint("merge"), ["key", "own_leaf"], "left")
             .join(first.hint("merge"), "key", "left")
-            .select("key.id", "own_leaf", "count", F.coalesce("equal", "first").alias("place"))
+            .select("key", "key.id", "own_leaf", "count", F.coalesce("equal", "first").alias("place"))
         )
-        entries = self.entries.select(place, "*").drop("id")
-        folded = placed.join(entries.hint("merge"), "place", "left").select(
+        entries = self.entries.select(F.struct("id").alias("key"), place, "*").drop("id")
+        # Rows with unknown ids all have a null place, so only their ids spread them over the tasks.
+        folded = placed.join(entries.hint("merge"), ["key", "place"], "left").select(
             *self.entries.columns, "count", fold_proof(F.col("own_leaf"), F.col("proof")).alias("folded_root")
         )
         each = explode_range(folded, "copy", "1", "count").drop("copy", "count")
@@ -103,7 +133,7 @@ def build_manifest(
     id_field: str = "doc_id",
     shard_field: str = "lang",
     fields: Sequence[str] = DOCUMENT_FIELDS,
-    levels_per_pass: int = 10,
+    levels_per_pass: int = LEVELS_PER_PASS,
 ) -> Manifest:
     """Hash the `fields` of every row once, whatever their length, and build the trees and all proofs from the digests.
 
@@ -115,10 +145,9 @@ def build_manifest(
         raise ValueError("a pass must build at least one level")
     tree = F.struct(F.col(shard_field).alias("shard")).alias("tree")
     leaves = store(rows.select(tree, F.col(id_field).alias("id"), F.unhex(leaf_digest(fields)).alias("digest")))
-    proven, subroots = _prove(leaves, levels_per_pass)
-    shards, roots = _prove(
-        subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("id"), "digest"), levels_per_pass
-    )
+    in_shards, shard_height = _grow(leaves, levels_per_pass)
+    above_shards, top_height = _grow(_subroots(in_shards), levels_per_pass)
+    proven, shards = _jump_to_top(in_shards, shard_height), _jump_to_top(above_shards, top_height)
 
     rest_of_way = Lookup(shards.selectExpr("id AS tree", "digest AS subroot", "segment AS rest"), ["tree"])
     entries = rest_of_way.attach(proven).select(
@@ -129,12 +158,21 @@ def build_manifest(
         as_hex(F.col("subroot")).alias("subroot"),
         F.concat("segment", "rest").alias("proof"),
     )
-    top = roots.first()
-    return Manifest(top.digest.hex() if top else EMPTY_ROOT, store(entries), id_field, fields)
+    return Manifest(_root(above_shards), store(entries), id_field, fields)
+
+
+def _subroots(nodes: DataFrame) -> DataFrame:
+    """The tops of the shards' trees, as the leaves of one more tree."""
+    return nodes.where("width = 1").select(F.lit(0).alias("tree"), F.col("tree").alias("id"), "digest")
+
+
+def _root(nodes: DataFrame) -> str:
+    top = nodes.where("width = 1").select("digest").first()
+    return top.digest.hex() if top else EMPTY_ROOT
 
 
-def _prove(leaves: DataFrame, levels_per_pass: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of `tree`, `id` and `digest` with their `index` and `segment` up to the top; and each tree's top."""
+def _grow(leaves: DataFrame, levels_per_pass: int) -> tuple[DataFrame, int]:
+    """All nodes of the trees over rows of `tree`, `id` and `digest`, and the height of the tallest."""
     in_order = OrderedGroups.of_ranges(leaves, ["id", "digest"], keys=["tree"])
     numbered = store(in_order.fold(index=rows_before(), width=group_size()).rows)
     height = ((numbered.selectExpr("max(width)").first()[0] or 1) - 1).bit_length()
@@ -145,8 +183,7 @@ def _prove(leaves: DataFrame, levels_per_pass: int) -> tuple[DataFrame, DataFram
         built = store(_levels_above(nodes, level, n_levels))
         passes.append(built.where(f"level < {level + n_levels} OR width = 1"))
         nodes = built.where(f"level = {level + n_levels} AND width > 1")
-    nodes = union_all(passes)
-    return _jump_to_top(nodes, height), nodes.where("width = 1").select("tree", "digest")
+    return union_all(passes), height
 
 
 def _levels_above(nodes: DataFrame, level: int, n_levels: int) -> DataFrame:

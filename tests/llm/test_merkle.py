@@ -1,8 +1,14 @@
 """Merkle manifests, against a plain tree. All documents are made up."""
 
 from collections import Counter
+from dataclasses import replace
 
-from metricframe.llm.merkle import EMPTY_ROOT, build_manifest
+import pytest
+from pyspark.sql import functions as F
+
+from metricframe.llm.jobs import audit_documents
+from metricframe.llm.merkle import EMPTY_ROOT, Manifest, build_manifest
+from metricframe.session import session_settings
 from tests.llm import plain_merkle
 from tests.llm.corpus import ODD_TEXTS
 
@@ -60,3 +66,32 @@ def test_a_lone_leaf_is_its_own_root(table):
 def test_no_rows_have_the_empty_root(table):
     manifest = build_manifest(table("documents", []))
     assert (manifest.root, manifest.entries.count()) == (EMPTY_ROOT, 0)
+
+
+def test_a_saved_manifest_audits_a_later_corpus_and_cannot_be_trimmed(spark, table, tmp_path):
+    documents, saved, trimmed = corpus({None: 2, "en": 4}), str(tmp_path / "saved"), str(tmp_path / "trimmed")
+    manifest = check(table, documents)
+    manifest.save(saved)
+    lost, changed, added = documents[0], (*documents[3][:4], 1000), (5000, *documents[3][1:])
+    later = table("documents", [*documents[1:3], changed, *documents[4:], added])
+    later.write.parquet(f"{tmp_path}/later/documents.parquet")
+
+    problems = audit_documents(spark, f"{tmp_path}/later", saved, manifest.root).collect()
+    assert sorted(problems) == [(lost[0], "missing"), (changed[0], "changed"), (added[0], "added")]
+
+    replace(manifest, entries=manifest.entries.where(F.col("id") != lost[0])).save(trimmed)
+    with pytest.raises(ValueError, match="do not lead"):
+        Manifest.load(spark, trimmed)
+    with pytest.raises(ValueError, match="has the root"):
+        Manifest.load(spark, saved, EMPTY_ROOT)
+    with pytest.raises(FileNotFoundError):
+        Manifest.load(spark, f"{tmp_path}/later")
+
+
+def test_rows_with_unknown_ids_are_spread_over_tasks(spark, table):
+    manifest = build_manifest(table("documents", corpus({"en": 1})))
+    strangers = table("documents", [(5000 + n, "New.", "en", None, 4) for n in range(80)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        verdicts = manifest.verify(strangers).select("verified", F.spark_partition_id().alias("task")).collect()
+    assert [row.verified for row in verdicts] == [False] * 80
+    assert max(Counter(row.task for row in verdicts).values()) < 30
