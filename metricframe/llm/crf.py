@@ -83,6 +83,7 @@ class ChainModel:
 
         Each other label can gain only so much over label 0 from its transitions. If that does not make up for
         its lower score at any token of a sequence, the best path is all zeros and need not be searched for.
+        The other sequences are cut at tokens that are sure to have label 0, so a long one takes few steps too.
         """
         scores, staying = self.emissions(features), self.transitions[0, 0]
         gains = self.transitions.max(axis=0) - staying + np.maximum(self.transitions[:, 0] - staying, 0)
@@ -92,9 +93,41 @@ class ChainModel:
         )
         lengths = np.diff(offsets)[searched]
         labels, tokens = np.zeros(len(scores), np.int64), ranges(offsets[searched], lengths)
-        labels[tokens] = self._best_paths(scores[tokens], offsets_of(lengths))
+        if not len(tokens):
+            return labels
+
+        scores, offsets = scores[tokens], offsets_of(lengths)
+        is_settled = self._is_surely_zero(scores, gains, offsets)
+        begins = np.append(True, is_settled[:-1])
+        begins[offsets[:-1]] = True
+        # A piece ends with the settled token after it, so that it pays for the transition back to label 0.
+        in_piece = ~(is_settled & begins)
+        scores = scores[in_piece]
+        scores[is_settled[in_piece], 1:] += _FORBIDDEN
+        labels[tokens[in_piece]] = self._best_paths(scores, np.append(np.flatnonzero(begins[in_piece]), len(scores)))
         return labels
 
+    def _is_surely_zero(self, scores: np.ndarray, gains: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Tokens at which every best path has label 0.
+
+        A run of other labels can only pay at a *doubtful* token, where label 0 has no lead. To reach a token from
+        there, it forgoes the leads of all between. Once those exceed the most that it can cost to break the run
+        off and take it up again, it does better to leave them to label 0.
+        """
+        moves, leads = self.transitions, scores[:, 0] - (scores[:, 1:] + gains[1:]).max(axis=1)
+        is_doubtful, places, owners = leads <= 0, np.arange(len(leads)), rows_of(offsets)
+        # Where a label cannot follow 0, the run is taken up with its best stand-in.
+        onwards = (moves[:, None, :] - moves[None, :, :]).max(axis=2, initial=0)
+        taking_up = (moves.max(axis=0)[:, None] - moves[0] + onwards).min(axis=1).max(initial=0)
+        toll = moves[0, 0] - moves[:, 0].min() + taking_up + np.ptp(scores[is_doubtful], axis=1).max(initial=0)
+
+        so_far = np.append(0, np.cumsum(np.maximum(leads, 0), dtype=np.float64))
+        previous = np.maximum.accumulate(np.where(is_doubtful, places, -1))
+        following = np.minimum.accumulate(np.where(is_doubtful, places, len(leads))[::-1])[::-1]
+        is_far_behind = (previous < offsets[owners]) | (so_far[1:] - so_far[previous + 1] > toll)
+        is_far_ahead = (following >= offsets[owners + 1]) | (so_far[following] - so_far[:-1] > toll)
+        return is_far_behind & is_far_ahead
+
     def _best_paths(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         packed, steps = _packed(offsets)
         # With labels as rows, every operation runs along all sequences that are still going.

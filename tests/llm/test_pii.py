@@ -55,6 +55,52 @@ def test_skipping_hopeless_sequences_changes_no_path():
         assert model.decode(features, offsets).tolist() == [label for s in scores for label in max(s, key=s.get)]
 
 
+def plain_viterbi(model, features):
+    best, sources = model.transitions[0], []
+    for scores in model.weights[features].sum(axis=0):
+        ending = best + scores
+        onwards = ending[:, None] + model.transitions
+        best = onwards.max(axis=0)
+        sources.append(onwards.argmax(axis=0))
+    path = [ending.argmax()]
+    for source in sources[-2::-1]:
+        path.append(source[path[-1]])
+    return path[::-1]
+
+
+def sparse_chain(seed, n_tokens):
+    """A model of two kinds of span, in which label 0 leads at feature 0 by just enough; and mostly that feature."""
+    dice, (before, after) = np.random.default_rng(seed), np.indices((5, 5))
+    allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
+    moves = np.where(allowed, -dice.uniform(0, 6, (5, 5)), -1e4)
+    moves[[0, 2, 4], [0, 2, 4]] = 0
+    weights = np.vstack([[dice.uniform(0.1, 2), 0, 0, 0, 0], 6 * dice.normal(size=(9, 5))])
+    return ChainModel(weights, moves), dice.integers(1, 10, (1, n_tokens)) * (dice.random(n_tokens) < 0.02)
+
+
+def test_cutting_at_settled_tokens_changes_no_path():
+    offsets = offsets_of(np.array([700, 1, 60, 2, 237]))
+    for seed in range(60):
+        model, features = sparse_chain(seed, offsets[-1])
+        paths = (plain_viterbi(model, features[:, start:end]) for start, end in zip(offsets, offsets[1:]))
+        assert model.decode(features, offsets).tolist() == [label for path in paths for label in path]
+
+
+def test_a_long_sequence_is_searched_only_around_its_doubtful_tokens(monkeypatch):
+    (model, _), search, lengths = sparse_chain(0, 0), ChainModel._best_paths, []
+    features = np.zeros((1, 1_000_000), np.int64)
+    features[0, 5000::10_000] = 1
+    model.weights[1] = [0, 30, 0, 0, 0]
+
+    def measured(self, scores, offsets):
+        lengths.extend(np.diff(offsets))
+        return search(self, scores, offsets)
+
+    monkeypatch.setattr(ChainModel, "_best_paths", measured)
+    assert np.array_equal(model.decode(features, np.array([0, features.size])) == 1, features[0] == 1)
+    assert len(lengths) == 100 and max(lengths) < 1000
+
+
 def test_the_gradients_equal_finite_differences(chain):
     model, *sequences = chain
     loss, *gradients = model.loss(*sequences)
