@@ -83,7 +83,8 @@ def merge_balances(parts: DataFrame) -> DataFrame:
 def idle_balances(balances: DataFrame, until_s: int) -> DataFrame:
     """What the balances become at each later whole hour up to `until_s`, if no update follows them."""
     later = explode_range(balances.withColumnRenamed("hour", "since"), "hour", f"since + {HOUR}", f"{until_s}L", HOUR)
-    decayed = {rate: F.expr(f"{rate} * {decay(rate, f'since * {MICROS}', f'hour * {MICROS}')}") for rate in MOVING_RATES}
+    since_us, at_us = f"since * {MICROS}", f"hour * {MICROS}"
+    decayed = {rate: F.expr(f"{rate} * {decay(rate, since_us, at_us)}") for rate in MOVING_RATES}
     return later.withColumns({**decayed, "n_samples": F.col("n_samples") * 0}).select(*balances.columns)
 
 

@@ -87,7 +87,7 @@ def describe_snapshots(samples: DataFrame) -> DataFrame:
 
 
 def samples_in_blocks(samples: DataFrame, period_s: int) -> DataFrame:
-    """Each sample for every `block` in which it `enters` or `leaves`, with those ticks counted from the block's start."""
+    """Each sample for every `block` in which it `enters` or `leaves`, both counted from the block's first tick."""
     reach = snapshot_reach_s(period_s) // period_s
     enters = floor_div(F.unix_micros("ts"), period_s * MICROS) + 1
     return _in_blocks(samples, enters, enters + reach, SNAPSHOTS_PER_BLOCK * reach)
@@ -139,9 +139,8 @@ def _heavy_changes(slices: DataFrame, span: int) -> DataFrame:
     )
     # One series' rows compress so well that adaptive execution would merge the slices again.
     contents = slices.repartition(shuffle_partitions(slices.sparkSession), *piece).groupBy(*piece).agg(F.expr(_SAMPLES))
-    answers = _in_tasks(
-        partial(range_selection.ranked_amounts, span), F.struct("samples", "questions"), "array<bigint>"
-    )
+    look_up = partial(range_selection.ranked_amounts, span)
+    answers = _in_tasks(look_up, F.struct("samples", "questions"), "array<bigint>")
     filled = (
         contents.join(questions.hint("merge"), piece)
         .select(*_BLOCK, "questions", answers.alias("amount"))
