@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframe.functions.clock import MINUTE, bucket_start
+from metricframe.functions.clock import MICROS, MINUTE, bucket_start
 from metricframe.operators.delivery import FAILED
 from metricframe.operators.rows import explode_range
 from metricframe.operators.skew import Lookup
@@ -14,6 +14,7 @@ from metricframe.operators.time_ranges import covering_ranges, for_any
 from metricframe.sources.outputs import AppendedTable, MergedTable, read_or_empty, with_date, write_part
 from metricframe.sources.replay import DEFAULT_BATCHES, Replay
 from metricframe.sources.scratch import scratch_dir
+from metricframe.streaming.backlog import Backlog, Feed
 from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_batches
 
@@ -42,19 +43,26 @@ def start_delivery_match(
 
     Rows that come after their time was settled go to `late_rows`. Unlike a stream-stream join, this
     keeps at most one receipt per payload and second, and remembers each stream's own progress across
-    restarts.
+    restarts. No payload is settled while a waiting file may hold its receipt or an earlier payload.
     """
+    backlog = Backlog([Feed(payloads, _as_made), Feed(receipts, _as_answered)], output_dir)
 
     def settled_before(clocks: dict[str, int]) -> int:
-        if len(clocks) < 2:
+        if not {"payloads", "receipts"} <= clocks.keys():
             return _NOTHING_SETTLED
         return min(clocks["payloads"], clocks["receipts"] - ACKNOWLEDGE_WITHIN_S) - delay_s
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.drop("ts_us")
         state = CarriedState(batch.sparkSession, output_dir, batch_id, _EVENTS_SCHEMA)
         spans = batch.groupBy("stream").agg(F.min("timestamp"), F.max("timestamp")).collect()
         clocks = state.advanced(**{stream: last_s for stream, _, last_s in spans})
-        open_from = settled_before(state.clocks)
+        open_from = state.clocks.get("open_from", settled_before(state.clocks))
+        due_before = settled_before(clocks)
+        if due_before > open_from:
+            frontier_us = backlog.frontier_us(batch.sparkSession, batch_id, F.col("timestamp") >= open_from)
+            due_before = due_before if frontier_us is None else min(due_before, frontier_us // MICROS)
+        clocks["open_from"] = max(due_before, open_from)
         if any(first_s < open_from for _, first_s, _ in spans):
             write_part(batch.where(F.col("timestamp") < open_from), f"{output_dir}/late_rows", "batch", batch_id)
 
@@ -63,18 +71,11 @@ def start_delivery_match(
             events.where((F.col("timestamp") >= open_from) & F.expr("stream = 'payloads' OR acked_at IS NOT NULL"))
             .groupBy("stream", "payload_id", "source", "host", "timestamp")
             .agg(F.min("acked_at").alias("acked_at"))
-            .withColumn("is_due", F.col("timestamp") < settled_before(clocks))
+            .withColumn("is_due", F.col("timestamp") < due_before)
         )
         write_part(_match(state.save(waiting, clocks), "is_due"), f"{output_dir}/settled", "batch", batch_id)
 
-    made = payloads.selectExpr("'payloads' AS stream", "payload_id", "source", "host", "timestamp")
-    answered = receipts.selectExpr(
-        "'receipts' AS stream",
-        "payload_id",
-        "unix_seconds(sent_at) AS timestamp",
-        f"if({FAILED}, NULL, sent_at) AS acked_at",
-    )
-    return start_batches(made.unionByName(answered, allowMissingColumns=True), output_dir, on_batch, trigger)
+    return start_batches(backlog.rows, output_dir, on_batch, trigger)
 
 
 def finish_delivery_match(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -160,6 +161,32 @@ def stream_failure_alerts(
     return _alerts(spark, output_dir).read().drop("date")
 
 
+def _as_made(payloads: DataFrame) -> DataFrame:
+    """Payloads as events. `ts_us` is the earliest time that must stay unsettled while the row is unread."""
+    return payloads.selectExpr(
+        "'payloads' AS stream",
+        "payload_id",
+        "source",
+        "host",
+        "timestamp",
+        "timestamp(NULL) AS acked_at",
+        f"try_multiply(timestamp, {MICROS}) AS ts_us",
+    )
+
+
+def _as_answered(receipts: DataFrame) -> DataFrame:
+    """Receipts in the same shape. Theirs is the time of the oldest payload that they could acknowledge."""
+    return receipts.selectExpr(
+        "'receipts' AS stream",
+        "payload_id",
+        "string(NULL) AS source",
+        "string(NULL) AS host",
+        "unix_seconds(sent_at) AS timestamp",
+        f"if({FAILED}, NULL, sent_at) AS acked_at",
+        f"unix_micros(sent_at) - {ACKNOWLEDGE_WITHIN_S * MICROS} AS ts_us",
+    )
+
+
 def _match(events: DataFrame, to_settle: str) -> DataFrame:
     """The payloads among the events that meet a condition, each with its earliest acknowledgement."""
     payload = ["payload_id", "source", "host", "timestamp"]

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricframe.functions.clock import MICROS, MINUTE, floor_div
-from metricframe.operators.distributions import MOMENTS, moment_aggregates
-from metricframe.operators.observations import SAMPLED_KINDS, SERIES, amounts
+from metricframe.functions.clock import MICROS, MINUTE, floor_div, floor_to
+from metricframe.operators.distributions import merged_moments, moment_parts
+from metricframe.operators.observations import SAMPLED_KINDS, SERIES, amounts, tick_after
 from metricframe.operators.reporter import convert_units
+from metricframe.operators.rows import explode_range
 from metricframe.operators.schedules import SNAPSHOT_SECONDS
 from metricframe.operators.skew import join_salted
 from metricframe.sources.outputs import read_or_empty, write_part
@@ -17,7 +18,7 @@ from metricframe.sources.replay import DEFAULT_BATCHES, Replay, by_arrival_withi
 from metricframe.sources.scratch import materialize, scratch_dir
 from metricframe.streaming.backlog import Feed
 from metricframe.streaming.event_time import Advance, Watermark, start_reporting
-from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay, start_appending
+from metricframe.streaming.lifecycle import CONTINUOUSLY, DEFAULT_DELAY_S, Trigger, run_replay
 
 QUIET_S = 5 * MINUTE
 SNAPSHOTS_SCHEMA = (
@@ -30,16 +31,33 @@ SESSIONS_SCHEMA = "source string, started_at timestamp, last_at timestamp, n_upd
 def start_snapshot_stats(
     observations: DataFrame, output_dir: str, delay_s: int = DEFAULT_DELAY_S, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Every minute, append the moments of each histogram's and timer's last five minutes to `snapshots`."""
-    samples = amounts(observations, SAMPLED_KINDS).withWatermark("ts", f"{delay_s} seconds")
-    # Unlike `dropDuplicates`, an aggregate combines the copies of a row before it shuffles them.
-    samples = samples.groupBy(*samples.columns).count().where("count > 0").drop("count")
-    snapshots = (
-        samples.groupBy(*SERIES, F.window("ts", f"{SNAPSHOT_SECONDS} seconds", f"{MINUTE} seconds"))
-        .agg(F.expr("count(*) AS n_samples"), *map(F.expr, moment_aggregates("amount")))
-        .selectExpr(*SERIES, "unix_seconds(window.end) AS timestamp", "n_samples", *MOMENTS)
-    )
-    return start_appending(convert_units(snapshots), output_dir, "snapshots", trigger)
+    """Every minute, append the moments of each histogram's and timer's last five minutes to `snapshots`.
+
+    The state holds the samples of the open minutes, and one `pane` of exact sums for each series and closed
+    minute that a later window covers. No window closes while a waiting file has a sample for it. Samples
+    that come behind the watermark all the same are kept in `late_rows`.
+    """
+    minute_us = MINUTE * MICROS
+    pane = F.struct(*map(F.expr, moment_parts("amount"))).alias("pane")
+    pane_type = observations.agg(pane).schema["pane"].dataType
+
+    def on_advance(advance: Advance) -> DataFrame | None:
+        if not advance.closes_tick(MINUTE):
+            return None
+        closed_us = advance.until_us // minute_us * minute_us
+        is_closed = F.col("ts_us") < closed_us
+        samples = advance.log.where(is_closed & F.col("pane").isNull()).drop("pane").distinct()
+        fresh = samples.groupBy(*SERIES, floor_to(F.col("ts_us"), minute_us).alias("ts_us")).agg(pane)
+        panes = materialize(fresh.union(advance.log.where("pane IS NOT NULL").select(*fresh.columns)))
+        write_part(_due_snapshots(panes, advance), f"{output_dir}/snapshots", "batch", advance.batch_id)
+        needed = panes.where(F.col("ts_us") + SNAPSHOT_SECONDS * MICROS > closed_us)
+        return advance.log.where(~is_closed).unionByName(needed, allowMissingColumns=True)
+
+    def as_samples(rows: DataFrame) -> DataFrame:
+        samples = amounts(rows, SAMPLED_KINDS).selectExpr(*SERIES, "unix_micros(ts) AS ts_us", "seq", "amount")
+        return samples.withColumn("pane", F.lit(None).cast(pane_type))
+
+    return start_reporting([Feed(observations, as_samples)], output_dir, Watermark(delay_s), trigger, on_advance)
 
 
 def start_source_sessions(
@@ -94,6 +112,16 @@ def stream_source_sessions(
     return read_or_empty(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA)
 
 
+def _due_snapshots(panes: DataFrame, advance: Advance) -> DataFrame:
+    """The windows that an advance closes, merged from the panes of the minutes that start at `ts_us`."""
+    first_s = f"ts_us div {MICROS} + {MINUTE}"
+    if advance.after_us is not None:
+        first_s = f"greatest({first_s}, {tick_after(advance.after_us, MINUTE)}L)"
+    last_s = f"least(ts_us div {MICROS} + {SNAPSHOT_SECONDS}, {advance.until_us // MICROS}L)"
+    in_windows = explode_range(panes.select(*SERIES, "ts_us", "pane.*"), "timestamp", first_s, last_s, MINUTE)
+    return convert_units(in_windows.groupBy(*SERIES, "timestamp").agg(*map(F.expr, merged_moments())))
+
+
 def _names_by_session(rows: DataFrame, quiet_us: int) -> DataFrame:
     """One row per source, session and name, with the session's `since_us` and `ts_us` and the name's `n_updates`.
 

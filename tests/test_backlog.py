@@ -16,11 +16,13 @@ from metricframe.sources.tables import follow_table
 from metricframe.streaming.backlog import Backlog, Feed
 from metricframe.streaming.carried_state import CarriedState
 from metricframe.streaming.clock import SetClock, start_clock_export
+from metricframe.streaming.receipts import start_delivery_match
 from metricframe.streaming.recovery import stream_downtime_recovery
 from metricframe.streaming.reports import start_report
 from metricframe.streaming.sinks import start_live_sinks
+from metricframe.streaming.windows import start_snapshot_stats
 from tests.compare import strict_json
-from tests.fleet import MIDNIGHT, call, update
+from tests.fleet import MIDNIGHT, at, call, update
 from tests.streams import TICK, Inbox, catch_up, crash
 
 COUNTERS = ReportOptions(kinds=("counter",))
@@ -86,6 +88,33 @@ def test_sinks_wait_for_updates_and_for_calls(frame, backlog, output_dir, record
     assert sent_counts(recorder) == [("p", 60, 1), ("q", 20, 1), ("q", 60, 1), ("q", 120, 2)]
 
 
+@any_batch_size
+def test_snapshots_wait_for_all_their_samples(backlog, output_dir, stored, limit):
+    first, second, third, closing = (update("histogram", *sample) for sample in [(10, 1), (20, 3), (70, 5), (480, 9)])
+    log = backlog("observations", limit, [first, closing], [second, first], [third])
+    catch_up(partial(start_snapshot_stats, log.stream, output_dir))
+    whole = [(tick, 3, 1, 5, 3) for tick in (120, 180, 240, 300)]
+    found = stored("snapshots", TICK, "n_samples", "min", "max", "mean")
+    assert found == [(60, 2, 1, 3, 2), *whole, (360, 1, 5, 5, 5)]
+    assert not Path(output_dir, "late_rows").exists()
+
+
+@any_batch_size
+def test_payloads_are_not_settled_while_their_receipts_wait(backlog, output_dir, stored, limit):
+    def made(payload_id, second):
+        return {"payload_id": payload_id, "source": "s", "host": "h", "timestamp": MIDNIGHT + second}
+
+    def acked(payload_id, second):
+        return {"receipt_id": payload_id, "payload_id": payload_id, "status": 200, "sent_at": at(second)}
+
+    spool = backlog("payloads", limit, [made(0, 0), made(1, 100), made(9, 900)], [made(2, 50)])
+    answers = backlog("receipts", limit, [acked(0, 1), acked(9, 901)], [], [acked(1, 160)])
+    catch_up(partial(start_delivery_match, spool.stream, answers.stream, output_dir))
+    assert stored("settled", "payload_id", "acknowledged") == [(0, True), (1, True), (2, False)]
+    assert stored("settled", "batch") == ([(0,), (1,), (2,)] if limit == ONE_FILE else [(0,)] * 3)
+    assert not Path(output_dir, "late_rows").exists()
+
+
 def test_a_table_that_does_not_exist_yet_has_no_backlog(spark, tmp_path, output_dir):
     feed = Feed(follow_table(spark, str(tmp_path), "observations"), update_log)
     assert Backlog([feed], output_dir).frontier_us(spark, 0) is None
