@@ -11,8 +11,11 @@ Times are SQL expressions in epoch microseconds.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricframe.functions.clock import HOUR, MICROS
+from metricframe.operators.observations import SERIES
+from metricframe.operators.skew import shuffle_partitions
 
 # The moving rates and their time constants tau, in seconds.
 MOVING_RATES = {"m1": 60, "m5": 300, "m15": 900}
@@ -24,6 +27,10 @@ NEGLIGIBLE_RATE = 1e-9
 # Half an era is 600 times the shortest tau, so weights relative to its middle fit a double. A whole
 # era is 80 times the longest, after which even 2^63 events have decayed below 1e-16 per second.
 ERA_US = 20 * HOUR * MICROS
+_MIDDLE = f"(era * {ERA_US} + {ERA_US // 2})"
+_BY_SERIES = f"PARTITION BY {', '.join(SERIES)}"
+_ERA_SO_FAR = f"({_BY_SERIES}, era ORDER BY report_no ROWS UNBOUNDED PRECEDING)"
+_ERA_BEFORE = f"({_BY_SERIES} ORDER BY era RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
 
 
 def bucket_start_us(time: str) -> str:
@@ -65,27 +72,55 @@ def accumulate(steps: DataFrame) -> DataFrame:
     series' next row is added as `next_no`. Increments are scaled to the middle of their era, where
     they simply add up; one sort serves all windows.
     """
-    series = "PARTITION BY source, name, kind"
-    in_order = "ORDER BY era, report_no"
-    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    middle = f"(era * {ERA_US} + {ERA_US // 2})"
-    kept = [column for column in steps.columns if column not in ("count", *MOVING_RATES)]
-    scaled = steps.selectExpr("*", f"(rates_us - pmod(rates_us, {ERA_US})) div {ERA_US} AS era").selectExpr(
-        *kept,
+    in_order = f"{_BY_SERIES} ORDER BY era, report_no"
+    return _in_eras(steps).selectExpr(
+        *_passed_on(steps),
+        f"sum(count) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS count",
+        f"lead(report_no) OVER ({in_order}) AS next_no",
+        *(_running(rate, f"sum({rate}) OVER {_ERA_BEFORE}") for rate in MOVING_RATES),
+    )
+
+
+def accumulate_by_era(steps: DataFrame) -> DataFrame:
+    """Like `accumulate`, for series whose timelines are too long for a task. Each era is worked out alone.
+
+    All that it needs of the others are their sums, so a series meets in one task only as one row per era.
+    """
+    scaled, era = _in_eras(steps), [*SERIES, "era"]
+    sums = (F.sum(name).alias(name) for name in ("count", *MOVING_RATES))
+    eras = scaled.groupBy(*era).agg(F.min("report_no").alias("report_no"), *sums)
+    in_order = f"{_BY_SERIES} ORDER BY era"
+    borders = eras.selectExpr(
+        *era,
+        f"sum(count) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS count_before",
+        f"lead(report_no) OVER ({in_order}) AS first_no_after",
+        *(f"sum({rate}) OVER {_ERA_BEFORE} AS {rate}_before" for rate in MOVING_RATES),
+    )
+    # These few rows fan out into many, so their tasks must not be merged for being small.
+    spread = scaled.repartition(shuffle_partitions(steps.sparkSession), *era)
+    return spread.join(borders.hint("merge"), era, "left").selectExpr(
+        *_passed_on(steps),
+        f"coalesce(count_before, 0) + coalesce(sum(count) OVER {_ERA_SO_FAR}, 0) AS count",
+        f"coalesce(lead(report_no) OVER ({_BY_SERIES}, era ORDER BY report_no), first_no_after) AS next_no",
+        *(_running(rate, f"{rate}_before") for rate in MOVING_RATES),
+    )
+
+
+def _passed_on(steps: DataFrame) -> list[str]:
+    return [column for column in steps.columns if column not in ("count", *MOVING_RATES)]
+
+
+def _in_eras(steps: DataFrame) -> DataFrame:
+    """Add each step's `era`, and scale its increments of the moving rates to that era's middle."""
+    return steps.selectExpr("*", f"(rates_us - pmod(rates_us, {ERA_US})) div {ERA_US} AS era").selectExpr(
+        *_passed_on(steps),
         "era",
         "count",
-        *(f"coalesce({rate}, 0) * {decay(rate, 'rates_us', middle)} AS {rate}" for rate in MOVING_RATES),
-    )
-    running = [
-        f"sum({rate}) OVER ({series}, era ORDER BY report_no ROWS UNBOUNDED PRECEDING)"
-        f" * {decay(rate, middle, 'rates_us')}"
-        f" + coalesce(sum({rate}) OVER ({series} ORDER BY era RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING), 0)"
-        f" * {decay(rate, f'{middle} - {ERA_US}', 'rates_us')} AS {rate}"
-        for rate in MOVING_RATES
-    ]
-    return scaled.selectExpr(
-        *kept,
-        f"sum(count) OVER ({series} {so_far}) AS count",
-        f"lead(report_no) OVER ({series} {in_order}) AS next_no",
-        *running,
+        *(f"coalesce({rate}, 0) * {decay(rate, 'rates_us', _MIDDLE)} AS {rate}" for rate in MOVING_RATES),
     )
+
+
+def _running(rate: str, sum_of_era_before: str) -> str:
+    """SQL for a moving rate as of `rates_us`, from the scaled increments of its era and of the one before."""
+    own = f"sum({rate}) OVER {_ERA_SO_FAR} * {decay(rate, _MIDDLE, 'rates_us')}"
+    return f"{own} + coalesce({sum_of_era_before}, 0) * {decay(rate, f'{_MIDDLE} - {ERA_US}', 'rates_us')} AS {rate}"

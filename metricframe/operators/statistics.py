@@ -14,10 +14,13 @@ from metricframe.operators.distributions import SNAPSHOT_STATISTICS, describe_ar
 from metricframe.operators.observations import SERIES
 from metricframe.operators.rows import explode_range, latest_per_key
 from metricframe.operators.schedules import Schedule
-from metricframe.operators.skew import GroupSizes, shuffle_partitions, split_by_size
+from metricframe.operators.skew import GroupSizes, Lookup, shuffle_partitions, split_by_size
 from metricframe.operators.sliding_quantiles import describe_snapshots
 from metricframe.operators.update_log import LOG_MARKS
 
+# A gauge's timeline is cut into stretches of this many reports.
+STRETCH_REPORTS = 1024
+
 _NUMBERS = ("first_no", "rated_no", "last_no")
 _SAMPLE = "if(kind IN ('histogram', 'timer') AND first_no <= last_no, amount, NULL) AS sample"
 
@@ -37,10 +40,7 @@ def gauge_values(placed: DataFrame, schedule: Schedule) -> DataFrame:
     """Series, `report_us`, `value` and `value_json` of each gauge's current reading at each report."""
     report, order = [*SERIES, "first_no", *schedule.columns], ["ts_us", "seq"]
     latest = latest_per_key(placed.where("kind = 'gauge'").select(*report, *order, "reading"), report, order)
-    # These few rows fan out into many points, so their tasks must not be merged for being small.
-    changes = latest.repartition(shuffle_partitions(placed.sparkSession), "source", "name").selectExpr(
-        "*", "lead(first_no) OVER (PARTITION BY source, name ORDER BY first_no) AS next_no"
-    )
+    changes = _with_next_change(latest)
     held = explode_range(
         with_gauge_value(drop_empty_gauges(changes)), "report_no", "first_no", "coalesce(next_no - 1, final_no)"
     )
@@ -52,12 +52,13 @@ def series_statistics(placed: DataFrame, schedule: Schedule, sizes: GroupSizes)
 
     Rates are per second and snapshots in the amounts' own unit. Statistics that the caller does not
     select are never computed. A light series is handled within a single shuffle. A heavy one is
-    reduced to 5-second buckets for its counts and rates, and its snapshots are spread over tasks
-    by `describe_snapshots`. `sizes` are those of the series before placing, which may be a join.
+    reduced to 5-second buckets for its counts and rates, which are spread over tasks by era, as its
+    snapshots are by `describe_snapshots`. `sizes` are those of the series before placing, which may be a join.
     """
     groups = split_by_size(placed.where("kind != 'gauge'").drop("reading"), SERIES, sizes)
-    light = groups.light.selectExpr("*", LOG_MARKS, _SAMPLE)
-    statistics = _fill_reports(describe_arrays(_changes(light, schedule), "samples"), schedule)
+    born = "min(ts_us) OVER (PARTITION BY source, name, kind) AS born_us"
+    light = groups.light.selectExpr("*", LOG_MARKS, _SAMPLE, born)
+    statistics = _fill_reports(rates.accumulate(describe_arrays(_changes(light, schedule), "samples")), schedule)
     if groups.heavy is None:
         return statistics
 
@@ -70,18 +71,36 @@ def series_statistics(placed: DataFrame, schedule: Schedule, sizes: GroupSizes)
     samples = heavy.where("sample IS NOT NULL").selectExpr(
         *SERIES, "seq", "sample AS amount", "first_no", "least(last_no, final_no) AS last_no"
     )
-    snapshots = describe_snapshots(samples)
-    changes = _changes(buckets, schedule).drop("samples").join(snapshots, [*SERIES, "report_no"], "left")
-    return statistics.unionByName(_fill_reports(changes, schedule))
+    births = Lookup(heavy.groupBy(*SERIES).agg(F.min("ts_us").alias("born_us")), SERIES)
+    states = rates.accumulate_by_era(_changes(births.attach(buckets), schedule).drop("samples"))
+    states = states.join(describe_snapshots(samples), [*SERIES, "report_no"], "left")
+    return statistics.unionByName(_fill_reports(states, schedule))
+
+
+def _with_next_change(changes: DataFrame) -> DataFrame:
+    """Add `next_no`, the gauge's next `first_no`.
+
+    Each stretch of a timeline is ordered alone. Only its last row has to meet the gauge's other stretches.
+    """
+    # These few rows fan out into many points, so their tasks must not be merged for being small.
+    n_tasks = shuffle_partitions(changes.sparkSession)
+    in_stretch = "OVER (PARTITION BY source, name, stretch ORDER BY first_no)"
+    linked = (
+        changes.selectExpr("*", f"first_no div {STRETCH_REPORTS} AS stretch")
+        .repartition(n_tasks, "source", "name", "stretch")
+        .selectExpr("*", f"lead(first_no) {in_stretch} AS next_no", f"first(first_no) {in_stretch} AS opening_no")
+    )
+    ends = linked.where("next_no IS NULL").repartition(n_tasks, "source", "name")
+    ends = ends.withColumn("next_no", F.expr("lead(opening_no) OVER (PARTITION BY source, name ORDER BY first_no)"))
+    return linked.where("next_no IS NOT NULL").union(ends).drop("stretch", "opening_no")
 
 
 def _changes(updates: DataFrame, schedule: Schedule) -> DataFrame:
-    """Per series and report that some update affects: the increments, and the snapshot's `samples`."""
+    """Per series and report that some update affects: the increments as of `rates_us`, and the `samples`."""
     series = [*SERIES, "born_us", *schedule.columns]
-    born = updates.selectExpr("*", "min(ts_us) OVER (PARTITION BY source, name, kind) AS born_us")
     boundary = rates.bucket_start_us("rated_us")
     panes = (
-        schedule.locate(born, "rated_no", "rated_us")
+        schedule.locate(updates, "rated_no", "rated_us")
         .groupBy(*series, *_NUMBERS)
         .agg(
             F.expr("sum(marks) AS marks"),
@@ -91,7 +110,7 @@ def _changes(updates: DataFrame, schedule: Schedule) -> DataFrame:
         )
     )
     last_affected = "least(greatest(rated_no, if(n_samples > 0, last_no, NULL)), final_no)"
-    return (
+    changes = (
         explode_range(panes, "report_no", "first_no", last_affected)
         .groupBy(*series, "report_no")
         .agg(
@@ -100,14 +119,13 @@ def _changes(updates: DataFrame, schedule: Schedule) -> DataFrame:
             *(F.expr(f"sum(if(report_no = rated_no, {rate}, NULL)) AS {rate}") for rate in rates.MOVING_RATES),
         )
     )
+    located = schedule.locate(changes, "report_no", "rates_us")
+    return located.withColumn("rates_us", F.expr(rates.bucket_start_us("rates_us")))
 
 
-def _fill_reports(changes: DataFrame, schedule: Schedule) -> DataFrame:
-    """Accumulate the changes and carry them through the idle reports, where snapshots are empty."""
-    steps = schedule.locate(changes, "report_no", "rates_us").withColumn(
-        "rates_us", F.expr(rates.bucket_start_us("rates_us"))
-    )
-    states = rates.accumulate(steps).withColumnRenamed("report_no", "changed_no")
+def _fill_reports(accumulated: DataFrame, schedule: Schedule) -> DataFrame:
+    """Carry the accumulated changes through the idle reports, where snapshots are empty."""
+    states = accumulated.withColumnRenamed("report_no", "changed_no")
     reports = explode_range(states, "report_no", "changed_no", "coalesce(next_no - 1, final_no)")
     boundary = rates.bucket_start_us("report_us")
     decayed = {rate: f"{rate} * {rates.decay(rate, 'rates_us', boundary)}" for rate in rates.MOVING_RATES}

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from metricframe import ReportOptions, report
 from metricframe.operators.timelines import rate_timelines
+from tests.fleet import MIDNIGHT, update
 
 DAY = 86_400
 
@@ -60,6 +62,36 @@ def test_any_slicing_gives_the_same_history(spark, period_s, slice_s):
     assert_follows_recurrence(timelines(spark, meters, period_s, DAY, slice_s).toPandas(), meters, period_s, DAY)
 
 
+def seconds_of_a_month(n):
+    """Distinct times in 30 days, with a silence of three days among them."""
+    return sorted(second for second in random.Random(2).sample(range(30 * DAY), n) if second // DAY not in (5, 6, 7))
+
+
+def reported(frame, rows):
+    points = report(frame("observations", rows), ReportOptions(kinds=(rows[0]["kind"],)), until_s=MIDNIGHT + 30 * DAY)
+    return points.withColumn("task", F.spark_partition_id()).toPandas()
+
+
+def test_a_report_spreads_a_heavy_meter_over_tasks(frame, tiny_groups):
+    marks = [(second, 1 + second % 9) for second in seconds_of_a_month(3000)]
+    points = reported(frame, [update("meter", *mark) for mark in marks])
+    found = points.pivot(index="timestamp", columns="metric", values="value").rename(columns=lambda name: name[2:])
+    meters = {"m": [((MIDNIGHT + second) * 10**6, n) for second, n in marks]}
+    assert_follows_recurrence(found.reset_index().assign(meter="m"), meters, 60, MIDNIGHT + 30 * DAY)
+    assert points.task.value_counts(normalize=True).max() < 0.4
+
+
+def test_a_report_spreads_a_heavy_gauge_over_tasks(frame, tiny_groups):
+    readings = {second: "[]" if second % 5 == 0 else str(second) for second in seconds_of_a_month(3000)}
+    points = reported(frame, [update("gauge", *reading) for reading in readings.items()])
+    last_of_minute, held, expected = {second // 60: reading for second, reading in readings.items()}, "[]", []
+    for minute in range(30 * DAY // 60):
+        if (held := last_of_minute.get(minute, held)) != "[]":
+            expected.append((MIDNIGHT + 60 * minute + 60, held))
+    assert sorted(zip(points.timestamp, points.value_json)) == expected
+    assert points.task.value_counts(normalize=True).max() < 0.4
+
+
 def test_a_period_between_bucket_borders_is_refused(spark):
     with pytest.raises(ValueError):
         timelines(spark, {"m": [(0, 1)]}, 7, 70)
