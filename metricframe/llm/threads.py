@@ -3,8 +3,8 @@
 Quoted passages are normalised, hashed and joined to the message that first said them. That tells
 which message each one answers. Chains of answers become conversations, with all quotes removed.
 All of it is plain Spark SQL, and no step holds a whole conversation in one task. After the first pass
-the quotes, which are most of a mail archive's bytes, exist only as hashes. Only those that lines and
-sentences do not account for are read again, and looked for by their word shingles.
+the quotes, which are most of a mail archive's bytes, exist only as one hash per level. Only the levels
+that are no earlier message's whole text are read again, and looked for by lines, sentences and word shingles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from metricframe.operators.skew import Lookup, broadcast_if_small, join_salted
 from metricframe.sources.scratch import store
 
 _QUOTE_MARKS = r"^[ \t>]*+"
-_QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Ada wrote:" right before a deeper quote, in English, German, French or Spanish.
 _ATTRIBUTION = (
     r"(?md)^((?:[ \t>]*>)?+)(?=.*+(?<=:)\n(?:(?!\1[ \t]*+>)[ \t\r\f>]*+\n)*+\1[ \t]*+>)"
@@ -59,9 +58,9 @@ def build_threads(messages: DataFrame, min_passage_chars: int = 12, messages_per
     # As fields of a struct, null ids and turns equal each other in joins.
     identity = F.struct("conv_id", "turn", F.xxhash64(role, text))
     messages = messages.select(identity.alias("id"), role.alias("role"), _with_shielded_code(text).alias("text"))
-    parsed = one_row_per_id(store(_parsed(messages, max(min_passage_chars, 1))), "id")
+    parsed = one_row_per_id(store(_parsed(messages)), "id")
     numbers = Lookup(_numbered(parsed), ["id"])
-    levels = _with_second_look(store(_matched_levels(parsed, numbers)), messages, parsed, numbers)
+    levels = _matched_levels(messages, parsed, numbers, max(min_passage_chars, 1))
     answers = store(
         numbers.rows.join(_quoted(levels), "number", "left")
         .withColumn("link", F.coalesce("quoted", "preceding"))
@@ -103,74 +102,88 @@ def _with_shielded_code(text: Column) -> Column:
     return F.when(text.contains("```") | text.contains("~~~"), shielded).otherwise(text)
 
 
-def _own_text(shielded: Column) -> Column:
-    """The text without quoted lines, the lines that introduce them, and the empty lines left at its ends."""
-    lines = F.replace(shielded, F.lit("\r\n"), F.lit("\n"))
-    own = F.btrim(F.regexp_replace(F.regexp_replace(lines, _ATTRIBUTION, ""), _QUOTED_LINE, ""), F.lit("\n"))
-    return F.replace(
-        F.when(shielded.contains(">") & shielded.rlike(_QUOTED_LINE), own).otherwise(shielded), F.lit(_SHIELD)
-    )
+def _with_lines(messages: DataFrame) -> DataFrame:
+    """Add `lines`: the quote `level`, 0 for own words, and the `text` of each line that is no attribution."""
+    said = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+    lines = F.transform(F.split(said, "\n"), lambda line: F.struct(_level(line).alias("level"), line.alias("text")))
+    return messages.withColumn("lines", lines)
 
 
-def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
-    """Per row: its `id`, `role`, own `text`, the `own_keys` of that text's passages, and the passages it `quotes`."""
-    said = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+def _level(line: Column) -> Column:
+    return F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
 
-    def hashed(words: Column) -> Column:
-        def describe(passage: Column, is_whole: bool) -> Column:
-            return F.struct(
-                words.level.alias("level"),
-                F.xxhash64(passage, F.lit(is_whole), "id.conv_id").alias("key"),
-                F.length(passage).alias("n_chars"),
-                F.lit(is_whole).alias("is_whole"),
-                F.length(F.left(words.whole, F.lit(min_chars))).alias("sure_chars"),
-            )
-
-        passages = F.transform(words.passages, lambda passage: describe(passage, False))
-        return F.filter(F.concat(passages, F.array(describe(words.whole, True))), lambda passage: passage.n_chars > 0)
-
-    quote_levels = F.array_remove(F.array_distinct("lines.level"), 0)
-    own, quoted = (
-        F.flatten(F.transform(F.transform(levels, lambda level: _words_at(F.col("lines"), level)), hashed))
-        for levels in (F.array(F.lit(0)), quote_levels)
-    )
-    return messages.select(
-        "id",
-        "role",
-        _own_text(F.col("text")).alias("text"),
-        F.transform(F.split(said, "\n"), _parsed_line).alias("lines"),
-    ).select("id", "role", "text", own["key"].alias("own_keys"), quoted.alias("quotes"))
 
+def _lines_at(level: Column | int) -> Column:
+    return F.filter("lines", lambda line: line.level == level)["text"]
 
-def _parsed_line(line: Column) -> Column:
-    """A line's quote `level`, 0 for own words, and its `letters` and digits with a stop after each sentence.
 
-    A line without any, such as an emoji, has its `signs` instead.
-    """
-    with_full_stops = F.replace(F.replace(line, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
-    letters = F.regexp_replace(F.lower(with_full_stops), r"[^\p{L}\p{N}.]++", "")
-    signs = F.when(~line.rlike(r"[\p{L}\p{N}]"), F.regexp_replace(line, r"^[ \t>]++|\s++", ""))
-    return F.struct(_level(line).alias("level"), letters.alias("letters"), signs.alias("signs"))
+def _letters(line: Column, also: str = "") -> Column:
+    # Spaces are most of what goes, and a plain replacement removes them faster than the pattern does.
+    return F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), rf"[^\p{{L}}\p{{N}}{also}]", "")
 
 
-def _level(line: Column) -> Column:
-    return F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
+def _normalised(line: Column) -> Column:
+    """A line's letters and digits in lower case. One without any, such as an emoji, has its signs instead."""
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), _letters(line)).otherwise(F.regexp_replace(line, r"^[ \t>]++|\s++", ""))
+
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Per row: its `id`, `role` and own `text`, and as `wholes` each `level` with the `key` of all its words."""
 
-def _words_at(lines: Column, level: Column) -> Column:
-    """One `level`'s `whole` text and its distinct lines and sentences, the `passages`.
+    def whole(level: Column) -> Column:
+        words = F.array_join(F.transform(_lines_at(level), _normalised), "")
+        return F.struct(level.alias("level"), words.alias("words"))
+
+    def hashed(whole: Column) -> Column:
+        return F.struct(whole.level.alias("level"), F.xxhash64(whole.words, "id.conv_id").alias("key"))
+
+    wholes = F.filter(F.transform(F.array_distinct("lines.level"), whole), lambda whole: whole.words != "")
+    without_quotes = F.btrim(F.array_join(_lines_at(0), "\n"), F.lit("\n"))
+    own = F.replace(F.when(F.array_max("lines.level") > 0, without_quotes).otherwise(F.col("text")), F.lit(_SHIELD))
+    return _with_lines(messages).select("id", "role", own.alias("text"), F.transform(wholes, hashed).alias("wholes"))
+
+
+def _passages(level: Column, min_chars: int) -> Column:
+    """One `level`'s distinct lines and sentences as `passages`, and the `sure_chars` that rule out a chance match.
 
     Empty lines and those of other levels end a sentence.
     """
-    letters = F.transform(
-        lines, lambda line: F.when((line.level == level) & (line.letters != ""), line.letters).otherwise(".")
-    )
-    whole_lines = F.transform(
-        F.filter(lines, lambda line: line.level == level),
-        lambda line: F.coalesce(line.signs, F.replace(line.letters, F.lit("."))),
+
+    def with_stops(line: Column) -> Column:
+        letters = F.when(line.level == level, _letters(F.regexp_replace(line.text, "[!?]", "."), also="."))
+        return F.coalesce(letters, F.lit(""))
+
+    def hashed(passage: Column) -> Column:
+        return F.struct(F.xxhash64(passage, "id.conv_id").alias("key"), F.length(passage).alias("n_chars"))
+
+    lines = F.transform(_lines_at(level), _normalised)
+    running = F.transform(F.transform("lines", with_stops), lambda line: F.when(line == "", ".").otherwise(line))
+    passages = F.array_remove(F.array_union(lines, F.split(F.array_join(running, ""), r"\.")), "")
+    return F.struct(
+        level.alias("level"),
+        F.least(F.length(F.array_join(lines, "")), F.lit(min_chars)).alias("sure_chars"),
+        F.transform(passages, hashed).alias("passages"),
     )
-    passages = F.array_union(whole_lines, F.split(F.array_join(letters, ""), r"\."))
-    return F.struct(level.alias("level"), F.array_join(whole_lines, "").alias("whole"), passages.alias("passages"))
+
+
+def _reread(messages: DataFrame, unsettled: DataFrame, min_chars: int) -> DataFrame:
+    """Per `id` in a conversation with `unsettled` levels: its passages' own `keys`, and those levels as `quotes`."""
+
+    def quote(level: Column) -> Column:
+        as_written = F.filter(F.split("text", r"\r?\n"), lambda line: _level(line) == level)
+        return _passages(level, min_chars).withField("text", F.array_join(as_written, "\n"))
+
+    levels = broadcast_if_small(unsettled.groupBy("id").agg(F.collect_list("level").alias("levels")))
+    concerned = _with_lines(_in_conversations_of(unsettled, messages).join(levels, "id", "left"))
+    keys = _passages(F.lit(0), min_chars).passages["key"]
+    rows = concerned.select("id", keys.alias("keys"), F.transform("levels", quote).alias("quotes"))
+    return one_row_per_id(store(rows), "id")
+
+
+def _in_conversations_of(wanted: DataFrame, messages: DataFrame) -> DataFrame:
+    conversation = F.struct("id.conv_id").alias("conversation")
+    conversations = Lookup(wanted.select(conversation).distinct(), ["conversation"])
+    return conversations.attach(messages.select("id", "text", conversation), how="left_semi")
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
@@ -182,38 +195,46 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     return numbered.select("id", "number", preceding.alias("preceding"))
 
 
-def _matched_levels(parsed: DataFrame, numbers: Lookup) -> DataFrame:
-    """Per `number` and quote `level`: the best `vote` of its passages, and whether all of it `is_found` earlier."""
-    passages = numbers.attach(parsed.select("id", "quotes"), ["number"]).select("number", F.inline("quotes"))
-    votes = (
-        _with_originals(passages, parsed.select("id", F.col("own_keys").alias("keys")), numbers)
-        .groupBy("number", "level", "original")
-        .agg(
-            _vote(F.sum("n_chars") >= F.max("sure_chars"), F.max("is_whole"), F.sum("n_chars")).alias("vote"),
-            F.expr("NOT min(is_whole) AS has_parts"),
+def _matched_levels(messages: DataFrame, parsed: DataFrame, numbers: Lookup, min_chars: int) -> DataFrame:
+    """Per `number` and quote `level`: the `vote` for its original, and its text if some of it stays `unmatched`.
+
+    A level that is an earlier message's whole text is settled, since no match of its parts could outvote that.
+    """
+    quoted = numbers.attach(parsed.select("id", "wholes"), ["number"]).select("number", F.inline("wholes"))
+    said = parsed.select("id", F.filter("wholes", lambda whole: whole.level == 0)["key"].alias("keys"))
+    levels = store(
+        _with_originals(quoted.where("level > 0"), said, numbers).select(
+            "number", "level", _vote(F.lit(True), F.lit(0).cast("bigint")).alias("vote")
         )
     )
-    return votes.groupBy("number", "level").agg(
-        F.max("vote").alias("vote"),
-        F.expr("max(original IS NOT NULL AND vote.is_whole) OR NOT max(original IS NULL AND has_parts) AS is_found"),
-    )
+    found = _as_found(levels.where("vote IS NOT NULL"))
+    if levels.where("vote IS NULL").isEmpty():
+        return found
+    unsettled = levels.where("vote IS NULL").join(numbers.rows.select("id", "number"), "number")
+    return found.union(_matched_by_passages(_reread(messages, unsettled, min_chars), parsed, numbers))
 
 
-def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame, numbers: Lookup) -> DataFrame:
-    """Look for the levels that were not found by their shingles, and keep the text of those that stay `unmatched`."""
-    found = levels.where("is_found").selectExpr("number", "level", "vote", "string(NULL) AS unmatched")
+def _matched_by_passages(reread: DataFrame, parsed: DataFrame, numbers: Lookup) -> DataFrame:
+    """`_matched_levels` by lines and sentences. The levels that those do not account for go on to their shingles."""
+    quotes = numbers.attach(reread.select("id", "quotes"), ["number"]).select("id", "number", F.inline("quotes"))
+    passages = quotes.select("number", "level", "sure_chars", F.inline("passages"))
+    levels = store(
+        _with_originals(passages, reread.select("id", "keys"), numbers)
+        .groupBy("number", "level", "original")
+        .agg(_vote(F.sum("n_chars") >= F.max("sure_chars"), F.sum("n_chars")).alias("vote"))
+        .groupBy("number", "level")
+        .agg(F.max("vote").alias("vote"), F.expr("min(original IS NOT NULL) AS is_found"))
+    )
+    found = _as_found(levels.where("is_found"))
     if levels.where("NOT is_found").isEmpty():
         return found
-    doubtful = broadcast_if_small(levels.where("NOT is_found").join(numbers.rows.select("id", "number"), "number"))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: _level(line) == F.col("level"))
-    quotes = messages.join(doubtful, "id").select(
-        "id", "number", "level", "vote", F.array_join(lines, "\n").alias("text")
-    )
-    quotes = store(quotes.distinct())
+    doubtful = quotes.select("id", "number", "level", "text").join(levels.where("NOT is_found"), ["number", "level"])
+    return found.union(_matched_by_shingles(store(doubtful), parsed, numbers))
 
-    conversation = F.struct("id.conv_id").alias("conversation")
-    concerned = parsed.select("id", "text", conversation)
-    concerned = Lookup(quotes.select(conversation).distinct(), ["conversation"]).attach(concerned, how="left_semi")
+
+def _matched_by_shingles(quotes: DataFrame, parsed: DataFrame, numbers: Lookup) -> DataFrame:
+    """`_matched_levels` for `quotes` with their `text` and the `vote` of their passages, which stands if it is sure."""
+    concerned = _in_conversations_of(quotes, parsed)
     shingles = _with_shingles(quotes).select("number", "level", F.explode_outer("keys").alias("key"))
     shares = (
         _with_originals(shingles, _with_shingles(concerned).select("id", "keys"), numbers)
@@ -221,19 +242,22 @@ def _with_second_look(levels: DataFrame, messages: DataFrame, parsed: DataFrame,
         .count()
         .groupBy("number", "level")
         .agg(
-            F.max(_vote(F.lit(True), F.lit(False), F.col("count"))).alias("partial"),
+            F.max(_vote(F.lit(True), F.col("count"))).alias("partial"),
             F.expr("sum(if(original IS NULL, 0, count)) / sum(count) AS share"),
         )
     )
-    looked_for = quotes.join(shares, ["number", "level"]).selectExpr(
+    return quotes.join(shares, ["number", "level"]).selectExpr(
         "number", "level", "if(share >= 0.5 AND vote.is_sure IS NOT TRUE, partial, vote)", "if(share < 1, text, NULL)"
     )
-    return found.union(looked_for)
 
 
-def _vote(is_sure: Column, is_whole: Column, size: Column) -> Column:
+def _as_found(levels: DataFrame) -> DataFrame:
+    return levels.selectExpr("number", "level", "vote", "string(NULL) AS unmatched")
+
+
+def _vote(is_sure: Column, size: Column) -> Column:
     """The case for a row's `original`, if it has one, as a struct of which the greatest wins."""
-    vote = F.struct(is_sure.alias("is_sure"), is_whole.alias("is_whole"), size.alias("size"), "original")
+    vote = F.struct(is_sure.alias("is_sure"), size.alias("size"), "original")
     return F.when(F.col("original").isNotNull(), vote)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from metricframe.llm.jobs import reply_threads
 from metricframe.llm.tables import read_corpus
-from metricframe.llm.threads import build_threads
+from metricframe.llm.threads import _reread, build_threads
 from tests.llm.corpus import ODD_TEXTS, prose
 
 pytestmark = pytest.mark.usefixtures("no_python")
@@ -107,6 +107,25 @@ def test_a_message_quoted_whole_wins_over_one_that_contains_it(threads):
     assert links(found)[1:] == [[(3, 1, 1)]]
 
 
+def test_only_conversations_with_partial_quotes_are_read_again(threads, monkeypatch):
+    results = []
+
+    def watched(*arguments):
+        results.append(_reread(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr("metricframe.llm.threads._reread", watched)
+    whole = conversation(QUESTION, "Something else.", f"> {QUESTION}\n{ANSWER}")
+    partial = conversation(QUESTION, ANSWER, f">> {ANSWER}\n> They fill the disk every night.\nSame.", conv_id=2)
+    assert links(threads(whole + partial))[2:] == [[(2, 0, 1)]] * 2
+    [reread] = results
+    assert sorted(reread.select("id.conv_id", "id.turn", "quotes.level").collect()) == [
+        (2, 0, None),
+        (2, 1, None),
+        (2, 2, [1]),
+    ]
+
+
 def test_a_chance_match_in_a_longer_quote_yields_to_a_deeper_quote(threads):
     found = threads(conversation(QUESTION, "Thanks.", f"> > {QUESTION}\n> {ANSWER} Thanks.\nAgreed."))
     assert links(found)[1:] == [[(2, 0, 2)]]
