@@ -21,29 +21,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm.fuse_filter import FuseFilter
-from metricframe.llm.tables import one_row_per_id, with_group_sizes
+from metricframe.llm.tables import one_row_per_id, with_group_sizes, with_ids
 from metricframe.llm.tasks import apply_chunked, map_groups
 from metricframe.operators.rows import union_all
 from metricframe.operators.skew import Lookup, broadcast_if_small, shuffle_partitions
 from metricframe.sources.files import HadoopPath
-from metricframe.sources.scratch import scratch_dir, store
+from metricframe.sources.scratch import materialize, scratch_dir, store
 
 KEYS_PER_FILTER = 2_000_000
 # How many hexadecimal digits of a text's SHA-256 make the digest that names its bucket.
 DIGEST_DIGITS = 15
-# A snapshot's texts are stored in folders by their digests. Beyond the most folders, each one grows.
+# A snapshot's entries are stored in folders by their digests. Beyond the most folders, each one grows.
 TEXTS_PER_FOLDER = 50_000
+TEXTS_PER_FILE = 20_000
 MIN_FOLDERS, MAX_FOLDERS = 32, 1 << 18
 
-_ENTRIES = "digest bigint, doc_id bigint, content binary"
+_ENTRIES = "digest bigint, doc_id bigint, file string"
+_CONTENTS = "doc_id bigint, content binary"
 _FILTERS = "shard bigint, n_shards bigint, seed bigint, segment_length bigint, slots binary"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder with the tables `entries`, one row per distinct text, and `filters`, one row per shard of digests.
+    """A folder with the tables `contents` and `entries`, a row per distinct text, and `filters`, a row per shard.
 
-    The entries are split into folders by digest and sorted by it, so a batch reads only where its positives are.
+    The contents are written as they were read. An entry names the file that holds its text. The entries are split
+    into folders by digest and sorted by it, so a batch reads only the folders and files where its positives are.
     """
 
     spark: SparkSession
@@ -59,9 +62,12 @@ class Snapshot:
     def find(self, texts: DataFrame, groups: DataFrame) -> DataFrame:
         """The `doc_id` of each group whose text is here, and the `stored_id` under which it is."""
         positives = broadcast_if_small(self.screen(groups))
-        stored = self.entries_near(positives).withColumnRenamed("doc_id", "stored_id")
-        buckets = stored.join(positives, "digest", "left_semi")
-        return _entries(texts, positives).join(buckets, ["digest", "content"]).select("doc_id", "stored_id")
+        entries = broadcast_if_small(self.entries_near(positives).join(positives, "digest", "left_semi"))
+        files = sorted(f"{self.path}/contents/{row.file}" for row in entries.select("file").distinct().collect())
+        stored = self.spark.read.schema(_CONTENTS).parquet(*files).join(entries, "doc_id")
+        buckets = stored.selectExpr("digest", "content", "doc_id AS stored_id")
+        asked = texts.join(positives, "doc_id").select("digest", "doc_id", _content())
+        return asked.join(buckets, ["digest", "content"]).select("doc_id", "stored_id")
 
     def entries_near(self, digests: DataFrame) -> DataFrame:
         """The entries of just the folders that could hold these digests. No other folder is even listed."""
@@ -73,7 +79,11 @@ class Snapshot:
     def _seal(self, texts: DataFrame, new: DataFrame) -> None:
         digests, n_texts = new.select("digest"), new.count()
         n_folders = min(max(n_texts // TEXTS_PER_FOLDER, MIN_FOLDERS), MAX_FOLDERS)
-        entries = _entries(texts, broadcast_if_small(new)).withColumn("folder", _shard(n_folders).cast("int"))
+        contents = _chosen_texts(texts, new.select("doc_id"), n_texts).select("doc_id", _content())
+        contents.write.option("maxRecordsPerFile", TEXTS_PER_FILE).parquet(f"{self.path}/contents")
+        written = self.spark.read.schema(_CONTENTS).parquet(f"{self.path}/contents")
+        files = written.selectExpr("doc_id", "_metadata.file_name AS file")
+        entries = new.join(files.hint("merge"), "doc_id").withColumn("folder", _shard(n_folders).cast("int"))
         in_order = entries.repartitionById(n_folders, "folder").sortWithinPartitions("folder", "digest")
         in_order.write.partitionBy("folder").parquet(f"{self.path}/entries")
         HadoopPath(self.spark, f"{self.path}/entries/_FOLDERS").write_note(str(n_folders))
@@ -150,10 +160,17 @@ def _texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"))
 
 
-def _entries(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The normalised bytes of the chosen documents, with their digests."""
-    content = apply_chunked(_lowered, F.col("text"), "binary")
-    return texts.join(chosen, "doc_id").select("digest", "doc_id", content.alias("content"))
+def _chosen_texts(texts: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """The texts with these ids. Most texts of a batch are new, and then the shorter list is that of the others."""
+    others = materialize(texts.select("doc_id").join(ids.hint("merge"), "doc_id", "left_anti"))
+    if others.count() < n_ids:
+        return texts.join(broadcast_if_small(others), "doc_id", "left_anti")
+    return with_ids(texts, ids)
+
+
+def _content() -> Column:
+    """The normalised bytes of `text`."""
+    return apply_chunked(_lowered, F.col("text"), "binary").alias("content")
 
 
 def _shard(n_shards: int) -> Column:

@@ -7,8 +7,11 @@ from metricframe.llm.exact_dedup import Snapshot, admit_batch, exact_duplicates
 from metricframe.llm.fuse_filter import FuseFilter
 from metricframe.llm.jobs import exact_copies
 from metricframe.llm.jobs_sql import EXACT_COPIES
+from metricframe.operators.skew import MAX_BROADCAST_BYTES
+from metricframe.session import session_settings
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, prose
+from tests.plans import inputs_of, written_plans
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 3, 17, 1000, 11_500])
@@ -77,3 +80,14 @@ def test_a_small_batch_reads_only_the_folder_of_its_positive(spark, documents, t
     monkeypatch.setattr(Snapshot, "entries_near", recording)
     assert keepers(admit_batch(documents(["TEXT 77"]), [snapshot])) == {0: 77}
     assert (len(files_read), len(list(tmp_path.glob("large/entries/*/*.parquet")))) == (1, exact_dedup.MIN_FOLDERS)
+
+
+def test_sealing_shuffles_no_text_when_the_new_ids_are_too_many_to_broadcast(spark, tmp_path):
+    text = "array_join(transform(sequence(1, 100), n -> sha2(concat(id % 1990, ' ', n), 256)), ' ') AS text"
+    batch, snapshot = spark.range(2000).selectExpr("id AS doc_id", text), Snapshot(spark, str(tmp_path / "sealed"))
+    with session_settings(spark, {MAX_BROADCAST_BYTES[0]: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with written_plans() as plans:
+            admit_batch(batch, seal_as=snapshot)
+    columns = inputs_of("Exchange", *plans)
+    assert "doc_id" in columns and not columns & {"text", "content"}
+    assert keepers(admit_batch(batch.where("doc_id IN (3, 50)"), [snapshot])) == {3: 1993, 50: 50}
