@@ -95,3 +95,10 @@ def inbox(spark, tmp_path):
 def stored(spark, output_dir):
     """Read sorted rows from a table in the output folder."""
     return lambda table, *columns: sorted(spark.read.parquet(f"{output_dir}/{table}").selectExpr(*columns).collect())
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Give a task about ten rows."""
+    with session_settings(spark, {"spark.metricframe.rowsPerTask": "10"}):
+        yield
