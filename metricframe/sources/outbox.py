@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metricframe.operators.ordered import OrderedGroups, sum_before
 from metricframe.sources.files import HadoopPath
+from metricframe.sources.outputs import BODY_FORMAT
 
 # A file is read by as many tasks as it has row groups, so that a wave of few files still has many senders.
 _ROW_GROUP_BYTES = 4 << 20
@@ -52,7 +53,7 @@ class Outbox:
     def _store(self, requests: DataFrame, wave_size: int) -> int:
         """Write and count the requests. If they fill several waves, note the number at which each file starts."""
         sizes = {"maxRecordsPerFile": wave_size, "parquet.block.size": _ROW_GROUP_BYTES}
-        requests.write.options(**sizes).parquet(self._folder)
+        requests.write.options(**sizes, **BODY_FORMAT).parquet(self._folder)
         n_requests = self.rows().count()
         if n_requests > wave_size:
             files = self.rows().groupBy(F.col("_metadata.file_name").alias("file")).count()
