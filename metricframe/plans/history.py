@@ -32,7 +32,7 @@ from metricframe.operators.observations import KINDS, SERIES, Census, scan_obser
 from metricframe.operators.reporter import POINT_COLUMNS, report_counts, report_series
 from metricframe.operators.rows import running_totals, union_all
 from metricframe.operators.schedules import SNAPSHOT_SECONDS, Periodic, snapshot_reach_s
-from metricframe.operators.skew import GroupSizes, broadcast_if_small, shuffle_partitions, split_by_size
+from metricframe.operators.skew import GroupSizes, broadcast_if_small, shuffle_partitions, split_by_size, tasks_for
 from metricframe.options import ReportOptions
 from metricframe.sources.bucketed import BucketedTable
 from metricframe.sources.files import HadoopPath
@@ -107,14 +107,17 @@ class SeriesStore:
         before = self._progress()
         last_hour, load_no = tick_after(before.latest_us or 0, HOUR), before.last_load + 1
         timed = observations.where("ts IS NOT NULL").groupBy(bucket_start("ts", HOUR))
-        latest_by_hour = dict(timed.agg(F.unix_micros(F.max("ts"))).collect())
+        hours = timed.agg(F.unix_micros(F.max("ts")), F.count("*")).collect()
+        latest_by_hour = {hour: latest_us for hour, latest_us, _ in hours}
         if not latest_by_hour:
             return
         after = replace(before.after(latest_by_hour.values()), last_load=load_no)
         until_s = tick_after(after.latest_us, HOUR)
 
         known = union_all(self._all_updates(before)).where(F.col("hour").isin(list(latest_by_hour))).select("seq")
-        fresh = materialize(_updates(observations).dropDuplicates(["seq"]).join(known, "seq", "left_anti"))
+        # One shuffle and one sort serve to drop both the load's own copies and those of stored rows.
+        by_seq = _updates(observations).repartition(tasks_for(self._spark, sum(n for *_, n in hours)), "seq")
+        fresh = materialize(by_seq.dropDuplicates(["seq"]).join(known, "seq", "left_anti"))
         closing = materialize(self._balances(before, last_hour))
         balances = merge_balances(hourly_balances(fresh, until_s).unionByName(idle_balances(closing, until_s)))
         # Series are weighed by their whole history, so one that grows slowly also stops filling its bucket.
