@@ -10,6 +10,7 @@ from metricframe.operators.distributions import nearest_rank, order_statistics
 from metricframe.operators.ordered import OrderedGroups, max_before
 from metricframe.operators.payloads import decode_payloads
 from metricframe.operators.sketches import frequent_keys
+from metricframe.operators.skew import tasks_for
 from metricframe.sources.outputs import replace_table, with_date, write_table
 from metricframe.sources.scratch import materialize, scratch_dir
 from metricframe.sources.tables import read_checked_table, read_table
@@ -35,7 +36,9 @@ def ingest_observations(spark: SparkSession, input_dir: str, output_dir: str | N
         .when((kind != "gauge") & F.col("amount").isNull(), "no_amount")
         .when((kind == "gauge") & reading.isNotNull() & ~is_json(reading), "bad_reading")
     )
-    checked = materialize(raw.groupBy(*raw.columns).count().withColumn("defect", defect))
+    # Nearly every row is a group of its own, so the tasks that hold them must grow in number with the log.
+    spread = raw.repartition(tasks_for(spark, raw.count()), *raw.columns)
+    checked = materialize(spread.groupBy(*raw.columns).count().withColumn("defect", defect))
     good = with_date(checked.where("defect IS NULL").select(*raw.columns), F.unix_seconds("ts"))
     bad = checked.selectExpr(*raw.columns, "stack(2, defect, 1L, 'repeat', count - 1) AS (outcome, n_rows)")
 
