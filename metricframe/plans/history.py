@@ -87,7 +87,8 @@ class SeriesStore:
         groups = split_by_size(_updates(observations), SERIES, sizes)
         n_filled = max(sizes.total // _UPDATES_PER_BUCKET, self._spark.sparkContext.defaultParallelism)
         n_buckets = n_buckets or min(n_tasks, n_filled)
-        light = groups.light if n_buckets == n_tasks else groups.light.repartition(n_buckets, *SERIES)
+        is_bucketed = n_buckets == tasks_for(self._spark, sizes.total)
+        light = groups.light if is_bucketed else groups.light.repartition(n_buckets, *SERIES)
         self._light.replace(_of_load(light, 0), n_buckets)
         heavy = light.limit(0) if groups.heavy is None else _in_ranges(groups.heavy)
         replace_table(_of_load(heavy, 0), f"{self._folder}/heavy", ["hour"])
