@@ -12,7 +12,7 @@ from metricframe.operators.observations import is_usable, micros_span, scan_obse
 from metricframe.operators.ordered import last_before
 from metricframe.operators.points import POINT_SERIES, addressed_points, numeric_points, series_in_time, with_speed
 from metricframe.operators.rows import union_all
-from metricframe.operators.skew import Lookup
+from metricframe.operators.skew import Lookup, tasks_for
 from metricframe.operators.statistics import drop_empty_gauges, with_gauge_value
 from metricframe.operators.time_ranges import covering_ranges, for_any
 from metricframe.sources.files import HadoopPath
@@ -47,7 +47,7 @@ def start_ingest(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
+        rows = batch.repartition(tasks_for(batch.sparkSession, batch.count()), "seq").distinct()
         overlapping = _overlapping_batches(batch, batch_id, f"{output_dir}/received_until")
         if landed := [f"{output_dir}/{name}/batch={number}" for number in overlapping for name in ROUTES]:
             seen = batch.sparkSession.read.schema("seq bigint").parquet(*landed, recursiveFileLookup=True)
