@@ -102,3 +102,10 @@ def small_tasks(spark):
     """Give a task about ten rows."""
     with session_settings(spark, {"spark.metricframe.rowsPerTask": "10"}):
         yield
+
+
+@pytest.fixture
+def small_scans(spark):
+    """Treat a log of a few kilobytes as large."""
+    with session_settings(spark, {"spark.metricframe.scanBytes": "8192"}):
+        yield
